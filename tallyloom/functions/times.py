@@ -10,6 +10,9 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 _MICROS = 1_000_000
 
+# JSON and CSV options that keep an instant's microseconds.
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 
 def from_epoch_nanos(nanos: Column) -> Column:
     """Non-negative epoch nanoseconds as an instant, cut to microseconds."""

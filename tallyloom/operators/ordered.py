@@ -1,10 +1,10 @@
 """Running sums and carried values over ordered groups of any size.
 
-`Window.partitionBy(key).orderBy(...)` sends all rows of a key through one task. Here the rows are
-cut into chunks of about equal size along `(key, order)`, so a hot key spans many chunks. Each
-chunk gets a window of its own, and what it inherits from the key's earlier chunks comes from a
-small table of chunk summaries. The cut points are constants in the plan: a sample only affects
-the balance, never the result, and a task that is run again sees the same rows.
+`Window.partitionBy(key).orderBy(...)` sends all rows of a key through one task. Here every hot
+key is cut, along its order, into chunks of about equal size. Each chunk gets a window of its own,
+and what it inherits from the key's earlier chunks comes from a small table of chunk summaries.
+The cut points are constants in the plan: the bounded sample that finds them only affects the
+balance, never the result, and a task that is run again sees the same rows.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyloom.functions.evaluation import computed_once
+from tallyloom.functions.times import EXACT_TIMES
 from tallyloom.session import shuffle_partitions
-from tallyloom.storage import materialize
+from tallyloom.storage import materialize_counted
 
 MIN_CHUNK_ROWS_SETTING = "spark.tallyloom.minChunkRows"
 DEFAULT_MIN_CHUNK_ROWS = 10_000
@@ -29,7 +30,6 @@ SAMPLES_PER_CHUNK = 20
 
 _CHUNK = "_chunk"
 _SPLIT = "_key_is_split"
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -129,44 +129,46 @@ def in_order(
     says that they already come from a table or a cache.
     """
     spark = rows.sparkSession
-    if not stored:
-        rows = materialize(rows, "ordered")
-    row_count = rows.count()
+    rows, row_count = (rows, rows.count()) if stored else materialize_counted(rows, "ordered")
     min_rows = int(spark.conf.get(MIN_CHUNK_ROWS_SETTING, str(DEFAULT_MIN_CHUNK_ROWS)))
     chunks = min(
-        math.ceil(row_count / min_rows), CHUNKS_PER_PARTITION * shuffle_partitions(spark), MAX_CHUNKS
+        math.ceil(row_count / min_rows),
+        CHUNKS_PER_PARTITION * shuffle_partitions(spark),
+        MAX_CHUNKS,
     )
-    if chunks > 1:
-        rows = _with_chunks(rows, keys, order, chunks, row_count)
+    cuts = _cut_points(rows, keys, order, chunks, row_count) if chunks > 1 else []
+    if cuts:
+        rows = _with_chunks(rows, keys, order, cuts)
     return OrderedRows(rows, tuple(keys), tuple(order), descending)
 
 
-def _cut_points(positions: DataFrame, chunks: int, row_count: int) -> Column:
-    """A constant, sorted array of `chunks - 1` positions that cut the rows about evenly."""
+def _cut_points(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunks: int, row_count: int
+) -> list[str]:
+    """Evenly spaced positions, as JSON, of which only those deep inside one key are kept."""
     wanted = chunks * SAMPLES_PER_CHUNK
-    sample = F.col("sample")
-    evenly_spaced = F.transform(
-        F.sequence(F.lit(1), F.lit(chunks - 1)),
-        lambda cut: F.get(sample, (cut / chunks * F.size(sample)).cast("int")),
-    )
-    cuts = (
-        positions.sample(min(1.0, wanted / row_count), seed=0)
+    sample = (
+        rows.sample(min(1.0, wanted / row_count), seed=0)
+        .orderBy(*keys, *order)
         .limit(2 * wanted)
-        .agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sample"))
-        .select(F.to_json(evenly_spaced, _EXACT_TIMES))
-        .first()[0]
+        .select(F.xxhash64(F.lit(0), *keys), F.to_json(F.struct(*keys, *order), EXACT_TIMES))
+        .collect()
     )
-    return F.sort_array(F.from_json(F.lit(cuts), ArrayType(positions.schema), _EXACT_TIMES))
+    step = max(2, math.ceil(len(sample) / chunks))
+    stretches = (sample[start : start + step + 1] for start in range(0, len(sample) - step, step))
+    return [stretch[step // 2][1] for stretch in stretches if stretch[0][0] == stretch[-1][0]]
 
 
 def _with_chunks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunks: int, row_count: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cut_points: Sequence[str]
 ) -> DataFrame:
-    """Number each row's chunk by binary search, and mark the keys that touch a cut point."""
-    cuts = _cut_points(rows.select(*keys, *order), chunks, row_count)
+    """Number each row's chunk by binary search, and mark the keys that have a cut point."""
     position, chunk = F.struct(*keys, *order), F.col(_CHUNK)
+    listed = F.lit(f"[{','.join(cut_points)}]")
+    schema = ArrayType(rows.select(*keys, *order).schema)
+    cuts = F.sort_array(F.from_json(listed, schema, EXACT_TIMES))
     rows = rows.withColumn(_CHUNK, F.lit(0))
-    for bit in reversed(range((chunks - 1).bit_length())):
+    for bit in reversed(range(len(cut_points).bit_length())):
         further = chunk + (1 << bit)
         passed = F.get(cuts, further - 1) <= position
         rows = rows.withColumn(_CHUNK, F.when(passed, further).otherwise(chunk))

@@ -30,6 +30,24 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.accepted(ingest.parse_activity_lines(_lines(spark, data_dir)))
 
 
+def filter_null_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings that the activity reports count: valid, and with an activity."""
+    return _labelled(spark, data_dir).select("line_id", "user_name", "activity", "event_time")
+
+
+FILTER_NULL_ACTIVITY_SQL = f"SELECT line_id, user_name, activity, event_time FROM {_LABELLED}"
+
+
+def activity_count_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per user, activity and two minutes, in batch."""
+    return activity.counts_per_window(_labelled(spark, data_dir), jobs.WINDOW_SECONDS)
+
+
+ACTIVITY_COUNT_TUMBLING_SQL = f"""
+SELECT user_name || '_' || activity AS user_activity, window_start, count(*) AS activity_count
+FROM {_LABELLED} GROUP BY ALL"""
+
+
 def job_activity_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts per user, activity and two minutes that the sensor-file job writes."""
     source = restore_text_files(read_table(spark, data_dir, "activity_lines"))
@@ -37,9 +55,7 @@ def job_activity_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.activity_files(spark, source, *paths)["counts"]
 
 
-JOB_ACTIVITY_FILES_SQL = f"""
-SELECT user_name || '_' || activity AS user_activity, window_start, count(*) AS activity_count
-FROM {_LABELLED} GROUP BY ALL"""
+JOB_ACTIVITY_FILES_SQL = ACTIVITY_COUNT_TUMBLING_SQL
 
 
 def job_activity_topics(spark: SparkSession, data_dir: str) -> DataFrame:

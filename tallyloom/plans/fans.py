@@ -32,10 +32,31 @@ SELECT file_id, line_no, {_FAN_FIELDS}
 FROM lines LEFT JOIN (SELECT file_id, f AS h FROM lines WHERE line_no = 1) USING (file_id)
 WHERE line_no != 1 AND line != ''"""
 
-_LABELLED_FANS = f"""(
+
+def classify_club(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name of every fan who belongs on a roster, with that roster's label."""
+    return fans.label_clubs(_fans(spark, data_dir, "name", "club"))
+
+
+CLASSIFY_CLUB_SQL = f"""
+SELECT * FROM (
     SELECT CASE WHEN lower(club) LIKE 'realmadrid%' THEN 'realmadrid'
-        WHEN lower(club) LIKE 'b%' THEN 'barcelona' END AS label, name
-    FROM ({CSV_HEADER_SCAN_SQL}) WHERE label IS NOT NULL AND name IS NOT NULL)"""
+        WHEN lower(club) LIKE 'b%' THEN 'barcelona' END AS club, name
+    FROM ({CSV_HEADER_SCAN_SQL}))
+WHERE club IS NOT NULL AND name IS NOT NULL"""
+
+
+def names_by_club(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each club's sorted names in pages of a thousand, which works for clubs of any size."""
+    return fans.roster_pages(classify_club(spark, data_dir), names_per_page=1_000)
+
+
+NAMES_BY_CLUB_SQL = f"""
+SELECT club, (place - 1) // 1000 + 1 AS page, count(*) AS fan_count,
+    string_agg(name, ', ' ORDER BY name) AS names
+FROM (SELECT *, row_number() OVER (PARTITION BY club ORDER BY name) AS place
+    FROM ({CLASSIFY_CLUB_SQL}))
+GROUP BY ALL"""
 
 
 def job_club_roster(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +66,8 @@ def job_club_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JOB_CLUB_ROSTER_SQL = f"""
-SELECT label AS club, count(*) AS fan_count, string_agg(name, ', ' ORDER BY name) AS names
-FROM {_LABELLED_FANS} GROUP BY label"""
+SELECT club, count(*) AS fan_count, string_agg(name, ', ' ORDER BY name) AS names
+FROM ({CLASSIFY_CLUB_SQL}) GROUP BY club"""
 
 
 def club_salary_stats(spark: SparkSession, data_dir: str) -> DataFrame:

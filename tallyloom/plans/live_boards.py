@@ -34,6 +34,12 @@ def team_scores_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.tumbling_team_scores(spark, source, *paths)["board"]
 
 
+# The time of emission differs from run to run, so `processing_time` is left out.
+HOURLY_TEAM_TOTALS_SQL = f"""
+SELECT team, sum(score)::BIGINT AS total_score, {sql.time_text("window_start")} AS window_start
+FROM {sql.game_events("team", "score", "event_time", window_seconds=HOUR)} GROUP BY ALL"""
+
+
 def leaderboard_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current totals per team and three-minute window, after the whole stream."""
     return _replay_through(spark, data_dir, jobs.current_team_board, "board")["board"]

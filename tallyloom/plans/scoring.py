@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyloom.jobs import prediction, serving
 from tallyloom.jobs.common import Report
 from tallyloom.jobs.split import split_folder, split_lines
+from tallyloom.ml import scoring
 from tallyloom.ml.features import FEATURES, fill_missing
+from tallyloom.ml.store import ModelStore
 from tallyloom.operators.ingest import parse_numeric_lines
 from tallyloom.operators.split import SPLIT_NAMES, TRAIN_TEST_RATIO, assign_train_test
 from tallyloom.plans import sql
@@ -17,6 +19,7 @@ from tallyloom.sources.replay import restore_csv_files, with_archive_positions
 from tallyloom.sources.tables import read_table, table_path
 
 _AS_SCORED = sql.each_feature("coalesce(@, 0) AS @")
+_FILLED = sql.each_feature("if(isfinite(@), @, 0) AS @")
 _INTAKE = f"""(
     SELECT * FROM {sql.numeric_lines("intake_lines", FEATURES)}, {sql.CURRENT_MODEL}
     WHERE line_no != 1 AND line != '' AND bad_fields = 0)"""
@@ -42,6 +45,32 @@ def _serve(spark: SparkSession, data_dir: str, job: Callable[..., Report]) -> Re
     return job(spark, source, output, model, checkpoint)
 
 
+def _predict_records(spark: SparkSession, data_dir: str, predict: Callable, model: str) -> DataFrame:
+    records = read_table(spark, data_dir, "patient_records").select("record_id", *FEATURES)
+    return predict(records, ModelStore(spark, model).current().network)
+
+
+def model_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every patient record as scored, with missing features as 0 and without its label."""
+    return _predict_records(spark, data_dir, scoring.predict, table_path(data_dir, "saved_models"))
+
+
+MODEL_PREDICT_SQL = f"""
+WITH filled AS (SELECT record_id, {_FILLED}, m.* FROM patient_records, {sql.CURRENT_MODEL} m)
+SELECT record_id, {sql.FEATURE_LIST}, probability, predicted_class FROM {sql.scored("filled")}"""
+
+
+def model_predict_batched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same predictions, made in batches by a model that was saved anew and loaded again."""
+    (copy,) = scratch_paths(spark, "model")
+    served = ModelStore(spark, table_path(data_dir, "saved_models")).current()
+    ModelStore(spark, copy).save(served.network)
+    return _predict_records(spark, data_dir, scoring.predict_in_batches, copy)
+
+
+MODEL_PREDICT_BATCHED_SQL = MODEL_PREDICT_SQL
+
+
 def job_predict_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the intake files with its probability and class."""
     return _score_intake(spark, data_dir, prediction.predict_csv)
@@ -136,7 +165,7 @@ def model_rescore_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MODEL_RESCORE_MERGE_SQL = f"""
 WITH paired AS (
-    SELECT record_id, {sql.each_feature("if(isfinite(@), @, 0) AS @")}, models.*
+    SELECT record_id, {_FILLED}, models.*
     FROM patient_records,
         (SELECT * FROM saved_models ORDER BY saved_at DESC, model_id DESC LIMIT 2) models)
 SELECT record_id, first(predicted_class ORDER BY saved_at, model_id) AS previous_class,

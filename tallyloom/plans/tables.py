@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.jobs.tables import apply_table_requests, export_table
+from tallyloom.ml.features import LABELLED_COLUMNS
 from tallyloom.plans import sql
-from tallyloom.plans.common import scratch_paths, unique_database_name
+from tallyloom.plans.common import scratch_database, scratch_paths, unique_database_name
 from tallyloom.session import run_together
 from tallyloom.sinks.parts import no_rows
 from tallyloom.sources.tables import read_table
@@ -116,3 +117,33 @@ WITH {_REPLAY}
 SELECT table_name, id AS row_no, array_to_string(table_columns, ',') AS key_list,
     list_count(cells)::INT AS filled_values, coalesce(list_sum(cells), 0) AS value_sum
 FROM (SELECT *, [(record ->> name)::DOUBLE FOR name IN table_columns] AS cells FROM stored)"""
+
+
+def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new training table after the patient records were appended in order of their record id."""
+    tables = TrainingTables(spark, scratch_database(spark))
+    tables.create("patients", LABELLED_COLUMNS)
+    tables.append("patients", read_table(spark, data_dir, "patient_records"), order=["record_id"])
+    return tables.read_with_ids("patients").drop(*ORIGIN_COLUMNS)
+
+
+TABLE_APPEND_SQL = f"""
+SELECT row_number() OVER (ORDER BY record_id) AS id, {sql.FEATURE_LIST}, class_label
+FROM patient_records"""
+
+
+def table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables that the log's creates and drops leave behind, with their columns and sizes."""
+    tables, _ = _replay(spark, data_dir)
+    entries = (
+        tables.read(name).agg(F.lit(name), F.lit(",".join(tables.columns(name))), F.count("*"))
+        for name in tables.names()
+    )
+    none = no_rows(spark, "table_name string, column_list string, row_count bigint")
+    return reduce(DataFrame.union, entries, none)
+
+
+TABLE_CATALOG_SQL = f"""
+WITH {_REPLAY}
+SELECT table_name, array_to_string(table_columns, ',') AS column_list, max(size) AS row_count
+FROM replayed WHERE drops_ahead = 0 GROUP BY ALL"""

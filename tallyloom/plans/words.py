@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.text import ASCII_WORD, UNICODE_WORD
 from tallyloom.functions.times import utc_day
 from tallyloom.jobs import words as jobs
 from tallyloom.operators import words
@@ -22,6 +23,45 @@ def _counts_sql(pattern: str) -> str:
     GROUP BY word"""
 
 
+def _counts(spark: SparkSession, data_dir: str, pattern: str = UNICODE_WORD) -> DataFrame:
+    return words.count_words(read_table(spark, data_dir, "text_lines"), pattern=pattern)
+
+
+def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each Unicode word occurs, straight from the table of lines."""
+    return _counts(spark, data_dir)
+
+
+WORD_COUNT_SQL = _counts_sql(sql.UNICODE_WORD)
+
+
+def word_count_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each ASCII word occurs, straight from the table of lines."""
+    return _counts(spark, data_dir, ASCII_WORD)
+
+
+WORD_COUNT_ASCII_SQL = _counts_sql(sql.ASCII_WORD)
+
+
+def classify_word_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts of the words that start with a or b, each with its report label."""
+    return words.label_words(_counts(spark, data_dir))
+
+
+CLASSIFY_WORD_PREFIX_SQL = f"""
+SELECT *, 'Startwith' || upper(word[1]) || '_key' AS label
+FROM ({WORD_COUNT_SQL}) WHERE word[1] IN ('a', 'A', 'b', 'B')"""
+
+
+def prefix_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The occurrences of all words that start with a, and of all that start with b."""
+    return words.prefix_totals(_counts(spark, data_dir))
+
+
+PREFIX_TOTALS_SQL = f"""
+SELECT label, sum(word_count)::BIGINT AS total FROM ({CLASSIFY_WORD_PREFIX_SQL}) GROUP BY label"""
+
+
 def _count_files(spark: SparkSession, data_dir: str, ascii_only: bool) -> DataFrame:
     source = restore_text_files(read_table(spark, data_dir, "text_lines"))
     report = jobs.word_count(spark, source, *scratch_paths(spark, "counts"), ascii_only)
@@ -33,8 +73,7 @@ def job_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return _count_files(spark, data_dir, ascii_only=False)
 
 
-JOB_WORD_COUNT_SQL = f"""
-SELECT *, word || ': ' || word_count AS line FROM ({_counts_sql(sql.UNICODE_WORD)})"""
+JOB_WORD_COUNT_SQL = f"SELECT *, word || ': ' || word_count AS line FROM ({WORD_COUNT_SQL})"
 
 
 def job_word_count_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +82,7 @@ def job_word_count_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JOB_WORD_COUNT_ASCII_SQL = f"""
-SELECT *, word || ': ' || word_count AS line FROM ({_counts_sql(sql.ASCII_WORD)})"""
+SELECT *, word || ': ' || word_count AS line FROM ({WORD_COUNT_ASCII_SQL})"""
 
 
 def job_prefix_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +97,9 @@ def job_prefix_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JOB_PREFIX_REPORT_SQL = f"""
-WITH counts AS ({_counts_sql(sql.UNICODE_WORD)})
 SELECT *, label || ': ' || total AS line FROM (
-    SELECT 'words' AS report, word AS label, word_count AS total FROM counts
-    UNION ALL
-    SELECT 'prefixes', 'Startwith' || upper(word[1]) || '_key', sum(word_count)::BIGINT
-    FROM counts WHERE word[1] IN ('a', 'A', 'b', 'B') GROUP BY ALL)"""
+    SELECT 'words' AS report, word AS label, word_count AS total FROM ({WORD_COUNT_SQL})
+    UNION ALL SELECT 'prefixes', * FROM ({PREFIX_TOTALS_SQL}))"""
 
 
 def top_words_by_language(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Session set-up and small helpers for running Spark actions."""
 
 import sys
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def get_session(app_name: str = "tallyloom") -> SparkSession:
     """The active session, or a new one. Master and resources are left to `spark-submit`."""
@@ -55,17 +58,18 @@ def spread(rows: DataFrame) -> DataFrame:
 @contextmanager
 def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a block and restore the previous ones afterwards."""
-    previous = {name: spark.conf.get(name, None) for name in overrides}
-    for name, value in overrides.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    with _SETTINGS_LOCK:
+        previous = {name: spark.conf.get(name, None) for name in overrides}
+        for name, value in overrides.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in previous.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 @contextmanager

@@ -3,13 +3,13 @@
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-JSON_OPTIONS = {
-    "ignoreNullFields": "false",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timeZone": "UTC",
-}
+from tallyloom.functions.times import EXACT_TIMES
+
+JSON_OPTIONS = {**EXACT_TIMES, "ignoreNullFields": "false"}
 CSV_OPTIONS = {
+    **EXACT_TIMES,
     "escape": '"',
+    "nullValue": r"\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tallyloom import storage
+from tallyloom.functions.csv import csv_fields
 from tallyloom.functions.numbers import parse_integer
 from tallyloom.operators.ingest import fields_by_header
 from tallyloom.session import core_count
@@ -56,9 +57,11 @@ def read_csv_by_header(spark: SparkSession, paths: Paths, names: Sequence[str])
 
 
 def read_headerless_csv(spark: SparkSession, paths: Paths, names: Sequence[str]) -> DataFrame:
-    """The first fields of each non-blank line as these text columns; empty fields are null."""
-    schema = StructType([StructField(name, StringType()) for name in names])
-    return read_records(spark, paths, schema, "csv")
+    """The first fields of each non-empty line as these text columns; only absent ones are null."""
+    lines = read_lines(spark, paths).where(F.col("line") != "")
+    return lines.select(csv_fields(F.col("line")).alias("fields")).select(
+        *(F.get("fields", index).alias(name) for index, name in enumerate(names))
+    )
 
 
 def read_records(

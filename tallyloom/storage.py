@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.session import is_local
 
@@ -26,6 +27,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(located)
 
 
+def is_on_local_disk(spark: SparkSession, path: str) -> bool:
+    """Whether a path belongs to the machine's own file system."""
+    return _locate(spark, path)[0].getScheme() == "file"
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, located = _locate(spark, path)
@@ -97,9 +103,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
-def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
+def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into a scratch table, which cuts lineage and outlives lost executors."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/table"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows."""
+    seen = Observation()
+    return materialize(rows.observe(seen, F.count("*").alias("rows")), label), seen.get["rows"]

@@ -27,8 +27,9 @@ Until = Literal["end", "idle", "stopped"]
 
 POLL_SECONDS = 0.5
 
-# State lives on disk rather than on the heap, and a user's events merge before the shuffle.
-STATE_SETTINGS = {
+# Unless the session says otherwise, state lives on disk rather than on the heap, and the events
+# of a play session merge before the shuffle.
+DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -36,6 +37,14 @@ STATE_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a local disk, the default manager starts several shell commands for every checkpoint file.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -111,13 +120,15 @@ class StreamingJob:
             run_together(self.spark, *(partial(self._close, name) for name in self._outputs))
 
     def _settings(self) -> dict[str, str]:
-        overrides = dict(STATE_SETTINGS)
+        overrides = {name: self.spark.conf.get(name, value) for name, value in DEFAULTS.items()}
         if self.until == "end":
             overrides["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
         if is_local(self.spark):
             # State partitions are never merged, and each one commits files in every batch.
             partitions = min(shuffle_partitions(self.spark), core_count(self.spark))
             overrides["spark.sql.shuffle.partitions"] = str(partitions)
+        if storage.is_on_local_disk(self.spark, self.checkpoint):
+            overrides.update(LOCAL_DISK_SETTINGS)
         return overrides
 
     def _start(self, name: str) -> StreamingQuery:

@@ -83,10 +83,14 @@ class TrainingTables:
         """The last id given out, which is also the number of rows."""
         return self.read_with_ids(name).agg(F.max(ID)).first()[0] or 0
 
-    def append(self, name: str, records: DataFrame) -> None:
-        """Append records by column name, in the DataFrame's order, after the highest stored id."""
+    def append(self, name: str, records: DataFrame, order: Sequence[str] = ()) -> None:
+        """Append records by column name. Their ids continue after the highest stored one.
+
+        The ids follow the `order` columns, and otherwise the order in which the records come.
+        """
         known = [column for column in self.columns(name) if column in records.columns]
-        placed = records.select(*known, F.monotonically_increasing_id().alias("_place"))
+        place = F.struct(*order, F.monotonically_increasing_id().alias("_row_id"))
+        placed = records.select(*known, place.alias("_place"))
         numbered = in_order(placed, [], ["_place"]).running_sum({ID: F.lit(1)}).frame()
         part = Part("append", len(self._table(name).names()))
         self.insert(name, numbered.withColumn(ID, F.col(ID) + self.highest_id(name)), part)
