@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ FEATURES = ("ntp", "pgc", "dbp", "tsft", "si", "bmi", "dpf", "age")
 LABEL = "class_label"
 LABELLED_COLUMNS = (*FEATURES, LABEL)
 
+# The share of a feature's values at either end that has no say in its scale for training.
+OUTLIER_SHARE = 0.02
+
 
 class NothingToLearnError(ValueError):
     """The input has no usable rows."""
@@ -50,7 +54,8 @@ def by_position(rows: DataFrame) -> DataFrame:
     """The first eight columns as the features and the ninth as the label."""
     if len(rows.columns) < len(LABELLED_COLUMNS):
         raise NothingToLearnError(f"training needs eight features and a label, not {rows.columns}")
-    return rows.select(*(rows[index].alias(name) for index, name in enumerate(LABELLED_COLUMNS)))
+    unused = ["_unused"] * (len(rows.columns) - len(LABELLED_COLUMNS))
+    return rows.toDF(*LABELLED_COLUMNS, *unused).select(*LABELLED_COLUMNS)
 
 
 def as_training_columns(rows: DataFrame) -> DataFrame:
@@ -84,35 +89,54 @@ def with_feature_vector(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
 
 
+def magnitude_bands(rows: DataFrame, key: str) -> pd.DataFrame:
+    """Count, mean and variance per key, feature and order of magnitude.
+
+    A double falls into one of under 1,500 bands, so the result is small for any number of rows.
+    """
+    bands = (
+        feature_values(rows, key)
+        .groupBy(F.floor(F.asinh("value")).alias("band"), key, "feature")
+        .agg(F.count("*"), F.avg("value"), F.var_pop("value"), F.min("value"), F.max("value"))
+    )
+    names = ["band", key, "feature", "n", "centre", "variance", "least", "greatest"]
+    return pd.DataFrame(sorted(bands.collect()), columns=names)
+
+
+def _trimmed(bands: pd.DataFrame) -> tuple[float, float]:
+    """The pooled mean and deviation of the inner bands, or of all if the inner ones are constant."""
+    up_to = bands.n.cumsum() / bands.n.sum()
+    is_inner = (up_to > OUTLIER_SHARE) & (up_to.shift(fill_value=0) < 1 - OUTLIER_SHARE)
+    for kept in (bands[is_inner], bands):
+        mean = np.average(kept.centre, weights=kept.n)
+        if kept.least.min() < kept.greatest.max():
+            return mean, np.average(kept.variance + (kept.centre - mean) ** 2, weights=kept.n) ** 0.5
+    return mean, 0.0
+
+
 @dataclass(frozen=True)
 class Scaling:
-    """Each feature's mean and sample standard deviation over `row_count` rows."""
+    """Each feature's mean and standard deviation over `row_count` usable rows."""
 
     row_count: int
-    means: list[float]
-    deviations: list[float]
+    means: Sequence[float]
+    deviations: Sequence[float]
 
     @classmethod
     def fit(cls, rows: DataFrame) -> Scaling:
-        """Measure all rows."""
-        return cls.fit_subsets(rows, ["true"])[0]
+        """The means and sample standard deviations over all rows."""
+        means = (F.zeroifnull(F.avg(name)) for name in FEATURES)
+        deviations = (F.expr(f"if(min({f}) < max({f}), stddev_samp({f}), 0D)") for f in FEATURES)
+        return cls(*rows.agg(F.count("*"), F.array(*means), F.array(*deviations)).first())
 
     @classmethod
-    def fit_subsets(cls, rows: DataFrame, conditions: Sequence[str]) -> list[Scaling]:
-        """Measure the rows that meet each SQL condition, all in one scan."""
-
-        def measures(condition: str) -> str:
-            only = f"FILTER (WHERE {condition})"
-            means = (f"coalesce(avg({name}) {only}, 0D)" for name in FEATURES)
-            deviations = (
-                f"if(min({name}) {only} < max({name}) {only}, stddev_samp({name}) {only}, 0D)"
-                for name in FEATURES
-            )
-            return (
-                f"struct(count(*) {only}, array({', '.join(means)}), array({', '.join(deviations)}))"
-            )
-
-        return [cls(*row) for row in rows.selectExpr(*map(measures, conditions)).first()]
+    def without_outliers(cls, bands: pd.DataFrame) -> Scaling:
+        """The same figures from rows of `magnitude_bands`, less each feature's outermost bands.
+
+        A single wild value would otherwise shrink all the others to nothing.
+        """
+        means, deviations = zip(*(_trimmed(bands[bands.feature == name]) for name in FEATURES))
+        return cls(int(bands.n.sum()) // len(FEATURES), means, deviations)
 
     @property
     def factors(self) -> np.ndarray:

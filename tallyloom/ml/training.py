@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.ml.blocks import Blocks
-from tallyloom.ml.features import FEATURES, LABELLED_COLUMNS, NothingToLearnError, Scaling
+from tallyloom.ml.features import (
+    FEATURES,
+    LABELLED_COLUMNS,
+    NothingToLearnError,
+    Scaling,
+    magnitude_bands,
+)
 from tallyloom.ml.network import Adam, Network
 from tallyloom.session import core_count, ship_with_tasks
 
@@ -30,6 +36,9 @@ FIRST_RATE = 0.02
 RATE_DECAY = 0.6
 MIN_IMPROVEMENT = 0.005
 
+# While learning, an outlier counts as this far from the mean, so that it cannot swamp a step.
+MAX_DEVIATIONS = 20
+
 MIN_BATCH_ROWS = 10
 MAX_BATCH_ROWS = 2_048
 STEPS_PER_PASS = 200
@@ -71,7 +80,8 @@ class _ShardLearner:
     def feed(self, block: np.ndarray) -> None:
         """Learn from rows of `features..., label, weight, fold`, in whole batches only."""
         rows = block[block[:, -1] != self.trainee.held_out_fold, :-1]
-        rows[:, :-2] = (rows[:, :-2] - self.trainee.means) * self.trainee.factors
+        scaled = (rows[:, :-2] - self.trainee.means) * self.trainee.factors
+        rows[:, :-2] = scaled.clip(-MAX_DEVIATIONS, MAX_DEVIATIONS)
         self.waiting = np.concatenate([self.waiting, rows])
         while len(self.waiting) >= self.trainee.batch_rows:
             self._step()
@@ -145,11 +155,12 @@ def fit_networks(
     """
     if FOLD not in rows.columns:
         rows = rows.withColumn(FOLD, F.lit(0))
-    folds = [recipe.held_out_fold for recipe in recipes]
-    scalings = Scaling.fit_subsets(rows, ["true" if f is None else f"{FOLD} != {f}" for f in folds])
-    if not all(scaling.row_count for scaling in scalings):
+    bands = magnitude_bands(rows, FOLD)
+    own_bands = [bands[bands[FOLD] != recipe.held_out_fold] for recipe in recipes]
+    if any(own.empty for own in own_bands):
         raise NothingToLearnError("there are no usable rows to train on")
 
+    scalings = [Scaling.without_outliers(own) for own in own_bands]
     row_count = max(scaling.row_count for scaling in scalings)
     shards = max(
         min(core_count(rows.sparkSession), math.ceil(row_count / MIN_SHARD_ROWS)),

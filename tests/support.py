@@ -59,10 +59,10 @@ def _deliver(folder, suffix, write):
     folder = Path(folder)
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    file = folder / f"{number:04d}{suffix}"
-    write(file)
-    os.utime(file, (START.timestamp() + number,) * 2)
-    return file
+    hidden = folder / "_arriving"
+    write(hidden)
+    os.utime(hidden, (START.timestamp() + number,) * 2)
+    return hidden.rename(folder / f"{number:04d}{suffix}")
 
 
 def deliver_rows(folder, records, fields):
