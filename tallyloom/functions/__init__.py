@@ -1 +1 @@
-"""Column expressions. All run in the JVM and work on tables and streams alike."""
+"""Column expressions, which work on tables and streams alike."""

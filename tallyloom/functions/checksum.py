@@ -1,43 +1,42 @@
-"""The line checksum that decides which side of a split a line falls on."""
+"""The line checksum that decides which side of a split a line falls on.
 
+Spark has no sum over a text's characters. Composing one from `split` and `aggregate` is
+interpreted character by character and ten times slower than a table look-up on Arrow batches.
+"""
+
+import json
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters that JSON spells with two characters, and those spellings.
-SHORT_ESCAPES = {
-    '"': r"\"",
-    "\\": r"\\",
-    "\b": r"\b",
-    "\f": r"\f",
-    "\n": r"\n",
-    "\r": r"\r",
-    "\t": r"\t",
-}
+from tallyloom.session import ship_with_tasks
 
+ship_with_tasks(__name__)
 
-def _code_sum(text: str) -> int:
-    return sum(text.encode("ascii"))
+_QUOTES = sum(b'""')
 
 
-def _unicode_escape_weight(unit: Column) -> Column:
-    """The code sum of a backslash, `u` and the four lower-case hex digits of a UTF-16 unit."""
-    weight = F.lit(_code_sum("\\u"))
-    for shift in (12, 8, 4, 0):
-        digit = F.shiftright(unit, shift).bitwiseAND(15)
-        weight += digit + F.when(digit < 10, ord("0")).otherwise(ord("a") - 10)
-    return weight
+def _unit_weights() -> np.ndarray:
+    """For every UTF-16 unit, the sum of the character codes of its ASCII JSON spelling."""
+    digits, units = np.array(list(b"0123456789abcdef")), np.arange(2**16)
+    weights = sum(b"\\u") + sum(digits[(units >> shift) & 15] for shift in (0, 4, 8, 12))
+    weights[:128] = [sum(json.dumps(chr(unit)).encode()) - _QUOTES for unit in range(128)]
+    return weights.astype(np.int16)
 
 
-def _weight(code: Column) -> Column:
-    """The code sum of one character's ASCII JSON spelling."""
-    weight = F.when(code.between(ord(" "), ord("~")) & ~code.isin(ord('"'), ord("\\")), code)
-    for character, spelling in SHORT_ESCAPES.items():
-        weight = weight.when(code == ord(character), _code_sum(spelling))
-    high = 0xD800 + F.shiftright(code - 0x10000, 10)
-    low = 0xDC00 + code.bitwiseAND(0x3FF)
-    return weight.when(code <= 0xFFFF, _unicode_escape_weight(code)).otherwise(
-        _unicode_escape_weight(high) + _unicode_escape_weight(low)
-    )
+def _checksums(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    weights = _unit_weights()
+    for encoded in batches:
+        lines = encoded.cast(pa.large_binary())
+        _, offsets, data = lines.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(lines) + 1, 8 * lines.offset) // 2
+        running = np.zeros(bounds[-1] + 1, np.int64)
+        np.cumsum(weights[np.frombuffer(data, "<u2", bounds[-1])], out=running[1:])
+        missing = lines.is_null().to_numpy(zero_copy_only=False)
+        yield pa.array(np.diff(running[bounds]) + _QUOTES, mask=missing)
 
 
 def checksum(line: Column | str) -> Column:
@@ -45,6 +44,4 @@ def checksum(line: Column | str) -> Column:
 
     It depends on the text alone, so equal lines stay together in every run. The line `1` has 117.
     """
-    quotes = F.lit(_code_sum('""')).cast("bigint")
-    summed = F.aggregate(F.split(line, ""), quotes, lambda total, c: total + _weight(F.ascii(c)))
-    return F.when(F.octet_length(line) == 0, quotes).otherwise(summed)
+    return F.arrow_udf(_checksums, "bigint")(F.encode(line, "UTF-16LE"))

@@ -10,7 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from tallyloom.functions.numbers import finite_or_null, parse_integer
+from tallyloom.functions.numbers import parse_integer
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+}
 
 _SPACE = r"[ \t\r\n]*+"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
@@ -25,25 +31,41 @@ _RECORD = r"\{" + _listed(rf"{_STRING}{_SPACE}:{_SPACE}(?:{_NUMBER}|null)") + r"
 _RECORDS_BODY = rf"\A{_SPACE}\[{_listed(_RECORD)}\]{_SPACE}\z"
 
 
-def strict_object(text: Column) -> Column:
-    """The members of a text that is exactly one JSON object, as a variant; else null.
+def strict_object(text: Column, keys: Sequence[str]) -> Column:
+    """These members of a text that is exactly one JSON object, as variants; else null.
 
-    The text is parsed inside an array, followed by its own hash as a seal.
-    Trailing content either breaks that array or moves the seal out of second place.
+    Only a missing key gives a SQL null member. The text is parsed between two seals that hold its
+    own hash, so that trailing content either breaks the syntax or moves the second seal.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    members = ", ".join(f"`{key}`: variant" for key in keys)
+    schema = f"items array<struct<{members}, _seal: int>>, _corrupt_record string"
+    mark = F.hash(text)
+    seal = F.concat(F.lit('{"_seal":'), mark.cast("string"), F.lit("}"))
+    sealed = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, text, seal), F.lit("]}"))
 
     def unsealed(parsed: Column) -> Column:
-        intact = F.try_variant_get(parsed, "$[1]", "string") == seal
-        return F.when(intact, F.try_variant_get(parsed, "$[0]", "variant"))
+        first, last = (F.get(parsed["items"], index)["_seal"] for index in (0, 2))
+        intact = parsed["_corrupt_record"].isNull() & (first == mark) & (last == first)
+        return F.when(intact, F.get(parsed["items"], 1))
+
+    return F.transform(F.array(F.from_json(sealed, schema, _STRICT)), unsealed)[0]
 
-    return F.when(text.rlike(rf"\A{_SPACE}\{{"), F.transform(F.array(sealed), unsealed)[0])
 
+def flat_object(text: Column, schema: str) -> Column:
+    """A quick reading of a text that is one JSON object with nothing nested and no type error.
+
+    Null means only that `strict_object`, which is three times slower, has to decide. A string
+    field takes any value as its JSON text, so check it with `is_surely_string`.
+    """
+    parsed = F.from_json(text, f"{schema}, _corrupt_record string", _STRICT)
+    intact = F.filter(F.array(parsed), lambda value: value["_corrupt_record"].isNull())
+    closes_only_at_end = F.concat(F.substring_index(text, "}", 1), F.lit("}")) == text
+    return F.when(text.startswith("{") & closes_only_at_end, F.get(intact, 0))
 
-def member(json_object: Column, key: str) -> Column:
-    """A top-level member as a variant. Only a missing key gives SQL null."""
-    return F.try_variant_get(json_object, f"$['{key}']", "variant")
+
+def is_surely_string(field: Column) -> Column:
+    """Whether a string field of `flat_object` cannot be the text of another kind of value."""
+    return (F.ascii(field) > ord("9")) & ~field.startswith("[") & ~field.isin("true", "false")
 
 
 def as_string(value: Column) -> Column:
@@ -58,9 +80,9 @@ def as_integer(value: Column) -> Column:
 
 
 def as_number(value: Column) -> Column:
-    """A finite JSON number; null for any other value, such as `"1"` or `true`."""
+    """A JSON number; null for any other value, such as `"1"` or `true`."""
     not_text = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
-    return F.when(not_text, finite_or_null(value.try_cast("double")))
+    return F.when(not_text, value.try_cast("double"))
 
 
 def is_records_body(body: Column) -> Column:
@@ -70,8 +92,13 @@ def is_records_body(body: Column) -> Column:
 
 def parse_records(body: Column, names: Sequence[str]) -> Column:
     """A records body as an array of structs of these keys; null for any other body."""
+    return F.when(is_records_body(body), parse_checked_records(body, names))
+
+
+def parse_checked_records(body: Column, names: Sequence[str]) -> Column:
+    """`parse_records` for a text that is already known to be a records body."""
     record = StructType([StructField(name, DoubleType()) for name in names])
-    return F.when(is_records_body(body), F.from_json(body, ArrayType(record)))
+    return F.from_json(body, ArrayType(record))
 
 
 def json_text(value: Column) -> Column:

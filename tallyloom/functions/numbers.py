@@ -5,8 +5,9 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"\A *+[+-]?[0-9]++ *+\z"
-NUMBER_PATTERN = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+# On texts of only these characters, Spark's casts accept exactly what they should.
+INTEGER_PATTERN = r"\A[0123456789+ -]++\z"
+NUMBER_PATTERN = r"\A[0123456789.eE+ -]++\z"
 
 
 def is_finite(value: Column) -> Column:
@@ -29,9 +30,14 @@ def parse_integer(field: Column) -> Column:
     return F.when(field.rlike(INTEGER_PATTERN), field.try_cast("bigint"))
 
 
+def parse_decimal(field: Column) -> Column:
+    """A decimal with optional sign, fraction and exponent, infinite if too large; else null."""
+    return F.when(field.rlike(NUMBER_PATTERN), field.try_cast("double"))
+
+
 def parse_number(field: Column) -> Column:
-    """A finite decimal with optional sign, fraction and exponent; else null."""
-    return F.when(field.rlike(NUMBER_PATTERN), finite_or_null(field.try_cast("double")))
+    """A finite decimal; else null."""
+    return finite_or_null(parse_decimal(field))
 
 
 def require_number(field: Column) -> Column:

@@ -35,9 +35,9 @@ def key_value_line(key: str, value: str) -> Column:
 
 def message_text(payload: Column) -> Column:
     """A payload as UTF-8 text less one trailing LF or CRLF; null if it is not valid UTF-8."""
-    text = F.try_validate_utf8(payload.cast("string"))
-    ends_line = F.endswith(payload, F.lit(b"\n"))
-    return F.when(ends_line, F.regexp_replace(text, r"\r?\n\z", "")).otherwise(text)
+    line_end = sum(F.endswith(payload, F.lit(end)).cast("int") for end in (b"\n", b"\r\n"))
+    content = F.substring(payload, 1, F.octet_length(payload) - line_end)
+    return F.try_validate_utf8(content.cast("string"))
 
 
 def message_payload(text: Column) -> Column:

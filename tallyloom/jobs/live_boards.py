@@ -17,6 +17,7 @@ from tallyloom.streaming.event_watermark import EventWatermark
 from tallyloom.streaming.periodic import CarriedTotals, ended_periods
 from tallyloom.streaming.runner import StreamingJob, StreamOptions
 from tallyloom.streaming.sessions import sessions
+from tallyloom.streaming.short_windows import ShortWindowTotals
 
 EVENT_SCHEMA = (
     "event_id bigint, user_name string, team string, score bigint, "
@@ -127,7 +128,7 @@ def event_time_team_board(
 
     def add_batch(batch: DataFrame, part: Part) -> None:
         gains = (
-            watermark.advance(batch, part)
+            watermark.advance(batch, part.batch_id)
             .groupBy(*_TEAM_WINDOW)
             .agg(
                 F.count_if(~is_dropped).alias("event_count"),
@@ -200,12 +201,13 @@ def sliding_user_scores(
     """Write each user's total in every sliding window, once that window has closed."""
     events = _events(spark, source, options, "user_name")
     windowed = scores.in_sliding_windows(events, window_seconds, step_seconds, lateness_seconds)
-    totals = scores.sum_scores(
-        _until_closed(windowed, options), "user_name", "window_start", "closes_at"
-    )
     log = PartFolder(spark, output, f"user_name string, window_start timestamp, {_TOTALS}")
+    totals = ShortWindowTotals(
+        spark, f"{checkpoint}/open", "user_name", log.write, options.disorder_seconds
+    )
     job = StreamingJob(spark, checkpoint, options.until)
-    job.add("totals", windows.once_closed(totals), log.write).run()
+    job.add("totals", windowed.where(scores.arrived_in_time()), totals.write, at_end=totals.close)
+    job.run()
     return Report({"totals": log.read()})
 
 

@@ -1,7 +1,6 @@
 """Judging networks on lines that they have not seen."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from tallyloom.jobs.common import Lines, Report, written
 from tallyloom.jobs.training import train_and_reload
 from tallyloom.ml.features import LABELLED_COLUMNS, parse_labelled_lines, usable_rows
 from tallyloom.ml.metrics import evaluate, score_with_each
-from tallyloom.ml.scoring import predict
+from tallyloom.ml.scoring import predict, probability_under_chosen, with_class
 from tallyloom.ml.store import ModelStore
 from tallyloom.ml.training import FOLD, Recipe, fit_networks
 from tallyloom.operators.split import SPLIT_NAMES, assign_train_test
@@ -51,8 +50,8 @@ def cross_validate(spark: SparkSession, lines: Lines, output: str, folds: int =
     """
     rows = _labelled(lines.withColumn(FOLD, (checksum("line") % folds).cast("int")))
     networks = fit_networks(rows, [Recipe(held_out_fold=fold) for fold in range(folds)])
-    scored = (predict(rows.where(F.col(FOLD) == fold), net) for fold, net in enumerate(networks))
-    predictions = written(reduce(DataFrame.union, scored), f"{output}/predictions", "parquet")
+    scored = rows.withColumn("probability", probability_under_chosen(networks, F.col(FOLD)))
+    predictions = written(with_class(scored), f"{output}/predictions", "parquet")
     metrics = (
         evaluate(predictions, FOLD)
         .rollup(FOLD)

@@ -7,7 +7,7 @@ number to `<output>/rejects`. An absent or blank feature is scored as 0.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.json import parse_records
+from tallyloom.functions.json import parse_checked_records
 from tallyloom.jobs.common import Report, Table, written
 from tallyloom.ml import scoring
 from tallyloom.ml.features import FEATURES
@@ -75,7 +75,7 @@ def predict_by_request(spark: SparkSession, source: Paths, output: str, model: s
         requests = scoring.as_requests(rows, *_POSITION, "missing_fields")
         requests = requests.withColumn("request_body", F.col("body"))
         kept = [*_POSITION, "request_body", "missing_fields"]
-        records = F.inline(parse_records(F.col("response"), [*FEATURES, "class"]))
+        records = F.inline(parse_checked_records(F.col("response"), [*FEATURES, "class"]))
         answers = scoring.answer_requests(requests, network, kept).select(*kept, records)
         return answers.withColumn("class", F.col("class").cast("int"))
 

@@ -1,7 +1,6 @@
 """How good a classifier is. Unless stated, a step takes rows with `probability` and the label."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +8,8 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numbers import three_decimals
 from tallyloom.ml.features import FEATURES, LABEL, Scaling
 from tallyloom.ml.network import CLIP, Network
-from tallyloom.ml.scoring import class_of, with_probability
+from tallyloom.ml.scoring import class_of, probabilities_under, with_probability
 from tallyloom.operators.ordered import in_order
-from tallyloom.sinks.parts import no_rows
 
 
 def row_loss(probability: str = "probability") -> Column:
@@ -41,13 +39,10 @@ def evaluate(scored: DataFrame, *keys: str) -> DataFrame:
 
 
 def score_with_each(rows: DataFrame, networks: Mapping[int, Network]) -> DataFrame:
-    """`model_id`, the label and `probability` for every usable row under each of a few networks."""
-    scored = (
-        with_probability(rows, network).select(F.lit(model_id), LABEL, "probability")
-        for model_id, network in networks.items()
-    )
-    none = no_rows(rows.sparkSession, f"model_id bigint, {LABEL} int, probability double")
-    return reduce(DataFrame.union, scored, none)
+    """`model_id`, the label and `probability` of every usable row under each network, in one scan."""
+    ids = F.lit(list(networks)).cast("array<bigint>")
+    scored = F.posexplode(probabilities_under(list(networks.values()))).alias("index", "probability")
+    return rows.select(LABEL, scored).withColumn("model_id", F.get(ids, "index")).drop("index")
 
 
 def roc_auc(scored: DataFrame, key: str) -> DataFrame:

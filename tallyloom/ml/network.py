@@ -21,6 +21,11 @@ SQUARE_DECAY = 0.999
 ADAM_EPSILON = 1e-7
 
 
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-logits))
+
+
 @dataclass(frozen=True, eq=False)
 class Network:
     """Dense layers with ReLU between them and one sigmoid output.
@@ -63,28 +68,30 @@ class Network:
         biases -= weights @ means
         return folded
 
-    def _activations(self, features: np.ndarray) -> list[np.ndarray]:
-        *hidden, (weights, biases) = self.layers()
-        signals = [features]
-        for hidden_weights, hidden_biases in hidden:
-            signals.append(np.maximum(signals[-1] @ hidden_weights.T + hidden_biases, 0))
-        with np.errstate(over="ignore"):
-            return [*signals, 1 / (1 + np.exp(-(signals[-1] @ weights[0] + biases[0])))]
-
     def probabilities(self, features: np.ndarray) -> np.ndarray:
-        """The probability of label 1 for each row."""
-        return self._activations(features)[-1]
+        """The probability of label 1 for each row.
+
+        Terms are added one by one, as a matrix product may give equal rows different last bits.
+        """
+        signal = np.ascontiguousarray(features.T)
+        for weights, biases in self.layers():
+            sums = sum(map(np.outer, weights.T, signal), biases[:, None])
+            signal = np.maximum(sums, 0)
+        return _sigmoid(sums[0])
 
     def loss_and_gradient(self, rows: np.ndarray) -> tuple[float, np.ndarray]:
         """Weighted sums over rows of `features..., label, weight`. Only the loss is clipped."""
-        labels, row_weights = rows[:, -2], rows[:, -1]
-        *inputs, probabilities = self._activations(rows[:, :-2])
+        layers, inputs, labels, row_weights = self.layers(), [rows[:, :-2]], rows[:, -2], rows[:, -1]
+        for weights, biases in layers:
+            sums = inputs[-1] @ weights.T + biases
+            inputs.append(np.maximum(sums, 0))
+        probabilities = _sigmoid(sums[:, 0])
         of_label = np.where(labels == 1, probabilities, 1 - probabilities)
         loss = -row_weights @ np.log(np.clip(of_label, CLIP, 1 - CLIP))
 
         error = (row_weights * (probabilities - labels))[:, None]
         pieces = []
-        for (weights, _), signal in zip(self.layers()[::-1], inputs[::-1]):
+        for (weights, _), signal in reversed(list(zip(layers, inputs))):
             pieces += [error.sum(axis=0), (error.T @ signal).ravel()]
             error = (error @ weights) * (signal > 0)
         return loss, np.concatenate(pieces[::-1])

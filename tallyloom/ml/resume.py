@@ -13,7 +13,7 @@ from tallyloom import storage
 from tallyloom.ml.blocks import Blocks
 from tallyloom.ml.features import LABELLED_COLUMNS
 from tallyloom.ml.network import Adam, Network
-from tallyloom.session import ship_with_tasks
+from tallyloom.session import ship_with_tasks, split_count
 
 ship_with_tasks(__name__)
 
@@ -70,7 +70,7 @@ def continue_training(
         return start, []
     network, adam, history = _load_progress(spark, checkpoint, start)
     weighted = rows.withColumn("weight", F.lit(1))
-    with Blocks(weighted, [*LABELLED_COLUMNS, "weight"], rows.rdd.getNumPartitions()) as blocks:
+    with Blocks(weighted, [*LABELLED_COLUMNS, "weight"], split_count(rows)) as blocks:
         while True:
             totals = blocks.sum(partial(_measure, network))
             loss, gradient = float(totals[1] / totals[0]), totals[2:] / totals[0]

@@ -1,10 +1,9 @@
 """Applying a saved network to rows and to JSON requests."""
 
 from collections.abc import Sequence
-from functools import reduce
-from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,9 @@ from tallyloom.functions.times import window_start
 from tallyloom.ml.features import FEATURES, fill_missing
 from tallyloom.ml.network import Network
 from tallyloom.ml.store import MODEL_NAME, SavedModel
+from tallyloom.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 THRESHOLD = 0.5
 SCORING_BATCH_ROWS = 4_096
@@ -26,6 +28,11 @@ def class_of(probability: Column) -> Column:
     return (probability > THRESHOLD).cast("int")
 
 
+def with_class(scored: DataFrame) -> DataFrame:
+    """Add the `predicted_class` of each row's `probability`."""
+    return scored.withColumn("predicted_class", class_of(F.col("probability")))
+
+
 def _weighted_sum(inputs: Sequence[str], weights: np.ndarray, bias: float) -> str:
     terms = (f"{weight!r}D * {name}" for name, weight in zip(inputs, weights.tolist()))
     return " + ".join([f"{float(bias)!r}D", *terms])
@@ -43,16 +50,50 @@ def with_probability(rows: DataFrame, network: Network, name: str = "probability
     for depth, (weights, biases) in enumerate(hidden, 1):
         units = [f"_unit_{depth}_{index}" for index in range(len(biases))]
         sums = (_weighted_sum(inputs, *unit) for unit in zip(weights, biases))
-        rectified = (f"greatest(0D, {total}) AS {unit}" for total, unit in zip(sums, units))
+        # Spark gives a repeated expression a method of its own. Written once, all sums would share
+        # one method that is too long for the JVM to compile, and run twenty times slower.
+        rectified = (f"greatest(0D, {s}, {s}) AS {unit}" for s, unit in zip(sums, units))
         scored, inputs = scored.selectExpr("*", *rectified).drop(*inputs), units
     logit = _weighted_sum(inputs, last_weights[0], last_biases[0])
-    return scored.selectExpr("*", f"1D / (1D + exp(-({logit}))) AS {name}").drop(*inputs)
+    probability = computed_once(F.expr(f"1D / (1D + exp(-({logit})))"))
+    return scored.withColumn(name, probability).drop(*inputs)
+
+
+def _as_matrix(features: Sequence[pa.Array]) -> np.ndarray:
+    return np.column_stack([column.fill_null(0).to_numpy() for column in features])
+
+
+def probabilities_under(networks: Sequence[Network]) -> Column:
+    """An array of the row's probability under each network.
+
+    Many networks would make too large a plan for `with_probability`, so they run on Arrow batches.
+    """
+
+    def score(*features: pa.Array) -> pa.Array:
+        matrix = _as_matrix(features)
+        table = np.array([network.probabilities(matrix) for network in networks]).T
+        offsets = np.arange(len(matrix) + 1, dtype=np.int32) * len(networks)
+        return pa.ListArray.from_arrays(offsets, table.ravel())
+
+    return F.arrow_udf(score, "array<double>")(*FEATURES)
+
+
+def probability_under_chosen(networks: Sequence[Network], choice: Column) -> Column:
+    """The row's probability under the network at the index `choice`; null if that is null."""
+
+    def score(*columns: pa.Array) -> pa.Array:
+        chosen, matrix = columns[0].fill_null(-1).to_numpy(), _as_matrix(columns[1:])
+        result = np.zeros(len(matrix))
+        for index in np.unique(chosen[chosen >= 0]):
+            result[chosen == index] = networks[index].probabilities(matrix[chosen == index])
+        return pa.array(result, mask=chosen < 0)
+
+    return F.arrow_udf(score, "double")(choice, *FEATURES)
 
 
 def predict(rows: DataFrame, network: Network) -> DataFrame:
     """Fill missing features with 0, and add `probability` and `predicted_class`."""
-    scored = with_probability(fill_missing(rows), network)
-    return scored.withColumn("predicted_class", class_of(F.col("probability")))
+    return with_class(with_probability(fill_missing(rows), network))
 
 
 def predict_in_batches(
@@ -65,8 +106,7 @@ def predict_in_batches(
         batch_size=batch_rows,
         input_tensor_shapes=[[len(FEATURES)]],
     )
-    scored = fill_missing(rows).withColumn("probability", probability(F.array(*FEATURES)))
-    return scored.withColumn("predicted_class", class_of(F.col("probability")))
+    return with_class(fill_missing(rows).withColumn("probability", probability(F.array(*FEATURES))))
 
 
 def predict_as_of(records: DataFrame, models: Sequence[SavedModel]) -> DataFrame:
@@ -74,20 +114,18 @@ def predict_as_of(records: DataFrame, models: Sequence[SavedModel]) -> DataFrame
 
     `models` come oldest first. Records from before the first are kept, with null results.
     """
-    received = F.unix_micros("received_at")
-    starts = [-(2**63), *(model.saved_micros for model in models), 2**63 - 1]
-    early, *spans = (records.where((received >= a) & (received < b)) for a, b in pairwise(starts))
-    unscored = early.selectExpr(
-        "*",
-        "bigint(NULL) AS model_id",
-        "double(NULL) AS probability",
-        "int(NULL) AS predicted_class",
-    )
-    scored = (
-        predict(span, model.network).withColumn("model_id", F.lit(model.model_id))
-        for span, model in zip(spans, models)
+    saved = F.lit([model.saved_micros for model in models]).cast("array<bigint>")
+    ids = F.lit([model.model_id for model in models]).cast("array<bigint>")
+    saved_by_then = F.size(F.filter(saved, lambda micros: micros <= F.unix_micros("received_at")))
+    networks, choice = [model.network for model in models], F.col("_choice")
+    return (
+        fill_missing(records)
+        .withColumn("_choice", F.nullifzero(saved_by_then) - 1)
+        .withColumn("model_id", F.get(ids, choice))
+        .withColumn("probability", probability_under_chosen(networks, choice))
+        .drop("_choice")
+        .transform(with_class)
     )
-    return reduce(DataFrame.unionByName, scored, unscored)
 
 
 def missing_feature_count() -> Column:

@@ -3,17 +3,21 @@
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom import storage
 from tallyloom.ml.network import Network
-from tallyloom.sinks.parts import conform, no_rows
+from tallyloom.session import local_rows
+from tallyloom.sinks.files import replacing
+from tallyloom.sinks.parts import no_rows
 
 # The one model name that training and scoring requests may use.
 MODEL_NAME = "mlp"
 
+# Loaded models, of about 2 KB each, travel with the tasks that score with them.
+MAX_LOADED_MODELS = 10_000
+
 WEIGHT_COLUMNS = ("w1", "b1", "w2", "b2", "w3", "b3")
 MODEL_SCHEMA = "model_id bigint, saved_at timestamp, " + ", ".join(
     f"{name} array<double>" for name in WEIGHT_COLUMNS
@@ -38,6 +42,17 @@ def _from_row(row: Row) -> SavedModel:
     return SavedModel(row.model_id, row.saved_micros, Network(widths, values))
 
 
+def _newest_first(table: DataFrame) -> DataFrame:
+    return table.orderBy(F.desc("saved_micros"), F.desc("model_id"))
+
+
+def _load(table: DataFrame) -> list[SavedModel]:
+    rows = _newest_first(table).take(MAX_LOADED_MODELS + 1)
+    if len(rows) > MAX_LOADED_MODELS:
+        raise ValueError(f"more than {MAX_LOADED_MODELS} models cannot be used at once")
+    return [_from_row(row) for row in rows]
+
+
 class ModelStore:
     """The models at one location. The current one was saved last; ties go to the highest id."""
 
@@ -51,39 +66,40 @@ class ModelStore:
 
     def newest(self, count: int) -> list[SavedModel]:
         """Up to `count` models, the current one first. Fails if there is none."""
-        rows = self._newest_first(self._table()).take(count)
-        if not rows:
+        models = _load(_newest_first(self._table()).limit(count))
+        if not models:
             raise NoModelError(f"no model at {self.location}")
-        return [_from_row(row) for row in rows]
+        return models
 
     def networks(self) -> dict[int, Network]:
-        """Every model's network by its id. Each is about 2 KB."""
-        return {row.model_id: _from_row(row).network for row in self._table().collect()}
+        """Every model's network by its id."""
+        return {model.model_id: model.network for model in _load(self._table())}
 
     def in_force(self, first_micros: int, last_micros: int) -> list[SavedModel]:
         """The models that were current at some time in this span, oldest first."""
         table, saved = self._table(), F.col("saved_micros")
-        at_start = self._newest_first(table.where(saved <= first_micros)).limit(1)
+        at_start = _newest_first(table.where(saved <= first_micros)).limit(1)
         later = table.where((saved > first_micros) & (saved <= last_micros))
-        models = map(_from_row, at_start.union(later).collect())
-        return sorted(models, key=lambda model: (model.saved_micros, model.model_id))
+        return _load(at_start.union(later))[::-1]
 
     def save(self, network: Network) -> int:
         """Store a model in place of all earlier ones, and return its id."""
-        return self._write(network, F.current_timestamp(), "overwrite")
+        model_id, row = self._next_row(network, F.current_timestamp())
+        replacing(row, self.location).parquet(self.location)
+        return model_id
 
-    def publish(self, network: Network, saved_at: Column | None = None) -> int:
+    def publish(self, network: Network, saved_at: Column) -> int:
         """Add a model and keep the earlier ones, so that a running job always finds a model."""
-        return self._write(network, F.current_timestamp() if saved_at is None else saved_at, "append")
+        model_id, row = self._next_row(network, saved_at)
+        row.write.mode("append").parquet(self.location)
+        return model_id
 
-    def _write(self, network: Network, saved_at: Column, mode: str) -> int:
+    def _next_row(self, network: Network, saved_at: Column) -> tuple[int, DataFrame]:
         highest = self._table().select("model_id").orderBy(F.desc("model_id")).first()
         model_id = highest.model_id + 1 if highest else 1
-        arrays = [[piece.ravel()] for layer in network.layers() for piece in layer]
-        weights = self.spark.createDataFrame(pa.table(dict(zip(WEIGHT_COLUMNS, arrays, strict=True))))
-        row = weights.withColumns({"model_id": F.lit(model_id), "saved_at": saved_at})
-        conform(row, MODEL_SCHEMA).write.mode(mode).parquet(self.location)
-        return model_id
+        arrays = (piece.ravel() for layer in network.layers() for piece in layer)
+        row = local_rows(self.spark, [(model_id, None, *arrays)], MODEL_SCHEMA)
+        return model_id, row.withColumn("saved_at", saved_at)
 
     def _table(self) -> DataFrame:
         if storage.exists(self.spark, self.location):
@@ -91,7 +107,3 @@ class ModelStore:
         else:
             table = no_rows(self.spark, MODEL_SCHEMA)
         return table.withColumn("saved_micros", F.unix_micros("saved_at")).drop("saved_at")
-
-    @staticmethod
-    def _newest_first(table: DataFrame) -> DataFrame:
-        return table.orderBy(F.desc("saved_micros"), F.desc("model_id"))

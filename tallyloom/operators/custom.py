@@ -1,16 +1,16 @@
 """Running a caller's own Python rules on executors, in Arrow batches.
 
-Predicates and one-to-one rules need no help: pass a `pandas_udf` to `where` or `select`. These are
-the two shapes that Spark has no single call for.
+Predicates and one-to-one rules need no help: pass an `arrow_udf` or a `pandas_udf` to `where` or
+`select`. These are the two shapes that Spark has no single call for.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby
-from operator import itemgetter
+from itertools import pairwise
 from typing import Any
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallyloom.session import ship_with_tasks
@@ -39,7 +39,7 @@ def flat_map(
 
 
 def combine_per_key(
-    rows: DataFrame, key: str, value: str, rule: Callable[[list[Any]], Any]
+    rows: DataFrame, key: str, value: str, rule: Callable[[pa.Array], Any]
 ) -> DataFrame:
     """Reduce each key's values to one with `rule(values)`, which must accept its own results.
 
@@ -47,24 +47,21 @@ def combine_per_key(
     rows before the shuffle, and the rule never gets more than one Arrow batch and one result.
     """
 
-    def combine_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def as_batch(pairs: list[tuple]) -> pa.RecordBatch:
-            return pa.record_batch([list(column) for column in zip(*pairs)], schema=batch.schema)
+    def combine_neighbours(batch: pa.RecordBatch) -> pa.RecordBatch:
+        runs = pc.run_end_encode(batch[key])
+        bounds = pairwise([0, *runs.run_ends.to_pylist()])
+        results = [rule(batch[value][start:end]) for start, end in bounds]
+        return pa.record_batch([runs.values, results], schema=batch.schema)
 
-        unfinished: list[tuple] = []
+    def combine_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished: list[pa.RecordBatch] = []
         for batch in batches:
-            pairs = [*unfinished, *zip(batch[key].to_pylist(), batch[value].to_pylist())]
-            combined = [
-                (name, rule([item for _, item in group]))
-                for name, group in groupby(pairs, itemgetter(0))
-            ]
-            unfinished = combined[-1:]
-            if combined[:-1]:
-                yield as_batch(combined[:-1])
-        if unfinished:
-            yield as_batch(unfinished)
+            combined = combine_neighbours(pa.concat_batches([*unfinished, batch]))
+            unfinished = [combined[-1:]]
+            yield combined[:-1]
+        yield from unfinished
 
     def combine_in_tasks(pairs: DataFrame) -> DataFrame:
-        return pairs.sortWithinPartitions(key).mapInArrow(combine_neighbours, pairs.schema)
+        return pairs.sortWithinPartitions(key).mapInArrow(combine_sorted, pairs.schema)
 
     return combine_in_tasks(combine_in_tasks(rows.select(key, value)).repartition(key))

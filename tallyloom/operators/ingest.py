@@ -6,7 +6,7 @@ rows one way and the rejected ones, with their text and reason, another.
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import add, or_
+from operator import add, and_, or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tallyloom.functions import json
 from tallyloom.functions.csv import csv_fields, header_position
 from tallyloom.functions.evaluation import computed_once
-from tallyloom.functions.numbers import is_blank, parse_integer, parse_number
+from tallyloom.functions.numbers import finite_or_null, is_blank, parse_decimal, parse_integer
 from tallyloom.functions.text import message_text
 from tallyloom.functions.times import from_epoch_nanos
+from tallyloom.session import broadcast_if_small
 
 OK = "ok"
 UNLABELLED = "unlabelled"
@@ -25,10 +26,11 @@ UNDECODABLE = "undecodable"
 # The last millisecond of the year 9999.
 MAX_EPOCH_MILLIS = 253_402_300_799_999
 
-# The keys that every sensor line must have, and the activity of a reading without a label.
-ACTIVITY_KEYS = ("Device", "User", "Model", "gt", "Creation_Time")
-NO_ACTIVITY = "null"
+# The keys of a sensor line, the columns its texts go to, and the activity that stands for none.
+ACTIVITY_NAMES = {"Device": "device", "User": "user_name", "Model": "device_model", "gt": "activity"}
+TIME_KEY = "Creation_Time"
 MOTION_AXES = ("x", "y", "z")
+NO_ACTIVITY = "null"
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -98,43 +100,49 @@ def parse_activity_lines(lines: DataFrame) -> DataFrame:
     and, for the first two, `device`, `user_name`, `device_model`, `activity`, `event_time` and
     the motion values `x`, `y` and `z`, each null unless it is a number.
     """
-    document = F.col("_document")
-    members = {f"_{key}": json.member(document, key) for key in (*ACTIVITY_KEYS, *MOTION_AXES)}
-    typed = F.struct(
-        json.as_string(F.col("_Device")).alias("device"),
-        json.as_string(F.col("_User")).alias("user_name"),
-        json.as_string(F.col("_Model")).alias("device_model"),
-        json.as_string(F.col("_gt")).alias("activity"),
-        json.as_integer(F.col("_Creation_Time")).alias("nanos"),
+    line, quick, exact, value = map(F.col, ("line", "_quick", "_exact", "_value"))
+    is_plain = reduce(and_, (json.is_surely_string(quick[key]) for key in ACTIVITY_NAMES))
+    from_quick = F.struct(
+        *(quick[key].alias(name) for key, name in ACTIVITY_NAMES.items()),
+        parse_integer(quick[TIME_KEY]).alias("nanos"),
+        *(quick[axis].alias(axis) for axis in MOTION_AXES),
     )
-    value = F.col("_typed")
-    well_typed = (
-        value.user_name.isNotNull()
-        & value.activity.isNotNull()
-        & (value.device.isNotNull() | F.is_variant_null("_Device"))
-        & (value.device_model.isNotNull() | F.is_variant_null("_Model"))
-        & (value.nanos >= 0)
+    from_exact = F.struct(
+        *(json.as_string(exact[key]).alias(name) for key, name in ACTIVITY_NAMES.items()),
+        json.as_integer(exact[TIME_KEY]).alias("nanos"),
+        *(json.as_number(exact[axis]).alias(axis) for axis in MOTION_AXES),
+    )
+    in_doubt = value.nanos.isNull()
+    required = (*ACTIVITY_NAMES, TIME_KEY)
+    well_typed = F.expr(
+        "_value.user_name IS NOT NULL AND _value.activity IS NOT NULL AND _value.nanos >= 0"
+        " AND (_value.device IS NOT NULL OR is_variant_null(_exact.Device))"
+        " AND (_value.device_model IS NOT NULL OR is_variant_null(_exact.Model))"
     )
     status = (
-        F.when(F.col("line").isNull(), UNDECODABLE)
-        .when(document.isNull(), "bad_json")
-        .when(reduce(or_, (F.isnull(f"_{key}") for key in ACTIVITY_KEYS)), "missing_key")
-        .when(well_typed, F.when(value.activity == NO_ACTIVITY, UNLABELLED).otherwise(OK))
+        F.when(well_typed, F.when(value.activity == NO_ACTIVITY, UNLABELLED).otherwise(OK))
+        .when(line.isNull(), UNDECODABLE)
+        .when(exact.isNull(), "bad_json")
+        .when(reduce(or_, (exact[key].isNull() for key in required)), "missing_key")
         .otherwise("bad_value")
     )
-    reading = {
-        **{name: value[name] for name in ("device", "user_name", "device_model", "activity")},
-        "event_time": from_epoch_nanos(value.nanos),
-        **{axis: json.as_number(F.col(f"_{axis}")) for axis in MOTION_AXES},
-    }
-    is_valid = F.col("status").isin(OK, UNLABELLED)
+    quick_schema = ", ".join(
+        [*(f"`{key}` string" for key in required), *(f"{axis} double" for axis in MOTION_AXES)]
+    )
     return (
-        lines.withColumn("_document", json.strict_object(F.col("line")))
-        .withColumns(members)
-        .withColumn("_typed", typed)
+        lines.withColumn("_quick", json.flat_object(line, quick_schema))
+        .withColumn("_value", F.when(is_plain, from_quick))
+        .withColumn("_exact", F.when(in_doubt, json.strict_object(line, required + MOTION_AXES)))
+        .withColumn("_value", F.when(in_doubt, from_exact).otherwise(value))
         .withColumn("status", computed_once(status))
-        .withColumns({name: F.when(is_valid, column) for name, column in reading.items()})
-        .drop("_document", "_typed", *members)
+        .withColumn("_value", F.when(F.col("status").isin(OK, UNLABELLED), value))
+        .select(
+            *lines.columns,
+            "status",
+            *(f"_value.{name}" for name in ACTIVITY_NAMES.values()),
+            from_epoch_nanos(value.nanos).alias("event_time"),
+            *(finite_or_null(value[axis]).alias(axis) for axis in MOTION_AXES),
+        )
     )
 
 
@@ -146,12 +154,13 @@ def parse_numeric_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     fields = [F.get("_fields", index) for index in range(len(names))]
     missing = reduce(add, (is_blank(field).cast("int") for field in fields))
     nulls = reduce(add, (F.isnull(name).cast("int") for name in names))
-    numbers = F.struct(*(parse_number(field).alias(n) for n, field in zip(names, fields)))
+    decimals = F.struct(*(parse_decimal(field).alias(n) for n, field in zip(names, fields)))
+    numbers = (finite_or_null(F.col("_decimals")[name]).alias(name) for name in names)
     return (
         lines.withColumn("_fields", csv_fields(F.col("line")))
-        .withColumn("_numbers", numbers)
-        .withColumn("_numbers", computed_once(F.col("_numbers")))
-        .select(*lines.columns, "_numbers.*", missing.alias("missing_fields"))
+        .withColumn("_decimals", decimals)
+        .withColumn("_decimals", computed_once(F.col("_decimals")))
+        .select(*lines.columns, *numbers, missing.alias("missing_fields"))
         .withColumn("bad_fields", nulls - F.col("missing_fields"))
     )
 
@@ -160,15 +169,14 @@ def fields_by_header(numbered_lines: DataFrame, names: Sequence[str], file: str)
     """Text columns with these names, each found by the header of the line's own file.
 
     Takes `file`, `line_no` and `line`, where line 1 is the header, and skips empty lines. A column
-    is null if the header lacks it or the line is too short. Only positions are joined to the
-    lines; Spark broadcasts them while they are small and else splits the join's large files.
+    is null if the header lacks it or the line is too short.
     """
     lines = numbered_lines.withColumn("_fields", csv_fields(F.col("line")))
     positions = F.array(*(header_position(F.col("_fields"), name) for name in names))
     headers = lines.where(F.col("line_no") == 1).select(file, positions.alias("_positions"))
     data = numbered_lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
     return (
-        data.join(headers, file, "left")
+        data.join(broadcast_if_small(headers, headers.count()), file, "left")
         .withColumn("_fields", csv_fields(F.col("line")))
         .select(
             file,

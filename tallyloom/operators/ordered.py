@@ -51,10 +51,6 @@ class OrderedRows:
             combine=lambda own, inherited: F.zeroifnull(own) + F.zeroifnull(inherited),
         )
 
-    def running_max(self, columns: Mapping[str, Column], inclusive: bool = True) -> OrderedRows:
-        """Add each expression's greatest value among the key's rows so far."""
-        return self._scan(columns, inclusive, fold=F.max, summarize=F.max, combine=F.greatest)
-
     def last_value(self, columns: Mapping[str, Column], inclusive: bool = True) -> OrderedRows:
         """Add each expression's last non-null value among the key's rows so far."""
         pick = F.min_by if self.descending else F.max_by

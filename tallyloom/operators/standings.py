@@ -1,6 +1,6 @@
 """Leaderboard reports over a table of game events. Each sums first and ranks only the sums."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import HOUR, plus_seconds
@@ -13,7 +13,8 @@ from tallyloom.operators.scores import (
     in_fixed_windows,
     sum_scores,
 )
-from tallyloom.storage import materialize
+from tallyloom.session import broadcast_if_small
+from tallyloom.storage import materialize, materialize_counted
 
 
 def top_teams(events: DataFrame, window_seconds: int, places: int) -> DataFrame:
@@ -165,27 +166,40 @@ def gaps_to_leaders(events: DataFrame, leaders: int) -> DataFrame:
 
 
 def membership_spells(events: DataFrame) -> DataFrame:
-    """Each user's spells of consecutive events for one team; each lasts until the next begins."""
-    order = ["event_time", "event_id"]
-    distinct_events = (
-        having(events, "user_name", "team", "event_time")
-        .groupBy("user_name", "team", *order)
-        .agg(F.count("*").alias("copies"), F.sum(F.zeroifnull("score")).alias("score"))
-    )
-    changed_team = F.col("team") != F.col("previous.team")
-    spells = (
-        number_runs(distinct_events, "user_name", order, ["team"], changed_team)
-        .groupBy("user_name", F.col("run_no").alias("spell_no"), "team")
-        .agg(
-            F.min("event_time").alias("valid_from"),
-            F.sum("copies").alias("event_count"),
-            F.sum("score").alias("total_score"),
-        )
-    )
-    spells = materialize(spells, "spells")
-    ends = spells.select(
+    """Each user's spells of consecutive events for one team; each lasts until the next begins.
+
+    A user who only ever played for one team has one spell, which a plain sum gives. Only the
+    events of the others are put in order.
+    """
+    events = having(events, "user_name", "team", "event_time")
+    memberships = materialize(_as_spells(events), "memberships")
+    movers = memberships.groupBy("user_name").count().where("count > 1").select("user_name")
+    movers = broadcast_if_small(*materialize_counted(movers, "movers"))
+    moves = materialize(_numbered_spells(events.join(movers, "user_name", "left_semi")), "spells")
+    ends = moves.select(
         "user_name", (F.col("spell_no") - 1).alias("spell_no"), F.col("valid_from").alias("valid_to")
     )
-    return spells.join(ends, ["user_name", "spell_no"], "left").select(
-        "user_name", "spell_no", "team", "valid_from", "valid_to", "event_count", "total_score"
+    stays = memberships.join(movers, "user_name", "left_anti").withColumn("spell_no", F.lit(1))
+    return (
+        moves.join(ends, ["user_name", "spell_no"], "left")
+        .unionByName(stays, allowMissingColumns=True)
+        .select("user_name", "spell_no", "team", "valid_from", "valid_to", "event_count", "total_score")
+    )
+
+
+def _numbered_spells(events: DataFrame) -> DataFrame:
+    # The row id tells copies of one event apart, so that they too can be split over tasks.
+    order = ["event_time", "event_id", "row_id"]
+    timeline = events.withColumn("row_id", F.monotonically_increasing_id())
+    timeline = timeline.select("user_name", "team", "score", *order)
+    changed_team = F.col("team") != F.col("previous.team")
+    numbered = number_runs(timeline, "user_name", order, ["team"], changed_team)
+    return _as_spells(numbered, F.col("run_no").alias("spell_no"))
+
+
+def _as_spells(events: DataFrame, *further_keys: Column) -> DataFrame:
+    return events.groupBy("user_name", "team", *further_keys).agg(
+        F.min("event_time").alias("valid_from"),
+        F.count("*").alias("event_count"),
+        F.sum(F.zeroifnull("score")).alias("total_score"),
     )

@@ -1,10 +1,12 @@
 """Worked examples of running your own Python rules: filter, map, flat-map and combine."""
 
-import heapq
 import re
-from itertools import chain
+from functools import reduce
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,34 +23,30 @@ ship_with_tasks(__name__)
 KEPT_SCORES = 5
 
 
-def is_complete(events: pd.DataFrame) -> pd.Series:
-    """A predicate: none of the event's fields is missing."""
-    return events.notna().all(axis="columns")
+def is_complete(*fields: pa.Array) -> pa.Array:
+    """A predicate: none of the fields is missing."""
+    return reduce(pc.and_, map(pc.is_valid, fields))
 
 
-def as_game_line(events: pd.DataFrame) -> pd.Series:
+def as_game_line(user: pa.Array, team: pa.Array, score: pa.Array, millis: pa.Array) -> pa.Array:
     """A one-to-one rule: the event as a line of a game log."""
 
-    def as_field(names: pd.Series) -> pd.Series:
-        return names.mask(names.str.contains('[,"]'), '"' + names.str.replace('"', '""') + '"')
+    def as_field(names: pa.Array) -> pa.Array:
+        quoted = pc.binary_join_element_wise('"', pc.replace_substring(names, '"', '""'), '"', "")
+        return pc.if_else(pc.match_substring_regex(names, '[,"]'), quoted, names)
 
-    seconds = pd.Series((events.millis // 1000).to_numpy("datetime64[s]").astype(str))
-    rest = [
-        as_field(events.team),
-        events.score.astype(str),
-        events.millis.astype(str),
-        seconds.str.replace("T", " ") + ".000",
-    ]
-    return as_field(events.user_name).str.cat(rest, sep=",")
+    whole_second = pc.floor_temporal(millis.cast(pa.timestamp("ms")), unit="second")
+    rest = (column.cast(pa.string()) for column in (score, millis, whole_second))
+    return pc.binary_join_element_wise(as_field(user), as_field(team), *rest, ",")
 
 
 def custom_map_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete game events, turned back into log lines by a Python predicate and rule."""
-    event = F.struct("user_name", "team", "score", F.unix_millis("event_time").alias("millis"))
+    fields = ("user_name", "team", "score", F.unix_millis("event_time"))
     return (
-        spread(read_table(spark, data_dir, "game_events").drop("arrived_at"))
-        .where(F.pandas_udf(is_complete, "boolean")(event))
-        .select("event_id", F.pandas_udf(as_game_line, "string")(event).alias("line"))
+        read_table(spark, data_dir, "game_events")
+        .where(F.arrow_udf(is_complete, "boolean")(*fields))
+        .select("event_id", F.arrow_udf(as_game_line, "string")(*fields).alias("line"))
     )
 
 
@@ -93,12 +91,12 @@ FROM (
 WHERE word[1] IN ('a', 'A', 'b', 'B')"""
 
 
-def merge_best_scores(partials: list[dict]) -> dict:
+def merge_best_scores(partials: pa.StructArray) -> dict:
     """A combining rule: add up the counts and keep the highest scores, equal ones included."""
-    scores = chain.from_iterable(partial["scores"] for partial in partials)
+    scores = partials.field("scores").flatten().to_numpy()
     return {
-        "events": sum(partial["events"] for partial in partials),
-        "scores": heapq.nlargest(KEPT_SCORES, scores),
+        "events": partials.field("events").to_numpy().sum(),
+        "scores": np.sort(scores)[::-1][:KEPT_SCORES].tolist(),
     }
 
 

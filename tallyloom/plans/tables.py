@@ -9,7 +9,7 @@ from tallyloom.jobs.tables import apply_table_requests, export_table
 from tallyloom.ml.features import LABELLED_COLUMNS
 from tallyloom.plans import sql
 from tallyloom.plans.common import scratch_database, scratch_paths, unique_database_name
-from tallyloom.session import run_together
+from tallyloom.session import run_together, spread
 from tallyloom.sinks.parts import no_rows
 from tallyloom.sources.tables import read_table
 from tallyloom.tables.store import ID, ORIGIN_COLUMNS, TrainingTables
@@ -49,7 +49,7 @@ stored AS (
 def replay_requests(spark: SparkSession, requests: DataFrame) -> tuple[TrainingTables, DataFrame]:
     """Apply requests to a new database in scratch space, giving its tables and the outcomes."""
     database = unique_database_name()
-    report = apply_table_requests(spark, requests, database, *scratch_paths(spark, "database"))
+    report = apply_table_requests(spark, spread(requests), database, *scratch_paths(spark, "data"))
     return TrainingTables(spark, database), report["outcomes"]
 
 

@@ -27,6 +27,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "patient_lines")
 
 
+def _training_table_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = read_table(spark, data_dir, "table_requests")
+    return requests.where(F.col("table_name") == TRAINING_TABLE)
+
+
 def _output_and_model(spark: SparkSession) -> list[str]:
     return scratch_paths(spark, "output", "model")
 
@@ -48,8 +53,7 @@ def job_train_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_train_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of a network trained on the `screening` table; no row if it cannot be."""
-    requests = read_table(spark, data_dir, "table_requests")
-    tables, _ = replay_requests(spark, requests.where(F.col("table_name") == TRAINING_TABLE))
+    tables, _ = replay_requests(spark, _training_table_requests(spark, data_dir))
     schema = (
         "model_name string, rows_stored bigint, rows_used bigint, positives bigint, "
         "accuracy double, loss double"
@@ -108,7 +112,7 @@ def continuous_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, "model", "decisions", "checkpoint", "database", "predictions", "scoring"
     )
     read_table(spark, data_dir, "saved_models").write.parquet(model)
-    replay = restore_in_order(read_table(spark, data_dir, "table_requests"), *ORDER)
+    replay = restore_in_order(_training_table_requests(spark, data_dir), *ORDER)
     decisions = retrain_continuously(
         spark,
         replay.folder,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_BROADCAST_ROWS = 250_000
 MAX_CONCURRENT_ACTIONS = 8
 
 _SETTINGS_LOCK = threading.RLock()
@@ -46,13 +47,26 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def split_count(scan: DataFrame) -> int:
+    """How many tasks a scan has. This plans it but reads nothing."""
+    return scan.rdd.getNumPartitions()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a scan out over all cores if it has too few splits to keep them busy.
 
     Meant for costly per-row work on a small or unsplittable input. A large input is untouched.
     """
     cores = core_count(rows.sparkSession)
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if split_count(rows) < cores else rows
+
+
+def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
+    """Mark a table of short rows for broadcast if this bound on their number is low enough.
+
+    Otherwise the join shuffles, and adaptive execution splits the partitions of hot keys.
+    """
+    return rows.hint("broadcast") if most_rows <= MAX_BROADCAST_ROWS else rows
 
 
 @contextmanager

@@ -1,8 +1,9 @@
-"""Batch output as sharded files. Writing to a folder again replaces what it held."""
+"""Batch output as sharded files. Writing to a folder again replaces the earlier output."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
+from tallyloom import storage
 from tallyloom.functions.times import EXACT_TIMES
 
 JSON_OPTIONS = {**EXACT_TIMES, "ignoreNullFields": "false"}
@@ -23,20 +24,27 @@ def format_options(file_format: str) -> dict[str, str]:
     return FORMAT_OPTIONS[file_format]
 
 
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output. A folder that holds anything else is refused."""
+    for name in storage.child_names(rows.sparkSession, folder):
+        if not name.startswith("part-") and "=" not in name:
+            raise FileExistsError(f"{folder} holds {name!r}, which is no output of a job")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def write_lines(rows: DataFrame, line: Column | str, folder: str) -> None:
     """Write one text line per row to `.txt` files."""
-    rows.select(line).write.mode("overwrite").text(folder)
+    replacing(rows.select(line), folder).text(folder)
 
 
 def write_records(rows: DataFrame, folder: str, file_format: str = "json") -> int:
     """Write rows as JSON lines, headerless CSV or Parquet, and return how many there were."""
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))
-    counted.write.save(folder, file_format, "overwrite", **format_options(file_format))
+    replacing(counted, folder).save(folder, file_format, **format_options(file_format))
     return written.get["rows"]
 
 
 def write_by_value(rows: DataFrame, column: str, folder: str, file_format: str) -> None:
     """Write rows in one pass to a subfolder `<column>=<value>` for each value of a column."""
-    writer = rows.write.partitionBy(column).option("partitionOverwriteMode", "static")
-    writer.save(folder, file_format, "overwrite")
+    replacing(rows, folder).partitionBy(column).save(folder, file_format)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom import storage
-from tallyloom.session import core_count, spread
+from tallyloom.session import core_count, split_count, spread
 from tallyloom.sources.files import stream_files
 from tallyloom.streaming.runner import StreamOptions
 
@@ -87,7 +87,7 @@ def _write_in_order(
     spark = rows.sparkSession
     folder = f"{storage.scratch_folder(spark, 'replay')}/files"
     cores = core_count(spark)
-    file_count = max(rows.rdd.getNumPartitions(), cores, MIN_BATCHES)
+    file_count = max(split_count(rows), cores, MIN_BATCHES)
     # The row id lets a large group of copies span several files.
     (
         rows.withColumn("_row_id", F.monotonically_increasing_id())

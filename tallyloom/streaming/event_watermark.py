@@ -1,33 +1,52 @@
 """A watermark that follows the events' own times but ignores clocks that are ahead."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom import storage
 from tallyloom.functions.times import window_start
-from tallyloom.operators.ordered import in_order
-from tallyloom.sinks.keyed_table import KeyedTable
-from tallyloom.sinks.parts import Part
+from tallyloom.session import broadcast_if_small, local_rows
 
 
 class EventWatermark:
     """The greatest believable event time in the periods of arrival before an event's own.
 
     It moves once per period, however the stream is cut into micro-batches, so a backlog gives the
-    same results as a live run. The table keeps one row per period and so survives a restart.
+    same results as a live run. Its state is three numbers, kept in a small file per micro-batch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, period_seconds: int):
+    def __init__(self, spark: SparkSession, folder: str, period_seconds: int):
+        self.spark = spark
+        self.folder = folder
         self.period_seconds = period_seconds
-        self._table = KeyedTable(spark, path, ["period"], "period timestamp, latest timestamp")
 
-    def advance(self, batch: DataFrame, part: Part) -> DataFrame:
+    def advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Record a micro-batch's event times, and return it with each event's `watermark`."""
-        events = batch.withColumn("period", window_start("arrived_at", self.period_seconds))
-        believable = F.when(F.col("event_time") <= F.col("arrived_at"), F.col("event_time"))
-        seen = events.groupBy("period").agg(F.max(believable).alias("latest"))
-        merged = self._table.with_stored(seen)
-        self._table.write(merged.withColumn("latest", F.greatest("latest", "stored.latest")), part)
-
-        periods = in_order(self._table.read(), [], ["period"], stored=True)
-        marks = periods.running_max({"watermark": F.col("latest")}, inclusive=False).frame()
-        return events.join(marks.select("period", "watermark"), "period").drop("period")
+        period = F.unix_micros(window_start("arrived_at", self.period_seconds))
+        events = batch.withColumn("period", period)
+        believable = F.when(F.col("event_time") <= F.col("arrived_at"), F.unix_micros("event_time"))
+        latest_by_period = sorted(events.groupBy("period").agg(F.max(believable)).collect())
+
+        note = f"{batch_id:010d}.json"
+        current, watermark, latest = self._state_before(note)
+        marks = []
+        for start, seen in latest_by_period:
+            if current is None or start > current:
+                current, watermark = start, latest
+            marks.append((start, watermark))
+            latest = max({latest, seen} - {None}, default=None)
+        if not storage.exists(self.spark, f"{self.folder}/{note}"):
+            state = json.dumps([current, watermark, latest])
+            storage.write_note(self.spark, self.folder, note, state)
+
+        table = local_rows(batch.sparkSession, marks, "period bigint, watermark bigint")
+        marked = events.join(broadcast_if_small(table, len(marks)), "period").drop("period")
+        return marked.withColumn("watermark", F.timestamp_micros("watermark"))
+
+    def _state_before(self, note: str) -> list[int | None]:
+        earlier = [name for name in storage.child_names(self.spark, self.folder) if name < note]
+        if not earlier:
+            return [None, None, None]
+        return json.loads(storage.read_note(self.spark, self.folder, earlier[-1]))

@@ -8,7 +8,7 @@ from functools import partial
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyloom import storage
 from tallyloom.session import (
@@ -34,6 +34,7 @@ DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
@@ -83,6 +84,33 @@ class Emissions:
         return replace(self, from_batch=then(self.from_batch), from_state=then(self.from_state))
 
 
+@dataclass(frozen=True)
+class _Output:
+    name: str
+    results: Emissions | DataFrame
+    sinks: tuple[Sink, ...]
+    at_end: Callable[[Part], None] | None
+
+    def writer(self) -> DataStreamWriter:
+        if isinstance(self.results, DataFrame):
+            return self.results.writeStream.foreachBatch(self._write_stateless)
+        writer = self.results.stream.writeStream.outputMode(self.results.output_mode)
+        return writer.foreachBatch(self._write_stateful)
+
+    def write(self, rows: DataFrame, part: Part) -> None:
+        for sink in self.sinks:
+            sink(rows, part)
+
+    def _write_stateless(self, batch: DataFrame, batch_id: int) -> None:
+        self.write(batch, Part(self.name, batch_id))
+
+    def _write_stateful(self, batch: DataFrame, batch_id: int) -> None:
+        # Counting commits the state once, however often the sinks read the batch, if at all.
+        with cached(batch):
+            if batch.count() and self.results.from_batch:
+                self.write(self.results.from_batch(batch), Part(self.name, batch_id))
+
+
 class StreamingJob:
     """Streaming queries that run together, each with its own folder under one checkpoint."""
 
@@ -92,16 +120,20 @@ class StreamingJob:
         self.spark = spark
         self.checkpoint = checkpoint
         self.until = until
-        self._outputs: dict[str, tuple[Emissions | DataFrame, Sink]] = {}
-
-    def add(self, name: str, results: Emissions | DataFrame, *sinks: Sink) -> StreamingJob:
-        """Send emissions, or a stateless stream, to sinks in turn. Keep the name across restarts."""
-
-        def to_all(rows: DataFrame, part: Part) -> None:
-            for sink in sinks:
-                sink(rows, part)
-
-        self._outputs[name] = (results, to_all)
+        self._outputs: list[_Output] = []
+
+    def add(
+        self,
+        name: str,
+        results: Emissions | DataFrame,
+        *sinks: Sink,
+        at_end: Callable[[Part], None] | None = None,
+    ) -> StreamingJob:
+        """Send emissions, or a stateless stream, to sinks in turn. Keep the name across restarts.
+
+        `at_end` lets a sink that holds rows back write them when the input ends.
+        """
+        self._outputs.append(_Output(name, results, sinks, at_end))
         return self
 
     def run(self) -> None:
@@ -109,7 +141,7 @@ class StreamingJob:
         queries: list[StreamingQuery] = []
         try:
             with settings(self.spark, self._settings()):
-                queries.extend(self._start(name) for name in self._outputs)
+                queries.extend(map(self._start, self._outputs))
             waiting = list(queries)
             while waiting:
                 waiting = [query for query in waiting if not query.awaitTermination(POLL_SECONDS)]
@@ -117,7 +149,7 @@ class StreamingJob:
             for query in queries:
                 query.stop()
         if self.until == "end":
-            run_together(self.spark, *(partial(self._close, name) for name in self._outputs))
+            run_together(self.spark, *(partial(self._close, output) for output in self._outputs))
 
     def _settings(self) -> dict[str, str]:
         overrides = {name: self.spark.conf.get(name, value) for name, value in DEFAULTS.items()}
@@ -131,32 +163,19 @@ class StreamingJob:
             overrides.update(LOCAL_DISK_SETTINGS)
         return overrides
 
-    def _start(self, name: str) -> StreamingQuery:
-        results, sink = self._outputs[name]
-
-        def write_stateless(batch: DataFrame, batch_id: int) -> None:
-            sink(batch, Part(name, batch_id))
-
-        def write_stateful(batch: DataFrame, batch_id: int) -> None:
-            # Counting commits the state once, however often the sink reads the batch, if at all.
-            with cached(batch):
-                if batch.count() and results.from_batch:
-                    sink(results.from_batch(batch), Part(name, batch_id))
-
-        if isinstance(results, Emissions):
-            writer = results.stream.writeStream.outputMode(results.output_mode)
-            writer = writer.foreachBatch(write_stateful)
-        else:
-            writer = results.writeStream.foreachBatch(write_stateless)
-        if self.until != "stopped":
-            writer = writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.checkpoint}/{name}").start()
+    def _start(self, output: _Output) -> StreamingQuery:
+        writer = output.writer().option("checkpointLocation", f"{self.checkpoint}/{output.name}")
+        return (writer if self.until == "stopped" else writer.trigger(availableNow=True)).start()
 
-    def _close(self, name: str) -> None:
+    def _close(self, output: _Output) -> None:
         """Write what is still in a query's state: no watermark ever passes the last window."""
-        results, sink = self._outputs[name]
-        folder = f"{self.checkpoint}/{name}"
-        batch_ids = [int(commit) for commit in storage.child_names(self.spark, f"{folder}/commits")]
-        if isinstance(results, Emissions) and results.from_state and batch_ids:
+        folder = f"{self.checkpoint}/{output.name}"
+        commits = storage.child_names(self.spark, f"{folder}/commits")
+        if not commits:
+            return
+        part = Part(output.name, max(map(int, commits)), closing=True)
+        if isinstance(output.results, Emissions) and output.results.from_state:
             state = self.spark.read.format("statestore").load(folder)
-            sink(results.from_state(state), Part(name, max(batch_ids), closing=True))
+            output.write(output.results.from_state(state), part)
+        if output.at_end:
+            output.at_end(part)

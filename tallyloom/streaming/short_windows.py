@@ -1,0 +1,65 @@
+"""Totals of windows that mostly open and close within one micro-batch.
+
+A streaming aggregate would put each of them into the state store only to take it out again, which
+for six sliding windows per event costs several times as much as the sums themselves. Here each
+micro-batch is summed as a batch, and only the windows still open are kept for the next one.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyloom.functions.times import plus_seconds
+from tallyloom.session import run_together
+from tallyloom.sinks.parts import Part, PartFolder
+from tallyloom.streaming.runner import Sink
+
+_BEFORE_ALL = -(2**63)
+
+
+class ShortWindowTotals:
+    """A sink for windowed events that passes each window's score totals on once it has closed.
+
+    Each stored part holds the windows that one batch left open, and is named after that batch and
+    the arrival clock at its end.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, sink: Sink, disorder_seconds: int = 0
+    ):
+        self.keys = [key, "window_start", "closes_at"]
+        self.sink = sink
+        self.disorder_seconds = disorder_seconds
+        self._open = PartFolder(
+            spark,
+            path,
+            f"{key} string, window_start timestamp, closes_at timestamp, "
+            "event_count bigint, total_score bigint",
+        )
+
+    def write(self, events: DataFrame, part: Part) -> None:
+        """Add a micro-batch, and emit the windows that the arrival clock has now passed."""
+        names, old_clock = self._left_before(part.batch_id)
+        latest = F.unix_micros(plus_seconds(F.max("arrived_at"), -self.disorder_seconds))
+        clock = events.agg(F.greatest(latest, F.lit(old_clock))).first()[0]
+        closes = F.unix_micros("closes_at")
+        totals = (
+            self._open.read(names)
+            .union(events.where(closes > old_clock).select(*self.keys, F.lit(1), "score"))
+            .groupBy(*self.keys)
+            .agg(*(F.sum(name).alias(name) for name in ("event_count", "total_score")))
+        )
+        run_together(
+            events.sparkSession,
+            lambda: self.sink(totals.where(closes <= clock), part),
+            lambda: self._open.write_once(totals.where(closes > clock), f"{part.batch_id:010d}_{clock}"),
+        )
+
+    def close(self, part: Part) -> None:
+        """Emit the windows that are still open when the input ends."""
+        self.sink(self._open.read(self._open.names()[-1:]), part)
+
+    def _left_before(self, batch_id: int) -> tuple[Sequence[str], int]:
+        earlier = [name for name in self._open.names() if int(name.split("_")[0]) < batch_id]
+        return earlier[-1:], int(earlier[-1].split("_")[1]) if earlier else _BEFORE_ALL

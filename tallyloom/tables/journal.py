@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyloom.functions.json import parse_records
+from tallyloom.functions.json import parse_checked_records
 from tallyloom.session import run_together
 from tallyloom.sinks.parts import Part, PartTable, create_database
 from tallyloom.tables.requests import ORDER, OUTCOME_SCHEMA, request_outcomes
@@ -83,7 +83,7 @@ class RequestJournal:
             appends = appends.where(F.struct(*ORDER) > created.cast(position))
 
         bodies = requests.where(F.col("table_name") == name).select("request_id", "body")
-        records = F.posexplode(parse_records(F.col("body"), self.tables.columns(name)))
+        records = F.posexplode(parse_checked_records(F.col("body"), self.tables.columns(name)))
         rows = (
             bodies.join(appends.select("request_id", "row_count", "records"), "request_id")
             .select("request_id", "row_count", "records", records.alias("index", "record"))

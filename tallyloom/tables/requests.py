@@ -31,7 +31,7 @@ def _is_plain(name: Column) -> Column:
 def check_requests(requests: DataFrame) -> DataFrame:
     """Replace each `body` by its `columns` or number of `records`, and add `is_valid`."""
     method, body, columns = F.col("http_method"), F.col("body"), F.col("columns")
-    listed = F.when(method == "POST", json.member(json.strict_object(body), "columns"))
+    listed = F.when(method == "POST", json.strict_object(body, ["columns"])["columns"])
     names = F.transform(F.col("_listed").try_cast("array<variant>"), json.as_string)
     good_columns = (
         (F.size(columns) > 0)

@@ -65,6 +65,13 @@ ACTIVITY_LINES = [
     reading(y=True),
     reading(z=[1]),
     reading(User=17),
+    reading(User="17", Device="true", Model="[1]", gt="-1"),
+    reading(User=True),
+    reading(Model=["m"]),
+    reading(User="a}"),
+    reading(x="NaN"),
+    reading(x=10**25, Creation_Time=True),
+    reading(y=10**25),
     reading(gt=None),
     reading(Device={"name": "d"}),
     reading(extra={"gt": "null", "list": [1, {"User": 2}]}),

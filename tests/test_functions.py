@@ -2,6 +2,7 @@
 
 import csv
 import json
+import math
 import random
 import re
 from collections import Counter
@@ -108,7 +109,7 @@ def test_records_bodies_agree_with_the_json_module(spark):
 
 def test_strict_objects_agree_with_the_json_module(spark):
     lines = list(mangled(['{"a": [1, {"b": "x\\"]"}], "cd": true}', "{}", '{"e": -1.5}'], 3_000))
-    found = apply(spark, lambda line: json_functions.strict_object(line).isNotNull(), lines)
+    found = apply(spark, lambda line: json_functions.strict_object(line, "ae").isNotNull(), lines)
     assert found == [isinstance(strict_loads(line), dict) for line in lines]
 
 
@@ -135,3 +136,15 @@ def test_times_ignore_the_session_zone_and_go_down_before_the_epoch(spark):
     assert apply(spark, times.utc_day, instants, "timestamp") == [i.date() for i in instants]
     starts = apply(spark, lambda t: times.window_start(t, times.HOUR), instants, "timestamp")
     assert starts == [i.replace(minute=0, second=0, microsecond=0) for i in instants]
+
+
+@pytest.mark.parametrize("parse, convert", [(numbers.parse_integer, int), (numbers.parse_number, float)])
+def test_any_text_of_number_characters_converts_as_in_python(spark, parse, convert):
+    def expected(candidate):
+        try:
+            return convert(candidate) if math.isfinite(convert(candidate)) else None
+        except ValueError:
+            return None
+
+    texts = random_texts("0019.eE+- ", 6_000, 6)
+    assert apply(spark, parse, texts) == [expected(candidate) for candidate in texts]

@@ -53,6 +53,13 @@ def test_a_second_word_count_replaces_the_first(run_command, path):
     assert sorted(written_lines(path("out"))) == ["It's: 2", "a: 1", "b: 1"]
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, path):
+    file = deliver_lines(path("in"), ["keep me"])
+    with pytest.raises(FileExistsError):
+        words.word_count(spark, path("in"), path("in"))
+    assert file.exists()
+
+
 def test_ingest_reports_and_keeps_rejected_lines(spark, run_command, path):
     # The last line is cut short on purpose.
     deliver_lines(path("in"), [reading(), reading(gt="null"), '{"User":'])

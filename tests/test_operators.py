@@ -44,7 +44,6 @@ def test_running_columns_equal_a_loop(spark, skewed, descending, inclusive):
     result = (
         in_order(frame, ["key"], ["step"], descending)
         .running_sum({"total": value}, inclusive)
-        .running_max({"best": value}, inclusive)
         .last_value({"last": value}, inclusive)
         .frame()
     )
@@ -52,7 +51,7 @@ def test_running_columns_equal_a_loop(spark, skewed, descending, inclusive):
     for key, step, number in reversed(skewed) if descending else skewed:
         known = [v for v in seen[key] + [number] * inclusive if v is not None]
         last = known[-1] if known else None
-        expected[key, step, number, sum(known), max(known, default=None), last] += 1
+        expected[key, step, number, sum(known), last] += 1
         seen[key].append(number)
     assert rows(result) == expected
 
@@ -199,7 +198,7 @@ def test_a_combining_rule_never_gets_a_whole_hot_group(spark):
     def bounded_sum(values):
         if len(values) > 51:
             raise ValueError("too many values at once")
-        return sum(values)
+        return sum(values.to_pylist())
 
     pairs = [("hot", 2**40 + i) for i in range(1_000)] + [(None, 1), (None, 2), ("cold", 5)]
     frame = local_rows(spark, pairs, "key string, value bigint").repartition(3)

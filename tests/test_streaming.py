@@ -101,6 +101,17 @@ def test_running_user_panes(run_with_restart):
     assert rows(report["panes"]) == expected
 
 
+def test_a_delayed_event_counts_only_in_its_sliding_windows_that_are_still_open(run_with_restart):
+    scores = defaultdict(list)
+    for _, user, _, score, event_time, arrival in EVENTS:
+        for start in (later(floor(event_time, 20), -back) for back in (0, 20, 40)):
+            if arrival < later(start, 60 + 30):
+                scores[user, start].append(score)
+    lengths = {"window_seconds": 60, "step_seconds": 20, "lateness_seconds": 30}
+    report = run_with_restart(live_boards.sliding_user_scores, "totals", **lengths)
+    assert rows(report["totals"]) == Counter((*k, len(v), sum(v)) for k, v in scores.items())
+
+
 def test_dropped_and_accepted_events_make_up_the_input(run_with_restart):
     report = run_with_restart(
         live_boards.audited_team_board, "board", "dropped", window_seconds=60, lateness_seconds=30
