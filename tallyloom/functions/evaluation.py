@@ -12,3 +12,8 @@ def computed_once(value: Column) -> Column:
     a generator stay above it.
     """
     return F.explode(F.array(value))
+
+
+def all_computed_once(**values: Column) -> Column:
+    """Like `computed_once`, for several named columns. Use it in `select`."""
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))

@@ -1,6 +1,7 @@
 """Strict conversion of text to numbers. Spark's own casts also accept `7d`, `NaN` and tabs."""
 
 import sys
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,11 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
+def null_count(columns: Sequence[str]) -> Column:
+    """How many of a row's values in these columns are null."""
+    return F.expr(" + ".join(f"int(`{name}` IS NULL)" for name in columns))
+
+
 def is_blank(field: Column) -> Column:
     """True for a field that is absent, empty or all spaces."""
     return field.isNull() | (F.trim(field) == "")

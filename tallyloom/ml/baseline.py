@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.ml.features import FEATURES, LABEL, with_feature_vector
 from tallyloom.ml.metrics import row_loss
-from tallyloom.session import cached
-from tallyloom.sinks.parts import no_rows
+from tallyloom.session import cached, no_rows
 
 TERMS = ("intercept", *FEATURES)
 EFFECT_SCHEMA = "term string, odds_ratio double, rows_used bigint, loss double"

@@ -5,6 +5,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 
+from tallyloom.ml.features import NothingToLearnError
 from tallyloom.operators.ingest import MOTION_AXES
 
 
@@ -15,6 +16,8 @@ def fit_activity_model(readings: DataFrame) -> PipelineModel:
     with a single aggregation.
     """
     indexer = StringIndexer(inputCol="activity", outputCol="label").fit(readings)
+    if not indexer.labels:
+        raise NothingToLearnError("there are no labelled readings to train on")
     stages = [
         VectorAssembler(inputCols=list(MOTION_AXES), outputCol="features"),
         NaiveBayes(modelType="gaussian", rawPredictionCol="", probabilityCol=""),

@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType
 
 from tallyloom.functions import json
 from tallyloom.functions.evaluation import computed_once
+from tallyloom.functions.numbers import null_count
 from tallyloom.functions.times import window_start
 from tallyloom.ml.features import FEATURES, fill_missing
 from tallyloom.ml.network import Network
@@ -128,11 +129,6 @@ def predict_as_of(records: DataFrame, models: Sequence[SavedModel]) -> DataFrame
     )
 
 
-def missing_feature_count() -> Column:
-    """How many of a row's features are null."""
-    return sum(F.isnull(name).cast("int") for name in FEATURES)
-
-
 def as_requests(rows: DataFrame, *keys: str) -> DataFrame:
     """Each row as a request to score its features, with these columns kept."""
     body = json.json_text(F.array(F.struct(*FEATURES)))
@@ -153,7 +149,7 @@ def _scored_records(requests: DataFrame, network: Network, keys: Sequence[str])
         .select(*keys, "status", F.posexplode_outer(to_score).alias("index", "record"))
         .select(*keys, "status", "index", "record.*")
     )
-    return predict(records.withColumn("is_incomplete", missing_feature_count() > 0), network)
+    return predict(records.withColumn("is_incomplete", null_count(FEATURES) > 0), network)
 
 
 def answer_requests(requests: DataFrame, network: Network, keys: Sequence[str]) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyloom import storage
 from tallyloom.ml.network import Network
-from tallyloom.session import local_rows
+from tallyloom.session import local_rows, no_rows
 from tallyloom.sinks.files import replacing
-from tallyloom.sinks.parts import no_rows
 
 # The one model name that training and scoring requests may use.
 MODEL_NAME = "mlp"

@@ -6,15 +6,21 @@ rows one way and the rejected ones, with their text and reason, another.
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import add, and_, or_
+from operator import and_, or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions import json
 from tallyloom.functions.csv import csv_fields, header_position
-from tallyloom.functions.evaluation import computed_once
-from tallyloom.functions.numbers import finite_or_null, is_blank, parse_decimal, parse_integer
+from tallyloom.functions.evaluation import all_computed_once
+from tallyloom.functions.numbers import (
+    finite_or_null,
+    is_blank,
+    null_count,
+    parse_decimal,
+    parse_integer,
+)
 from tallyloom.functions.text import message_text
 from tallyloom.functions.times import from_epoch_nanos
 from tallyloom.session import broadcast_if_small
@@ -87,9 +93,8 @@ def parse_game_lines(lines: DataFrame) -> DataFrame:
         .withColumns(
             {"_score": parse_integer(F.get(fields, 2)), "_millis": parse_integer(F.get(fields, 3))}
         )
-        .withColumn("status", computed_once(status))
-        .withColumns({name: F.when(F.col("status") == OK, value) for name, value in event.items()})
-        .drop("_fields", "_score", "_millis")
+        .select(*lines.columns, all_computed_once(status=status, **event))
+        .withColumns({name: F.when(F.col("status") == OK, F.col(name)) for name in event})
     )
 
 
@@ -134,7 +139,7 @@ def parse_activity_lines(lines: DataFrame) -> DataFrame:
         .withColumn("_value", F.when(is_plain, from_quick))
         .withColumn("_exact", F.when(in_doubt, json.strict_object(line, required + MOTION_AXES)))
         .withColumn("_value", F.when(in_doubt, from_exact).otherwise(value))
-        .withColumn("status", computed_once(status))
+        .select(*lines.columns, all_computed_once(status=status, _value=value))
         .withColumn("_value", F.when(F.col("status").isin(OK, UNLABELLED), value))
         .select(
             *lines.columns,
@@ -151,17 +156,14 @@ def parse_numeric_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
     `missing_fields` counts those that are absent or blank, `bad_fields` those with other text.
     """
-    fields = [F.get("_fields", index) for index in range(len(names))]
-    missing = reduce(add, (is_blank(field).cast("int") for field in fields))
-    nulls = reduce(add, (F.isnull(name).cast("int") for name in names))
-    decimals = F.struct(*(parse_decimal(field).alias(n) for n, field in zip(names, fields)))
-    numbers = (finite_or_null(F.col("_decimals")[name]).alias(name) for name in names)
+    fields = {name: F.get("_fields", index) for index, name in enumerate(names)}
+    decimals = {name: parse_decimal(field) for name, field in fields.items()}
+    missing = sum(is_blank(field).cast("int") for field in fields.values())
     return (
         lines.withColumn("_fields", csv_fields(F.col("line")))
-        .withColumn("_decimals", decimals)
-        .withColumn("_decimals", computed_once(F.col("_decimals")))
-        .select(*lines.columns, *numbers, missing.alias("missing_fields"))
-        .withColumn("bad_fields", nulls - F.col("missing_fields"))
+        .select(*lines.columns, all_computed_once(**decimals, missing_fields=missing))
+        .withColumns({name: finite_or_null(F.col(name)) for name in names})
+        .withColumn("bad_fields", null_count(names) - F.col("missing_fields"))
     )
 
 

@@ -30,6 +30,7 @@ SAMPLES_PER_CHUNK = 20
 
 _CHUNK = "_chunk"
 _SPLIT = "_key_is_split"
+_ONE_KEY = "_one_key"
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ class OrderedRows:
 
     def frame(self) -> DataFrame:
         """The rows with the added columns."""
-        return self.rows.drop(_CHUNK, _SPLIT)
+        return self.rows.drop(_CHUNK, _SPLIT, _ONE_KEY)
 
     def _so_far(self, keys: Sequence[str], order: Sequence[str], inclusive: bool):
         direction = F.desc if self.descending else F.asc
@@ -118,13 +119,15 @@ def in_order(
     descending: bool = False,
     stored: bool = False,
 ) -> OrderedRows:
-    """Prepare rows for running sums and carried values per key.
+    """Prepare rows for running sums and carried values per key. Without keys, all share one.
 
     `order` should tell a key's rows apart: tied rows share a chunk and come in no fixed order.
     The rows are read several times, so they are first written to scratch space, unless `stored`
     says that they already come from a table or a cache.
     """
     spark = rows.sparkSession
+    if not keys:
+        rows, keys = rows.withColumn(_ONE_KEY, F.lit(0)), [_ONE_KEY]
     rows, row_count = (rows, rows.count()) if stored else materialize_counted(rows, "ordered")
     min_rows = int(spark.conf.get(MIN_CHUNK_ROWS_SETTING, str(DEFAULT_MIN_CHUNK_ROWS)))
     chunks = min(
@@ -147,7 +150,7 @@ def _cut_points(
         rows.sample(min(1.0, wanted / row_count), seed=0)
         .orderBy(*keys, *order)
         .limit(2 * wanted)
-        .select(F.xxhash64(F.lit(0), *keys), F.to_json(F.struct(*keys, *order), EXACT_TIMES))
+        .select(F.xxhash64(*keys), F.to_json(F.struct(*keys, *order), EXACT_TIMES))
         .collect()
     )
     step = max(2, math.ceil(len(sample) / chunks))

@@ -9,8 +9,7 @@ from tallyloom.jobs.tables import apply_table_requests, export_table
 from tallyloom.ml.features import LABELLED_COLUMNS
 from tallyloom.plans import sql
 from tallyloom.plans.common import scratch_database, scratch_paths, unique_database_name
-from tallyloom.session import run_together, spread
-from tallyloom.sinks.parts import no_rows
+from tallyloom.session import no_rows, run_together, spread
 from tallyloom.sources.tables import read_table
 from tallyloom.tables.store import ID, ORIGIN_COLUMNS, TrainingTables
 

@@ -12,8 +12,8 @@ from tallyloom.ml.store import MODEL_NAME
 from tallyloom.ml.training import FOLD
 from tallyloom.plans.common import scratch_paths, unique_database_name
 from tallyloom.plans.tables import replay_requests
-from tallyloom.session import spread
-from tallyloom.sinks.parts import conform, no_rows
+from tallyloom.session import no_rows, spread
+from tallyloom.sinks.parts import conform
 from tallyloom.sources.replay import restore_in_order, restore_text_files
 from tallyloom.sources.tables import read_table, table_path
 from tallyloom.tables.requests import ORDER

@@ -10,8 +10,7 @@ from tallyloom.operators import words
 from tallyloom.operators.scores import having
 from tallyloom.plans import sql
 from tallyloom.plans.common import key_and_count, replayed_topic, scratch_paths
-from tallyloom.session import spread
-from tallyloom.sinks.parts import no_rows
+from tallyloom.session import no_rows, spread
 from tallyloom.sources.replay import restore_text_files
 from tallyloom.sources.tables import read_table
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom import storage
+from tallyloom.session import no_rows
 from tallyloom.sinks.files import format_options
 
 
@@ -36,13 +37,6 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in declared))
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema)
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
-    return spark.range(0).select(*nulls).limit(0)
-
-
 class PartFolder:
     """A folder with one `part=<name>` subfolder per part, readable as an ordinary dataset."""
 

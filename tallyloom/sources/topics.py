@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyloom import storage
 from tallyloom.functions.text import message_payload
-from tallyloom.session import core_count
-from tallyloom.sinks.parts import Part, PartFolder, no_rows
+from tallyloom.session import core_count, no_rows
+from tallyloom.sinks.parts import Part, PartFolder
 from tallyloom.sources.files import stream_files
 
 MESSAGE_SCHEMA = "message_id bigint, topic string, published_at timestamp, payload binary"
