@@ -29,4 +29,5 @@ def csv_fields(line: Column) -> Column:
 
 def header_position(header_fields: Column, name: str) -> Column:
     """The index, from 0, of the last header field that is `name` once trimmed; else null."""
-    return F.array_max(F.transform(header_fields, lambda field, i: F.when(F.trim(field) == name, i)))
+    matches = F.transform(header_fields, lambda field, index: F.when(F.trim(field) == name, index))
+    return F.array_max(matches)

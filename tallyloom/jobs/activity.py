@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import key_value_line
-from tallyloom.jobs.common import RAW_LINE, RAW_MESSAGE, Lines, Report, run_with_quarantine, written
+from tallyloom.jobs.common import Intake, Lines, Report, written
 from tallyloom.ml.motion import fit_activity_model
 from tallyloom.operators import ingest
 from tallyloom.operators.activity import counts_per_window, with_user_activity
@@ -37,11 +37,12 @@ def activity_files(
     No reading is late, so the counts are written when the input ends.
     """
     parsed = ingest.parse_activity_lines(stream_lines(spark, source, options.files_per_batch))
-    counts = at_end_of_input(counts_per_window(ingest.accepted(parsed), window_seconds))
+    job = StreamingJob(spark, checkpoint, options.until)
+    intake = Intake(job, parsed, ["user_name", "activity", "event_time"], rejects)
+    counts = at_end_of_input(counts_per_window(intake.events, window_seconds))
     files = PartFolder(spark, output, COUNT_SCHEMA, "json")
-    job = StreamingJob(spark, checkpoint, options.until).add("counts", counts, files.write)
-    figures = run_with_quarantine(job, parsed, RAW_LINE, rejects)
-    return Report({"counts": files.read()}, figures)
+    job.add("counts", counts, files.write).run()
+    return Report({"counts": files.read()}, intake.figures())
 
 
 def activity_topics(
@@ -56,15 +57,15 @@ def activity_topics(
     """Read sensor messages and publish `user_activity: count` after every so many readings."""
     source, checkpoint = open_input(spark, topic, subscription)
     messages = ingest.decode_messages(source.stream(options.files_per_batch))
-    parsed = ingest.parse_activity_lines(messages)
-    readings = with_user_activity(ingest.accepted(parsed))
+    job = StreamingJob(spark, checkpoint, options.until)
+    intake = Intake(job, ingest.parse_activity_lines(messages), ["user_name", "activity"], rejects)
+    readings = with_user_activity(intake.events)
     counts = count_milestones(readings, "user_activity", every, "activity_count").transform(
         lambda rows: rows.select(key_value_line("user_activity", "activity_count").alias("message"))
     )
     target = open_topic(spark, output_topic)
-    job = StreamingJob(spark, checkpoint, options.until).add("counts", counts, target.publish)
-    figures = run_with_quarantine(job, parsed, RAW_MESSAGE, rejects)
-    return Report({"messages": target.read()}, figures)
+    job.add("counts", counts, target.publish).run()
+    return Report({"messages": target.read()}, intake.figures())
 
 
 def recognise_activities(spark: SparkSession, lines: Lines, output: str, model: str) -> Report:

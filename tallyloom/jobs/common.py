@@ -1,11 +1,13 @@
 """What jobs take and return."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Annotated, Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyloom.operators.ingest import rejected
+from tallyloom.operators.ingest import accepted, is_rejected, rejected
 from tallyloom.sinks.files import write_records
 from tallyloom.sinks.parts import PartFolder
 from tallyloom.sources.files import read_lines, read_parquet, read_records
@@ -36,12 +38,20 @@ def written(rows: DataFrame, folder: str, file_format: str = "json") -> DataFram
     return read_records(rows.sparkSession, folder, rows.schema, file_format)
 
 
-def run_with_quarantine(
-    job: StreamingJob, parsed: DataFrame, raw_columns: tuple[str, ...], rejects: str
-) -> dict[str, int]:
-    """Run a job while keeping the input it could not parse, and count all that is kept."""
-    rows = rejected(parsed, raw_columns)
-    schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-    quarantine = PartFolder(job.spark, rejects, schema)
-    job.add("rejects", rows, quarantine.write).run()
-    return {"num_parse_errors": quarantine.read().count()}
+class Intake:
+    """The start of a streaming job: input is parsed once, and what is rejected is kept."""
+
+    def __init__(self, job: StreamingJob, parsed: DataFrame, columns: Sequence[str], rejects: str):
+        """Make `events` the stream of accepted rows with these columns."""
+        raw = RAW_MESSAGE if "payload" in parsed.columns else RAW_LINE
+        raw_if_rejected = F.when(is_rejected(), F.struct(*raw)).alias("raw")
+        shared = job.share(parsed.select("status", *columns, raw_if_rejected))
+        self.events = accepted(shared).drop("status", "raw")
+
+        quarantined = rejected(shared, ["raw.*"])
+        self._quarantine = PartFolder(job.spark, rejects, quarantined.schema.toDDL())
+        job.add("rejects", quarantined, self._quarantine.write)
+
+    def figures(self) -> dict[str, int]:
+        """The number of lines or messages rejected so far, in this and earlier runs."""
+        return {"num_parse_errors": self._quarantine.read().count()}

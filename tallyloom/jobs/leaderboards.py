@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import key_value_line
 from tallyloom.functions.times import MINUTE, time_text
-from tallyloom.jobs.common import RAW_LINE, RAW_MESSAGE, Report, run_with_quarantine
+from tallyloom.jobs.common import Intake, Report
 from tallyloom.operators import scores
 from tallyloom.operators.ingest import accepted, decode_messages, parse_game_lines, rejected
 from tallyloom.operators.panes import PaneRule
@@ -18,7 +18,7 @@ from tallyloom.sinks.parts import PartFolder, PartTable, conform
 from tallyloom.sources.files import Paths, read_lines, read_records, stream_lines
 from tallyloom.sources.topics import open_input, open_topic
 from tallyloom.streaming import triggers, windows
-from tallyloom.streaming.runner import Emissions, Sink, StreamingJob, StreamOptions
+from tallyloom.streaming.runner import PLACE, Emissions, Sink, StreamingJob, StreamOptions
 
 TEAM_SCHEMA = "team string, total_score bigint, window_start string, processing_time string"
 USER_SCHEMA = "`user` string, total_score bigint"
@@ -29,7 +29,15 @@ USER_PANE_SCHEMA = f"{USER_SCHEMA}, pane_index bigint"
 USER_WINDOW_SCHEMA = f"{USER_SCHEMA}, window_start string"
 EXACT_TOTAL_SCHEMA = "team string, event_count bigint, total_score bigint, repeats_ignored bigint"
 
-_ARRIVAL_ORDER = ("arrived_at", "line_id")
+_ARRIVAL_ORDER = ("arrived_at", "line_id", PLACE)
+
+
+def _start_from(
+    lines: DataFrame, checkpoint: str, rejects: str, options: StreamOptions
+) -> tuple[StreamingJob, Intake]:
+    job = StreamingJob(lines.sparkSession, checkpoint, options.until)
+    columns = ["user_name", "team", "score", "event_time", "arrived_at", "line_id"]
+    return job, Intake(job, parse_game_lines(lines), columns, rejects)
 
 
 def _add_team_panes(
@@ -64,15 +72,14 @@ def leaderboard_panes(
     options: StreamOptions = StreamOptions(),
 ) -> Report:
     """Stream game logs into early, on-time and late team results, and running user totals."""
-    parsed = parse_game_lines(stream_lines(spark, source, options.files_per_batch, stamped))
-    events = accepted(parsed)
+    lines = stream_lines(spark, source, options.files_per_batch, stamped)
+    job, intake = _start_from(lines, checkpoint, rejects, options)
     teams = PartFolder(spark, team_output, TEAM_PANE_SCHEMA, "json")
     users = PartFolder(spark, user_output, USER_PANE_SCHEMA, "json")
-    job = StreamingJob(spark, checkpoint, options.until)
-    _add_team_panes(job, events, rule, options, teams.write)
-    job.add("users", _user_panes(events, user_every, flush=True), users.write)
-    figures = run_with_quarantine(job, parsed, RAW_LINE, rejects)
-    return Report({"teams": teams.read(), "users": users.read()}, figures)
+    _add_team_panes(job, intake.events, rule, options, teams.write)
+    job.add("users", _user_panes(intake.events, user_every, flush=True), users.write)
+    job.run()
+    return Report({"teams": teams.read(), "users": users.read()}, intake.figures())
 
 
 def leaderboard_plain(
@@ -91,16 +98,16 @@ def leaderboard_plain(
 
     No event is late, so the team totals are written when the input ends.
     """
-    parsed = parse_game_lines(stream_lines(spark, source, options.files_per_batch, stamped))
-    events = accepted(parsed)
-    totals = scores.sum_scores(scores.in_fixed_windows(events, window_seconds), "team", "window_start")
+    lines = stream_lines(spark, source, options.files_per_batch, stamped)
+    job, intake = _start_from(lines, checkpoint, rejects, options)
+    windowed = scores.in_fixed_windows(intake.events, window_seconds)
+    totals = scores.sum_scores(windowed, "team", "window_start")
     teams = PartFolder(spark, team_output, TEAM_SCHEMA, "json")
     users = PartFolder(spark, user_output, USER_PANE_SCHEMA, "json")
-    job = StreamingJob(spark, checkpoint, options.until)
     job.add("teams", windows.at_end_of_input(totals).transform(scores.team_records), teams.write)
-    job.add("users", _user_panes(events, user_every, flush=True), users.write)
-    figures = run_with_quarantine(job, parsed, RAW_LINE, rejects)
-    return Report({"teams": teams.read(), "users": users.read()}, figures)
+    job.add("users", _user_panes(intake.events, user_every, flush=True), users.write)
+    job.run()
+    return Report({"teams": teams.read(), "users": users.read()}, intake.figures())
 
 
 def leaderboard_sliding(
@@ -151,18 +158,17 @@ def leaderboard_topics(
     A team's window is published once, at its end. Events that arrive after that are dropped.
     """
     source, checkpoint = open_input(spark, topic, subscription)
-    parsed = parse_game_lines(decode_messages(source.stream(options.files_per_batch)))
-    events = accepted(parsed)
-    on_time = scores.in_fixed_windows(events, window_seconds).where(scores.arrived_in_time())
+    lines = decode_messages(source.stream(options.files_per_batch))
+    job, intake = _start_from(lines, checkpoint, rejects, options)
+    on_time = scores.in_fixed_windows(intake.events, window_seconds).where(scores.arrived_in_time())
     timed = windows.on_arrival_clock(on_time, "closes_at", options.disorder_seconds)
     team_totals = windows.once_closed(scores.sum_scores(timed, "team", "window_start", "closes_at"))
-    user_totals = _user_panes(events, user_every, flush=False)
+    user_totals = _user_panes(intake.events, user_every, flush=False)
     teams, users = open_topic(spark, team_topic), open_topic(spark, user_topic)
-    job = StreamingJob(spark, checkpoint, options.until)
     job.add("teams", team_totals.transform(_as_messages("team")), teams.publish)
     job.add("users", user_totals.transform(_as_messages("user")), users.publish)
-    figures = run_with_quarantine(job, parsed, RAW_MESSAGE, rejects)
-    return Report({"teams": teams.read(), "users": users.read()}, figures)
+    job.run()
+    return Report({"teams": teams.read(), "users": users.read()}, intake.figures())
 
 
 def leaderboard_tables(
@@ -175,17 +181,16 @@ def leaderboard_tables(
     user_every: int = 10,
     options: StreamOptions = StreamOptions(),
 ) -> Report:
-    """Read game messages and append every pane to the tables `<table>_teams` and `<table>_users`."""
+    """Read game messages and append every pane to `<table>_teams` and `<table>_users`."""
     source, checkpoint = open_input(spark, topic, subscription)
-    parsed = parse_game_lines(decode_messages(source.stream(options.files_per_batch)))
-    events = accepted(parsed)
+    lines = decode_messages(source.stream(options.files_per_batch))
+    job, intake = _start_from(lines, checkpoint, rejects, options)
     teams = PartTable(spark, f"{table}_teams", TEAM_SCHEMA)
     users = PartTable(spark, f"{table}_users", USER_SCHEMA)
-    job = StreamingJob(spark, checkpoint, options.until)
-    _add_team_panes(job, events, rule, options, teams.write)
-    job.add("users", _user_panes(events, user_every, flush=False), users.write)
-    figures = run_with_quarantine(job, parsed, RAW_MESSAGE, rejects)
-    return Report({"teams": teams.read(), "users": users.read()}, figures)
+    _add_team_panes(job, intake.events, rule, options, teams.write)
+    job.add("users", _user_panes(intake.events, user_every, flush=False), users.write)
+    job.run()
+    return Report({"teams": teams.read(), "users": users.read()}, intake.figures())
 
 
 def team_totals(
@@ -198,10 +203,10 @@ def team_totals(
 ) -> Report:
     """Keep all-time team totals in which each game message counts once, however often it comes."""
     source, checkpoint = open_input(spark, topic, subscription)
-    parsed = parse_game_lines(decode_messages(source.stream(options.files_per_batch)))
-    identity = ["topic", "message_id"]
-    delivered = triggers.deliveries(accepted(parsed).select(*identity, "team", "score"), identity)
-    gains = delivered.transform(
+    lines = decode_messages(source.stream(options.files_per_batch))
+    job, identity = StreamingJob(spark, checkpoint, options.until), ["topic", "message_id"]
+    intake = Intake(job, parse_game_lines(lines), [*identity, "team", "score"], rejects)
+    gains = triggers.deliveries(intake.events, identity).transform(
         lambda messages: messages.groupBy("team").agg(
             F.count_if("is_new").alias("event_count"),
             F.sum(F.when(F.col("is_new"), F.col("score")).otherwise(0)).alias("total_score"),
@@ -209,6 +214,5 @@ def team_totals(
         )
     )
     totals = KeyedTable(spark, table, ["team"], EXACT_TOTAL_SCHEMA)
-    job = StreamingJob(spark, checkpoint, options.until).add("totals", gains, totals.add)
-    figures = run_with_quarantine(job, parsed, RAW_MESSAGE, rejects)
-    return Report({"totals": totals.read()}, figures)
+    job.add("totals", gains, totals.add).run()
+    return Report({"totals": totals.read()}, intake.figures())

@@ -155,8 +155,9 @@ def team_pane_log(
     options: StreamOptions = StreamOptions(),
 ) -> Report:
     """Log every early, on-time and late result of each team's windows."""
+    events = _events(spark, source, options, "team")
     by_count, by_time = triggers.window_panes(
-        _events(spark, source, options, "team"), "team", ARRIVAL_ORDER, rule, options.disorder_seconds
+        events, "team", ARRIVAL_ORDER, rule, options.disorder_seconds
     )
     schema = f"team string, window_start timestamp, pane_index bigint, timing string, {_TOTALS}"
     log = PartFolder(spark, output, schema)
@@ -178,7 +179,8 @@ def top_team_boards(
     events = _events(spark, source, options, "team")
     periods = ended_periods(events, "team", period_seconds, options.disorder_seconds)
     totals = CarriedTotals(spark, f"{checkpoint}/totals", "team")
-    boards = PartFolder(spark, output, "as_of timestamp, place int, team string, total_score bigint")
+    schema = "as_of timestamp, place int, team string, total_score bigint"
+    boards = PartFolder(spark, output, schema)
 
     def publish(ended: DataFrame, part: Part) -> None:
         boards.write(totals.leaders(ended, places).withColumnRenamed("period_end", "as_of"), part)

@@ -80,4 +80,4 @@ def search_widths(
         (*shapes[fit.model_id], train_rows, fit.rows_used, fit.accuracy, fit.loss, fit is best)
         for fit in fits
     ]
-    return Report({"metrics": written(local_rows(spark, compared, SEARCH_SCHEMA).coalesce(1), output)})
+    return Report({"metrics": written(local_rows(spark, compared, SEARCH_SCHEMA), output)})

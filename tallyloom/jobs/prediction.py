@@ -26,11 +26,11 @@ _POSITION = ("file", "line_no")
 
 def _score_lines(lines: DataFrame, score: Step, output: str) -> Report:
     parsed = parse_numeric_lines(lines.where(F.col("line") != ""), FEATURES)
-    predictions = score(parsed.where("bad_fields = 0")).withColumnRenamed("predicted_class", "class")
+    scored = score(parsed.where("bad_fields = 0")).withColumnRenamed("predicted_class", "class")
     rejects = parsed.where("bad_fields > 0").select(*lines.columns)
     predictions, errors = run_together(
         lines.sparkSession,
-        lambda: written(predictions, f"{output}/predictions"),
+        lambda: written(scored, f"{output}/predictions"),
         lambda: write_records(rejects, f"{output}/rejects"),
     )
     return Report({"predictions": predictions}, {"num_parse_errors": errors})

@@ -75,12 +75,13 @@ def retrain_continuously(
     """
     store, decisions = ModelStore(spark, model), PartFolder(spark, output, DECISION_SCHEMA)
     is_append = (F.col("table_name") == table) & (F.col("http_method") == "PUT")
+    last_received = F.max(F.unix_micros("received_at"))
 
     def handle(batch: DataFrame, part: Part) -> None:
         session = batch.sparkSession
         with cached(batch):
             apply_table_requests(session, batch, database, location)
-            as_of_micros = batch.where(is_append).agg(F.max(F.unix_micros("received_at"))).first()[0]
+            as_of_micros = batch.where(is_append).agg(last_received).first()[0]
         if as_of_micros is None:
             return
         try:

@@ -21,7 +21,9 @@ from tallyloom.streaming.runner import Emissions, StreamingJob, StreamOptions
 from tallyloom.streaming.triggers import first_deliveries
 
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp, model_name string, body string"
-ANSWER_SCHEMA = "request_id bigint, status string, record_count int, classes string, response string"
+ANSWER_SCHEMA = (
+    "request_id bigint, status string, record_count int, classes string, response string"
+)
 PREDICTION_SCHEMA = (
     "request_id bigint, record_no int, model_id bigint, probability double, predicted_class int"
 )

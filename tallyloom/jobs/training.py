@@ -32,14 +32,19 @@ def train_and_reload(rows: DataFrame, model: str) -> Network:
     return store.current().network
 
 
+def _quarantine(parsed: DataFrame, output: str) -> int:
+    return write_records(features.unusable_rows(parsed).select("line"), f"{output}/rejects")
+
+
 def train_csv(spark: SparkSession, source: Paths, output: str, model: str) -> Report:
     """Train on the labelled lines of headerless CSV files, and quarantine all other lines."""
     with cached(features.parse_labelled_lines(read_lines(spark, source))) as parsed:
         rows = features.usable_rows(parsed)
-        rejects = write_records(features.unusable_rows(parsed).select("line"), f"{output}/rejects")
+        rejects = _quarantine(parsed, output)
         metrics = evaluate(with_probability(rows, train_and_reload(rows, model)))
         metrics = metrics.withColumn("rows_rejected", F.lit(rejects).cast("bigint"))
-        return Report({"metrics": written(metrics, f"{output}/metrics")}, {"rows_rejected": rejects})
+        metrics = written(metrics, f"{output}/metrics")
+    return Report({"metrics": metrics}, {"rows_rejected": rejects})
 
 
 def train_sql(
@@ -88,7 +93,7 @@ def split_and_train(
             spark,
             lambda: train_and_reload(features.usable_rows(training), model),
             lambda: write_lines(test, "line", f"{output}/test"),
-            lambda: write_records(features.unusable_rows(training).select("line"), f"{output}/rejects"),
+            lambda: _quarantine(training, output),
         )
         sizes = parsed.groupBy("split_name").agg(F.count("*").alias("line_count"))
         fit = evaluate(with_probability(features.usable_rows(parsed), network), "split_name")
@@ -105,7 +110,12 @@ def split_and_train(
 
 
 def resume_training(
-    spark: SparkSession, records: Table, start_model: str, model: str, checkpoint: str, steps: int = 20
+    spark: SparkSession,
+    records: Table,
+    start_model: str,
+    model: str,
+    checkpoint: str,
+    steps: int = 20,
 ) -> Report:
     """Train a saved model further on a labelled table. A stopped run carries on where it was."""
     start = ModelStore(spark, start_model).current().network
@@ -127,7 +137,7 @@ def scale_features(spark: SparkSession, records: Table, output: str) -> Report:
     scaled = features.with_feature_vector(scaling.apply(rows))
     return Report(
         {
-            "scaling": written(kept.coalesce(1), f"{output}/scaling"),
+            "scaling": written(kept, f"{output}/scaling"),
             "rows": written(scaled, f"{output}/rows", "parquet"),
         }
     )

@@ -28,12 +28,15 @@ WINDOW_COUNT_SCHEMA = "window_start timestamp, word string, word_count bigint, m
 
 def word_count(spark: SparkSession, source: Paths, output: str, ascii_only: bool = False) -> Report:
     """Count the words of text files and write one `word: count` line per word."""
-    counts = count_words(read_lines(spark, source), pattern=ASCII_WORD if ascii_only else UNICODE_WORD)
+    pattern = ASCII_WORD if ascii_only else UNICODE_WORD
+    counts = count_words(read_lines(spark, source), pattern=pattern)
     write_lines(counts, key_value_line("word", "word_count"), output)
     return Report({"counts": read_lines(spark, output)})
 
 
-def prefix_report(spark: SparkSession, source: Paths, word_output: str, prefix_output: str) -> Report:
+def prefix_report(
+    spark: SparkSession, source: Paths, word_output: str, prefix_output: str
+) -> Report:
     """From one word count, write all counts and the totals of words starting with a or b."""
     with cached(count_words(read_lines(spark, source))) as counts:
         write_lines(counts, key_value_line("word", "word_count"), word_output)
@@ -75,7 +78,7 @@ def word_count_topics(
     """
     source, checkpoint = open_input(spark, topic, subscription)
     texts = decode_messages(source.stream(options.files_per_batch))
-    windowed = in_fixed_windows(texts.withColumn("event_time", F.col("published_at")), window_seconds)
+    windowed = in_fixed_windows(texts.withColumn("event_time", texts.published_at), window_seconds)
     timed = on_arrival_clock(windowed, "closes_at", options.disorder_seconds)
     counts = once_closed(count_words(timed, "window_start", "closes_at")).transform(
         lambda rows: rows.withColumn("message", key_value_line("word", "word_count"))

@@ -65,11 +65,11 @@ def as_training_columns(rows: DataFrame) -> DataFrame:
     """
     if not set(LABELLED_COLUMNS) <= set(rows.columns):
         rows = by_position(rows)
-    types = dict(rows.dtypes)
     return rows.withColumns(
         {
-            name: require_number(rows[name]) if types[name] == "string" else rows[name].cast("double")
-            for name in LABELLED_COLUMNS
+            name: require_number(rows[name]) if kind == "string" else rows[name].cast("double")
+            for name, kind in rows.dtypes
+            if name in LABELLED_COLUMNS
         }
     )
 
@@ -104,13 +104,14 @@ def magnitude_bands(rows: DataFrame, key: str) -> pd.DataFrame:
 
 
 def _trimmed(bands: pd.DataFrame) -> tuple[float, float]:
-    """The pooled mean and deviation of the inner bands, or of all if the inner ones are constant."""
+    """The pooled mean and deviation of the inner bands, or of all if those are constant."""
     up_to = bands.n.cumsum() / bands.n.sum()
     is_inner = (up_to > OUTLIER_SHARE) & (up_to.shift(fill_value=0) < 1 - OUTLIER_SHARE)
     for kept in (bands[is_inner], bands):
         mean = np.average(kept.centre, weights=kept.n)
         if kept.least.min() < kept.greatest.max():
-            return mean, np.average(kept.variance + (kept.centre - mean) ** 2, weights=kept.n) ** 0.5
+            squares = kept.variance + (kept.centre - mean) ** 2
+            return mean, np.sqrt(np.average(squares, weights=kept.n))
     return mean, 0.0
 
 

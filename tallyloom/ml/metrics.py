@@ -39,10 +39,11 @@ def evaluate(scored: DataFrame, *keys: str) -> DataFrame:
 
 
 def score_with_each(rows: DataFrame, networks: Mapping[int, Network]) -> DataFrame:
-    """`model_id`, the label and `probability` of every usable row under each network, in one scan."""
+    """`model_id`, the label and `probability` of every usable row under each network."""
     ids = F.lit(list(networks)).cast("array<bigint>")
-    scored = F.posexplode(probabilities_under(list(networks.values()))).alias("index", "probability")
-    return rows.select(LABEL, scored).withColumn("model_id", F.get(ids, "index")).drop("index")
+    probabilities = F.posexplode(probabilities_under(list(networks.values())))
+    scored = rows.select(LABEL, probabilities.alias("index", "probability"))
+    return scored.withColumn("model_id", F.get(ids, "index")).drop("index")
 
 
 def roc_auc(scored: DataFrame, key: str) -> DataFrame:

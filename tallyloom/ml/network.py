@@ -81,7 +81,8 @@ class Network:
 
     def loss_and_gradient(self, rows: np.ndarray) -> tuple[float, np.ndarray]:
         """Weighted sums over rows of `features..., label, weight`. Only the loss is clipped."""
-        layers, inputs, labels, row_weights = self.layers(), [rows[:, :-2]], rows[:, -2], rows[:, -1]
+        layers = self.layers()
+        inputs, labels, row_weights = [rows[:, :-2]], rows[:, -2], rows[:, -1]
         for weights, biases in layers:
             sums = inputs[-1] @ weights.T + biases
             inputs.append(np.maximum(sums, 0))

@@ -87,7 +87,8 @@ def drift(training: DataFrame, served: DataFrame, period: str, bins: int = 10) -
 
     def divergence(index: int) -> Column:
         served_share = (F.col("served")[index] + 1) / (F.col("served_values") + bins)
-        trained_share = (rows_up_to(index) - rows_up_to(index - 1) + 1) / (rows_up_to(bins - 1) + bins)
+        trained = rows_up_to(index) - rows_up_to(index - 1)
+        trained_share = (trained + 1) / (rows_up_to(bins - 1) + bins)
         return (served_share - trained_share) * F.log(served_share / trained_share)
 
     return counts.join(edges, "feature", "left").select(

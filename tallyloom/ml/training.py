@@ -124,6 +124,10 @@ def _one_pass(blocks: Blocks, trainees: list[_Trainee], rate: float) -> Iterator
         yield trainee
 
 
+def _batch_rows(shard_rows: int) -> int:
+    return min(max(shard_rows // STEPS_PER_PASS, MIN_BATCH_ROWS), MAX_BATCH_ROWS)
+
+
 def _shuffled(rows: DataFrame, shards: int) -> DataFrame:
     """Deal rows to shards by a hash of their content, so that input order has no influence.
 
@@ -172,7 +176,7 @@ def fit_networks(
             np.array(scaling.means),
             scaling.factors,
             recipe.held_out_fold,
-            min(max(scaling.row_count // (shards * STEPS_PER_PASS), MIN_BATCH_ROWS), MAX_BATCH_ROWS),
+            _batch_rows(scaling.row_count // shards),
         )
         for recipe, scaling in zip(recipes, scalings)
     ]

@@ -9,7 +9,7 @@ from tallyloom.operators.ingest import MOTION_AXES, NO_ACTIVITY
 from tallyloom.operators.ordered import in_order
 from tallyloom.operators.runs import number_runs, with_previous
 from tallyloom.operators.scores import having, in_fixed_windows
-from tallyloom.storage import materialize
+from tallyloom.storage import lookup_table, materialize
 
 _ORDER = ("event_time", "line_id")
 
@@ -104,13 +104,14 @@ def transitions(readings: DataFrame, gap_seconds: int) -> DataFrame:
         steps.frame()
         .where((F.col("activity") != F.col("previous.activity")) & _within("previous", gap_seconds))
         .groupBy(
-            F.col("previous.activity").alias("from_activity"), F.col("activity").alias("to_activity")
+            F.col("previous.activity").alias("from_activity"),
+            F.col("activity").alias("to_activity"),
         )
         .agg(F.count("*").alias("transitions"), F.count_distinct("user_name").alias("user_count")),
         "transitions",
     )
     leaving = pairs.groupBy("from_activity").agg(F.sum("transitions").alias("leaving"))
-    return pairs.join(leaving, "from_activity").select(
+    return pairs.join(lookup_table(leaving, "leaving"), "from_activity").select(
         *pairs.columns, (F.col("transitions") / F.col("leaving")).alias("share")
     )
 

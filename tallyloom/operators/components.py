@@ -1,48 +1,68 @@
 """Groups of teams that are linked through shared players."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.storage import materialize
+from tallyloom.session import ship_with_tasks
+from tallyloom.storage import lookup_table, materialize
 
+ship_with_tasks(__name__)
+
+
+def _shorten_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Within each batch of edges, link every node straight to the least one it reaches there."""
+    for edges in batches:
+        codes, nodes = pd.factorize(edges.to_numpy().ravel(), sort=True)
+        least = np.arange(len(nodes))
+        while np.ptp(ends := least[codes].reshape(-1, 2), axis=1).any():
+            np.minimum.at(least, ends.max(axis=1), ends.min(axis=1))
+            while (least != least[least]).any():
+                least = least[least]
+        moved = least != np.arange(len(nodes))
+        yield pd.DataFrame({"high": nodes[moved], "low": nodes[least[moved]]})
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select(
-        F.stack(F.lit(2), "high", "low", "low", "high").alias("node", "neighbour")
-    )
+
+def _stored(edges: DataFrame) -> DataFrame:
+    return materialize(edges.distinct().mapInPandas(_shorten_paths, edges.schema), "edges")
+
+
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return lookup_table(edges.groupBy("high").agg(F.min("low").alias("least")), "least")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node around it."""
-    least = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    around = edges.join(_least_neighbours(edges).toDF("low", "least"), "low", "left")
+    return around.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(least, "high").select(moved.alias("high"), F.col("least").alias("low"))
+    return edges.join(_least_neighbours(edges), "high").select(moved, "least").toDF("high", "low")
 
 
 def _is_settled(edges: DataFrame) -> bool:
-    """Whether only stars are left: no node with a lesser neighbour has any other neighbour."""
-    around = _both_ways(edges).groupBy("node").agg(
-        F.count("*").alias("degree"), F.bool_or(F.col("neighbour") < F.col("node")).alias("is_leaf")
-    )
-    return around.where("is_leaf AND degree > 1").isEmpty()
+    """Whether only stars are left, so that all the edges of a node agree on their lesser end."""
+    ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
+    torn = ends.groupBy("node").agg((F.min("low") != F.max("low")).alias("is_torn"))
+    return torn.where("is_torn").isEmpty()
 
 
 def least_reachable(edges: DataFrame) -> DataFrame:
-    """From edges with `high > low`, link each `high` to the least node of its component.
+    """From edges between `high` and `low`, link each node to the least node of its component.
 
     Uses the alternating star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). They never add edges, and a long chain takes logarithmically many of them.
     """
-    edges = materialize(edges.distinct(), "edges")
+    edges = _stored(edges)
     while not _is_settled(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct(), "edges")
-    return edges
+        edges = _stored(_small_star(_large_star(edges)))
+    return edges.distinct()
 
 
 def linked_teams(events: DataFrame) -> DataFrame:
@@ -52,18 +72,19 @@ def linked_teams(events: DataFrame) -> DataFrame:
     """
     named = events.where((F.col("user_name") != "") & (F.col("team") != ""))
     memberships = materialize(named.select("user_name", "team").distinct(), "memberships")
-    homes = memberships.groupBy("user_name").agg(F.min("team").alias("home"))
+    homes = lookup_table(memberships.groupBy("user_name").agg(F.min("team").alias("home")), "homes")
     edges = memberships.join(homes, "user_name").where("team != home").select("team", "home")
     roots = least_reachable(edges.toDF("high", "low")).toDF("team", "root")
-    residents = homes.groupBy(F.col("home").alias("team")).agg(F.count("*").alias("users"))
+    # A player is counted in one team only, so that the teams' counts add up to the group's.
     teams = (
-        memberships.select("team")
-        .distinct()
-        .join(residents, "team", "left")
+        memberships.join(homes, "user_name")
+        .groupBy("team")
+        .agg(F.count_if(F.col("team") == F.col("home")).alias("users"))
         .join(roots, "team", "left")
         .select("team", F.coalesce("root", "team").alias("group_name"), "users")
+        .transform(materialize, "teams")
     )
     groups = teams.groupBy("group_name").agg(
         F.count("*").alias("group_teams"), F.sum("users").alias("group_users")
     )
-    return teams.join(groups, "group_name").select("team", "group_name", *groups.columns[1:])
+    return teams.join(lookup_table(groups, "groups"), "group_name").select("team", *groups.columns)

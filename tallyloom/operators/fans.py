@@ -8,6 +8,7 @@ from tallyloom.functions.text import PrefixRules, prefix_label
 from tallyloom.operators.ordered import in_order
 from tallyloom.operators.ranking import value_at, value_positions
 from tallyloom.operators.scores import having
+from tallyloom.storage import lookup_table
 
 FAN_COLUMNS = ("name", "job", "department", "club", "gender", "salary")
 
@@ -65,7 +66,7 @@ def salary_figures(fans: DataFrame) -> DataFrame:
     count = F.col("salary_count")
     upper, lower = (value_at(whole_times(count + step, 2), "salary") for step in (1, 2))
     return (
-        levels.join(clubs, "club")
+        levels.join(lookup_table(clubs, "clubs"), "club")
         .groupBy(*clubs.columns)
         .agg(((upper + lower) / 2).alias("median_salary"))
     )

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions import json
@@ -33,12 +33,22 @@ UNDECODABLE = "undecodable"
 MAX_EPOCH_MILLIS = 253_402_300_799_999
 
 # The keys of a sensor line, the columns its texts go to, and the activity that stands for none.
-ACTIVITY_NAMES = {"Device": "device", "User": "user_name", "Model": "device_model", "gt": "activity"}
+ACTIVITY_NAMES = {
+    "Device": "device",
+    "User": "user_name",
+    "Model": "device_model",
+    "gt": "activity",
+}
 TIME_KEY = "Creation_Time"
 MOTION_AXES = ("x", "y", "z")
 NO_ACTIVITY = "null"
 
 
+def is_rejected() -> Column:
+    """Whether a row could not be parsed. An unlabelled reading could."""
+    return ~F.col("status").isin(OK, UNLABELLED)
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The rows to count: valid game events, or valid sensor readings that have a label."""
     return parsed.where(F.col("status") == OK)
@@ -46,14 +56,12 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 def valid(parsed: DataFrame) -> DataFrame:
     """The rows that could be parsed, unlabelled readings included."""
-    return parsed.where(F.col("status").isin(OK, UNLABELLED))
+    return parsed.where(~is_rejected())
 
 
 def rejected(parsed: DataFrame, raw_columns: Sequence[str]) -> DataFrame:
     """The raw columns of the rows that could not be parsed, and the `reason`."""
-    return parsed.where(~F.col("status").isin(OK, UNLABELLED)).select(
-        *raw_columns, F.col("status").alias("reason")
-    )
+    return parsed.where(is_rejected()).select(*raw_columns, F.col("status").alias("reason"))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -140,7 +148,7 @@ def parse_activity_lines(lines: DataFrame) -> DataFrame:
         .withColumn("_exact", F.when(in_doubt, json.strict_object(line, required + MOTION_AXES)))
         .withColumn("_value", F.when(in_doubt, from_exact).otherwise(value))
         .select(*lines.columns, all_computed_once(status=status, _value=value))
-        .withColumn("_value", F.when(F.col("status").isin(OK, UNLABELLED), value))
+        .withColumn("_value", F.when(~is_rejected(), value))
         .select(
             *lines.columns,
             "status",
@@ -202,10 +210,10 @@ def explode_records(requests: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def delivery_health(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count the deliveries per key, and how many were accepted, unparsable or undecodable."""
-    status = F.col("status")
+    undecodable = F.col("status") == UNDECODABLE
     return parsed.groupBy(*keys).agg(
         F.count("*").alias("deliveries"),
-        F.count_if(status.isin(OK, UNLABELLED)).alias("accepted"),
-        F.count_if(~status.isin(OK, UNLABELLED, UNDECODABLE)).alias("num_parse_errors"),
-        F.count_if(status == UNDECODABLE).alias("undecodable"),
+        F.count_if(~is_rejected()).alias("accepted"),
+        F.count_if(is_rejected() & ~undecodable).alias("num_parse_errors"),
+        F.count_if(undecodable).alias("undecodable"),
     )

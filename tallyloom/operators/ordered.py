@@ -106,7 +106,7 @@ class OrderedRows:
         rows = (
             self.rows.withColumns({name: fold(c).over(window) for name, c in columns.items()})
             .join(F.broadcast(inheritance), F.struct(*piece) == F.col("_piece"), "left")
-            .withColumns({name: combine(F.col(name), F.col("_inherited")[name]) for name in columns})
+            .withColumns({n: combine(F.col(n), F.col("_inherited")[n]) for n in columns})
             .drop("_piece", "_inherited")
         )
         return replace(self, rows=rows)

@@ -13,8 +13,7 @@ from tallyloom.operators.scores import (
     in_fixed_windows,
     sum_scores,
 )
-from tallyloom.session import broadcast_if_small
-from tallyloom.storage import materialize, materialize_counted
+from tallyloom.storage import lookup_table, materialize
 
 
 def top_teams(events: DataFrame, window_seconds: int, places: int) -> DataFrame:
@@ -89,7 +88,7 @@ def prizes(events: DataFrame, window_seconds: int, lateness_seconds: int, places
         "rival_score > on_time_score OR (rival_score = on_time_score AND rival <= team)"
     )
     return (
-        rivals.join(winners, "window_start")
+        rivals.join(lookup_table(winners, "winners"), "window_start")
         .groupBy("window_start", "place", "team", "total_score", "on_time_score")
         .agg(F.nullifzero(F.count_if(not_behind)).alias("on_time_place"))
         .withColumn("overturned", ~F.col("on_time_place").eqNullSafe(F.col("place")))
@@ -125,7 +124,7 @@ def fair_scores(events: DataFrame, robot_factor: int) -> DataFrame:
         F.call_function("div", F.sum("events") * robot_factor, F.count("*")).alias("most_events")
     )
     robots = (
-        users.join(limits, "hour_start")
+        users.join(lookup_table(limits, "limits"), "hour_start")
         .where(F.col("events") > F.col("most_events"))
         .select("hour_start", "user_name", F.lit(True).alias("is_robot"))
     )
@@ -174,16 +173,13 @@ def membership_spells(events: DataFrame) -> DataFrame:
     events = having(events, "user_name", "team", "event_time")
     memberships = materialize(_as_spells(events), "memberships")
     movers = memberships.groupBy("user_name").count().where("count > 1").select("user_name")
-    movers = broadcast_if_small(*materialize_counted(movers, "movers"))
+    movers = lookup_table(movers, "movers")
     moves = materialize(_numbered_spells(events.join(movers, "user_name", "left_semi")), "spells")
-    ends = moves.select(
-        "user_name", (F.col("spell_no") - 1).alias("spell_no"), F.col("valid_from").alias("valid_to")
-    )
+    ends = moves.selectExpr("user_name", "spell_no - 1 AS spell_no", "valid_from AS valid_to")
     stays = memberships.join(movers, "user_name", "left_anti").withColumn("spell_no", F.lit(1))
-    return (
-        moves.join(ends, ["user_name", "spell_no"], "left")
-        .unionByName(stays, allowMissingColumns=True)
-        .select("user_name", "spell_no", "team", "valid_from", "valid_to", "event_count", "total_score")
+    spells = moves.join(ends, ["user_name", "spell_no"], "left")
+    return spells.unionByName(stays, allowMissingColumns=True).select(
+        "user_name", "spell_no", "team", "valid_from", "valid_to", "event_count", "total_score"
     )
 
 

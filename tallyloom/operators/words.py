@@ -12,6 +12,9 @@ LETTER_RULES = (("a", "StartwithA_key"), ("b", "StartwithB_key"))
 # With this many counters per reportable word, a count is off by under a fifth of the threshold.
 COUNTERS_PER_REPORTED_WORD = 20
 
+# The tasks' sketches are merged in this many groups first, so that no task gets them all.
+SKETCH_MERGERS = 512
+
 
 def occurrences(
     lines: DataFrame, *keys: str, text: str = "line", pattern: str = UNICODE_WORD
@@ -45,7 +48,8 @@ def top_words(counts: DataFrame, group: str, places: int) -> DataFrame:
     return (
         top_per_group(counts, [group], [F.desc("word_count"), "word"], places)
         .join(sizes, group)
-        .select(group, "place", "word", "word_count", (covered / F.col("all_words")).alias("coverage"))
+        .withColumn("coverage", covered / F.col("all_words"))
+        .select(group, "place", "word", "word_count", "coverage")
     )
 
 
@@ -54,11 +58,13 @@ def frequent_words(lines: DataFrame, one_in: int) -> DataFrame:
 
     Counts are never too low, so no frequent word is missed; one just below may be reported too.
     """
-    counters = COUNTERS_PER_REPORTED_WORD * one_in
-    top = F.call_function("approx_top_k", F.col("word"), F.lit(2 * one_in), F.lit(counters))
+    sketch = F.expr(f"approx_top_k_accumulate(word, {COUNTERS_PER_REPORTED_WORD * one_in:d})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {2 * one_in:d})")
     return (
-        occurrences(lines)
-        .agg(top.alias("top"), F.count("*").alias("total_words"))
+        occurrences(lines.withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS), "merger")
+        .groupBy("merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("words"))
+        .agg(top.alias("top"), F.sum("words").alias("total_words"))
         .select(F.inline("top").alias("word", "approx_count"), "total_words")
         .where(F.col("approx_count") * one_in >= F.col("total_words"))
     )

@@ -17,6 +17,11 @@ def scratch_paths(spark: SparkSession, *names: str) -> list[str]:
     return [f"{folder}/{name}" for name in names]
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """One unused path in scratch space."""
+    return scratch_paths(spark, name)[0]
+
+
 def unique_database_name() -> str:
     """A catalog name that no other run uses."""
     return f"tallyloom_{uuid.uuid4().hex}"
@@ -25,7 +30,7 @@ def unique_database_name() -> str:
 def scratch_database(spark: SparkSession) -> str:
     """Create a database whose tables lie in scratch space, and return its name."""
     name = unique_database_name()
-    create_database(spark, name, *scratch_paths(spark, "database"))
+    create_database(spark, name, scratch_path(spark, "database"))
     return name
 
 

@@ -1,14 +1,13 @@
 """Moving tables through each kind of source and sink. Every sink is read back."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyloom.jobs.common import written
 from tallyloom.jobs.live_boards import EVENT_SCHEMA
 from tallyloom.ml.features import LABELLED_COLUMNS
 from tallyloom.operators.ingest import decode_messages
 from tallyloom.plans import sql
-from tallyloom.plans.common import archived_topic, scratch_database, scratch_paths
+from tallyloom.plans.common import archived_topic, scratch_database, scratch_path
 from tallyloom.sinks.parts import PartFolder, PartTable
 from tallyloom.sources import files
 from tallyloom.sources.replay import restore_text_files
@@ -22,7 +21,7 @@ FROM {sql.game_events("event_id")}"""
 
 
 def _land(spark: SparkSession, stream: DataFrame, sink: PartFolder | PartTable) -> DataFrame:
-    StreamingJob(spark, *scratch_paths(spark, "checkpoint")).add("rows", stream, sink.write).run()
+    StreamingJob(spark, scratch_path(spark, "checkpoint")).add("rows", stream, sink.write).run()
     return sink.read()
 
 
@@ -38,7 +37,7 @@ TEXT_SCAN_SQL = "SELECT line FROM text_lines"
 def text_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the game log files, read as a stream."""
     lines = files.stream_lines(spark, restore_text_files(read_table(spark, data_dir, "game_lines")))
-    return _land(spark, lines, PartFolder(spark, *scratch_paths(spark, "lines"), "line string"))
+    return _land(spark, lines, PartFolder(spark, scratch_path(spark, "lines"), "line string"))
 
 
 TEXT_STREAM_SCAN_SQL = "SELECT line FROM game_lines"
@@ -67,7 +66,7 @@ def topic_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery of every topic, read as a stream and decoded; null where it cannot be."""
     messages = decode_messages(open_topic(spark, archived_topic(data_dir)).stream())
     schema = "topic string, message_id bigint, line string"
-    return _land(spark, messages, PartFolder(spark, *scratch_paths(spark, "messages"), schema))
+    return _land(spark, messages, PartFolder(spark, scratch_path(spark, "messages"), schema))
 
 
 TOPIC_SOURCE_SQL = f"SELECT topic, message_id, {sql.MESSAGE_TEXT} AS line FROM topic_messages"
@@ -76,7 +75,7 @@ TOPIC_SOURCE_SQL = f"SELECT topic, message_id, {sql.MESSAGE_TEXT} AS line FROM t
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The game events after an export to headerless CSV files."""
     events = read_table(spark, data_dir, "game_events")
-    return written(events, *scratch_paths(spark, "events"), "csv")
+    return written(events, scratch_path(spark, "events"), "csv")
 
 
 CSV_SINK_SQL = _ALL_EVENTS_SQL
@@ -85,7 +84,7 @@ CSV_SINK_SQL = _ALL_EVENTS_SQL
 def json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The game events after an export to JSON lines."""
     events = read_table(spark, data_dir, "game_events")
-    return written(events, *scratch_paths(spark, "events"), "json")
+    return written(events, scratch_path(spark, "events"), "json")
 
 
 JSON_SINK_SQL = _ALL_EVENTS_SQL
@@ -93,7 +92,7 @@ JSON_SINK_SQL = _ALL_EVENTS_SQL
 
 def stream_file_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The game events after being streamed to JSON files, one folder per micro-batch."""
-    sink = PartFolder(spark, *scratch_paths(spark, "events"), EVENT_SCHEMA, "json")
+    sink = PartFolder(spark, scratch_path(spark, "events"), EVENT_SCHEMA, "json")
     return _land(spark, stream_table(spark, data_dir, "game_events"), sink)
 
 

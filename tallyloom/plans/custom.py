@@ -105,8 +105,11 @@ def custom_combine(spark: SparkSession, data_dir: str) -> DataFrame:
     single = F.struct(F.lit(1).cast("bigint").alias("events"), F.array("score").alias("scores"))
     events = having(read_table(spark, data_dir, "game_events"), "team", "score")
     best = combine_per_key(events.withColumn("best", single), "team", "best", merge_best_scores)
-    listed = F.array_join(F.col("best.scores").cast("array<string>"), ", ")
-    return best.select("team", F.col("best.events").alias("event_count"), listed.alias("top_scores"))
+    return best.select(
+        "team",
+        F.col("best.events").alias("event_count"),
+        F.array_join(F.col("best.scores").cast("array<string>"), ", ").alias("top_scores"),
+    )
 
 
 CUSTOM_COMBINE_SQL = f"""

@@ -10,12 +10,13 @@ from tallyloom.ml.scoring import with_probability
 from tallyloom.ml.store import ModelStore
 from tallyloom.operators.ingest import explode_records
 from tallyloom.plans import sql
-from tallyloom.plans.common import scratch_paths
+from tallyloom.plans.common import scratch_path
 from tallyloom.sources.tables import read_table, table_path
 
 _BY_EACH_MODEL = sql.scored(f"{sql.USABLE_RECORDS}, saved_models")
 _BY_CURRENT_MODEL = sql.scored(f"{sql.USABLE_RECORDS}, {sql.CURRENT_MODEL}")
-_LOSS = "avg(-ln(least(greatest(if(class_label = 1, probability, 1 - probability), 1e-7), 1 - 1e-7)))"
+_OF_LABEL = "if(class_label = 1, probability, 1 - probability)"
+_LOSS = f"avg(-ln(least(greatest({_OF_LABEL}, 1e-7), 1 - 1e-7)))"
 _STACKED = f"""unnest([{sql.each_feature("'@'")}]) AS feature, unnest([{sql.FEATURE_LIST}]) AS v"""
 
 
@@ -41,7 +42,7 @@ def _confusion_sql(positive: str) -> str:
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable records with standardised features."""
-    report = scale_features(spark, _records(spark, data_dir), *scratch_paths(spark, "scaled"))
+    report = scale_features(spark, _records(spark, data_dir), scratch_path(spark, "scaled"))
     return report["rows"].select("record_id", *LABELLED_COLUMNS)
 
 
@@ -104,7 +105,7 @@ WHERE s.served_day IS NOT NULL AND t.served_day IS NULL"""
 
 def model_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The confusion counts, accuracy and loss of every saved model."""
-    model, (output,) = table_path(data_dir, "saved_models"), scratch_paths(spark, "metrics")
+    model, output = table_path(data_dir, "saved_models"), scratch_path(spark, "metrics")
     return evaluate_models(spark, _records(spark, data_dir), model, output)["metrics"]
 
 

@@ -6,7 +6,7 @@ from tallyloom.jobs.fans import club_roster
 from tallyloom.operators import fans
 from tallyloom.operators.ingest import fields_by_header
 from tallyloom.plans import sql
-from tallyloom.plans.common import scratch_paths
+from tallyloom.plans.common import scratch_path
 from tallyloom.sources.files import read_csv_by_header
 from tallyloom.sources.replay import restore_csv_files, with_archive_positions
 from tallyloom.sources.tables import read_table
@@ -62,7 +62,7 @@ GROUP BY ALL"""
 def job_club_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted list of names that the roster job writes for each club."""
     folder = restore_csv_files(read_table(spark, data_dir, "fan_lines"))
-    return club_roster(spark, [folder], *scratch_paths(spark, "rosters"))["rosters"]
+    return club_roster(spark, [folder], scratch_path(spark, "rosters"))["rosters"]
 
 
 JOB_CLUB_ROSTER_SQL = f"""

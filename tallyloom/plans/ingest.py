@@ -6,7 +6,7 @@ from tallyloom.jobs import ingest as jobs
 from tallyloom.ml.features import FEATURES, LABELLED_COLUMNS
 from tallyloom.operators.ingest import explode_records
 from tallyloom.plans import sql
-from tallyloom.plans.common import scratch_paths
+from tallyloom.plans.common import scratch_path
 from tallyloom.session import spread
 from tallyloom.sources.tables import read_table
 
@@ -25,7 +25,7 @@ def _only_if(condition: str, columns: tuple[str, ...]) -> str:
 def game_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game log line as a typed event, or with the reason why it was rejected."""
     lines = _lines(spark, data_dir, "game_lines")
-    report = jobs.ingest_game_lines(spark, lines, *scratch_paths(spark, "events"))
+    report = jobs.ingest_game_lines(spark, lines, scratch_path(spark, "events"))
     return report["all"].select("line_id", "status", *_EVENT)
 
 
@@ -36,7 +36,7 @@ SELECT line_id, status, {_only_if("status = 'ok'", _EVENT)} FROM {sql.parsed_gam
 def activity_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sensor line as a typed reading, or with the reason why it was rejected."""
     lines = _lines(spark, data_dir, "activity_lines")
-    report = jobs.ingest_activity_lines(spark, lines, *scratch_paths(spark, "readings"))
+    report = jobs.ingest_activity_lines(spark, lines, scratch_path(spark, "readings"))
     return report["all"].select("line_id", "status", *_READING)
 
 
@@ -48,7 +48,7 @@ FROM {sql.parsed_readings("activity_lines")}"""
 def csv_lines_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient line as nine numbers, with its counts of missing and non-numeric fields."""
     lines = _lines(spark, data_dir, "patient_lines")
-    report = jobs.ingest_patient_lines(spark, lines, *scratch_paths(spark, "rows"))
+    report = jobs.ingest_patient_lines(spark, lines, scratch_path(spark, "rows"))
     return report["all"].select("line_id", *LABELLED_COLUMNS, "missing_fields", "bad_fields")
 
 
@@ -63,4 +63,5 @@ def json_records_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return explode_records(requests.distinct(), FEATURES)
 
 
-JSON_RECORDS_SCAN_SQL = f"SELECT request_id, record_no, {sql.FEATURE_LIST} FROM {sql.REQUEST_RECORDS}"
+JSON_RECORDS_SCAN_SQL = f"""
+SELECT request_id, record_no, {sql.FEATURE_LIST} FROM {sql.REQUEST_RECORDS}"""

@@ -14,6 +14,7 @@ from tallyloom.plans.common import (
     published_texts,
     replayed_topic,
     scratch_database,
+    scratch_path,
     scratch_paths,
 )
 from tallyloom.sources.replay import restore_stamped_logs, restore_text_files
@@ -116,7 +117,7 @@ FROM {sql.user_panes(_PUBLISHED, _ORDER, 10, flush=False)}"""
 def job_leaderboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pane appended to the team table and the user table."""
     replay = replayed_topic(spark, data_dir, "game")
-    table, (rejects,) = f"{scratch_database(spark)}.board", scratch_paths(spark, "rejects")
+    table, rejects = f"{scratch_database(spark)}.board", scratch_path(spark, "rejects")
     report = jobs.leaderboard_tables(spark, table, rejects, replay.folder, options=replay.options)
     return _both_boards(report["teams"], report["users"], F.lit(None), "total_score")
 

@@ -13,10 +13,11 @@ from tallyloom.ml.store import ModelStore
 from tallyloom.operators.ingest import parse_numeric_lines
 from tallyloom.operators.split import SPLIT_NAMES, TRAIN_TEST_RATIO, assign_train_test
 from tallyloom.plans import sql
-from tallyloom.plans.common import scratch_paths
+from tallyloom.plans.common import scratch_path, scratch_paths
 from tallyloom.session import spread
 from tallyloom.sources.replay import restore_csv_files, with_archive_positions
 from tallyloom.sources.tables import read_table, table_path
+from tallyloom.storage import lookup_table
 
 _AS_SCORED = sql.each_feature("coalesce(@, 0) AS @")
 _FILLED = sql.each_feature("if(isfinite(@), @, 0) AS @")
@@ -30,7 +31,7 @@ def _predictions(
     spark: SparkSession, data_dir: str, job: Callable[..., Report], source: str
 ) -> DataFrame:
     model = table_path(data_dir, "saved_models")
-    report = job(spark, [source], *scratch_paths(spark, "output"), model)
+    report = job(spark, [source], scratch_path(spark, "output"), model)
     return report["predictions"].withColumnRenamed("class", "predicted_class")
 
 
@@ -45,7 +46,9 @@ def _serve(spark: SparkSession, data_dir: str, job: Callable[..., Report]) -> Re
     return job(spark, source, output, model, checkpoint)
 
 
-def _predict_records(spark: SparkSession, data_dir: str, predict: Callable, model: str) -> DataFrame:
+def _predict_records(
+    spark: SparkSession, data_dir: str, predict: Callable[..., DataFrame], model: str
+) -> DataFrame:
     records = read_table(spark, data_dir, "patient_records").select("record_id", *FEATURES)
     return predict(records, ModelStore(spark, model).current().network)
 
@@ -62,7 +65,7 @@ SELECT record_id, {sql.FEATURE_LIST}, probability, predicted_class FROM {sql.sco
 
 def model_predict_batched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same predictions, made in batches by a model that was saved anew and loaded again."""
-    (copy,) = scratch_paths(spark, "model")
+    copy = scratch_path(spark, "model")
     served = ModelStore(spark, table_path(data_dir, "saved_models")).current()
     ModelStore(spark, copy).save(served.network)
     return _predict_records(spark, data_dir, scoring.predict_in_batches, copy)
@@ -94,13 +97,18 @@ FROM {sql.scored(_INTAKE)}"""
 
 def job_predict_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the test files of the 8-to-2 split, with its predicted class."""
-    lines, (split,) = spread(read_table(spark, data_dir, "patient_lines")), scratch_paths(spark, "split")
+    lines = spread(read_table(spark, data_dir, "patient_lines"))
+    split = scratch_path(spark, "split")
     split_lines(spark, lines, split, SPLIT_NAMES, TRAIN_TEST_RATIO)
-    written = _predictions(spark, data_dir, prediction.predict_test_files, split_folder(split, "test"))
+    test_files = split_folder(split, "test")
+    written = _predictions(spark, data_dir, prediction.predict_test_files, test_files)
     # The files hold no ids, so each test line finds its prediction again by its features.
     tested = assign_train_test(lines).where("split_name = 'test' AND line != ''")
-    rows = fill_missing(parse_numeric_lines(tested, FEATURES).where("bad_fields = 0"))
-    return rows.join(written.distinct(), list(FEATURES)).select("line_id", *FEATURES, "predicted_class")
+    return (
+        fill_missing(parse_numeric_lines(tested, FEATURES).where("bad_fields = 0"))
+        .join(lookup_table(written.distinct(), "classes"), list(FEATURES))
+        .select("line_id", *FEATURES, "predicted_class")
+    )
 
 
 JOB_PREDICT_TEST_SPLIT_SQL = f"""
@@ -159,8 +167,9 @@ FROM {sql.REQUESTS} r LEFT JOIN {_SERVED} USING (request_id) GROUP BY hour_start
 
 def model_rescore_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored class of every patient record after the current model's were merged in."""
-    records, (table,) = read_table(spark, data_dir, "patient_records"), scratch_paths(spark, "classes")
-    return prediction.rescore(spark, records, table, table_path(data_dir, "saved_models"))["classes"]
+    records = read_table(spark, data_dir, "patient_records")
+    model = table_path(data_dir, "saved_models")
+    return prediction.rescore(spark, records, scratch_path(spark, "classes"), model)["classes"]
 
 
 MODEL_RESCORE_MERGE_SQL = f"""

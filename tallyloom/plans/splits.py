@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom.jobs import split as jobs
 from tallyloom.operators.split import assign_splits, assign_train_test
 from tallyloom.plans import sql
-from tallyloom.plans.common import scratch_paths
+from tallyloom.plans.common import scratch_path
 from tallyloom.session import spread
 from tallyloom.sources.replay import restore_text_files
 from tallyloom.sources.tables import read_table
@@ -15,7 +15,7 @@ from tallyloom.sources.tables import read_table
 def job_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every patient line, its bucket and the files, train or test, that the job put it in."""
     lines = read_table(spark, data_dir, "patient_lines")
-    report = jobs.split_train_test(spark, restore_text_files(lines), *scratch_paths(spark, "split"))
+    report = jobs.split_train_test(spark, restore_text_files(lines), scratch_path(spark, "split"))
     training, test = (
         written.distinct().withColumn("split_name", F.lit(name))
         for name, written in report.outputs.items()
@@ -35,7 +35,7 @@ def ratio_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every text line, its checksum and its output in a split of 70, 15 and 15 percent."""
     lines = spread(read_table(spark, data_dir, "text_lines").drop("arrived_at"))
     names, ratio = ("train", "validation", "test"), (14, 3, 3)
-    jobs.split_lines(spark, lines, *scratch_paths(spark, "split"), names, ratio)
+    jobs.split_lines(spark, lines, scratch_path(spark, "split"), names, ratio)
     return assign_splits(lines, ratio).select("file_id", "line_no", "checksum", "split_no")
 
 

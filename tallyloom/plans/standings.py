@@ -9,7 +9,7 @@ from tallyloom.operators import lateness, rollups, standings
 from tallyloom.operators.components import linked_teams
 from tallyloom.operators.scores import sum_scores
 from tallyloom.plans import sql
-from tallyloom.plans.common import scratch_paths
+from tallyloom.plans.common import scratch_path
 from tallyloom.sources.tables import read_table
 from tallyloom.storage import materialize
 
@@ -25,12 +25,10 @@ def score_sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time score sums by team and by user, from the same step."""
     events = _events(spark, data_dir)
     teams, users = (
-        events.transform(sum_scores, column).select(
-            F.lit(label).alias("key_field"), F.col(column).alias("name"), "event_count", "total_score"
-        )
+        events.transform(sum_scores, column).select(F.lit(label), "*")
         for label, column in (("team", "team"), ("user", "user_name"))
     )
-    return teams.union(users)
+    return teams.union(users).toDF("key_field", "name", "event_count", "total_score")
 
 
 SCORE_SUM_BY_KEY_SQL = f"""
@@ -216,7 +214,7 @@ def arrival_delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFr
 
 def leaderboard_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored team board after the events that came too late have been merged into it."""
-    events, (table,) = _events(spark, data_dir), scratch_paths(spark, "board")
+    events, table = _events(spark, data_dir), scratch_path(spark, "board")
     store_team_board(spark, events, table)
     return backfill_team_board(spark, events, table, label="all")["board"]
 

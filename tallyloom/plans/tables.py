@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.jobs.tables import apply_table_requests, export_table
 from tallyloom.ml.features import LABELLED_COLUMNS
 from tallyloom.plans import sql
-from tallyloom.plans.common import scratch_database, scratch_paths, unique_database_name
+from tallyloom.plans.common import scratch_database, scratch_path, unique_database_name
 from tallyloom.session import no_rows, run_together, spread
 from tallyloom.sources.tables import read_table
 from tallyloom.tables.store import ID, ORIGIN_COLUMNS, TrainingTables
@@ -48,7 +48,7 @@ stored AS (
 def replay_requests(spark: SparkSession, requests: DataFrame) -> tuple[TrainingTables, DataFrame]:
     """Apply requests to a new database in scratch space, giving its tables and the outcomes."""
     database = unique_database_name()
-    report = apply_table_requests(spark, spread(requests), database, *scratch_paths(spark, "data"))
+    report = apply_table_requests(spark, spread(requests), database, scratch_path(spark, "data"))
     return TrainingTables(spark, database), report["outcomes"]
 
 
@@ -89,7 +89,7 @@ TABLE_ROW_IDS_SQL = f"WITH {_REPLAY} SELECT table_name, id, request_id, record_n
 def table_read_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row as the JSON record that is exported, with its keys and values summed up."""
     tables, _ = _replay(spark, data_dir)
-    (folder,) = scratch_paths(spark, "export")
+    folder = scratch_path(spark, "export")
     values = F.array_compact(F.map_values(F.from_json("_record", "map<string, double>")))
 
     def export(name: str) -> DataFrame:

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyloom.jobs import topics as jobs
 from tallyloom.plans import sql
-from tallyloom.plans.common import archived_topic, published_texts, scratch_database, scratch_paths
+from tallyloom.plans.common import (
+    archived_topic,
+    published_texts,
+    scratch_database,
+    scratch_path,
+    scratch_paths,
+)
 from tallyloom.sources.replay import restore_text_files
 from tallyloom.sources.tables import read_table
 
@@ -17,12 +23,13 @@ def job_files_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_texts(report["messages"]).withColumn("byte_count", F.octet_length("message"))
 
 
-JOB_FILES_TO_TOPIC_SQL = "SELECT line AS message, strlen(line)::INT AS byte_count FROM activity_lines"
+JOB_FILES_TO_TOPIC_SQL = """
+SELECT line AS message, strlen(line)::INT AS byte_count FROM activity_lines"""
 
 
 def job_topic_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table in which every message of every topic has been landed once."""
-    (subscription,) = scratch_paths(spark, "subscription")
+    subscription = scratch_path(spark, "subscription")
     jobs.create_subscription(spark, subscription, archived_topic(data_dir))
     report = jobs.drain_topics(spark, subscription, f"{scratch_database(spark)}.messages")
     return report["messages"].select("topic", "message_id", "published_at", "byte_count", "message")

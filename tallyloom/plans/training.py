@@ -10,7 +10,7 @@ from tallyloom.ml.baseline import logistic_effects
 from tallyloom.ml.features import LABEL, NothingToLearnError, usable_rows
 from tallyloom.ml.store import MODEL_NAME
 from tallyloom.ml.training import FOLD
-from tallyloom.plans.common import scratch_paths, unique_database_name
+from tallyloom.plans.common import scratch_path, scratch_paths, unique_database_name
 from tallyloom.plans.tables import replay_requests
 from tallyloom.session import no_rows, spread
 from tallyloom.sinks.parts import conform
@@ -39,9 +39,9 @@ def _output_and_model(spark: SparkSession) -> list[str]:
 def job_train_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of a network trained on the labelled lines of CSV files."""
     source = restore_text_files(_lines(spark, data_dir))
-    return jobs.train_csv(spark, source, *_output_and_model(spark))["metrics"].select(
-        "rows_used", "rows_rejected", "positives", "true_positives", "true_negatives", "accuracy", "loss"
-    )
+    metrics = jobs.train_csv(spark, source, *_output_and_model(spark))["metrics"]
+    counts = ("rows_used", "rows_rejected", "positives", "true_positives", "true_negatives")
+    return metrics.select(*counts, "accuracy", "loss")
 
 
 def job_train_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def job_train_stored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     try:
         report = jobs.train_stored_table(
-            spark, MODEL_NAME, tables.database, TRAINING_TABLE, *scratch_paths(spark, "model")
+            spark, MODEL_NAME, tables.database, TRAINING_TABLE, scratch_path(spark, "model")
         )
     except (UnknownTableError, NothingToLearnError):
         return no_rows(spark, schema)
@@ -83,7 +83,7 @@ def mlp_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def mlp_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled line, scored by a network that was trained on the four other folds."""
     lines = spread(_lines(spark, data_dir))
-    report = model_selection.cross_validate(spark, lines, *scratch_paths(spark, "output"))
+    report = model_selection.cross_validate(spark, lines, scratch_path(spark, "output"))
     return report["predictions"].select("line_id", FOLD, *_PREDICTION)
 
 

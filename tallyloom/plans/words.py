@@ -9,7 +9,7 @@ from tallyloom.jobs import words as jobs
 from tallyloom.operators import words
 from tallyloom.operators.scores import having
 from tallyloom.plans import sql
-from tallyloom.plans.common import key_and_count, replayed_topic, scratch_paths
+from tallyloom.plans.common import key_and_count, replayed_topic, scratch_path, scratch_paths
 from tallyloom.session import no_rows, spread
 from tallyloom.sources.replay import restore_text_files
 from tallyloom.sources.tables import read_table
@@ -63,7 +63,7 @@ SELECT label, sum(word_count)::BIGINT AS total FROM ({CLASSIFY_WORD_PREFIX_SQL})
 
 def _count_files(spark: SparkSession, data_dir: str, ascii_only: bool) -> DataFrame:
     source = restore_text_files(read_table(spark, data_dir, "text_lines"))
-    report = jobs.word_count(spark, source, *scratch_paths(spark, "counts"), ascii_only)
+    report = jobs.word_count(spark, source, scratch_path(spark, "counts"), ascii_only)
     return report["counts"].select(*key_and_count("line", "word", "word_count"))
 
 
@@ -126,10 +126,10 @@ def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored word-count table after each day's lines have been merged in, oldest day first."""
     lines = read_table(spark, data_dir, "text_lines").withColumn("day", utc_day("arrived_at"))
-    (table,) = scratch_paths(spark, "counts")
+    table = scratch_path(spark, "counts")
     counts = no_rows(spark, jobs.STORED_COUNT_SCHEMA)
     for day in sorted(lines.agg(F.collect_set("day")).first()[0]):
-        counts = jobs.load_word_counts(spark, lines.where(F.col("day") == day), day, table)["counts"]
+        counts = jobs.load_word_counts(spark, lines.where(lines.day == day), day, table)["counts"]
     return counts
 
 

@@ -46,6 +46,7 @@ class PartFolder:
         self.schema = schema
         self.file_format = file_format
         self._options = format_options(file_format)
+        self._own_parts: list[str] = []
 
     def write(self, rows: DataFrame, part: Part) -> None:
         """Store a part. A closing part is replaced, in case more input came after all."""
@@ -60,6 +61,12 @@ class PartFolder:
             pending = f"{self.path}/_pending-{name}"
             self._save(rows, pending)
             storage.rename(self.spark, pending, self._location(name))
+            self._own_parts.append(name)
+
+    def discard_own_parts(self) -> None:
+        """Remove the parts that this very object has created, and no others."""
+        while self._own_parts:
+            storage.remove_own_folder(self.spark, self._location(self._own_parts.pop()))
 
     def names(self) -> list[str]:
         """The sorted names of the stored parts."""
@@ -76,7 +83,8 @@ class PartFolder:
         return f"{self.path}/part={name}"
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        conform(rows, self.schema).write.save(folder, self.file_format, "overwrite", **self._options)
+        writer = conform(rows, self.schema).write.mode("overwrite")
+        writer.save(folder, self.file_format, **self._options)
 
 
 def quoted(name: str) -> str:
@@ -109,7 +117,7 @@ class PartTable:
     def write(self, rows: DataFrame, part: Part) -> None:
         """Append a part, in place of whatever an earlier attempt left under its name."""
         rows.sparkSession.sql(
-            f"INSERT OVERWRITE {self.name} PARTITION (_part = :part) BY NAME SELECT * FROM {{rows}}",
+            f"INSERT OVERWRITE {self.name} PARTITION (_part = :part) BY NAME TABLE {{rows}}",
             args={"part": part.name},
             rows=conform(rows, self.schema),
         )

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tallyloom import storage
 from tallyloom.session import core_count, split_count, spread
-from tallyloom.sources.files import stream_files
 from tallyloom.streaming.runner import StreamOptions
 
 MIN_BATCHES = 2
@@ -69,10 +68,10 @@ def restore_csv_files(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE)
 
 
 def with_archive_positions(rows: DataFrame) -> DataFrame:
-    """Turn `file` and `line_no` in restored CSV files into the archive's `file_id` and `line_no`."""
+    """Turn `file` and `line_no` of restored CSV files into the archive's ids and numbers."""
 
     def from_path(name: str) -> Column:
-        return F.regexp_extract("file", rf".*/{name}=(-?[0-9]+)/", 1).cast("bigint")
+        return F.substring_index(F.substring_index("file", f"/{name}=", -1), "/", 1).cast("bigint")
 
     return rows.select(
         from_path("file_id").alias("file_id"),
@@ -111,11 +110,3 @@ def restore_stamped_logs(lines: DataFrame) -> Replay:
     """Write `arrived_at`, `line_id` and `line` as a collector's stamped log files, in order."""
     stamped = F.concat_ws("\t", F.unix_micros("arrived_at"), "line_id", "line")
     return _write_in_order(lines, ["arrived_at", "line_id"], [stamped], "text")
-
-
-def replay_stream(rows: DataFrame, *order: str) -> DataFrame:
-    """The rows as a stream whose micro-batches follow this order."""
-    replay = restore_in_order(rows, *order)
-    return stream_files(
-        rows.sparkSession, replay.folder, "parquet", rows.schema, replay.files_per_batch
-    )

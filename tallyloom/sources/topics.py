@@ -120,7 +120,9 @@ def subscribe(spark: SparkSession, subscription: str, topic: str) -> None:
         raise ValueError(f"{subscription} is a subscription to another topic")
 
 
-def open_input(spark: SparkSession, topic: str | None, subscription: str | None) -> tuple[Topic, str]:
+def open_input(
+    spark: SparkSession, topic: str | None, subscription: str | None
+) -> tuple[Topic, str]:
     """The topic to read and the checkpoint folder for reading it. A subscription wins.
 
     With a topic alone, the job's place is kept only while the application runs.

@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.session import is_local
+from tallyloom.session import broadcast_if_small, is_local
 
 
 def _locate(spark: SparkSession, path: str):
@@ -43,7 +43,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, located = _locate(spark, folder)
     if not file_system.exists(located):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(located))
+    # The paths are joined in the JVM, as fetching them one by one is slow for a large folder.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(located))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    names = (path.rpartition("/")[2] for path in listing.splitlines())
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
@@ -54,6 +57,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder. Call this only for one that this run has itself created."""
+    file_system, located = _locate(spark, path)
+    file_system.delete(located, True)
+
+
 def write_note(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Write a small new file, which readers see either whole or not at all."""
     file_system, pending = _locate(spark, f"{folder}/_{name}")
@@ -115,3 +124,12 @@ def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     """`materialize`, and the number of rows."""
     seen = Observation()
     return materialize(rows.observe(seen, F.count("*").alias("rows")), label), seen.get["rows"]
+
+
+def lookup_table(rows: DataFrame, label: str) -> DataFrame:
+    """Store the side of a join whose keys may be hot on the other side, and broadcast it if small.
+
+    Storing matters when it is large too: adaptive execution splits a hot key's partition only
+    when neither side of the join comes straight from an aggregation.
+    """
+    return broadcast_if_small(*materialize_counted(rows, label))

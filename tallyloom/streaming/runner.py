@@ -8,6 +8,7 @@ from functools import partial
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyloom import storage
@@ -19,16 +20,18 @@ from tallyloom.session import (
     settings,
     shuffle_partitions,
 )
-from tallyloom.sinks.parts import Part
+from tallyloom.sinks.parts import Part, PartFolder
 
 Step = Callable[[DataFrame], DataFrame]
 Sink = Callable[[DataFrame, Part], None]
 Until = Literal["end", "idle", "stopped"]
 
 POLL_SECONDS = 0.5
+SHARED = "shared"
+PLACE = "place_in_batch"
 
-# Unless the session says otherwise, state lives on disk rather than on the heap, and the events
-# of a play session merge before the shuffle.
+# Unless the session says otherwise: state lives on disk rather than on the heap, the events of a
+# play session merge before the shuffle, and the briefly cached micro-batches are not compressed.
 DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,6 +39,8 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.streaming.pollingDelay": "50ms",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 # On a local disk, the default manager starts several shell commands for every checkpoint file.
@@ -121,6 +126,29 @@ class StreamingJob:
         self.checkpoint = checkpoint
         self.until = until
         self._outputs: list[_Output] = []
+        self._shared: _Output | None = None
+        self._followers: list[StreamingQuery] = []
+
+    def share(self, rows: DataFrame) -> DataFrame:
+        """The same stream, read and computed once however many of the job's queries use it.
+
+        One more query stores each micro-batch and waits until the others have taken it, so they
+        all see the same bounded batches. The added column `PLACE` keeps the order in which the rows
+        were read. A job can share one stream.
+        """
+        schema = f"{rows.schema.toNullable().toDDL()}, {PLACE} bigint"
+        folder = PartFolder(self.spark, f"{self.checkpoint}/{SHARED}-rows", schema)
+        storage.make_folder(self.spark, folder.path)
+
+        def hand_over(batch: DataFrame, part: Part) -> None:
+            folder.discard_own_parts()
+            folder.write(batch.withColumn(PLACE, F.monotonically_increasing_id()), part)
+            self._catch_up()
+            if not all(query.isActive for query in self._followers):
+                raise RuntimeError("a query was stopped before it had taken the micro-batch")
+
+        self._shared = _Output(SHARED, rows, (hand_over,), None)
+        return self.spark.readStream.load(folder.path, "parquet", schema, recursiveFileLookup=True)
 
     def add(
         self,
@@ -138,15 +166,18 @@ class StreamingJob:
 
     def run(self) -> None:
         """Run all queries. If one fails, the others are stopped and the failure is raised."""
-        queries: list[StreamingQuery] = []
+        readers = [self._shared] if self._shared else self._outputs
+        followers = self._outputs if self._shared else []
+        self._followers, reading = [], []
         try:
             with settings(self.spark, self._settings()):
-                queries.extend(map(self._start, self._outputs))
-            waiting = list(queries)
-            while waiting:
-                waiting = [query for query in waiting if not query.awaitTermination(POLL_SECONDS)]
+                self._followers.extend(self._start(output, False) for output in followers)
+                reading.extend(self._start(output, self.until != "stopped") for output in readers)
+            while reading:
+                reading = [query for query in reading if not query.awaitTermination(POLL_SECONDS)]
+            self._catch_up()
         finally:
-            for query in queries:
+            for query in reading + self._followers:
                 query.stop()
         if self.until == "end":
             run_together(self.spark, *(partial(self._close, output) for output in self._outputs))
@@ -163,9 +194,13 @@ class StreamingJob:
             overrides.update(LOCAL_DISK_SETTINGS)
         return overrides
 
-    def _start(self, output: _Output) -> StreamingQuery:
+    def _catch_up(self) -> None:
+        for query in self._followers:
+            query.processAllAvailable()
+
+    def _start(self, output: _Output, stop_when_idle: bool) -> StreamingQuery:
         writer = output.writer().option("checkpointLocation", f"{self.checkpoint}/{output.name}")
-        return (writer if self.until == "stopped" else writer.trigger(availableNow=True)).start()
+        return (writer.trigger(availableNow=True) if stop_when_idle else writer).start()
 
     def _close(self, output: _Output) -> None:
         """Write what is still in a query's state: no watermark ever passes the last window."""

@@ -50,10 +50,11 @@ class ShortWindowTotals:
             .groupBy(*self.keys)
             .agg(*(F.sum(name).alias(name) for name in ("event_count", "total_score")))
         )
+        name = f"{part.batch_id:010d}_{clock}"
         run_together(
             events.sparkSession,
             lambda: self.sink(totals.where(closes <= clock), part),
-            lambda: self._open.write_once(totals.where(closes > clock), f"{part.batch_id:010d}_{clock}"),
+            lambda: self._open.write_once(totals.where(closes > clock), name),
         )
 
     def close(self, part: Part) -> None:

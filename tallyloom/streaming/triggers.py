@@ -65,7 +65,11 @@ def running_panes(
 
 
 def window_panes(
-    events: DataFrame, key: str, order: Sequence[str], rule: panes.PaneRule, disorder_seconds: int = 0
+    events: DataFrame,
+    key: str,
+    order: Sequence[str],
+    rule: panes.PaneRule,
+    disorder_seconds: int = 0,
 ) -> tuple[Emissions, Emissions]:
     """The stream form of `panes.window_panes`: the panes due to a count, and those due to time.
 

@@ -18,7 +18,7 @@ GAME_LINES = [
     f"a: 1,red: 2, 7 , {millis(2)} ",
     f'ann,red,"8",{millis(2)}',
     f'a"b,back\\slash,9,{millis(2)}',
-    f"﻿ann,red,5,{millis(3)}",
+    f"\ufeffann,red,5,{millis(3)}",
     "ann,red,5,0",
     "ann,red,5,253402300799999",
     "ann,red,5,253402300800000",
@@ -94,8 +94,8 @@ ACTIVITY_LINES = [
 
 TEXT_LINES = [
     "It's it's ' a_b 42",
-    "l'été x² Ⅷ éa l’a Ärger 'a",
-    '﻿quote " back\\slash \t \b \f \x7f \x00 😀   𝐀b',
+    "l'été x² Ⅷ e\u0301a l’a Ärger 'a",
+    '\ufeffquote " back\\slash \t \b \f \x7f \x00 😀 \u2028 𝐀b',
     "--",
     "",
     "Banana " * 3_000,
@@ -168,7 +168,7 @@ FAN_FILES = {
     2: {2: "no,header,at,all"},
     3: {1: "name,club"},
     4: {1: "", 2: "ann,barcelona"},
-    5: {1: "﻿name,club", 2: "ann,barcelona"},
+    5: {1: "\ufeffname,club", 2: "ann,barcelona"},
 }
 
 

@@ -11,23 +11,23 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 START = datetime(2025, 3, 14, 22, tzinfo=UTC)
-INSTANT = pa.timestamp("us", "UTC")
+INSTANT, LONG, TEXT = pa.timestamp("us", "UTC"), pa.int64(), pa.string()
 
 EVENT_FIELDS = pa.schema(
     {
-        "event_id": pa.int64(),
-        "user_name": pa.string(),
-        "team": pa.string(),
-        "score": pa.int64(),
+        "event_id": LONG,
+        "user_name": TEXT,
+        "team": TEXT,
+        "score": LONG,
         "event_time": INSTANT,
         "arrived_at": INSTANT,
     }
 )
 MESSAGE_FIELDS = pa.schema(
-    {"message_id": pa.int64(), "topic": pa.string(), "published_at": INSTANT, "payload": pa.binary()}
+    {"message_id": LONG, "topic": TEXT, "published_at": INSTANT, "payload": pa.binary()}
 )
 SCORING_REQUEST_FIELDS = pa.schema(
-    {"request_id": pa.int64(), "received_at": INSTANT, "model_name": pa.string(), "body": pa.string()}
+    {"request_id": LONG, "received_at": INSTANT, "model_name": TEXT, "body": TEXT}
 )
 
 
@@ -95,7 +95,7 @@ def assert_same_rows(actual, expected):
 
     def ordered(table):
         def key(row):
-            return [f"{value + 0.0:.6g}" if isinstance(value, float) else repr(value) for value in row]
+            return [f"{v + 0.0:.6g}" if isinstance(v, float) else repr(v) for v in row]
 
         return sorted(tuples(table), key=key)
 

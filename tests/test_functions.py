@@ -26,7 +26,8 @@ def apply(spark, function, values, kind="string"):
 
 def random_texts(alphabet, count, longest):
     generator = random.Random(1)
-    return ["".join(generator.choices(alphabet, k=generator.randint(0, longest))) for _ in range(count)]
+    lengths = (generator.randint(0, longest) for _ in range(count))
+    return ["".join(generator.choices(alphabet, k=length)) for length in lengths]
 
 
 def mangled(originals, count):
@@ -57,14 +58,14 @@ def test_csv_fields_agree_with_the_csv_module(spark):
 
 
 def test_checksum_sums_the_ascii_json_spelling(spark):
-    lines = random_texts('a1 ~"\\/\b\f\n\r\t\x00\x1f\x7f\x80é中￿😀\U0010ffff', 1_000, 8)
+    lines = random_texts('a1 ~"\\/\b\f\n\r\t\x00\x1f\x7f\x80é中\uffff😀\U0010ffff', 1_000, 8)
     lines += random_texts("0123456789,.~ ", 500, 70) + ["~" * 50_000]
     assert apply(spark, checksum, lines) == [sum(json.dumps(line).encode()) for line in lines]
     assert apply(spark, checksum, ["", "1", "12", "21"]) == [68, 117, 167, 167]
 
 
 def test_words_agree_with_python_patterns(spark):
-    lines = random_texts("aB _'’é́7²Ⅷ中😀𝐀-\t", 1_000, 15)
+    lines = random_texts("aB _'’é\u03017²Ⅷ中😀𝐀-\t", 1_000, 15)
     assert apply(spark, text.words, lines) == [re.findall(r"[\w']+", line) for line in lines]
     ascii_words = apply(spark, lambda line: text.words(line, text.ASCII_WORD), ["l'été a_b 42"])
     assert ascii_words == [["l'", "t", "a", "b"]]
@@ -72,13 +73,15 @@ def test_words_agree_with_python_patterns(spark):
 
 def test_integers_are_strict(spark):
     cases = {" 7 ": 7, "+7": 7, "-007": -7, str(-(2**63)): -(2**63), "0" * 30 + "1": 1}
-    cases |= dict.fromkeys(["", "7.0", "1_0", "1e3", "\t7", "7\n", "٧", "- 7", "+", str(2**63), None])
+    refused = ["", "7.0", "1_0", "1e3", "\t7", "7\n", "٧", "- 7", "+", str(2**63), None]
+    cases |= dict.fromkeys(refused)
     assert apply(spark, numbers.parse_integer, cases) == list(cases.values())
 
 
 def test_numbers_are_finite_decimals(spark):
     cases = {" 1.5 ": 1.5, "-2E-1": -0.2, ".5": 0.5, "+1.": 1.0}
-    cases |= dict.fromkeys(["", ".", "NaN", "inf", "7d", "1f", "3,5", "1e", "1e999", "0x1p1", "\t1"])
+    refused = ["", ".", "NaN", "inf", "7d", "1f", "3,5", "1e", "1e999", "0x1p1", "\t1"]
+    cases |= dict.fromkeys(refused)
     assert apply(spark, numbers.parse_number, cases) == list(cases.values())
 
 
@@ -138,7 +141,9 @@ def test_times_ignore_the_session_zone_and_go_down_before_the_epoch(spark):
     assert starts == [i.replace(minute=0, second=0, microsecond=0) for i in instants]
 
 
-@pytest.mark.parametrize("parse, convert", [(numbers.parse_integer, int), (numbers.parse_number, float)])
+@pytest.mark.parametrize(
+    "parse, convert", [(numbers.parse_integer, int), (numbers.parse_number, float)]
+)
 def test_any_text_of_number_characters_converts_as_in_python(spark, parse, convert):
     def expected(candidate):
         try:

@@ -94,7 +94,7 @@ def test_a_day_is_loaded_once_and_in_any_order(spark, path):
 
 
 def test_plain_log_files_count_in_file_and_line_order(run_command, path):
-    command = ["leaderboard-panes", "--source", path("in"), "--user-every", "2", "--early-every", "3"]
+    command = ["leaderboard-panes", "--source", path("in"), "--user-every=2", "--early-every=3"]
     for name in ("team-output", "user-output", "rejects", "checkpoint"):
         command += [f"--{name}", path(name)]
     deliver_lines(path("in"), [f"ann,red,{score},{millis(9)}" for score in (100, 1, 10)] + ["cut"])
@@ -107,7 +107,8 @@ def test_plain_log_files_count_in_file_and_line_order(run_command, path):
         ("ann", total) for total in (101, 5_111, 6_111)
     ]
     teams = [json.loads(line) for line in written_lines(path("team-output"))]
-    assert sorted((t["timing"], t["total_score"]) for t in teams) == [("EARLY", 111), ("ON_TIME", 6_111)]
+    panes = sorted((team["timing"], team["total_score"]) for team in teams)
+    assert panes == [("EARLY", 111), ("ON_TIME", 6_111)]
     assert {team["window_start"] for team in teams} == {"2025-03-14 22:00:00.000"}
     assert all(team["processing_time"].endswith(".000") for team in teams)
 
@@ -134,7 +135,7 @@ def test_a_message_repeated_across_a_restart_counts_once(spark, path):
         if messages:
             deliver_rows(path("log"), messages, MESSAGE_FIELDS)
         landed = topics.drain_topics(spark, path("drain"), "landed_messages")["messages"]
-        report = leaderboards.team_totals(spark, path("t"), path("rejects"), subscription=path("sums"))
+        report = leaderboards.team_totals(spark, path("t"), path("bad"), subscription=path("sums"))
     assert sorted(rows(landed, "topic", "message_id", "payload", "message").elements()) == [
         ("game", 1, first[3], "ann,red,5,1000"),
         ("game", 2, first[3], "ann,red,5,1000"),
@@ -149,9 +150,8 @@ def test_word_windows_are_published_once_across_a_restart(spark, path):
     def run(until, *messages):
         records = [(seconds, "words", at(seconds), text) for seconds, text in messages]
         deliver_rows(path("log"), records, MESSAGE_FIELDS)
-        report = words.word_count_topics(
-            spark, path("out"), path("kept"), None, path("subscription"), options=StreamOptions(until)
-        )
+        reading_from = {"subscription": path("subscription"), "options": StreamOptions(until)}
+        report = words.word_count_topics(spark, path("out"), path("kept"), **reading_from)
         return sorted(payload for (payload,) in rows(report["messages"], "payload").elements())
 
     assert run("idle", (0, b"a a"), (300, b"b")) == [b"a: 2"]
@@ -162,7 +162,7 @@ def test_a_backfill_repairs_the_live_board_once(spark, path):
     played = [(1, "u", "red", 5, at(0), at(1)), (2, "u", "green", 2, at(0), at(2))]
     played += [(3, "u", "red", 0, at(0), at(900)), (4, "u", "blue", 7, at(0), at(901))]
     deliver_rows(path("events"), played, EVENT_FIELDS)
-    live = audited_team_board(spark, path("events"), path("board"), path("late"), path("checkpoint"))
+    live = audited_team_board(spark, *map(path, ("events", "board", "late", "checkpoint")))
     for _ in range(2):
         report = backfill.backfill_team_board(spark, live["dropped"], path("board"), "night")
     assert set(rows(report["board"].drop("window_start"))) == {

@@ -19,7 +19,14 @@ from tallyloom.plans import training as plans
 from tallyloom.session import local_rows
 from tallyloom.streaming.runner import StreamOptions
 from tests.odd_rows import PATIENT_LINES, reading
-from tests.support import SCORING_REQUEST_FIELDS, at, deliver_lines, deliver_rows, rows, written_lines
+from tests.support import (
+    SCORING_REQUEST_FIELDS,
+    at,
+    deliver_lines,
+    deliver_rows,
+    rows,
+    written_lines,
+)
 
 WIDTHS = (8, 12, 8, 1)
 SCHEMA = ", ".join(f"{name} double" for name in LABELLED_COLUMNS)
@@ -61,7 +68,8 @@ def plain_loss(values, data):
 
 def numeric_gradient(values, data):
     steps = np.eye(len(values)) * 1e-7
-    return np.array([plain_loss(values + s, data) - plain_loss(values - s, data) for s in steps]) / 2e-7
+    rises = [plain_loss(values + step, data) - plain_loss(values - step, data) for step in steps]
+    return np.array(rises) / 2e-7
 
 
 def mild_network(seed=0):
@@ -136,8 +144,8 @@ def test_training_from_files_quarantines_and_feeds_the_scoring_job(spark, path):
     deliver_lines(path("in"), lines_of(data) + PATIENT_LINES[2:])
     report = training.train_csv(spark, path("in"), path("out"), path("model"))
     (metrics,) = map(json.loads, written_lines(path("out/metrics")))
-    assert (metrics["rows_used"], report.figures["rows_rejected"]) == (1_500, len(PATIENT_LINES) - 2)
-    assert metrics["accuracy"] > 0.8
+    assert report.figures == {"rows_rejected": len(PATIENT_LINES) - 2}
+    assert metrics["rows_used"] == 1_500 and metrics["accuracy"] > 0.8
     network = ModelStore(spark, path("model")).current().network
     assert metrics["accuracy"] == pytest.approx(accuracy(network, data))
 
@@ -163,7 +171,8 @@ def test_jobs_refuse_what_they_cannot_use(spark, path):
 
 def test_cross_validation_scores_every_labelled_line_once(spark, path):
     lines = lines_of(patients(2_600))
-    report = model_selection.cross_validate(spark, numbered(spark, lines + ["", "a,b"]), path("out"))
+    with_unlabelled = numbered(spark, [*lines, "", "a,b"])
+    report = model_selection.cross_validate(spark, with_unlabelled, path("out"))
     found = rows(report["predictions"], "line_id", "fold_no", "class_label", "predicted_class")
     folds = [(index, sum(json.dumps(line).encode()) % 5) for index, line in enumerate(lines)]
     assert sorted(row[:2] for row in found.elements()) == folds
@@ -174,7 +183,8 @@ def test_cross_validation_scores_every_labelled_line_once(spark, path):
 
 def test_the_width_search_saves_the_network_with_the_least_loss(spark, path):
     lines = numbered(spark, lines_of(patients(2_600)) + PATIENT_LINES)
-    fits = model_selection.search_widths(spark, lines, path("out"), path("model"))["metrics"].collect()
+    report = model_selection.search_widths(spark, lines, path("out"), path("model"))
+    fits = report["metrics"].collect()
     (chosen,) = (fit for fit in fits if fit.chosen)
     assert len(fits) == 3 and chosen.test_loss == min(fit.test_loss for fit in fits)
     assert chosen.test_accuracy > 0.83
@@ -190,7 +200,8 @@ def test_the_logistic_baseline_equals_newtons_method(spark):
         curvature = design.T @ (design * (fitted * (1 - fitted))[:, None])
         weights += np.linalg.solve(curvature, design.T @ (data[:, 8] - fitted))
     effects = dict(rows(logistic_effects(frame_of(spark, data)), "term", "odds_ratio").elements())
-    assert [effects[term] for term in ("intercept", *FEATURES)] == pytest.approx(np.exp(weights), 1e-9)
+    ratios = [effects[term] for term in ("intercept", *FEATURES)]
+    assert ratios == pytest.approx(np.exp(weights), rel=1e-9)
 
 
 def test_the_logistic_baseline_survives_having_no_single_best_fit(spark):
@@ -208,20 +219,20 @@ def test_activities_are_recognised_from_motion(spark, path):
         for index in range(200)
     ]
     odd = [reading(gt="null", x=0, y=2, z=0), reading(x=None), reading(gt="once"), "{"]
-    report = activity.recognise_activities(spark, numbered(spark, lines + odd), path("o"), path("m"))
+    all_lines = numbered(spark, lines + odd)
+    report = activity.recognise_activities(spark, all_lines, path("out"), path("model"))
     assert report["metrics"].first().accuracy > 0.95
     assert list(rows(report["predictions"].where("activity IS NULL"))) == [(600, None, "walk ")]
 
 
 def test_a_newly_published_model_scores_the_requests_after_it(spark, path):
     store = ModelStore(spark, path("model"))
-    for seconds, requests in ((10, [(1, at(9)), (2, at(10))]), (20, [(2, at(10)), (3, at(19)), (4, at(20))])):
+    places = [path(name) for name in ("requests", "out", "model", "checkpoint")]
+    for seconds, requests in ((10, {1: 9, 2: 10}), (20, {2: 10, 3: 19, 4: 20})):
         store.publish(mild_network(seconds), F.lit(at(seconds)))
-        records = [(*request, "mlp", "[{}]") for request in requests]
+        records = [(request_id, at(time), "mlp", "[{}]") for request_id, time in requests.items()]
         deliver_rows(path("requests"), records, SCORING_REQUEST_FIELDS)
-        report = serving.score_with_model_updates(
-            spark, path("requests"), path("out"), path("model"), path("checkpoint"), StreamOptions("idle")
-        )
+        report = serving.score_with_model_updates(spark, *places, StreamOptions("idle"))
     found = rows(report["predictions"], "request_id", "model_id")
     assert sorted(found.elements()) == [(1, None), (2, 1), (3, 1), (4, 2)]
 
@@ -241,7 +252,8 @@ def beats_the_commoner_label(share_right, positives, total):
 @pytest.mark.parametrize("plan", [plans.job_split_train, plans.job_train_stored_table])
 def test_reported_accuracy_on_the_sample_tables(spark, data_root, plan):
     fits = plan(spark, str(data_root / "sf0.01")).collect()
-    assert fits and all(beats_the_commoner_label(f.accuracy, f.positives, f.rows_used) for f in fits)
+    assert fits
+    assert all(beats_the_commoner_label(f.accuracy, f.positives, f.rows_used) for f in fits)
 
 
 @pytest.mark.parametrize("plan", [plans.job_train_sql, plans.mlp_holdout_predictions])

@@ -116,7 +116,9 @@ def test_linked_teams_equal_merged_sets(spark):
         expected.update((team, min(teams), len(teams), len(group) - len(teams)) for team in teams)
     ignored = [("", "t1"), ("", "h1"), (None, "x"), ("hub", "")]
     played = local_rows(spark, pairs * 2 + ignored, "user_name string, team string")
-    assert rows(linked_teams(played)) == expected
+    for batch_rows in ("4", "10000"):
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+            assert rows(linked_teams(played)) == expected
 
 
 def test_player_estimates_are_close_at_every_grain(spark):
@@ -125,8 +127,9 @@ def test_player_estimates_are_close_at_every_grain(spark):
     users = defaultdict(list)
     for _, user, team, _, time, _ in played[:-1]:
         hour = f"{time:%Y-%m-%d %H}:00:00.000"
-        for grain, group in {"team_hour": (team, hour), "team": (team, "*"), "hour": ("*", hour)}.items():
-            users[grain, *group].append(user)
+        users["team_hour", team, hour].append(user)
+        users["team", team, "*"].append(user)
+        users["hour", "*", hour].append(user)
         users["all", "*", "*"].append(user)
     estimates = rows(rollups.players_from_sketches(rollups.player_sketches(events(spark, played))))
     assert {row[:3] for row in estimates} == set(users)
@@ -137,7 +140,8 @@ def test_player_estimates_are_close_at_every_grain(spark):
 
 def test_delay_percentiles_are_delays_of_the_right_rank(spark):
     generator = random.Random(5)
-    delays = {0: [int(generator.paretovariate(1) * 100) for _ in range(20_000)] + [-(10**10)], 600: [7]}
+    long_tailed = [int(generator.paretovariate(1) * 100) for _ in range(20_000)]
+    delays = {0: [*long_tailed, -(10**10)], 600: [7]}
     played = [
         (0, "u", "t", 1, at(start - delay / 1000), at(start))
         for start, values in delays.items()
@@ -181,7 +185,7 @@ def test_frequent_words_survive_a_vocabulary_larger_than_the_sketch(spark):
 
 
 def test_roster_pages_are_bounded_and_join_up_in_order(spark):
-    names = ["", "zed", "Émile", "😀", "￿", "a, b"] + ["ann"] * 40
+    names = ["", "zed", "Émile", "😀", "\uffff", "a, b"] + ["ann"] * 40
     fans = local_rows(spark, [("club", name) for name in names], "club string, name string")
     pages = roster_pages(fans, names_per_page=7)
     assert rows(pages, "fan_count") == Counter({(7,): 6, (4,): 1})
@@ -213,5 +217,6 @@ def test_flat_map_sets_up_once_per_task(spark):
         return batch.loc[batch.index.repeat(copies)].assign(batch_no=len(seen))
 
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
-        mapped = flat_map(spark.range(0, 30, 1, 1), count_batches, "id long, batch_no int", list, [2])
+        one_task = spark.range(30, numPartitions=1)
+        mapped = flat_map(one_task, count_batches, "id long, batch_no int", list, [2])
         assert rows(mapped, "batch_no") == Counter({(1,): 20, (2,): 20, (3,): 20})

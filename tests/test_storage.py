@@ -44,7 +44,8 @@ def test_a_replay_delivers_several_batches_in_order(spark, path):
     shuffled = spark.range(500).select((F.col("id") * 7 % 500).alias("step"))
     batches = []
     job = StreamingJob(spark, path("checkpoint"))
-    stream = replay.replay_stream(shuffled, "step")
+    folder, files_per_batch = replay.restore_in_order(shuffled, "step")
+    stream = files.stream_files(spark, folder, "parquet", shuffled.schema, files_per_batch)
     job.add("steps", stream, lambda batch, _: batches.append(sorted(rows(batch)))).run()
     assert len(batches) > 1
     assert sum(batches, []) == [(step,) for step in range(500)]
@@ -52,7 +53,7 @@ def test_a_replay_delivers_several_batches_in_order(spark, path):
 
 def test_an_unfinished_part_is_invisible_and_a_finished_one_stays(spark, path):
     folder = PartFolder(spark, path("out"), PAIRS, "json")
-    failing = spark.range(1).select(F.raise_error("disk full").alias("key"), F.lit(1).alias("total"))
+    failing = spark.range(1).selectExpr("raise_error('disk full') AS key", "id AS total")
     with pytest.raises(Exception, match="disk full"):
         folder.write(failing, Part("job", 0))
     assert folder.names() == []
@@ -95,7 +96,8 @@ def test_a_folder_topic_publishes_each_part_once_with_unique_ids(spark, path):
 
 def test_kafka_records_become_messages(spark):
     topic = topics.open_topic(spark, "kafka://broker.example:9092/game")
-    assert (topic.name, topic.options) == ("game", {"kafka.bootstrap.servers": "broker.example:9092"})
+    assert topic.name == "game"
+    assert topic.options == {"kafka.bootstrap.servers": "broker.example:9092"}
     records = local_rows(
         spark,
         [("game", partition, offset, at(0), b"x") for partition in (0, 1) for offset in (0, 1)],

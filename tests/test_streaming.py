@@ -163,9 +163,9 @@ def test_delayed_events_extend_and_join_sessions(run_with_restart):
 def test_disorder_keeps_windows_open_for_files_that_overtake_each_other(spark, path):
     for records in (THIRDS[2], THIRDS[1], THIRDS[0]):
         deliver_rows(path("events"), records, EVENT_FIELDS)
-    report = live_boards.current_team_board(
-        spark, path("events"), path("board"), path("checkpoint"), 60, 30, StreamOptions("end", 1, 1_200)
-    )
+    places = map(path, ("events", "board", "checkpoint"))
+    options = StreamOptions(files_per_batch=1, disorder_seconds=1_200)
+    report = live_boards.current_team_board(spark, *places, 60, 30, options)
     expected = window_totals(60, lambda end, arrival: arrival < later(end, 30))
     assert rows(report["board"].drop("last_arrival")) == expected
 
@@ -210,7 +210,7 @@ def test_a_live_job_picks_up_later_files_until_it_is_stopped(spark, path):
     log = PartFolder(spark, path("ids"), "event_id bigint")
     job = StreamingJob(spark, path("checkpoint"), "stopped")
     job.add("ids", stream_of(spark, path("events")), log.write)
-    running = threading.Thread(target=job.run)
+    running = threading.Thread(target=job.run, daemon=True)
     running.start()
 
     def wait_for_parts(count):
