@@ -43,6 +43,11 @@ TIME_KEY = "Creation_Time"
 MOTION_AXES = ("x", "y", "z")
 NO_ACTIVITY = "null"
 
+_REQUIRED_KEYS = (*ACTIVITY_NAMES, TIME_KEY)
+_QUICK_SCHEMA = ", ".join(
+    [*(f"`{key}` string" for key in _REQUIRED_KEYS), *(f"{axis} double" for axis in MOTION_AXES)]
+)
+
 
 def is_rejected() -> Column:
     """Whether a row could not be parsed. An unlabelled reading could."""
@@ -106,27 +111,37 @@ def parse_game_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _quick_reading(members: Column) -> Column:
+    """The reading in the members of a flat object, or null unless all its texts are strings."""
+    names = ACTIVITY_NAMES.items()
+    reading = F.struct(
+        *(members[key].alias(name) for key, name in names),
+        parse_integer(members[TIME_KEY]).alias("nanos"),
+        *(members[axis].alias(axis) for axis in MOTION_AXES),
+    )
+    return F.when(reduce(and_, (json.is_surely_string(members[key]) for key, _ in names)), reading)
+
+
+def _exact_reading(members: Column) -> Column:
+    """The reading in an object's variant members, with null for each value of a wrong type."""
+    return F.struct(
+        *(json.as_string(members[key]).alias(name) for key, name in ACTIVITY_NAMES.items()),
+        json.as_integer(members[TIME_KEY]).alias("nanos"),
+        *(json.as_number(members[axis]).alias(axis) for axis in MOTION_AXES),
+    )
+
+
 def parse_activity_lines(lines: DataFrame) -> DataFrame:
     """Read `line` as one JSON sensor reading; unknown keys are ignored.
 
     Adds `status` (`ok`, `unlabelled`, `undecodable`, `bad_json`, `missing_key` or `bad_value`)
     and, for the first two, `device`, `user_name`, `device_model`, `activity`, `event_time` and
     the motion values `x`, `y` and `z`, each null unless it is a number.
+
+    Nearly every line is settled by a quick reading. Only the others are read again, exactly.
     """
-    line, quick, exact, value = map(F.col, ("line", "_quick", "_exact", "_value"))
-    is_plain = reduce(and_, (json.is_surely_string(quick[key]) for key in ACTIVITY_NAMES))
-    from_quick = F.struct(
-        *(quick[key].alias(name) for key, name in ACTIVITY_NAMES.items()),
-        parse_integer(quick[TIME_KEY]).alias("nanos"),
-        *(quick[axis].alias(axis) for axis in MOTION_AXES),
-    )
-    from_exact = F.struct(
-        *(json.as_string(exact[key]).alias(name) for key, name in ACTIVITY_NAMES.items()),
-        json.as_integer(exact[TIME_KEY]).alias("nanos"),
-        *(json.as_number(exact[axis]).alias(axis) for axis in MOTION_AXES),
-    )
-    in_doubt = value.nanos.isNull()
-    required = (*ACTIVITY_NAMES, TIME_KEY)
+    line, exact, value = F.col("line"), F.col("_exact"), F.col("_value")
+    in_doubt = F.expr("_value.nanos IS NULL OR _value.nanos < 0")
     well_typed = F.expr(
         "_value.user_name IS NOT NULL AND _value.activity IS NOT NULL AND _value.nanos >= 0"
         " AND (_value.device IS NOT NULL OR is_variant_null(_exact.Device))"
@@ -136,17 +151,15 @@ def parse_activity_lines(lines: DataFrame) -> DataFrame:
         F.when(well_typed, F.when(value.activity == NO_ACTIVITY, UNLABELLED).otherwise(OK))
         .when(line.isNull(), UNDECODABLE)
         .when(exact.isNull(), "bad_json")
-        .when(reduce(or_, (exact[key].isNull() for key in required)), "missing_key")
+        .when(reduce(or_, (exact[key].isNull() for key in _REQUIRED_KEYS)), "missing_key")
         .otherwise("bad_value")
     )
-    quick_schema = ", ".join(
-        [*(f"`{key}` string" for key in required), *(f"{axis} double" for axis in MOTION_AXES)]
-    )
+    exact_members = json.strict_object(line, _REQUIRED_KEYS + MOTION_AXES)
     return (
-        lines.withColumn("_quick", json.flat_object(line, quick_schema))
-        .withColumn("_value", F.when(is_plain, from_quick))
-        .withColumn("_exact", F.when(in_doubt, json.strict_object(line, required + MOTION_AXES)))
-        .withColumn("_value", F.when(in_doubt, from_exact).otherwise(value))
+        lines.withColumn("_quick", json.flat_object(line, _QUICK_SCHEMA))
+        .withColumn("_value", _quick_reading(F.col("_quick")))
+        .withColumn("_exact", F.when(in_doubt, exact_members))
+        .withColumn("_value", F.when(in_doubt, _exact_reading(exact)).otherwise(value))
         .select(*lines.columns, all_computed_once(status=status, _value=value))
         .withColumn("_value", F.when(~is_rejected(), value))
         .select(

@@ -1,7 +1,9 @@
 """Building small inputs and comparing results."""
 
+import json
 import math
 import os
+import random
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -82,6 +84,27 @@ def written_lines(folder):
     return [line for file in files for line in file.read_text("utf-8").split("\n")[:-1]]
 
 
+def mangled(originals, count):
+    """The originals, and copies with a character dropped, added or replaced."""
+    generator = random.Random(2)
+    yield from originals
+    for _ in range(count):
+        original = generator.choice(originals)
+        place = generator.randint(0, len(original))
+        added = generator.choice(["", *"[]{},:\"'\\ 0-.e+\tn"])
+        yield original[:place] + added + original[place + generator.randint(0, 1) :]
+
+
+def strict_loads(document):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        return json.loads(document, parse_constant=refuse)
+    except ValueError:
+        return None
+
+
 def run_sql(data_dir, statement):
     """The result of a DuckDB statement over a data folder's tables."""
     with duckdb.connect() as connection:

@@ -16,7 +16,7 @@ from tallyloom.functions import numbers, text, times
 from tallyloom.functions.checksum import checksum
 from tallyloom.functions.csv import csv_fields
 from tallyloom.session import local_rows
-from tests.support import at
+from tests.support import at, mangled, strict_loads
 
 
 def apply(spark, function, values, kind="string"):
@@ -30,27 +30,6 @@ def random_texts(alphabet, count, longest):
     return ["".join(generator.choices(alphabet, k=length)) for length in lengths]
 
 
-def mangled(originals, count):
-    """The originals, and copies with a character dropped, added or replaced."""
-    generator = random.Random(2)
-    yield from originals
-    for _ in range(count):
-        original = generator.choice(originals)
-        place = generator.randint(0, len(original))
-        added = generator.choice(["", *"[]{},:\"'\\ 0-.e+\tn"])
-        yield original[:place] + added + original[place + generator.randint(0, 1) :]
-
-
-def strict_loads(document):
-    def refuse(constant):
-        raise ValueError(constant)
-
-    try:
-        return json.loads(document, parse_constant=refuse)
-    except ValueError:
-        return None
-
-
 def test_csv_fields_agree_with_the_csv_module(spark):
     lines = random_texts('ab ,,""\\é😀', 2_000, 12) + ['"' + 'long ""' * 20_000]
     expected = [next(csv.reader([line])) or [""] for line in lines]

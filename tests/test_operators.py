@@ -1,6 +1,7 @@
 """Batch operators against brute force, on small inputs with hot keys, ties and copies."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -13,10 +14,12 @@ from tallyloom.operators.components import linked_teams
 from tallyloom.operators.custom import combine_per_key, flat_map
 from tallyloom.operators.fans import roster_pages, whole_rosters
 from tallyloom.operators.ordered import in_order
+from tallyloom.operators.scores import sum_scores
 from tallyloom.operators.split import assign_splits
 from tallyloom.session import local_rows, settings
-from tests.odd_rows import reading
-from tests.support import EVENT_FIELDS, arrow_table, at, rows
+from tallyloom.sources.files import read_lines
+from tests.odd_rows import ACTIVITY_LINES, reading
+from tests.support import EVENT_FIELDS, arrow_table, at, deliver_lines, mangled, rows, strict_loads
 
 
 def events(spark, records):
@@ -92,6 +95,37 @@ def test_sensor_lines_get_the_first_reason_that_fits(spark):
     assert rows(ingest.parse_activity_lines(lines), "line", "status") == Counter(cases.items())
 
 
+def test_mangled_sensor_lines_get_the_status_that_the_json_module_implies(spark):
+    def status(line):
+        document = strict_loads(line)
+        if not isinstance(document, dict):
+            return "bad_json"
+        if not {"Device", "User", "Model", "gt", "Creation_Time"} <= set(document):
+            return "missing_key"
+        nanos = str(document["Creation_Time"])
+        if not (
+            all(isinstance(document[key], str) for key in ("User", "gt"))
+            and all(isinstance(document[key], str | None) for key in ("Device", "Model"))
+            and re.fullmatch(" *[+-]?[0-9]+ *", nanos)
+            and 0 <= int(nanos) < 2**63
+        ):
+            return "bad_value"
+        return "unlabelled" if document["gt"] == "null" else "ok"
+
+    # Made-up readings, each damaged in one place on purpose.
+    texts = list(mangled(ACTIVITY_LINES, 12_000))
+    parsed = ingest.parse_activity_lines(local_rows(spark, [(t,) for t in texts], "line string"))
+    assert rows(parsed, "line", "status") == Counter((text, status(text)) for text in texts)
+
+
+def test_filters_on_parsed_columns_do_not_repeat_the_parsing(spark, path):
+    lines = read_lines(spark, str(deliver_lines(path("in"), ["x"])))
+    game = sum_scores(ingest.accepted(ingest.parse_game_lines(lines)), "team", "event_time")
+    sensor = ingest.accepted(ingest.parse_activity_lines(lines)).where("x > 0 AND activity > ''")
+    for frame, parser, uses in ((game, "regexp_extract_all", 1), (sensor, "from_json", 2)):
+        assert frame._jdf.queryExecution().optimizedPlan().toString().count(parser) == uses
+
+
 def test_all_tied_players_share_the_podium(spark):
     scores = [9, 5, 5, 5, 5, 4]
     played = [(i, f"p{i}", "red", score, at(0), at(0)) for i, score in enumerate(scores)]
