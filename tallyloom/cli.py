@@ -23,6 +23,7 @@ from tallyloom.jobs import (
     live_boards,
     model_selection,
     prediction,
+    reports,
     retraining,
     serving,
     split,
@@ -51,6 +52,7 @@ _JOB_MODULES = (
     retraining,
     prediction,
     serving,
+    reports,
 )
 
 

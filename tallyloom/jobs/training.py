@@ -129,18 +129,9 @@ def scale_features(spark: SparkSession, records: Table, output: str) -> Report:
     """Write a labelled table's standardised features, also as one vector, and the scaling used."""
     rows = features.usable_rows(records)
     scaling = features.Scaling.fit(rows)
-    kept = local_rows(
-        spark,
-        list(zip(features.FEATURES, scaling.means, scaling.deviations)),
-        "feature string, mean double, deviation double",
-    )
+    scaling.save(spark, f"{output}/scaling")
     scaled = features.with_feature_vector(scaling.apply(rows))
-    return Report(
-        {
-            "scaling": written(kept, f"{output}/scaling"),
-            "rows": written(scaled, f"{output}/rows", "parquet"),
-        }
-    )
+    return Report({"rows": written(scaled, f"{output}/rows", "parquet")})
 
 
 def evaluate_models(spark: SparkSession, records: Table, model: str, output: str) -> Report:

@@ -11,12 +11,12 @@ from tallyloom.jobs.common import Lines, Report
 from tallyloom.operators.ingest import decode_messages
 from tallyloom.operators.scores import in_fixed_windows
 from tallyloom.operators.words import count_words, prefix_totals
-from tallyloom.session import cached
 from tallyloom.sinks.files import write_lines
 from tallyloom.sinks.keyed_table import KeyedTable
 from tallyloom.sinks.parts import PartFolder
 from tallyloom.sources.files import Paths, read_lines
 from tallyloom.sources.topics import open_input, open_topic
+from tallyloom.storage import materialize
 from tallyloom.streaming.runner import StreamingJob, StreamOptions
 from tallyloom.streaming.windows import on_arrival_clock, once_closed
 
@@ -38,9 +38,9 @@ def prefix_report(
     spark: SparkSession, source: Paths, word_output: str, prefix_output: str
 ) -> Report:
     """From one word count, write all counts and the totals of words starting with a or b."""
-    with cached(count_words(read_lines(spark, source))) as counts:
-        write_lines(counts, key_value_line("word", "word_count"), word_output)
-        write_lines(prefix_totals(counts), key_value_line("label", "total"), prefix_output)
+    counts = materialize(count_words(read_lines(spark, source)), "counts")
+    write_lines(counts, key_value_line("word", "word_count"), word_output)
+    write_lines(prefix_totals(counts), key_value_line("label", "total"), prefix_output)
     return Report(
         {"words": read_lines(spark, word_output), "prefixes": read_lines(spark, prefix_output)}
     )

@@ -1,5 +1,6 @@
 """A logistic regression to judge the network against."""
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +16,16 @@ EFFECT_SCHEMA = "term string, odds_ratio double, rows_used bigint, loss double"
 def logistic_effects(rows: DataFrame) -> DataFrame:
     """Each term's odds ratio per unscaled unit, from the unpenalised fit to usable rows.
 
-    Reweighted least squares takes one scan per Newton step and needs far fewer of them than a
-    quasi-Newton method to reach full precision.
+    Reweighted least squares takes one scan per Newton step and reaches full precision in a few.
+    Wild values can keep it from settling, and then L-BFGS, which searches along each step, is used.
     """
     if rows.isEmpty():
         return no_rows(rows.sparkSession, EFFECT_SCHEMA)
-    regression = GeneralizedLinearRegression(family="binomial", labelCol=LABEL, tol=1e-7)
+    newton = GeneralizedLinearRegression(family="binomial", labelCol=LABEL, tol=1e-7)
     with cached(with_feature_vector(rows).select("features", LABEL)) as vectors:
-        model = regression.fit(vectors)
+        model = newton.fit(vectors)
+        if model.summary.numIterations == newton.getMaxIter():
+            model = LogisticRegression(labelCol=LABEL, maxIter=200, tol=1e-12).fit(vectors)
     coefficients = [model.intercept, *model.coefficients.toArray().tolist()]
     logit = sum((F.col(f) * c for f, c in zip(FEATURES, coefficients[1:])), F.lit(model.intercept))
     terms = F.explode(F.map_from_arrays(F.lit(list(TERMS)), F.lit(coefficients)))

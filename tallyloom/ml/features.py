@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import finite_or_null, is_finite, require_number
 from tallyloom.operators.ingest import parse_numeric_lines
+from tallyloom.session import local_rows
+from tallyloom.sinks.files import write_records
+from tallyloom.sources.files import read_records
 
 # The eight measurements of a patient, in the order of the CSV files and the model's inputs.
 FEATURES = ("ntp", "pgc", "dbp", "tsft", "si", "bmi", "dpf", "age")
@@ -22,6 +25,8 @@ LABELLED_COLUMNS = (*FEATURES, LABEL)
 # The share of a feature's values at either end that has no say in its scale for training.
 OUTLIER_SHARE = 0.02
 
+_SCALING_SCHEMA = "row_count bigint, means array<double>, deviations array<double>"
+
 
 class NothingToLearnError(ValueError):
     """The input has no usable rows."""
@@ -139,6 +144,15 @@ class Scaling:
         means, deviations = zip(*(_trimmed(bands[bands.feature == name]) for name in FEATURES))
         return cls(int(bands.n.sum()) // len(FEATURES), means, deviations)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Scaling:
+        """The scaling that `save` wrote, to treat rows at scoring time like the training rows."""
+        return cls(*read_records(spark, folder, _SCALING_SCHEMA).first())
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the scaling as one JSON line."""
+        write_records(local_rows(spark, [astuple(self)], _SCALING_SCHEMA), folder)
+
     @property
     def factors(self) -> np.ndarray:
         """What each centred feature is multiplied by; 0 for a feature with a single value."""

@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType
 from tallyloom.functions.evaluation import computed_once
 from tallyloom.functions.times import EXACT_TIMES
 from tallyloom.session import shuffle_partitions
-from tallyloom.storage import materialize_counted
+from tallyloom.storage import materialize_measured
 
 MIN_CHUNK_ROWS_SETTING = "spark.tallyloom.minChunkRows"
 DEFAULT_MIN_CHUNK_ROWS = 10_000
@@ -128,7 +128,10 @@ def in_order(
     spark = rows.sparkSession
     if not keys:
         rows, keys = rows.withColumn(_ONE_KEY, F.lit(0)), [_ONE_KEY]
-    rows, row_count = (rows, rows.count()) if stored else materialize_counted(rows, "ordered")
+    if stored:
+        row_count = rows.count()
+    else:
+        rows, row_count = materialize_measured(rows, "ordered", F.count("*"))
     min_rows = int(spark.conf.get(MIN_CHUNK_ROWS_SETTING, str(DEFAULT_MIN_CHUNK_ROWS)))
     chunks = min(
         math.ceil(row_count / min_rows),

@@ -10,6 +10,7 @@ from tallyloom.plans.common import scratch_path
 from tallyloom.session import spread
 from tallyloom.sources.replay import restore_text_files
 from tallyloom.sources.tables import read_table
+from tallyloom.storage import lookup_table
 
 
 def job_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +23,8 @@ def job_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # The files hold nothing but the lines, so a line's id is found again by its text.
     buckets = assign_train_test(lines).select("line_id", "line", "bucket")
-    return buckets.join(training.union(test), "line").select("line_id", "bucket", "split_name")
+    placed = lookup_table(training.union(test), "placed")
+    return buckets.join(placed, "line").select("line_id", "bucket", "split_name")
 
 
 JOB_SPLIT_SQL = f"""

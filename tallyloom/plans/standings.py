@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.times import HOUR, MINUTE
 from tallyloom.jobs.backfill import backfill_team_board, store_team_board
+from tallyloom.jobs.reports import sketch_players
 from tallyloom.operators import lateness, rollups, standings
 from tallyloom.operators.components import linked_teams
 from tallyloom.operators.scores import sum_scores
 from tallyloom.plans import sql
 from tallyloom.plans.common import scratch_path
 from tallyloom.sources.tables import read_table
-from tallyloom.storage import materialize
 
 _WINDOWED = sql.game_events("team", "score", "event_time")
 _HOURLY = sql.game_events("team", "score", "event_time", window_seconds=HOUR)
@@ -161,8 +161,8 @@ FROM {_HOURLY} GROUP BY CUBE (team, window_start) HAVING count(*) > 0"""
 
 def active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated players per team and hour, with all subtotals, from stored sketches."""
-    sketches = materialize(rollups.player_sketches(_events(spark, data_dir)), "sketches")
-    return rollups.players_from_sketches(sketches)
+    report = sketch_players(spark, _events(spark, data_dir), scratch_path(spark, "sketches"))
+    return report["players"]
 
 
 def team_membership_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ def get_session(app_name: str = "tallyloom") -> SparkSession:
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         .config("spark.ui.enabled", "false")
         # Noting the Python call site of every column operation triples the time to build a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

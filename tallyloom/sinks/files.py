@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyloom import storage
 from tallyloom.functions.times import EXACT_TIMES
 
-JSON_OPTIONS = {**EXACT_TIMES, "ignoreNullFields": "false"}
+JSON_OPTIONS = {**EXACT_TIMES, "ignoreNullFields": "false", "maxStringLen": str(2**31 - 1)}
 CSV_OPTIONS = {
     **EXACT_TIMES,
     "escape": '"',

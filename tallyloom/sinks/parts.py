@@ -3,6 +3,7 @@
 A micro-batch that runs again after a failure names the same part, so its rows appear once.
 """
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -70,7 +71,8 @@ class PartFolder:
 
     def names(self) -> list[str]:
         """The sorted names of the stored parts."""
-        return [name.removeprefix("part=") for name in storage.child_names(self.spark, self.path)]
+        children = storage.child_names(self.spark, self.path)
+        return [name.removeprefix("part=") for name in children if name.startswith("part=")]
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """The rows of these parts, or of all that are stored now."""
@@ -80,6 +82,8 @@ class PartFolder:
         return self.spark.read.load(paths, self.file_format, self.schema, **self._options)
 
     def _location(self, name: str) -> str:
+        if not re.fullmatch(r"[\w-]+", name):
+            raise ValueError(f"a part is named by letters, digits, _ and -, not {name!r}")
         return f"{self.path}/part={name}"
 
     def _save(self, rows: DataFrame, folder: str) -> None:

@@ -2,11 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.session import broadcast_if_small, is_local
+from tallyloom.session import is_local
+
+MAX_BROADCAST_BYTES = 32 * 2**20
+BYTES_PER_FIELD = 16
+
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -109,7 +117,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     file_system, located = _locate(spark, f"{_shared_root(spark)}/{name}")
     file_system.mkdirs(located)
     file_system.deleteOnExit(located)
-    return file_system.makeQualified(located).toString()
+    folder = file_system.makeQualified(located).toString()
+    if (made := _short_lived.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, for steps that are repeated."""
+    made: list[str] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            remove_own_folder(spark, folder)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -120,16 +144,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """`materialize`, and the number of rows."""
+def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, int]:
+    """`materialize`, and the value of an integer aggregate that is computed on the way."""
     seen = Observation()
-    return materialize(rows.observe(seen, F.count("*").alias("rows")), label), seen.get["rows"]
+    stored = materialize(rows.observe(seen, measure.alias("measure")), label)
+    return stored, seen.get["measure"] or 0
 
 
 def lookup_table(rows: DataFrame, label: str) -> DataFrame:
     """Store the side of a join whose keys may be hot on the other side, and broadcast it if small.
 
     Storing matters when it is large too: adaptive execution splits a hot key's partition only
-    when neither side of the join comes straight from an aggregation.
+    when neither side of the join comes straight from an aggregation. Columns must not be nested.
     """
-    return broadcast_if_small(*materialize_counted(rows, label))
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    row_bytes = sum(texts, F.lit(BYTES_PER_FIELD * len(rows.columns)))
+    stored, size = materialize_measured(rows, label, F.sum(row_bytes))
+    return stored.hint("broadcast") if size <= MAX_BROADCAST_BYTES else stored

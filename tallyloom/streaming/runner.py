@@ -148,7 +148,10 @@ class StreamingJob:
                 raise RuntimeError("a query was stopped before it had taken the micro-batch")
 
         self._shared = _Output(SHARED, rows, (hand_over,), None)
-        return self.spark.readStream.load(folder.path, "parquet", schema, recursiveFileLookup=True)
+        # A part that all queries have taken may be removed while one of them lists the folder.
+        return self.spark.readStream.load(
+            folder.path, "parquet", schema, recursiveFileLookup=True, ignoreMissingFiles=True
+        )
 
     def add(
         self,

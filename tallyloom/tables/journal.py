@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.json import parse_checked_records
 from tallyloom.session import run_together
 from tallyloom.sinks.parts import Part, PartTable, create_database
+from tallyloom.storage import short_lived_scratch
 from tallyloom.tables.requests import ORDER, OUTCOME_SCHEMA, request_outcomes
 from tallyloom.tables.store import ID, TrainingTables
 
@@ -43,7 +44,8 @@ class RequestJournal:
         new = requests.join(self.outcomes(), "request_id", "left_anti") if runs else requests
         names = self.tables.names()
         sizes = run_together(self.spark, *(partial(self.tables.highest_id, name) for name in names))
-        self._outcomes.write(request_outcomes(new, dict(zip(names, sizes))), Part("run", runs))
+        with short_lived_scratch(self.spark):
+            self._outcomes.write(request_outcomes(new, dict(zip(names, sizes))), Part("run", runs))
         self._change_tables(requests, Part("run", runs))
 
     def _finished_runs(self) -> int:

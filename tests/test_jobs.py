@@ -44,6 +44,12 @@ def test_every_job_describes_itself(capsys):
         assert stop.value.code == 0 and name in capsys.readouterr().out
 
 
+def test_any_plan_can_be_written_from_the_command_line(run_command, path, data_root):
+    places = [f"--data-dir={data_root / 'sf0.001'}", f"--output={path('out')}", "--file-format=csv"]
+    assert run_command("run-query", "--query=standings.lateness_tradeoff", *places) == {"rows": 5}
+    assert len(written_lines(path("out"))) == 5
+
+
 def test_a_second_word_count_replaces_the_first(run_command, path):
     deliver_lines(path("in"), ["It's a_b", "", "It's é"])
     command = ["word-count", "--source", path("in/*.txt"), "--output", path("out")]

@@ -116,6 +116,16 @@ def test_both_scorers_equal_the_network_after_saving_and_loading(spark, path):
         assert found == pytest.approx(expected, rel=1e-12)
 
 
+def test_scaled_rows_carry_a_vector_and_their_scaling_can_be_loaded(spark, path):
+    data = patients(50)
+    data[:, 0] = 0.1
+    report = training.scale_features(spark, frame_of(spark, data), path("out"))
+    assert all(list(row.features) == list(row[:8]) for row in report["rows"].collect())
+    again = features.Scaling.load(spark, path("out/scaling")).apply(frame_of(spark, data))
+    assert rows(again, *FEATURES) == rows(report["rows"], *FEATURES)
+    assert rows(again, FEATURES[0]) == {(0.0,): 50}
+
+
 def test_a_network_learns_a_curved_rule_despite_copies_and_a_constant_feature(spark):
     data, unseen = patients(3_000), patients(2_000, seed=1)
     data[:, 0] = unseen[:, 0] = 0.1

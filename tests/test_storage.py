@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom import storage
 from tallyloom.session import local_rows, settings
 from tallyloom.sinks import keyed_table
+from tallyloom.sinks.files import write_records
 from tallyloom.sinks.keyed_table import KeyedTable
 from tallyloom.sinks.parts import Part, PartFolder, PartTable
 from tallyloom.sources import files, replay, topics
@@ -124,6 +125,35 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert folder.is_dir() and folder.parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_only_the_scratch_made_inside_a_short_lived_block_is_removed(spark):
+    before = storage.scratch_folder(spark, "test")
+    with storage.short_lived_scratch(spark):
+        inside = storage.scratch_folder(spark, "test")
+    after = storage.scratch_folder(spark, "test")
+    assert [storage.exists(spark, f) for f in (before, inside, after)] == [True, False, True]
+
+
+def test_a_large_lookup_table_is_shuffled_and_its_hot_key_is_split(spark, monkeypatch):
+    monkeypatch.setattr(storage, "MAX_BROADCAST_BYTES", 1_000)
+    facts = spark.range(60_000, numPartitions=6).selectExpr("id", "if(id % 9 < 8, -1, id) AS key")
+    sizes = storage.lookup_table(facts.groupBy("key").count(), "sizes")
+    small_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    }
+    with settings(spark, small_limits):
+        joined = facts.join(sizes, "key")
+        assert len(joined.collect()) == 60_000
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_very_long_text_survives_json_files(spark, path):
+    write_records(spark.sql("SELECT repeat('ab', 11000000) AS names"), path("out"))
+    restored = files.read_records(spark, path("out"), "names string")
+    assert list(rows(restored, F.length("names"))) == [(22_000_000,)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

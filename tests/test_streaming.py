@@ -195,6 +195,29 @@ def test_a_crash_after_writing_repeats_nothing(spark, path):
     assert rows(log.read().where("team = 'red'")) == Counter(("red", t) for t in accumulate(red))
 
 
+def test_a_shared_stream_reaches_every_query_once_despite_a_crash(spark, path, tmp_path):
+    for start in range(0, len(EVENTS), 25):
+        deliver_rows(path("events"), EVENTS[start : start + 25], EVENT_FIELDS)
+    logs = [PartFolder(spark, path(name), "event_id bigint") for name in ("first", "second")]
+
+    def crash(_, part):
+        if part.batch_id == 3:
+            raise RuntimeError("lost before writing")
+
+    def run(*before_writing):
+        job = StreamingJob(spark, path("checkpoint"))
+        shared = job.share(stream_of(spark, path("events")))
+        job.add("first", shared, logs[0].write)
+        job.add("second", shared, *before_writing, logs[1].write).run()
+
+    with pytest.raises(StreamingQueryException, match="lost before writing"):
+        run(crash)
+    run()
+    assert all(rows(log.read()) == Counter(event[:1] for event in EVENTS) for log in logs)
+    assert len(list(tmp_path.glob("checkpoint/shared-rows/part=*"))) == 2
+    assert not spark.streams.active
+
+
 def test_input_after_the_declared_end_replaces_the_closing_results(spark, path):
     log = PartFolder(spark, path("totals"), "team string, event_count bigint")
     for records in (THIRDS[0], THIRDS[1] + THIRDS[2], None):
