@@ -23,7 +23,7 @@ from tallyloom.functions.numbers import (
 )
 from tallyloom.functions.text import message_text
 from tallyloom.functions.times import from_epoch_nanos
-from tallyloom.session import broadcast_if_small
+from tallyloom.storage import lookup_table
 
 OK = "ok"
 UNLABELLED = "unlabelled"
@@ -194,18 +194,17 @@ def fields_by_header(numbered_lines: DataFrame, names: Sequence[str], file: str)
     Takes `file`, `line_no` and `line`, where line 1 is the header, and skips empty lines. A column
     is null if the header lacks it or the line is too short.
     """
-    lines = numbered_lines.withColumn("_fields", csv_fields(F.col("line")))
-    positions = F.array(*(header_position(F.col("_fields"), name) for name in names))
-    headers = lines.where(F.col("line_no") == 1).select(file, positions.alias("_positions"))
-    data = numbered_lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
+    fields = csv_fields(F.col("line"))
+    positions = (
+        numbered_lines.where(F.col("line_no") == 1)
+        .withColumn("_fields", fields)
+        .select(file, *(header_position(F.col("_fields"), n).alias(f"_at_{n}") for n in names))
+    )
     return (
-        data.join(broadcast_if_small(headers, headers.count()), file, "left")
-        .withColumn("_fields", csv_fields(F.col("line")))
-        .select(
-            file,
-            "line_no",
-            *(F.get("_fields", F.get("_positions", i)).alias(name) for i, name in enumerate(names)),
-        )
+        numbered_lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
+        .join(lookup_table(positions, "headers"), file, "left")
+        .withColumn("_fields", fields)
+        .select(file, "line_no", *(F.get("_fields", f"_at_{name}").alias(name) for name in names))
     )
 
 

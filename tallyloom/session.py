@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-MAX_BROADCAST_ROWS = 250_000
 MAX_CONCURRENT_ACTIONS = 8
 
 _SETTINGS_LOCK = threading.RLock()
@@ -62,14 +61,6 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if split_count(rows) < cores else rows
 
 
-def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
-    """Mark a table of short rows for broadcast if this bound on their number is low enough.
-
-    Otherwise the join shuffles, and adaptive execution splits the partitions of hot keys.
-    """
-    return rows.hint("broadcast") if most_rows <= MAX_BROADCAST_ROWS else rows
-
-
 @contextmanager
 def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a block and restore the previous ones afterwards."""

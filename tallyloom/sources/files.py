@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tallyloom import storage
 from tallyloom.functions.csv import csv_fields
 from tallyloom.operators.ingest import fields_by_header
-from tallyloom.session import broadcast_if_small, core_count, split_count
+from tallyloom.session import core_count
 from tallyloom.sinks.files import format_options
 
 Paths = str | list[str]
@@ -29,10 +29,8 @@ def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     its place in the block plus the sizes of the file's earlier blocks. The ids are stored before
     they are counted, as a second scan might cut the files differently.
     """
-    text = spark.read.text(paths)
-    most_blocks = len(text._jdf.inputFiles()) + split_count(text)
     lines = storage.materialize(
-        text.select(
+        spark.read.text(paths, recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("row_id"),
@@ -47,7 +45,7 @@ def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.min("row_id").alias("first_id"))
         .select("file", "block", shift.alias("shift"))
     )
-    return lines.join(broadcast_if_small(shifts, most_blocks), ["file", "block"]).select(
+    return lines.join(storage.lookup_table(shifts, "shifts"), ["file", "block"]).select(
         "file", (F.col("row_id") + F.col("shift")).alias("line_no"), "line"
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom import storage
 from tallyloom.functions.times import window_start
-from tallyloom.session import broadcast_if_small, local_rows
+from tallyloom.session import local_rows
 
 
 class EventWatermark:
@@ -42,7 +42,7 @@ class EventWatermark:
             storage.write_note(self.spark, self.folder, note, state)
 
         table = local_rows(batch.sparkSession, marks, "period bigint, watermark bigint")
-        marked = events.join(broadcast_if_small(table, len(marks)), "period").drop("period")
+        marked = events.join(table, "period").drop("period")
         return marked.withColumn("watermark", F.timestamp_micros("watermark"))
 
     def _state_before(self, note: str) -> list[int | None]:
