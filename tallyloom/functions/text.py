@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java's \w is ASCII only, and its Unicode form also takes in combining marks.
+# The two definitions of a word. Java's \w will not do for the first: it is ASCII only, and its
+# Unicode form also takes in combining marks.
 UNICODE_WORD = r"[\p{L}\p{N}_']+"
 ASCII_WORD = r"[A-Za-z']+"
 

@@ -28,10 +28,12 @@ from tallyloom.session import core_count, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The standard network's hidden layers, and the most passes over the rows that it may take.
 HIDDEN_WIDTHS = (12, 8)
 MAX_PASSES = 150
 FOLD = "fold_no"
 
+# The learning rate falls with every pass. Training ends when a pass gains less than this share.
 FIRST_RATE = 0.02
 RATE_DECAY = 0.6
 MIN_IMPROVEMENT = 0.005
@@ -39,9 +41,10 @@ MIN_IMPROVEMENT = 0.005
 # While learning, an outlier counts as this far from the mean, so that it cannot swamp a step.
 MAX_DEVIATIONS = 20
 
+# Batches grow with the shard, so that a pass makes at least about this many steps where it can.
+STEPS_PER_PASS = 200
 MIN_BATCH_ROWS = 10
 MAX_BATCH_ROWS = 2_048
-STEPS_PER_PASS = 200
 MIN_SHARD_ROWS = 500
 MAX_SHARD_ROWS = 4_000_000
 

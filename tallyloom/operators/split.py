@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.checksum import checksum
 from tallyloom.functions.evaluation import computed_once
 
+# Of ten checksum buckets, the first eight train and the last two test.
 TRAIN_TEST_RATIO = (8, 2)
 SPLIT_NAMES = ("train", "test")
 

@@ -20,12 +20,17 @@ _ORDER = "arrived_at, event_id"
 _PERIOD_END = sql.window_start("arrived_at", 600) + " + INTERVAL 10 MINUTE"
 
 
-def _replay_through(
-    spark: SparkSession, data_dir: str, job: Callable[..., Report], *outputs: str
-) -> Report:
-    replay = restore_in_order(read_table(spark, data_dir, "game_events"), *jobs.ARRIVAL_ORDER)
-    paths = scratch_paths(spark, *outputs, "checkpoint")
-    return job(spark, replay.folder, *paths, options=replay.options)
+def _events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Only the columns that a job reads, so that the replay copies no others."""
+    return read_table(spark, data_dir, "game_events").select("arrived_at", "score", *columns)
+
+
+def _replay_through(events: DataFrame, job: Callable[..., Report], *outputs: str) -> DataFrame:
+    """Run a job that takes these outputs, and return the last of them."""
+    order = (name for name in jobs.ARRIVAL_ORDER if name in events.columns)
+    replay = restore_in_order(events, *order)
+    paths = scratch_paths(events.sparkSession, *outputs, "checkpoint")
+    return job(events.sparkSession, replay.folder, *paths, options=replay.options)[outputs[-1]]
 
 
 def team_scores_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +47,8 @@ FROM {sql.game_events("team", "score", "event_time", window_seconds=HOUR)} GROUP
 
 def leaderboard_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current totals per team and three-minute window, after the whole stream."""
-    return _replay_through(spark, data_dir, jobs.current_team_board, "board")["board"]
+    events = _events(spark, data_dir, "team", "event_time")
+    return _replay_through(events, jobs.current_team_board, "board")
 
 
 LEADERBOARD_UPSERT_SQL = f"""
@@ -53,9 +59,10 @@ WHERE arrived_at < window_end + INTERVAL 6 MINUTE GROUP BY ALL"""
 
 def allowed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events set aside because they came ten minutes or more after their window's end."""
-    report = _replay_through(spark, data_dir, jobs.audited_team_board, "board", "dropped")
+    events = _events(spark, data_dir, "team", "event_time", "event_id", "user_name")
+    dropped = _replay_through(events, jobs.audited_team_board, "board", "dropped")
     event = ("event_id", "team", "window_start", "score", "overdue_ms")
-    return report["dropped"].groupBy(*event).agg(F.count("*").alias("copies"))
+    return dropped.groupBy(*event).agg(F.count("*").alias("copies"))
 
 
 ALLOWED_LATENESS_SQL = f"""
@@ -66,7 +73,8 @@ FROM {_TEAM_EVENTS} WHERE arrived_at >= window_end + INTERVAL 10 MINUTE GROUP BY
 
 def team_scores_event_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team totals per window, where windows close by the times of earlier events."""
-    return _replay_through(spark, data_dir, jobs.event_time_team_board, "board")["board"]
+    events = _events(spark, data_dir, "team", "event_time")
+    return _replay_through(events, jobs.event_time_team_board, "board")
 
 
 TEAM_SCORES_EVENT_WATERMARK_SQL = f"""
@@ -81,7 +89,8 @@ WHERE watermark IS NULL OR watermark < window_end + INTERVAL 10 MINUTE GROUP BY
 
 def team_scores_panes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every early, on-time and late result of each team's five-minute windows."""
-    return _replay_through(spark, data_dir, jobs.team_pane_log, "panes")["panes"]
+    events = _events(spark, data_dir, "team", "event_time", "event_id")
+    return _replay_through(events, jobs.team_pane_log, "panes")
 
 
 TEAM_SCORES_PANES_SQL = f"SELECT * FROM {sql.team_panes(_TEAM_EVENTS, _ORDER, 300, 600)}"
@@ -89,7 +98,8 @@ TEAM_SCORES_PANES_SQL = f"SELECT * FROM {sql.team_panes(_TEAM_EVENTS, _ORDER, 30
 
 def live_top_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-time top ten teams as published every ten minutes."""
-    return _replay_through(spark, data_dir, jobs.top_team_boards, "boards")["boards"]
+    events = _events(spark, data_dir, "team")
+    return _replay_through(events, jobs.top_team_boards, "boards")
 
 
 LIVE_TOP_TEAMS_SQL = f"""
@@ -104,7 +114,8 @@ GROUP BY as_of, team QUALIFY place <= 10"""
 
 def user_scores_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """User totals over 30 seconds that slide by five, with 30 seconds of allowed lateness."""
-    return _replay_through(spark, data_dir, jobs.sliding_user_scores, "totals")["totals"]
+    events = _events(spark, data_dir, "user_name", "event_time")
+    return _replay_through(events, jobs.sliding_user_scores, "totals")
 
 
 USER_SCORES_SLIDING_SQL = f"""
@@ -117,7 +128,8 @@ WHERE arrived_at < start + INTERVAL 60 SECOND GROUP BY user_name, start"""
 
 def user_scores_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's all-time total after every ten of that user's events."""
-    return _replay_through(spark, data_dir, jobs.running_user_scores, "panes")["panes"]
+    events = _events(spark, data_dir, "user_name", "event_id")
+    return _replay_through(events, jobs.running_user_scores, "panes")
 
 
 USER_SCORES_RUNNING_SQL = f"SELECT * FROM {sql.user_panes(_USER_EVENTS, _ORDER, 10, flush=False)}"
@@ -125,7 +137,8 @@ USER_SCORES_RUNNING_SQL = f"SELECT * FROM {sql.user_panes(_USER_EVENTS, _ORDER,
 
 def user_scores_periodic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-time totals of the active users, as emitted every ten minutes."""
-    return _replay_through(spark, data_dir, jobs.periodic_user_scores, "totals")["totals"]
+    events = _events(spark, data_dir, "user_name")
+    return _replay_through(events, jobs.periodic_user_scores, "totals")
 
 
 USER_SCORES_PERIODIC_SQL = f"""
@@ -136,7 +149,8 @@ FROM (SELECT *, {_PERIOD_END} AS emitted_at FROM {_USER_EVENTS}) GROUP BY user_n
 
 def user_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's play sessions, which a gap of over five minutes ends."""
-    return _replay_through(spark, data_dir, jobs.user_sessions, "sessions")["sessions"]
+    events = _events(spark, data_dir, "user_name", "event_time")
+    return _replay_through(events, jobs.user_sessions, "sessions")
 
 
 USER_SESSIONS_STREAM_SQL = f"""

@@ -40,3 +40,14 @@ def data_root():
 def path(tmp_path):
     """Makes path strings in the test's own folder."""
     return lambda name: str(tmp_path / name)
+
+
+@pytest.fixture
+def stored_as(tmp_path):
+    """Stores a DataFrame as a named table in the test's own data folder, and gives that folder."""
+
+    def store(name, frame):
+        frame.write.parquet(str(tmp_path / "tables" / f"{name}.parquet"))
+        return str(tmp_path / "tables")
+
+    return store

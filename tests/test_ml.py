@@ -16,6 +16,7 @@ from tallyloom.ml.resume import continue_training
 from tallyloom.ml.store import ModelStore, NoModelError
 from tallyloom.ml.training import Recipe, fit_network, fit_networks
 from tallyloom.plans import training as plans
+from tallyloom.plans.activity import activity_classifier
 from tallyloom.session import local_rows
 from tallyloom.streaming.runner import StreamOptions
 from tests.odd_rows import PATIENT_LINES, reading
@@ -30,6 +31,7 @@ from tests.support import (
 
 WIDTHS = (8, 12, 8, 1)
 SCHEMA = ", ".join(f"{name} double" for name in LABELLED_COLUMNS)
+UNUSABLE = np.array([[np.nan] + [1] * 8, [np.inf] + [0] * 8, [1] * 8 + [2]])
 
 
 def patients(count, seed=0, curved=True):
@@ -76,11 +78,11 @@ def mild_network(seed=0):
     return Network(WIDTHS, np.random.default_rng(seed).normal(0, 0.1, 221))
 
 
-def test_further_training_equals_adam_on_numeric_gradients_and_resumes(spark, path):
+def test_further_training_equals_adam_on_numeric_gradients_and_resumes(spark, path, stored_as):
     data, values = patients(60), mild_network().values
     mean = square = 0
     losses = [plain_loss(values, data)]
-    for step in range(1, 5):
+    for step in range(1, 21):
         gradient = numeric_gradient(values, data)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         scale = np.sqrt(square / (1 - 0.999**step)) + 1e-7
@@ -88,13 +90,19 @@ def test_further_training_equals_adam_on_numeric_gradients_and_resumes(spark, pa
         losses.append(plain_loss(values, data))
 
     frame = frame_of(spark, data)
-    whole, history = continue_training(frame, mild_network(), 4, path("whole"))
+    whole, history = continue_training(frame, mild_network(), 20, path("whole"))
     assert whole.values == pytest.approx(values, abs=1e-6)
     assert [report.loss for report in history] == pytest.approx(losses, rel=1e-6)
-    continue_training(frame, mild_network(), 2, path("stopped"))
-    resumed, resumed_history = continue_training(frame, mild_network(), 4, path("stopped"))
+    continue_training(frame, mild_network(), 7, path("stopped"))
+    resumed, resumed_history = continue_training(frame, mild_network(), 20, path("stopped"))
     assert resumed.values.tolist() == whole.values.tolist() and resumed_history == history
 
+    data_dir = stored_as("patient_records", frame_of(spark, np.concatenate([data, UNUSABLE])))
+    ModelStore(spark, f"{data_dir}/saved_models.parquet").save(mild_network())
+    reports = sorted(plans.mlp_resume_training(spark, data_dir).collect())
+    assert [report.loss for report in reports] == pytest.approx(losses, rel=1e-6)
+    assert reports[-1].weight_norm == pytest.approx(np.linalg.norm(values), rel=1e-6)
+
 
 def test_many_partial_sums_are_added_on_the_executors(spark, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_COLLECTED_SUMS", 2)
@@ -202,14 +210,15 @@ def test_the_width_search_saves_the_network_with_the_least_loss(spark, path):
     assert saved.widths == (8, chosen.first_width, chosen.second_width, 1)
 
 
-def test_the_logistic_baseline_equals_newtons_method(spark):
+def test_the_logistic_baseline_equals_newtons_method(spark, stored_as):
     data = patients(800, curved=False)
     design, weights = np.column_stack([np.ones(len(data)), data[:, :8]]), np.zeros(9)
     for _ in range(25):
         fitted = 1 / (1 + np.exp(-design @ weights))
         curvature = design.T @ (design * (fitted * (1 - fitted))[:, None])
         weights += np.linalg.solve(curvature, design.T @ (data[:, 8] - fitted))
-    effects = dict(rows(logistic_effects(frame_of(spark, data)), "term", "odds_ratio").elements())
+    data_dir = stored_as("patient_records", frame_of(spark, np.concatenate([data, UNUSABLE])))
+    effects = dict(rows(plans.logistic_baseline(spark, data_dir), "term", "odds_ratio").elements())
     ratios = [effects[term] for term in ("intercept", *FEATURES)]
     assert ratios == pytest.approx(np.exp(weights), rel=1e-9)
 
@@ -220,7 +229,7 @@ def test_the_logistic_baseline_survives_having_no_single_best_fit(spark):
     assert rows(logistic_effects(frame_of(spark, data)), "rows_used") == {(40,): 9}
 
 
-def test_activities_are_recognised_from_motion(spark, path):
+def test_activities_are_recognised_from_motion(spark, path, stored_as):
     generator = np.random.default_rng(3)
     centres = {"sit": (0, 0, 1), "": (1, 0, 0), "walk ": (0, 2, 0)}
     lines = [
@@ -233,6 +242,8 @@ def test_activities_are_recognised_from_motion(spark, path):
     report = activity.recognise_activities(spark, all_lines, path("out"), path("model"))
     assert report["metrics"].first().accuracy > 0.95
     assert list(rows(report["predictions"].where("activity IS NULL"))) == [(600, None, "walk ")]
+    planned = activity_classifier(spark, stored_as("activity_lines", all_lines))
+    assert rows(planned) == rows(report["predictions"])
 
 
 def test_a_newly_published_model_scores_the_requests_after_it(spark, path):
@@ -255,6 +266,15 @@ def test_only_a_better_candidate_replaces_the_served_model(spark, path):
     assert not repeated.promoted and repeated.model_id == first.model_id == store.current().model_id
 
 
+def test_the_selection_plans_judge_by_held_out_lines(spark, stored_as):
+    lines = numbered(spark, lines_of(patients(2_600)) + PATIENT_LINES[2:])
+    data_dir = stored_as("patient_lines", lines)
+    folds = plans.mlp_cross_validation(spark, data_dir).toPandas()
+    assert len(folds) == 2_600 and (folds.predicted_class == folds.class_label).mean() > 0.83
+    chosen = plans.mlp_width_search(spark, data_dir).where("chosen").first()
+    assert chosen.train_rows + chosen.test_rows == 2_600 and chosen.test_accuracy > 0.83
+
+
 def beats_the_commoner_label(share_right, positives, total):
     return share_right >= max(positives, total - positives) / total + 0.05
 
