@@ -137,7 +137,8 @@ def _shuffled(rows: DataFrame, shards: int) -> DataFrame:
     Equal rows are counted first. Their weight is then spread over all shards, not piled into one.
     """
     content = [*LABELLED_COLUMNS, FOLD]
-    pieces = F.least("copies", F.lit(shards * STEPS_PER_PASS * MIN_BATCH_ROWS))
+    most_pieces = min(shards * STEPS_PER_PASS * MIN_BATCH_ROWS, MAX_SHARD_ROWS)
+    pieces = F.least("copies", F.lit(most_pieces))
     return (
         rows.groupBy(*content)
         .agg(F.count("*").alias("copies"))

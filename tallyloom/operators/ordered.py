@@ -24,6 +24,7 @@ from tallyloom.storage import materialize_measured
 
 MIN_CHUNK_ROWS_SETTING = "spark.tallyloom.minChunkRows"
 DEFAULT_MIN_CHUNK_ROWS = 10_000
+LARGE_CHUNK_ROWS = 5_000_000
 CHUNKS_PER_PARTITION = 4
 MAX_CHUNKS = 16_384
 SAMPLES_PER_CHUNK = 20
@@ -133,11 +134,8 @@ def in_order(
     else:
         rows, row_count = materialize_measured(rows, "ordered", F.count("*"))
     min_rows = int(spark.conf.get(MIN_CHUNK_ROWS_SETTING, str(DEFAULT_MIN_CHUNK_ROWS)))
-    chunks = min(
-        math.ceil(row_count / min_rows),
-        CHUNKS_PER_PARTITION * shuffle_partitions(spark),
-        MAX_CHUNKS,
-    )
+    enough = max(CHUNKS_PER_PARTITION * shuffle_partitions(spark), row_count // LARGE_CHUNK_ROWS)
+    chunks = min(math.ceil(row_count / min_rows), enough, MAX_CHUNKS)
     cuts = _cut_points(rows, keys, order, chunks, row_count) if chunks > 1 else []
     if cuts:
         rows = _with_chunks(rows, keys, order, cuts)
