@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from tallyloom.functions import json
 from tallyloom.functions.csv import csv_fields, header_position
 from tallyloom.functions.evaluation import all_computed_once
-from tallyloom.functions.numbers import finite_or_null, is_blank, parse_decimal, parse_integer
+from tallyloom.functions.numbers import (
+    finite_or_null,
+    is_blank,
+    null_count,
+    parse_decimal,
+    parse_integer,
+)
 from tallyloom.functions.text import message_text
 from tallyloom.functions.times import from_epoch_nanos
 from tallyloom.storage import lookup_table
@@ -171,18 +177,16 @@ def parse_numeric_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
     `missing_fields` counts those that are absent or blank, `bad_fields` those with other text.
     """
-    # A conversion per column would make the generated method too long for the JVM to compile.
-    numbers = F.transform(F.transform("_fields", parse_decimal), finite_or_null)
-    filled = F.size(F.filter("_fields", lambda field: ~is_blank(field)))
-    parsed = all_computed_once(
-        **{name: F.get("_numbers", index) for index, name in enumerate(names)},
-        missing_fields=len(names) - F.col("_filled"),
-        bad_fields=F.col("_filled") - F.size(F.array_compact("_numbers")),
-    )
+    # The conversions get a projection of their own. Inside the generator they would make one
+    # generated method that is too long for the JVM to compile.
+    decimals = F.array(*(parse_decimal(F.get("_fields", index)) for index in range(len(names))))
+    missing = len(names) - F.size(F.filter("_fields", lambda field: ~is_blank(field)))
+    numbers = {name: finite_or_null(F.get("_decimals", index)) for index, name in enumerate(names)}
     return (
         lines.withColumn("_fields", F.slice(csv_fields(F.col("line")), 1, len(names)))
-        .withColumns({"_numbers": numbers, "_filled": filled})
-        .select(*lines.columns, parsed)
+        .withColumns({"_decimals": decimals, "_missing": missing})
+        .select(*lines.columns, all_computed_once(**numbers, missing_fields=F.col("_missing")))
+        .withColumn("bad_fields", null_count(names) - F.col("missing_fields"))
     )
 
 
