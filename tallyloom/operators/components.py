@@ -13,17 +13,23 @@ from tallyloom.storage import lookup_table, materialize
 ship_with_tasks(__name__)
 
 
+def least_among(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted nodes of some edges, given as rows of two, and the least node each one reaches."""
+    codes, nodes = pd.factorize(edges.ravel(), sort=True)
+    least, ends = np.arange(len(nodes)), codes.reshape(-1, 2).T
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(least, np.maximum(*ends), np.minimum(*ends))
+        while (least != least[least]).any():
+            least = least[least]
+        ends = least[ends]
+    return nodes, nodes[least]
+
+
 def _shorten_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Within each batch of edges, link every node straight to the least one it reaches there."""
     for edges in batches:
-        codes, nodes = pd.factorize(edges.to_numpy().ravel(), sort=True)
-        least = np.arange(len(nodes))
-        while np.ptp(ends := least[codes].reshape(-1, 2), axis=1).any():
-            np.minimum.at(least, ends.max(axis=1), ends.min(axis=1))
-            while (least != least[least]).any():
-                least = least[least]
-        moved = least != np.arange(len(nodes))
-        yield pd.DataFrame({"high": nodes[moved], "low": nodes[least[moved]]})
+        nodes, least = least_among(edges.to_numpy())
+        yield pd.DataFrame({"high": nodes, "low": least})[nodes != least]
 
 
 def _stored(edges: DataFrame) -> DataFrame:
