@@ -1,0 +1,247 @@
+"""The best segmentation of strings into the pieces of a vocabulary, under a unigram model.
+
+Strings are cut into pre-tokens wherever no piece can span the cut. The distinct pre-tokens go into
+a trie, and the Viterbi recursion runs over its nodes, so a prefix is scored once however many
+pre-tokens share it. Scores are integers: sums are exact in whatever order they are taken.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import count, pairwise
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
+
+from tallyloom.llm.arrays import (
+    from_blobs,
+    offsets_of,
+    places_in_rows,
+    run_offsets,
+    stable_order,
+    to_blobs,
+    to_lists,
+)
+
+DEFAULT_MODEL = "piece_bpe_32k.model"
+SPACE_MARK = "▁"
+SCORE_UNITS = 2**16
+FALLBACK_PENALTY = 10
+TRIE_BYTES = 2**21
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """Pieces as UTF-8 by id, their scores, and the tables that find them in a text.
+
+    `suffix_edges` is a trie of the reversed pieces: the entry `256 * state + byte` stands at the
+    place of the state that it leads to, less one. `joinable` says which pairs of bytes occur
+    inside a piece.
+    """
+
+    pieces: pa.Array
+    scores: np.ndarray
+    suffix_edges: pd.Index
+    piece_at_state: np.ndarray
+    joinable: np.ndarray
+    max_chars: int
+
+
+def build_vocabulary(
+    pieces: Mapping[int, tuple[str, float]], byte_ids: Sequence[int], size: int
+) -> Vocabulary:
+    """A vocabulary of `size` ids, from texts and log-probabilities by id and the ids of 256 bytes.
+
+    A character that no piece covers is spelt in bytes, at a cost above that of any piece. Other
+    ids, such as control symbols, are never produced and stand for no text.
+    """
+    texts, scores = [b""] * size, np.zeros(size)
+    fallback = min(score for _, score in pieces.values()) - FALLBACK_PENALTY
+    for byte, piece_id in enumerate(byte_ids):
+        texts[piece_id], scores[piece_id] = bytes([byte]), fallback * (byte & 0xC0 != 0x80)
+    for piece_id, (text, score) in pieces.items():
+        texts[piece_id], scores[piece_id] = text.encode(), score
+
+    edges, ending = {}, {}
+    joinable = np.zeros(2**16, bool)
+    for piece_id in [*byte_ids, *pieces]:
+        state = 0
+        for byte in reversed(texts[piece_id]):
+            state = edges.setdefault(256 * state + byte, len(edges) + 1)
+        ending[state] = piece_id
+    joinable[[256 * first + second for text in texts for first, second in pairwise(text)]] = True
+    return Vocabulary(
+        pa.array(texts, pa.binary()),
+        np.round(scores * SCORE_UNITS).astype(np.int64),
+        pd.Index(list(edges)),
+        np.array([ending.get(state, -1) for state in range(len(edges) + 1)], np.int32),
+        joinable,
+        max(len(text) for text, _ in pieces.values()),
+    )
+
+
+def load_vocabulary(model_path: str | None = None) -> Vocabulary:
+    """Read a SentencePiece model file, by default `DEFAULT_MODEL` in the folder `TOKENIZER_DIR`.
+
+    The model must be lossless: it falls back to bytes, and changes a text only by a leading space.
+    A unigram model brings its own log-probabilities. A BPE model has only ranks, so its pieces get
+    probabilities by Zipf's law. The ids then decode to the same text with that model, but are the
+    likeliest segmentation and not always the one that its merges give.
+    """
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
+    model = SentencePieceProcessor(model_file=path)
+    byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+    probe = "A  ﬁ\t"
+    spelling = model.normalize(probe).replace(SPACE_MARK, " ")
+    if spelling != f" {probe}" or not all(map(model.is_byte, byte_ids)):
+        raise ValueError(f"{path} does not keep texts as they are")
+
+    special = model.is_byte, model.is_control, model.is_unknown, model.is_unused
+    ids = [i for i in range(len(model)) if not any(is_kind(i) for is_kind in special)]
+    scores = np.array(model.get_score(ids))
+    if (scores == scores.round()).all():
+        weights = 1 / np.arange(1, len(ids) + 1)
+        scores = np.log(weights / weights.sum())
+    texts = (piece.replace(SPACE_MARK, " ") for piece in model.id_to_piece(ids))
+    pieces = dict(zip(ids, zip(texts, scores, strict=True), strict=True))
+    return build_vocabulary(pieces, byte_ids, len(model))
+
+
+def with_leading_space(texts: pa.Array) -> pa.Array:
+    """Texts as bytes, with a space in front so that the first word is spelt like all others."""
+    texts = texts.cast(pa.binary()).fill_null(b"")
+    return pc.if_else(pc.equal(texts, b""), texts, pc.binary_join_element_wise(b"", texts, b" "))
+
+
+def forced_cuts(data: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """For each gap between bytes, and both ends, whether every segmentation has a cut there."""
+    cuts = np.ones(len(data) + 1, bool)
+    cuts[1:-1] = ~vocabulary.joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+    return cuts
+
+
+class PreTokens:
+    """Strings cut at their forced cuts: the sorted `distinct` parts, and each part's code there."""
+
+    def __init__(self, strings: pa.Array, vocabulary: Vocabulary):
+        data, self.string_starts = from_blobs(strings, np.uint8)
+        cuts = forced_cuts(data, vocabulary)
+        cuts[self.string_starts] = True
+        self.starts = np.flatnonzero(cuts)
+        self.offsets = np.searchsorted(self.starts, self.string_starts)
+        encoded = to_blobs(data, self.starts).dictionary_encode()
+        order = pc.array_sort_indices(encoded.dictionary).to_numpy()
+        places = np.empty(len(order), np.int32)
+        places[order] = np.arange(len(order))
+        self.distinct = encoded.dictionary.take(order)
+        self.codes = places[encoded.indices.to_numpy()]
+
+
+class ScoredTrie:
+    """A trie of sorted, distinct words with the best segmentation of every prefix.
+
+    Nodes are numbered level by level from the root, 0, so a level is scored in one step. Of two
+    equally good segmentations, the one with the longer last piece wins.
+    """
+
+    def __init__(self, words: pa.Array, vocabulary: Vocabulary):
+        data, self._offsets = from_blobs(words, np.uint8)
+        places, depths = self._insert(data)
+        self._levels = list(pairwise((run_offsets(depths) + 1).tolist()))
+        self._terminals = self._node_at[self._offsets[1:] - 1]
+        ends, origins, pieces = self._pieces_ending_at(data, places, depths, vocabulary)
+
+        gains, first_edge = vocabulary.scores[pieces], np.append(0, run_offsets(ends))
+        self._scores = np.zeros(len(places) + 1, np.int64)
+        for start, stop in self._levels:
+            edges = slice(first_edge[start], first_edge[stop])
+            reached = self._scores[origins[edges]] + gains[edges]
+            firsts = first_edge[start:stop] - edges.start
+            self._scores[start:stop] = np.maximum.reduceat(reached, firsts)
+
+        winners = np.flatnonzero(self._scores[origins] + gains == self._scores[ends])
+        winners = winners[run_offsets(ends[winners])[1:] - 1]
+        self._previous = np.insert(origins[winners], 0, 0)
+        self._last_piece = np.insert(pieces[winners], 0, -1)
+
+    def _insert(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Give each byte the node of the prefix that it ends, and each node a place and depth."""
+        sizes, depths = np.diff(self._offsets), places_in_rows(self._offsets)
+        size_above = np.repeat(np.append(0, sizes)[:-1], sizes)
+        differs = (depths >= size_above) | (data != data[np.arange(len(data)) - size_above])
+        differences = offsets_of(differs)
+        is_new = differences[1:] > np.repeat(differences[self._offsets[:-1]], sizes)
+        by_level = stable_order(depths)
+        self._node_at = np.empty(len(data), np.int32)
+        self._node_at[by_level] = np.cumsum(is_new[by_level], dtype=np.int32)
+        places = by_level[is_new[by_level]]
+        return places, depths[places] + 1
+
+    def _pieces_ending_at(
+        self, data: np.ndarray, places: np.ndarray, depths: np.ndarray, vocabulary: Vocabulary
+    ) -> np.ndarray:
+        """The last node, the node before and the id of every piece on a path, by last node."""
+        nodes, states, found = np.arange(1, len(places) + 1), np.zeros(len(places), np.int64), []
+        for length in count(1):
+            states = vocabulary.suffix_edges.get_indexer(256 * states + data[places]) + 1
+            pieces = vocabulary.piece_at_state[states]
+            hits = np.flatnonzero(pieces >= 0)
+            origins = np.where(depths[hits] > length, self._node_at[places[hits] - 1], 0)
+            found.append(np.array([nodes[hits], origins, pieces[hits]], np.int32))
+            alive = np.flatnonzero((states > 0) & (depths > length))
+            if not len(alive):
+                break
+            nodes, states, depths = nodes[alive], states[alive], depths[alive]
+            places = places[alive] - 1
+        edges = np.concatenate(found, axis=1)
+        return edges.take(np.argsort(edges[0], kind="stable"), axis=1)
+
+    def word_scores(self) -> np.ndarray:
+        """The score of each word's best segmentation."""
+        return self._scores[self._terminals]
+
+    def prefix_scores(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The best scores of the first bytes, at least one, of these words."""
+        return self._scores[self._node_at[self._offsets[words] + lengths - 1]]
+
+    def token_counts(self) -> np.ndarray:
+        """The number of pieces in each word's best segmentation, without spelling it out."""
+        counts = np.zeros(len(self._scores), np.int64)
+        for start, stop in self._levels:
+            counts[start:stop] = counts[self._previous[start:stop]] + 1
+        return counts[self._terminals]
+
+    def token_ids(self) -> pa.ListArray:
+        """The pieces of each word's best segmentation, traced back from its end."""
+        offsets = offsets_of(self.token_counts())
+        ids, nodes, slots = np.empty(offsets[-1], np.int32), self._terminals, offsets[1:] - 1
+        while len(nodes):
+            ids[slots], nodes = self._last_piece[nodes], self._previous[nodes]
+            nodes, slots = nodes[nodes > 0], slots[nodes > 0] - 1
+        return to_lists(ids, offsets)
+
+
+def best_pieces(strings: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
+    """The ids of the best segmentation of each string."""
+    parts = PreTokens(strings, vocabulary)
+    by_part = ScoredTrie(parts.distinct, vocabulary).token_ids().take(parts.codes)
+    return to_lists(by_part.values, by_part.offsets.to_numpy()[parts.offsets])
+
+
+def best_prefix_scores(
+    strings: pa.Array, lengths: np.ndarray, vocabulary: Vocabulary
+) -> np.ndarray:
+    """The best scores of prefixes: `lengths` has a row of byte counts for each string."""
+    parts = PreTokens(strings, vocabulary)
+    trie = ScoredTrie(parts.distinct, vocabulary)
+    before = offsets_of(trie.word_scores()[parts.codes])
+    ends = parts.string_starts[:-1, None] + lengths
+    part = np.searchsorted(parts.starts, ends, side="right") - 1
+    scores, rest = before[part] - before[parts.offsets[:-1], None], ends - parts.starts[part]
+    scores[rest > 0] += trie.prefix_scores(parts.codes[part[rest > 0]], rest[rest > 0])
+    return scores
