@@ -37,7 +37,7 @@ def _expand(starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray,
 
 
 def probe_lists(
-    tokens: np.ndarray, sizes: np.ndarray, reaches: np.ndarray, threshold: Fraction
+    tokens: np.ndarray, sizes: np.ndarray, reaches: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of entries that have the same token and lie within each other's reach."""
     order = np.lexsort((-reaches, sizes, tokens))
@@ -46,8 +46,8 @@ def probe_lists(
     block_keys = (lists + sizes)[block_offsets[:-1]]
     entry_keys = (rows_of(block_offsets) << 32) - reaches
 
-    smallest = -(-sizes * threshold.numerator // threshold.denominator)
-    first_blocks = np.searchsorted(block_keys, lists + smallest)
+    farthest_so_far = np.maximum.accumulate((lists + reaches)[block_offsets[:-1]])
+    first_blocks = np.searchsorted(farthest_so_far, lists + sizes)
     last_blocks = np.searchsorted(block_keys, lists + np.minimum(sizes, reaches), side="right")
     for probes, blocks in _expand(first_blocks, last_blocks):
         skip_from = np.searchsorted(entry_keys, (blocks << 32) - sizes[probes], side="right")
@@ -55,11 +55,11 @@ def probe_lists(
             yield order[probes[visits]], order[entries]
 
 
-def _probe_bucket(threshold: Fraction, entries: pa.Table) -> pa.Table:
+def _probe_bucket(entries: pa.Table) -> pa.Table:
     families, codes = np.unique(entries["family"].to_numpy(), return_inverse=True)
     columns = (entries[name].to_numpy() for name in ("token", "size", "reach"))
     found = [np.zeros(0, np.int64)]
-    for probes, partners in probe_lists(*columns, threshold):
+    for probes, partners in probe_lists(*columns):
         ends = codes[probes], codes[partners]
         found.append(np.unique(np.maximum(*ends) << 32 | np.minimum(*ends)))
     pairs = np.unique(np.concatenate(found))
@@ -83,6 +83,6 @@ def candidate_families(sets: DataFrame, token_count: int, threshold: Fraction) -
         .groupBy("token", "family")
         .agg(F.min("size").alias("size"), F.max(reach).alias("reach"))
         .groupBy(F.pmod("token", F.lit(buckets)).alias("bucket"))
-        .applyInArrow(lambda entries: _probe_bucket(threshold, entries), "left long, right long")
+        .applyInArrow(_probe_bucket, "left long, right long")
         .distinct()
     )
