@@ -18,21 +18,21 @@ from tallyloom.storage import lookup_table, materialize, materialize_measured
 
 
 def _components(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """`set_key`, `component_id` and the number of `links` of each set that has any."""
+    """For each set that has `links`: their number, and the `first` set of its component."""
     edges = links.where("node != reaches").select(
         F.greatest("node", "reaches").alias("high"), F.least("node", "reaches").alias("low")
     )
     linked = (
         links.groupBy("node")
         .agg(F.sum("links").alias("links"))
-        .join(sets.select("node", "set_key", "first_id"), "node")
+        .join(sets.select("node", "set_key", "own"), "node")
         .join(least_reachable(edges).toDF("node", "root"), "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
         .transform(materialize, "linked")
     )
-    names = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    names = linked.groupBy("root").agg(F.min("own").alias("first"))
     named = linked.join(lookup_table(names, "components"), "root")
-    return named.select("set_key", "component_id", "links")
+    return named.select("set_key", "first", "links")
 
 
 def _linked_documents(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
@@ -46,8 +46,9 @@ def _linked_documents(docs: DataFrame, threshold: float, shingle_words: int) ->
         .agg(
             F.max("n_shingles").alias("size"),
             F.count("*").alias("copies"),
-            F.min("doc_id").alias("first_id"),
+            F.min("doc_id").alias("doc_id"),
         )
+        .withColumn("own", F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "set_key"))
     )
     linkable = (
         distinct.join(tokens, "set_key")
@@ -59,9 +60,11 @@ def _linked_documents(docs: DataFrame, threshold: float, shingle_words: int) ->
     links = materialize(link_sets(sets, token_count, exact), "links")
     answers = (
         distinct.join(_components(sets, links), "set_key", "left")
+        .withColumn("first", F.coalesce("first", "own"))
         .select(
             "set_key",
-            F.coalesce("component_id", "first_id").alias("component_id"),
+            F.col("first.doc_id").alias("component_id"),
+            (F.col("first.set_key") == F.col("set_key")).alias("in_first_set"),
             (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
         )
         .where("n_links > 0")
@@ -69,6 +72,8 @@ def _linked_documents(docs: DataFrame, threshold: float, shingle_words: int) ->
     return documents.join(lookup_table(answers, "answers"), "set_key", "left").select(
         "doc_id",
         "text_hash",
+        "in_first_set",
+        "set_key",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.zeroifnull("n_links").alias("n_links"),
@@ -87,7 +92,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, shingle_words: in
     and rows that merely share an id as different documents. A null id names no component. An
     empty table gives no rows. Other columns are not read.
     """
-    return _linked_documents(docs, threshold, shingle_words).drop("text_hash")
+    linked = _linked_documents(docs, threshold, shingle_words)
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def drop_near_copies(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -97,17 +103,22 @@ def drop_near_copies(docs: DataFrame, threshold: float = 0.8, shingle_words: int
     which include all that have no word, stay.
     """
     linked = _linked_documents(docs, threshold, shingle_words).where("n_links > 0")
-    # Ids can repeat across components, so the text's hash tells rows apart as well.
-    verdicts = linked.groupBy("doc_id", "text_hash").agg(
-        F.count_if(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("firsts")
+    is_first = F.col("in_first_set") & F.col("doc_id").eqNullSafe(F.col("component_id"))
+    shared_firsts = linked.where(is_first).groupBy("set_key").count().where("count > 1")
+    ties = lookup_table(shared_firsts, "ties")
+    tie = F.when(is_first & F.isnotnull("count"), F.col("set_key"))
+    # Ids can repeat, so the hash of the text tells rows apart as well.
+    verdicts = (
+        linked.join(ties, "set_key", "left")
+        .select("doc_id", "text_hash", is_first.alias("is_first"), tie.alias("tie"))
+        .where("NOT is_first OR tie IS NOT NULL")
+        .distinct()
     )
-    verdicts = lookup_table(verdicts, "verdicts").alias("verdict")
-    rows = docs.select(F.struct("*").alias("row"))
-    matches = F.col("row.doc_id").eqNullSafe(F.col("verdict.doc_id")) & (
-        F.xxhash64("row.text") == F.col("verdict.text_hash")
+    is_same_row = F.expr("row.doc_id <=> doc_id AND xxhash64(row.text) = text_hash")
+    judged = docs.select(F.struct("*").alias("row")).join(
+        lookup_table(verdicts, "verdicts"), is_same_row, "left"
     )
-    judged = rows.join(verdicts, matches, "left")
-    kept = judged.where("firsts IS NULL OR firsts = 1")
-    if not verdicts.where("firsts > 1").isEmpty():
-        kept = kept.union(judged.where("firsts > 1").dropDuplicates(["doc_id", "text_hash"]))
+    kept = judged.where("is_first IS NULL")
+    if not ties.isEmpty():
+        kept = kept.union(judged.where("is_first").dropDuplicates(["tie"]))
     return kept.select("row.*")

@@ -43,7 +43,7 @@ class LanguageModel:
     weights: np.ndarray
 
 
-def _presence(column: pa.Array) -> Iterator[np.ndarray]:
+def presence(column: pa.Array) -> Iterator[np.ndarray]:
     """Matrices that say, for a few texts at a time, into which cells their n-grams hash."""
     lowered = pc.utf8_lower(column).cast(pa.binary()).fill_null(b"")
     overlap = len(_MULTIPLIERS) - 1
@@ -61,14 +61,14 @@ def _presence(column: pa.Array) -> Iterator[np.ndarray]:
         yield matrix
 
 
-def _unit_products(presence: np.ndarray, factor: np.ndarray) -> np.ndarray:
+def _unit_products(present: np.ndarray, factor: np.ndarray) -> np.ndarray:
     """The product of presence rows, scaled to length 1, and a matrix."""
-    sizes = [np.count_nonzero(row) for row in presence]
-    return presence.astype(np.float32) @ factor / np.sqrt(sizes)[:, None]
+    sizes = [np.count_nonzero(row) for row in present]
+    return present.astype(np.float32) @ factor / np.sqrt(sizes)[:, None]
 
 
 def _pack(column: pa.Array) -> pa.Array:
-    bits = np.concatenate([np.packbits(matrix) for matrix in _presence(column)])
+    bits = np.concatenate([np.packbits(matrix) for matrix in presence(column)])
     return to_blobs(bits, np.arange(len(column) + 1) * CELLS // 8)
 
 
@@ -163,7 +163,7 @@ def fit_languages(
 def _predict(
     languages: Sequence[str], weights: Broadcast, column: pa.Array, has_letter: pa.Array
 ) -> dict:
-    scores = np.vstack([_unit_products(matrix, weights.value) for matrix in _presence(column)])
+    scores = np.vstack([_unit_products(matrix, weights.value) for matrix in presence(column)])
     best = pa.array(languages).take(scores.argmax(axis=1))
     return {
         "lang_pred": pc.if_else(has_letter, best, UNDETERMINED),

@@ -108,7 +108,7 @@ def _telling_features(examples: DataFrame, toxic_share: float, max_features: int
     return np.array([row.feature for row in chosen.collect()], np.int64).view(np.uint64)
 
 
-def _maximize_likelihood(
+def maximize_likelihood(
     patterns: pa.Table, feature_count: int, top_grade: int, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds, by resilient propagation (Riedmiller and Braun, 1993).
@@ -185,7 +185,7 @@ def fit_severity(
         .toArrow()
         .sort_by("order")
     )
-    weights, thresholds = _maximize_likelihood(patterns, len(features), top_grade, penalty)
+    weights, thresholds = maximize_likelihood(patterns, len(features), top_grade, penalty)
     return SeverityModel(features[weights > 0], weights[weights > 0], thresholds)
 
 
