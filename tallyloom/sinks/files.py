@@ -1,16 +1,23 @@
 """Batch output as sharded files. Writing to a folder again replaces the earlier output."""
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom import storage
 from tallyloom.functions.times import EXACT_TIMES
 
+OUTPUT_MARK = "_TALLYLOOM_OUTPUT"
+
 JSON_OPTIONS = {**EXACT_TIMES, "ignoreNullFields": "false", "maxStringLen": str(2**31 - 1)}
 CSV_OPTIONS = {
     **EXACT_TIMES,
     "escape": '"',
     "nullValue": r"\N",
+    "multiLine": "true",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -18,33 +25,62 @@ FORMAT_OPTIONS = {"json": JSON_OPTIONS, "csv": CSV_OPTIONS, "parquet": {}}
 
 
 def format_options(file_format: str) -> dict[str, str]:
-    """The options under which a format keeps nulls, spaces, quotes and microseconds."""
+    """The options under which a format keeps nulls, spaces, quotes, breaks and microseconds."""
     if file_format not in FORMAT_OPTIONS:
         raise ValueError(f"unknown format {file_format!r}; choose from {sorted(FORMAT_OPTIONS)}")
     return FORMAT_OPTIONS[file_format]
 
 
-def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output. A folder that holds anything else is refused."""
-    for name in storage.child_names(rows.sparkSession, folder):
-        if not name.startswith("part-") and "=" not in name:
-            raise FileExistsError(f"{folder} holds {name!r}, which is no output of a job")
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+def _in_texts(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = (name for name, kind in rows.dtypes if kind == "string")
+    return rows.withColumns({n: F.regexp_replace(f"`{n}`", pattern, replacement) for n in texts})
+
+
+def as_written(rows: DataFrame, file_format: str) -> DataFrame:
+    """In CSV, a text that could be taken for the mark of a null gets one more backslash."""
+    return _in_texts(rows, r"\A(\\+N)\z", r"\\$1") if file_format == "csv" else rows
+
+
+def as_read(rows: DataFrame, file_format: str) -> DataFrame:
+    """Undo `as_written`."""
+    return _in_texts(rows, r"\A\\(\\+N)\z", "$1") if file_format == "csv" else rows
+
+
+@contextmanager
+def own_output(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Guard a block that replaces a folder: it must be empty, or carry the mark of such a block."""
+    names = set(storage.child_names(spark, folder, hidden=True)) - {"_temporary"}
+    if names and OUTPUT_MARK not in names:
+        raise FileExistsError(f"{folder} holds {min(names)!r} and is no output of a job")
+    yield
+    storage.write_note(spark, folder, OUTPUT_MARK, "")
+
+
+def _replace(rows: DataFrame, folder: str, file_format: str, **options) -> None:
+    with own_output(rows.sparkSession, folder):
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.save(folder, file_format, **options)
 
 
 def write_lines(rows: DataFrame, line: Column | str, folder: str) -> None:
     """Write one text line per row to `.txt` files."""
-    replacing(rows.select(line), folder).text(folder)
+    _replace(rows.select(line), folder, "text")
 
 
 def write_records(rows: DataFrame, folder: str, file_format: str = "json") -> int:
     """Write rows as JSON lines, headerless CSV or Parquet, and return how many there were."""
     written = Observation()
-    counted = rows.observe(written, F.count("*").alias("rows"))
-    replacing(counted, folder).save(folder, file_format, **format_options(file_format))
+    counted = as_written(rows, file_format).observe(written, F.count("*").alias("rows"))
+    _replace(counted, folder, file_format, **format_options(file_format))
     return written.get["rows"]
 
 
+def write_csv_with_header(rows: DataFrame, folder: str) -> None:
+    """Write CSV files for other tools: each has a header, and a null is an empty field."""
+    options = CSV_OPTIONS | {"header": "true", "nullValue": "", "emptyValue": ""}
+    _replace(rows, folder, "csv", **options)
+
+
 def write_by_value(rows: DataFrame, column: str, folder: str, file_format: str) -> None:
     """Write rows in one pass to a subfolder `<column>=<value>` for each value of a column."""
-    replacing(rows, folder).partitionBy(column).save(folder, file_format)
+    _replace(rows, folder, file_format, partitionBy=column)

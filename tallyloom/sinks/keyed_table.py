@@ -1,32 +1,38 @@
-"""Insert-or-replace on plain Parquet."""
+"""Insert-or-replace and running sums on plain Parquet."""
 
 from collections.abc import Sequence
+from functools import cached_property
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tallyloom.sinks.parts import Part, PartFolder, conform
 
 VERSIONS_PER_SNAPSHOT = 32
 
+_REPLACING, _ADDING = "put", "add"
+
 
 class _Version(NamedTuple):
     number: int
+    kind: str
     label: str
 
     @property
     def name(self) -> str:
-        return f"{self.number:010d}-{self.label}"
+        return f"{self.number:010d}-{self.kind}-{self.label}"
 
 
 class KeyedTable:
     """A table with one current row per non-null key, and one writer at a time.
 
-    Each change is stored as a new version that holds only the changed rows, so its cost follows
-    the change and not the table. Now and then a version holds all rows, which keeps reads short;
-    the files of the versions before it may then be expired. Every change has a label, and a label
-    is applied once, so a repeated or interrupted change does no harm.
+    Each change is stored as a new version that holds only its own rows, so its cost follows the
+    change and not the table. Now and then a version holds all rows, which keeps reads short; the
+    files of the versions before it may then be expired. Every change has a label, and a label is
+    applied once, so a repeated or interrupted change does no harm.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str):
@@ -37,53 +43,68 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows. The DataFrame does not change with later writes."""
         versions = self._versions()
-        last_snapshot = (len(versions) - 1) // VERSIONS_PER_SNAPSHOT * VERSIONS_PER_SNAPSHOT
-        names = [version.name for version in versions[last_snapshot:]]
-        snapshot = self._folder.read(names[:1]).drop("_version")
-        if len(names) <= 1:
-            return snapshot
-        changes = self._folder.read(names[1:])
-        if len(names) > 2:
-            newest = F.max_by(F.struct(*snapshot.columns), "_version").alias("row")
-            changes = changes.groupBy(*self.keys).agg(newest).select("row.*")
-        return self._overlay(snapshot, changes.drop("_version"))
+        versions = versions[(len(versions) - 1) // VERSIONS_PER_SNAPSHOT * VERSIONS_PER_SNAPSHOT :]
+        current = self._folder.read([version.name for version in versions[:1]]).drop("_version")
+        for kind, run in groupby(versions[1:], lambda version: version.kind):
+            names = [version.name for version in run]
+            changes = self._folder.read(names)
+            if kind == _REPLACING and len(names) > 1:
+                newest = F.max_by(F.struct(*current.columns), "_version").alias("row")
+                changes = changes.groupBy(*self.keys).agg(newest).select("row.*")
+            current = self._applied(current, changes.drop("_version"), kind)
+        return current
 
     def has_applied(self, label: str) -> bool:
         """Whether the change with this label is in the table."""
-        return any(version.label == label for version in self._versions())
+        return label in self._labels
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert rows with new keys and replace those with known ones; one row per key."""
-        if self.has_applied(label):
-            return
-        version = _Version(len(self._versions()), label)
-        rows = conform(rows, self.schema)
-        if version.number % VERSIONS_PER_SNAPSHOT == 0:
-            rows = self._overlay(self.read(), rows)
-        self._folder.write_once(rows.withColumn("_version", F.lit(version.number)), version.name)
+        self._store(rows, _REPLACING, label)
 
     def write(self, rows: DataFrame, part: Part) -> None:
         """`upsert` as a stream sink."""
         self.upsert(rows, part.name)
 
+    def increase(self, increments: DataFrame, label: str) -> None:
+        """Add each row's numbers to those under its key, without reading them; one row per key."""
+        self._store(increments, _ADDING, label)
+
+    def add(self, increments: DataFrame, part: Part) -> None:
+        """`increase` as a stream sink."""
+        self.increase(increments, part.name)
+
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """Add the struct `stored`: the table's current row for each row's key, or null."""
         current = self.read()
         stored = current.select(*self.keys, F.struct(*current.columns).alias("stored"))
         return rows.join(stored, self.keys, "left")
 
-    def add(self, increments: DataFrame, part: Part) -> None:
-        """A stream sink that adds each row's numbers to those stored under its key."""
-        sums = {
-            name: F.col(name) + F.zeroifnull(F.col("stored")[name])
-            for name in increments.columns
-            if name not in self.keys
-        }
-        self.upsert(self.with_stored(increments).withColumns(sums), part.name)
+    @cached_property
+    def _labels(self) -> set[str]:
+        """Listed once, as nobody else writes while this object does."""
+        return {version.label for version in self._versions()}
 
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return newer.unionByName(older.join(newer, self.keys, "left_anti"))
+    def _store(self, rows: DataFrame, kind: str, label: str) -> None:
+        if self.has_applied(label):
+            return
+        version = _Version(len(self._labels), kind, label)
+        rows = conform(rows, self.schema)
+        if version.number and version.number % VERSIONS_PER_SNAPSHOT == 0:
+            rows = self._applied(self.read(), rows, kind)
+        self._folder.write_once(rows.withColumn("_version", F.lit(version.number)), version.name)
+        self._labels.add(label)
+
+    def _applied(self, older: DataFrame, changes: DataFrame, kind: str) -> DataFrame:
+        if kind == _REPLACING:
+            return changes.unionByName(older.join(changes, self.keys, "left_anti"))
+        merged = (
+            (F.sum(name) if isinstance(field.dataType, NumericType) else F.max(name)).alias(name)
+            for name, field in zip(older.columns, older.schema)
+            if name not in self.keys
+        )
+        return older.unionByName(changes).groupBy(*self.keys).agg(*merged).select(*older.columns)
 
     def _versions(self) -> list[_Version]:
-        pairs = (name.split("-", 1) for name in self._folder.names())
-        return [_Version(int(number), label) for number, label in pairs]
+        triples = (name.split("-", 2) for name in self._folder.names())
+        return [_Version(int(number), kind, label) for number, kind, label in triples]

@@ -4,7 +4,8 @@ A micro-batch that runs again after a failure names the same part, so its rows a
 """
 
 import re
-from collections.abc import Sequence
+import threading
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +14,20 @@ from pyspark.sql.types import StructType
 
 from tallyloom import storage
 from tallyloom.session import no_rows
-from tallyloom.sinks.files import format_options
+from tallyloom.sinks.files import as_read, as_written, format_options
 
 
 class Part(NamedTuple):
-    """What one streaming query writes for one micro-batch, or after it when the input ends."""
+    """What one streaming query writes for one micro-batch, or from its open state.
+
+    Each `closing` part, which has a number of its own as `batch_id`, takes the place of the one
+    before. A `provisional` one only brings that up to date, and is not for sinks that append.
+    """
 
     writer: str
     batch_id: int
     closing: bool = False
+    provisional: bool = False
 
     @property
     def name(self) -> str:
@@ -56,11 +62,14 @@ class PartFolder:
         else:
             self.write_once(rows, part.name)
 
-    def write_once(self, rows: DataFrame, name: str) -> None:
+    def write_once(
+        self, rows: DataFrame, name: str, before_publishing: Callable[[], None] = lambda: None
+    ) -> None:
         """Store a part unless it exists. It becomes visible only when it is complete."""
         if not storage.exists(self.spark, self._location(name)):
             pending = f"{self.path}/_pending-{name}"
             self._save(rows, pending)
+            before_publishing()
             storage.rename(self.spark, pending, self._location(name))
             self._own_parts.append(name)
 
@@ -79,7 +88,8 @@ class PartFolder:
         paths = [self._location(name) for name in (self.names() if names is None else names)]
         if not paths:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.load(paths, self.file_format, self.schema, **self._options)
+        stored = self.spark.read.load(paths, self.file_format, self.schema, **self._options)
+        return as_read(stored, self.file_format)
 
     def _location(self, name: str) -> str:
         if not re.fullmatch(r"[\w-]+", name):
@@ -87,7 +97,7 @@ class PartFolder:
         return f"{self.path}/part={name}"
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        writer = conform(rows, self.schema).write.mode("overwrite")
+        writer = as_written(conform(rows, self.schema), self.file_format).write.mode("overwrite")
         writer.save(folder, self.file_format, **self._options)
 
 
@@ -113,6 +123,8 @@ class PartTable:
         self.spark = spark
         self.name = quoted(name)
         self.schema = schema
+        # Writes to one table share a staging folder, so a job's queries must take turns.
+        self._turn = threading.Lock()
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({schema}, _part string) "
             "USING parquet PARTITIONED BY (_part)"
@@ -120,11 +132,12 @@ class PartTable:
 
     def write(self, rows: DataFrame, part: Part) -> None:
         """Append a part, in place of whatever an earlier attempt left under its name."""
-        rows.sparkSession.sql(
-            f"INSERT OVERWRITE {self.name} PARTITION (_part = :part) BY NAME TABLE {{rows}}",
-            args={"part": part.name},
-            rows=conform(rows, self.schema),
-        )
+        with self._turn:
+            rows.sparkSession.sql(
+                f"INSERT OVERWRITE {self.name} PARTITION (_part = :part) BY NAME TABLE {{rows}}",
+                args={"part": part.name},
+                rows=conform(rows, self.schema),
+            )
 
     def names(self) -> list[str]:
         """The sorted names of the stored parts."""

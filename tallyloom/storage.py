@@ -46,8 +46,8 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(located)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without hidden ones. A missing folder has none."""
+def child_names(spark: SparkSession, folder: str, hidden: bool = False) -> list[str]:
+    """The sorted names in a folder, by default without hidden ones. A missing folder has none."""
     file_system, located = _locate(spark, folder)
     if not file_system.exists(located):
         return []
@@ -55,7 +55,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(located))
     listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
     names = (path.rpartition("/")[2] for path in listing.splitlines())
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -101,14 +101,12 @@ def set_modified(spark: SparkSession, path: str, epoch_seconds: int) -> None:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyloom-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
