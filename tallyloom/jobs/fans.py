@@ -4,14 +4,16 @@ from pyspark.sql import SparkSession
 
 from tallyloom.jobs.common import Report, written
 from tallyloom.operators.fans import label_clubs, roster_pages, whole_rosters
-from tallyloom.sources.files import Paths, read_csv_by_header
+from tallyloom.sources.files import Paths, read_csv_columns
 
 
-def club_roster(spark: SparkSession, source: Paths, output: str, paged: bool = False) -> Report:
+def club_roster(
+    spark: SparkSession, source: Paths, output: str, paged: bool = False, multi_line: bool = False
+) -> Report:
     """Read CSV files of fans and write each club's sorted names as one JSON line.
 
     One line holds at most 2 GB. For larger clubs, `paged` writes a line per page of names instead,
-    and then no task ever sees more than a page.
+    and then no task ever sees more than a page. With `multi_line`, quoted fields may span lines.
     """
-    pages = roster_pages(label_clubs(read_csv_by_header(spark, source, ["name", "club"])))
+    pages = roster_pages(label_clubs(read_csv_columns(spark, source, ["name", "club"], multi_line)))
     return Report({"rosters": written(pages if paged else whole_rosters(pages), output)})

@@ -4,7 +4,7 @@ The parsers keep every input row and column and add a `status`, so that a job ca
 rows one way and the rejected ones, with their text and reason, another.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -80,7 +80,21 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def parse_game_lines(lines: DataFrame) -> DataFrame:
+def score_field(fields: Column) -> Column:
+    """The score in a game line's fields."""
+    return parse_integer(F.get(fields, 2))
+
+
+def millis_field(fields: Column) -> Column:
+    """The event time in a game line's fields, in epoch milliseconds."""
+    return parse_integer(F.get(fields, 3))
+
+
+def parse_game_lines(
+    lines: DataFrame,
+    read_score: Callable[[Column], Column] = score_field,
+    read_millis: Callable[[Column], Column] = millis_field,
+) -> DataFrame:
     """Read `line` as `user,team,score,epoch milliseconds`; further fields are ignored.
 
     Adds `status` (`ok`, `undecodable`, `short`, `bad_score` or `bad_time`) and, for `ok`,
@@ -103,9 +117,7 @@ def parse_game_lines(lines: DataFrame) -> DataFrame:
     }
     return (
         lines.withColumn("_fields", csv_fields(F.col("line")))
-        .withColumns(
-            {"_score": parse_integer(F.get(fields, 2)), "_millis": parse_integer(F.get(fields, 3))}
-        )
+        .withColumns({"_score": read_score(fields), "_millis": read_millis(fields)})
         .select(*lines.columns, all_computed_once(status=status, **event))
         .withColumns({name: F.when(F.col("status") == OK, F.col(name)) for name in event})
     )
@@ -190,23 +202,30 @@ def parse_numeric_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def header_positions(headers: DataFrame, names: Sequence[str], file: str) -> DataFrame:
+    """A lookup table that says where each file's header `line` has each of these names."""
+    positions = (header_position(F.col("_fields"), name).alias(f"_at_{name}") for name in names)
+    fields = headers.withColumn("_fields", csv_fields(F.col("line")))
+    return lookup_table(fields.select(file, *positions), "headers")
+
+
+def named_fields(names: Sequence[str]) -> list[Column]:
+    """The columns for rows that have an array of `_fields` and their `header_positions`."""
+    return [F.get("_fields", f"_at_{name}").alias(name) for name in names]
+
+
 def fields_by_header(numbered_lines: DataFrame, names: Sequence[str], file: str) -> DataFrame:
     """Text columns with these names, each found by the header of the line's own file.
 
     Takes `file`, `line_no` and `line`, where line 1 is the header, and skips empty lines. A column
     is null if the header lacks it or the line is too short.
     """
-    fields = csv_fields(F.col("line"))
-    positions = (
-        numbered_lines.where(F.col("line_no") == 1)
-        .withColumn("_fields", fields)
-        .select(file, *(header_position(F.col("_fields"), n).alias(f"_at_{n}") for n in names))
-    )
+    positions = header_positions(numbered_lines.where(F.col("line_no") == 1), names, file)
     return (
         numbered_lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
-        .join(lookup_table(positions, "headers"), file, "left")
-        .withColumn("_fields", fields)
-        .select(file, "line_no", *(F.get("_fields", f"_at_{name}").alias(name) for name in names))
+        .join(positions, file, "left")
+        .withColumn("_fields", csv_fields(F.col("line")))
+        .select(file, "line_no", *named_fields(names))
     )
 
 

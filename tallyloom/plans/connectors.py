@@ -1,6 +1,7 @@
 """Moving tables through each kind of source and sink. Every sink is read back."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.jobs.common import written
 from tallyloom.jobs.live_boards import EVENT_SCHEMA
@@ -8,6 +9,8 @@ from tallyloom.ml.features import LABELLED_COLUMNS
 from tallyloom.operators.ingest import decode_messages
 from tallyloom.plans import sql
 from tallyloom.plans.common import archived_topic, scratch_database, scratch_path
+from tallyloom.session import spread
+from tallyloom.sinks.files import write_csv_with_header
 from tallyloom.sinks.parts import PartFolder, PartTable
 from tallyloom.sources import files
 from tallyloom.sources.replay import restore_text_files
@@ -54,6 +57,24 @@ SELECT {sql.each_feature("f[#] AS @")}, f[9] AS class_label
 FROM (SELECT {sql.csv_fields("line")} AS f FROM patient_lines WHERE line != '')"""
 
 
+def csv_multiline_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents after an export to CSV files with headers, in which texts span many lines."""
+    names, folder = ["doc_id", "text", "lang", "source"], scratch_path(spark, "documents")
+    write_csv_with_header(spread(read_table(spark, data_dir, "documents").select(*names)), folder)
+    breaks = F.length("text") - F.length(F.replace("text", F.lit("\n")))
+    return files.read_csv_columns(spark, [folder], names, multi_line=True).withColumns(
+        {"doc_id": F.col("doc_id").try_cast("bigint"), "line_breaks": breaks}
+    )
+
+
+CSV_MULTILINE_SCAN_SQL = r"""
+SELECT *, (len(string_split(text, chr(10))) - 1)::INT AS line_breaks
+FROM (
+    SELECT doc_id,
+        regexp_replace(coalesce(COLUMNS('^(text|lang|source)$'), ''), '\r\n?', chr(10), 'g')
+    FROM documents)"""
+
+
 def sql_query_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of a SQL query on the warehouse table of patients."""
     return read_query(spark, f"SELECT * FROM parquet.`{table_path(data_dir, 'patient_records')}`")

@@ -1,20 +1,27 @@
 """Text, CSV and JSON files, in batch and as streams."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyloom import storage
 from tallyloom.functions.csv import csv_fields
-from tallyloom.operators.ingest import fields_by_header
+from tallyloom.functions.times import window_end
+from tallyloom.operators.ingest import fields_by_header, header_positions, named_fields
 from tallyloom.session import core_count
-from tallyloom.sinks.files import format_options
+from tallyloom.sinks.files import as_read, format_options
 
 Paths = str | list[str]
 
 BATCH_BYTES_PER_CORE = 128 * 2**20
+ALL_FILES = 2**31 - 1
+
+# By default a file stream ignores files that are a week older than the newest it has seen.
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "3650000d"}
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -50,6 +57,58 @@ def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     )
 
 
+def read_marked_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """`file`, `line` and whether it `is_header`, the file's first, without a copy or shuffle."""
+
+    @F.arrow_udf("boolean")
+    def starts_run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = None
+        for batch in batches:
+            values = batch.to_numpy()
+            yield pa.array(np.append(values[0] != previous, values[1:] != values[:-1]))
+            previous = values[-1]
+
+    file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    # A task reads each block's lines in order. No filter may come before this look at them.
+    starts_block = starts_run.asNondeterministic()(F.xxhash64(file, start))
+    return spark.read.text(paths, recursiveFileLookup=True).select(
+        file.alias("file"),
+        F.col("value").alias("line"),
+        (starts_block & (start == 0)).alias("is_header"),
+    )
+
+
+def _headers(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Each `file` and its first `line`."""
+    lines = spark.read.text(paths, recursiveFileLookup=True).where("_metadata.file_block_start = 0")
+    placed = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id())
+    by_file = placed.toDF("file", "line", "place").groupBy("file")
+    return by_file.agg(F.min_by("line", "place").alias("line"))
+
+
+def read_csv_columns(
+    spark: SparkSession, paths: Paths, names: Sequence[str], multi_line: bool = False
+) -> DataFrame:
+    """These text columns from CSV files whose headers may all differ; null where a file lacks one.
+
+    With `multi_line`, a quoted field may hold line breaks, all of which read as LF, and fields
+    that a short record lacks are empty. Such a file cannot be split, so one task reads it.
+    """
+    positions = header_positions(_headers(spark, paths), names, "file")
+    if multi_line:
+        last = F.max(F.array_max(F.array(*positions.columns[1:])))
+        width = (positions.agg(last).first()[0] or 0) + 1
+        schema = ", ".join(f"field_{index} string" for index in range(width))
+        options = {"header": True, "multiLine": True, "escape": '"', "recursiveFileLookup": True}
+        records = spark.read.csv(paths, schema, **options)
+        fields = (F.regexp_replace(F.ifnull(c, F.lit("")), "\r\n?", "\n") for c in records.columns)
+        rows = records.select("_metadata.file_path", F.array(*fields))
+    else:
+        lines = read_marked_lines(spark, paths).where("NOT is_header AND line != ''")
+        rows = lines.select("file", csv_fields(F.col("line")))
+    return rows.toDF("file", "_fields").join(positions, "file").select(*named_fields(names))
+
+
 def read_csv_by_header(spark: SparkSession, paths: Paths, names: Sequence[str]) -> DataFrame:
     """`file`, `line_no` and these text columns, from CSV files whose headers may all differ."""
     return fields_by_header(read_numbered_lines(spark, paths), names, "file")
@@ -67,7 +126,8 @@ def read_records(
     spark: SparkSession, paths: Paths, schema: StructType | str, file_format: str = "json"
 ) -> DataFrame:
     """Rows with a declared schema from JSON lines, headerless CSV or Parquet."""
-    return spark.read.load(paths, file_format, schema, **format_options(file_format))
+    stored = spark.read.load(paths, file_format, schema, **format_options(file_format))
+    return as_read(stored, file_format)
 
 
 def read_parquet(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -95,7 +155,21 @@ def stream_files(
     if storage.is_file(spark, path):
         # The file source wants a folder or a pattern, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.load(path, file_format, schema, recursiveFileLookup=True, **limit)
+    return spark.readStream.load(path, file_format, schema, **EVERY_FILE, **limit)
+
+
+def stream_deliveries(spark: SparkSession, path: str, delivery_seconds: int) -> DataFrame:
+    """Plain files as a stream of `line` and `delivered_by`, the end of the file's delivery.
+
+    A folder `delivered_by=<epoch seconds>` in the path names it. Otherwise it is the end of the
+    period in which the file was last modified. A micro-batch takes all files that are there.
+    """
+    named = F.regexp_extract("_metadata.file_path", r"/delivered_by=(-?[0-9]+)/", 1)
+    modified = window_end("_metadata.file_modification_time", delivery_seconds)
+    return stream_files(spark, path, "text", "value string", ALL_FILES).select(
+        F.coalesce(F.timestamp_seconds(named.try_cast("bigint")), modified).alias("delivered_by"),
+        F.col("value").alias("line"),
+    )
 
 
 def stream_lines(
