@@ -12,7 +12,7 @@ from tallyloom.ml.features import LABELLED_COLUMNS, parse_labelled_lines, usable
 from tallyloom.ml.metrics import evaluate, score_with_each
 from tallyloom.ml.scoring import predict, probability_under_chosen, with_class
 from tallyloom.ml.store import ModelStore
-from tallyloom.ml.training import FOLD, Recipe, fit_networks
+from tallyloom.ml.training import FOLD, Recipe, Schedule, fit_networks
 from tallyloom.operators.split import SPLIT_NAMES, assign_train_test
 from tallyloom.session import local_rows
 from tallyloom.storage import materialize
@@ -35,21 +35,26 @@ def _train_and_test(lines: DataFrame) -> list[DataFrame]:
     return [rows.where(F.col("split_name") == name).drop("split_name") for name in SPLIT_NAMES]
 
 
-def holdout_predictions(spark: SparkSession, lines: Lines, output: str, model: str) -> Report:
+def holdout_predictions(
+    spark: SparkSession, lines: Lines, output: str, model: str, schedule: Schedule = Schedule()
+) -> Report:
     """Split 8 to 2, train, save and reload the model, then score and measure the held-out lines."""
     training, test = _train_and_test(lines)
-    predictions = written(predict(test, train_and_reload(training, model)), f"{output}/predictions")
+    network = train_and_reload(training, model, schedule)
+    predictions = written(predict(test, network), f"{output}/predictions")
     metrics = written(evaluate(predictions), f"{output}/metrics")
     return Report({"predictions": predictions, "metrics": metrics})
 
 
-def cross_validate(spark: SparkSession, lines: Lines, output: str, folds: int = 5) -> Report:
+def cross_validate(
+    spark: SparkSession, lines: Lines, output: str, folds: int = 5, schedule: Schedule = Schedule()
+) -> Report:
     """Score every labelled line with a network trained on the other folds.
 
     The metrics hold one row per fold, and their means in a row without a `fold_no`.
     """
     rows = _labelled(lines.withColumn(FOLD, (checksum("line") % folds).cast("int")))
-    networks = fit_networks(rows, [Recipe(held_out_fold=fold) for fold in range(folds)])
+    networks = fit_networks(rows, [Recipe(held_out_fold=fold) for fold in range(folds)], schedule)
     scored = rows.withColumn("probability", probability_under_chosen(networks, F.col(FOLD)))
     predictions = written(with_class(scored), f"{output}/predictions", "parquet")
     metrics = (
@@ -67,11 +72,12 @@ def search_widths(
     model: str,
     first_widths: Sequence[int] = (6, 12, 24),
     second_widths: Sequence[int] = (4, 8, 16),
+    schedule: Schedule = Schedule(),
 ) -> Report:
     """Train a network per pair of layer widths, and save the one with the least held-out loss."""
     shapes = sorted(zip(first_widths, second_widths, strict=True))
     training, test = _train_and_test(lines)
-    networks = fit_networks(training, [Recipe(shape) for shape in shapes])
+    networks = fit_networks(training, [Recipe(shape) for shape in shapes], schedule)
     fits = evaluate(score_with_each(test, dict(enumerate(networks))), "model_id").collect()
     best = min(fits, key=lambda fit: (fit.loss, fit.model_id))
     ModelStore(spark, model).save(networks[best.model_id])

@@ -16,19 +16,19 @@ from tallyloom.ml.network import Network
 from tallyloom.ml.resume import continue_training
 from tallyloom.ml.scoring import predict, with_probability
 from tallyloom.ml.store import MODEL_NAME, ModelStore
-from tallyloom.ml.training import fit_network
+from tallyloom.ml.training import Schedule, fit_network
 from tallyloom.operators.split import assign_train_test
 from tallyloom.session import cached, local_rows, run_together
 from tallyloom.sinks.files import write_lines, write_records
-from tallyloom.sources.files import Paths, read_lines
+from tallyloom.sources.files import Paths, read_lines, read_marked_lines
 from tallyloom.sources.tables import read_query
 from tallyloom.tables.store import TrainingTables
 
 
-def train_and_reload(rows: DataFrame, model: str) -> Network:
+def train_and_reload(rows: DataFrame, model: str, schedule: Schedule) -> Network:
     """Train on usable rows, save the model in place of the previous one, and load it again."""
     store = ModelStore(rows.sparkSession, model)
-    store.save(fit_network(rows))
+    store.save(fit_network(rows, schedule))
     return store.current().network
 
 
@@ -36,24 +36,45 @@ def _quarantine(parsed: DataFrame, output: str) -> int:
     return write_records(features.unusable_rows(parsed).select("line"), f"{output}/rejects")
 
 
-def train_csv(spark: SparkSession, source: Paths, output: str, model: str) -> Report:
-    """Train on the labelled lines of headerless CSV files, and quarantine all other lines."""
-    with cached(features.parse_labelled_lines(read_lines(spark, source))) as parsed:
+def train_csv(
+    spark: SparkSession,
+    source: Paths,
+    output: str,
+    model: str,
+    header: bool = False,
+    schedule: Schedule = Schedule(),
+) -> Report:
+    """Train on the labelled lines of CSV files, and quarantine all other lines.
+
+    With `header`, the first line of every file is skipped. Columns always go by position.
+    """
+    if header:
+        lines = read_marked_lines(spark, source).where("NOT is_header").select("line")
+    else:
+        lines = read_lines(spark, source)
+    text_if_rejected = F.when(features.is_usable(), None).otherwise(F.col("line"))
+    parsed = features.parse_labelled_lines(lines).withColumn("line", text_if_rejected)
+    with cached(parsed):
         rows = features.usable_rows(parsed)
         rejects = _quarantine(parsed, output)
-        metrics = evaluate(with_probability(rows, train_and_reload(rows, model)))
+        metrics = evaluate(with_probability(rows, train_and_reload(rows, model, schedule)))
         metrics = metrics.withColumn("rows_rejected", F.lit(rejects).cast("bigint"))
         metrics = written(metrics, f"{output}/metrics")
     return Report({"metrics": metrics}, {"rows_rejected": rejects})
 
 
 def train_sql(
-    spark: SparkSession, query: str, output: str, model: str, jdbc_url: str | None = None
+    spark: SparkSession,
+    query: str,
+    output: str,
+    model: str,
+    jdbc_url: str | None = None,
+    schedule: Schedule = Schedule(),
 ) -> Report:
     """Train on the usable rows of a SQL query, and write accuracy and loss to three decimals."""
     with cached(features.as_training_columns(read_query(spark, query, jdbc_url))) as selected:
         rows = features.usable_rows(selected)
-        predictions = predict(rows, train_and_reload(rows, model))
+        predictions = predict(rows, train_and_reload(rows, model, schedule))
         metrics = evaluate(predictions).select(
             *(three_decimals(F.col(n)).cast("decimal(9, 3)").alias(n) for n in ("accuracy", "loss"))
         )
@@ -64,14 +85,20 @@ def train_sql(
 
 
 def train_stored_table(
-    spark: SparkSession, model_name: str, database: str, table: str, model: str
+    spark: SparkSession,
+    model_name: str,
+    database: str,
+    table: str,
+    model: str,
+    schedule: Schedule = Schedule(),
 ) -> Report:
     """Train the named model on a training table: eight features and a label, by position."""
     if model_name != MODEL_NAME:
         raise ValueError(f"unknown model {model_name!r}; only {MODEL_NAME!r} can be trained")
     stored = TrainingTables(spark, database).read(table)
     rows = features.usable_rows(features.by_position(stored))
-    metrics = evaluate(with_probability(rows, train_and_reload(rows, model))).withColumns(
+    network = train_and_reload(rows, model, schedule)
+    metrics = evaluate(with_probability(rows, network)).withColumns(
         {"model_name": F.lit(model_name), "rows_stored": stored.agg(F.count("*")).scalar()}
     )
     figures = metrics.first()
@@ -84,6 +111,7 @@ def split_and_train(
     output: str,
     model: str,
     metrics_format: Literal["json", "csv"] = "json",
+    schedule: Schedule = Schedule(),
 ) -> Report:
     """Split CSV files 8 to 2, write the test lines, train on the rest, and measure both parts."""
     lines = assign_train_test(read_lines(spark, source))
@@ -91,7 +119,7 @@ def split_and_train(
         training, test = (parsed.where(F.col("split_name") == name) for name in ("train", "test"))
         network, _, rejects = run_together(
             spark,
-            lambda: train_and_reload(features.usable_rows(training), model),
+            lambda: train_and_reload(features.usable_rows(training), model, schedule),
             lambda: write_lines(test, "line", f"{output}/test"),
             lambda: _quarantine(training, output),
         )

@@ -22,9 +22,6 @@ FEATURES = ("ntp", "pgc", "dbp", "tsft", "si", "bmi", "dpf", "age")
 LABEL = "class_label"
 LABELLED_COLUMNS = (*FEATURES, LABEL)
 
-# The share of a feature's values at either end that has no say in its scale for training.
-OUTLIER_SHARE = 0.02
-
 _SCALING_SCHEMA = "row_count bigint, means array<double>, deviations array<double>"
 
 
@@ -108,10 +105,10 @@ def magnitude_bands(rows: DataFrame, key: str) -> pd.DataFrame:
     return pd.DataFrame(sorted(bands.collect()), columns=names)
 
 
-def _trimmed(bands: pd.DataFrame) -> tuple[float, float]:
+def _trimmed(bands: pd.DataFrame, share: float) -> tuple[float, float]:
     """The pooled mean and deviation of the inner bands, or of all if those are constant."""
     up_to = bands.n.cumsum() / bands.n.sum()
-    is_inner = (up_to > OUTLIER_SHARE) & (up_to.shift(fill_value=0) < 1 - OUTLIER_SHARE)
+    is_inner = (up_to > share) & (up_to.shift(fill_value=0) < 1 - share)
     for kept in (bands[is_inner], bands):
         mean = np.average(kept.centre, weights=kept.n)
         if kept.least.min() < kept.greatest.max():
@@ -136,12 +133,14 @@ class Scaling:
         return cls(*rows.agg(F.count("*"), F.array(*means), F.array(*deviations)).first())
 
     @classmethod
-    def without_outliers(cls, bands: pd.DataFrame) -> Scaling:
-        """The same figures from rows of `magnitude_bands`, less each feature's outermost bands.
+    def without_outliers(cls, bands: pd.DataFrame, share: float) -> Scaling:
+        """The same figures from rows of `magnitude_bands`, less the bands of a `share` at each end.
 
-        A single wild value would otherwise shrink all the others to nothing.
+        A single wild value would otherwise shrink all the others to nothing. The figures are
+        rounded, as their last digits depend on how the rows were partitioned.
         """
-        means, deviations = zip(*(_trimmed(bands[bands.feature == name]) for name in FEATURES))
+        exact = zip(*(_trimmed(bands[bands.feature == name], share) for name in FEATURES))
+        means, deviations = ([float(f"{value:.9g}") for value in values] for values in exact)
         return cls(int(bands.n.sum()) // len(FEATURES), means, deviations)
 
     @classmethod

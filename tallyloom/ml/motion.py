@@ -1,26 +1,40 @@
 """Recognising an activity from the motion values of one reading."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyloom.ml.features import NothingToLearnError
 from tallyloom.operators.ingest import MOTION_AXES
 
 
-def fit_activity_model(readings: DataFrame) -> PipelineModel:
+def fit_activity_model(
+    readings: DataFrame, max_activities: int = 64, max_depth: int = 8, min_leaf_rows: int = 5
+) -> PipelineModel:
     """A model that adds `predicted_activity`, learnt from `activity` and the motion values.
 
-    Each activity's readings form a cloud around a typical motion, which Gaussian naive Bayes fits
-    with a single aggregation.
+    It is a decision tree, which goes by the order of the values alone, so that a wild reading
+    counts no more than any other. It tells apart the `max_activities` commonest activities; a
+    dirty column may hold any number of further spellings.
     """
-    indexer = StringIndexer(inputCol="activity", outputCol="label").fit(readings)
-    if not indexer.labels:
+    by_frequency = readings.groupBy("activity").count().orderBy(F.desc("count"), "activity")
+    labels = [row.activity for row in by_frequency.take(max_activities)]
+    if not labels:
         raise NothingToLearnError("there are no labelled readings to train on")
+    indexer = StringIndexerModel.from_labels(labels, "activity", "label", handleInvalid="skip")
+    tree = DecisionTreeClassifier(
+        maxDepth=max_depth,
+        minInstancesPerNode=min_leaf_rows,
+        maxBins=64,
+        seed=0,
+        rawPredictionCol="",
+        probabilityCol="",
+    )
     stages = [
         VectorAssembler(inputCols=list(MOTION_AXES), outputCol="features"),
-        NaiveBayes(modelType="gaussian", rawPredictionCol="", probabilityCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted_activity", labels=indexer.labels),
+        tree,
+        IndexToString(inputCol="prediction", outputCol="predicted_activity", labels=labels),
     ]
     return Pipeline(stages=stages).fit(indexer.transform(readings))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tallyloom import storage
 from tallyloom.ml.network import Network
 from tallyloom.session import local_rows, no_rows
-from tallyloom.sinks.files import replacing
 
 # The one model name that training and scoring requests may use.
 MODEL_NAME = "mlp"
@@ -21,6 +20,7 @@ WEIGHT_COLUMNS = ("w1", "b1", "w2", "b2", "w3", "b3")
 MODEL_SCHEMA = "model_id bigint, saved_at timestamp, " + ", ".join(
     f"{name} array<double>" for name in WEIGHT_COLUMNS
 )
+_STORED_SCHEMA = f"{MODEL_SCHEMA}, replaces_earlier boolean"
 
 
 class NoModelError(LookupError):
@@ -82,27 +82,35 @@ class ModelStore:
         return _load(at_start.union(later))[::-1]
 
     def save(self, network: Network) -> int:
-        """Store a model in place of all earlier ones, and return its id."""
-        model_id, row = self._next_row(network, F.current_timestamp())
-        replacing(row, self.location).parquet(self.location)
-        return model_id
+        """Store a model in place of all earlier ones, and return its id.
+
+        Nothing is deleted. The new row says that it replaces the others, so a reader finds the old
+        model until that row is committed, and still does if the save fails.
+        """
+        return self._append(network, F.current_timestamp(), replaces=True)
 
     def publish(self, network: Network, saved_at: Column) -> int:
-        """Add a model and keep the earlier ones, so that a running job always finds a model."""
-        model_id, row = self._next_row(network, saved_at)
-        row.write.mode("append").parquet(self.location)
-        return model_id
+        """Add a model and keep the earlier ones, which stay in force for their own times."""
+        return self._append(network, saved_at, replaces=False)
 
-    def _next_row(self, network: Network, saved_at: Column) -> tuple[int, DataFrame]:
-        highest = self._table().select("model_id").orderBy(F.desc("model_id")).first()
+    def _append(self, network: Network, saved_at: Column, replaces: bool) -> int:
+        highest = self._all_rows().select("model_id").orderBy(F.desc("model_id")).first()
+        if highest and highest.model_id is None:
+            raise FileExistsError(f"{self.location} holds a table of something other than models")
         model_id = highest.model_id + 1 if highest else 1
         arrays = (piece.ravel() for layer in network.layers() for piece in layer)
-        row = local_rows(self.spark, [(model_id, None, *arrays)], MODEL_SCHEMA)
-        return model_id, row.withColumn("saved_at", saved_at)
+        row = local_rows(self.spark, [(model_id, None, *arrays, replaces)], _STORED_SCHEMA)
+        row.withColumn("saved_at", saved_at).write.mode("append").parquet(self.location)
+        return model_id
+
+    def _all_rows(self) -> DataFrame:
+        if not storage.exists(self.spark, self.location):
+            return no_rows(self.spark, _STORED_SCHEMA)
+        return self.spark.read.schema(_STORED_SCHEMA).parquet(self.location)
 
     def _table(self) -> DataFrame:
-        if storage.exists(self.spark, self.location):
-            table = self.spark.read.schema(MODEL_SCHEMA).parquet(self.location)
-        else:
-            table = no_rows(self.spark, MODEL_SCHEMA)
+        table = self._all_rows()
+        replacing = table.where("replaces_earlier").select("model_id")
+        if last := replacing.orderBy(F.desc("model_id")).first():
+            table = table.where(F.col("model_id") >= last.model_id)
         return table.withColumn("saved_micros", F.unix_micros("saved_at")).drop("saved_at")

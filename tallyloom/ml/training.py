@@ -24,29 +24,45 @@ from tallyloom.ml.features import (
     magnitude_bands,
 )
 from tallyloom.ml.network import Adam, Network
-from tallyloom.session import core_count, ship_with_tasks
+from tallyloom.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The standard network's hidden layers, and the most passes over the rows that it may take.
+# The standard network's hidden layers.
 HIDDEN_WIDTHS = (12, 8)
-MAX_PASSES = 150
 FOLD = "fold_no"
 
-# The learning rate falls with every pass. Training ends when a pass gains less than this share.
-FIRST_RATE = 0.02
-RATE_DECAY = 0.6
-MIN_IMPROVEMENT = 0.005
+# The copies of one row are dealt out as at most this many weighted rows per shard.
+PIECES_PER_SHARD = 2_000
 
-# While learning, an outlier counts as this far from the mean, so that it cannot swamp a step.
-MAX_DEVIATIONS = 20
 
-# Batches grow with the shard, so that a pass makes at least about this many steps where it can.
-STEPS_PER_PASS = 200
-MIN_BATCH_ROWS = 10
-MAX_BATCH_ROWS = 2_048
-MIN_SHARD_ROWS = 500
-MAX_SHARD_ROWS = 4_000_000
+@dataclass(frozen=True)
+class Schedule:
+    """How to train. With the rows, this alone decides the model: the cluster does not.
+
+    The rows are dealt to `shards`, each of which is one task, so raise that and `batch_rows` for
+    a large table. The `learning_rate` is multiplied by `rate_decay` after each pass. Training
+    ends after `max_passes`, or when `patience` passes in a row have each failed to lower the loss
+    by the share `min_improvement`.
+
+    No value is clipped, so a network sees the same inputs in training and in scoring. The
+    `outlier_share` at either end of a feature has no say in its scale, and a row that lies more
+    than `max_deviations` from the mean weighs less in proportion, so that it cannot swamp a step.
+    """
+
+    shards: int = 8
+    batch_rows: int = 32
+    learning_rate: float = 0.02
+    rate_decay: float = 1.0
+    max_passes: int = 150
+    min_improvement: float = 0.005
+    patience: int = 2
+    outlier_share: float = 0.02
+    max_deviations: float = 20.0
+
+    def __post_init__(self):
+        if min(self.shards, self.batch_rows, self.max_passes, self.patience) < 1:
+            raise ValueError("shards, batch rows, passes and patience must be positive")
 
 
 @dataclass(frozen=True)
@@ -64,17 +80,17 @@ class _Trainee:
     means: np.ndarray
     factors: np.ndarray
     held_out_fold: int | None
-    batch_rows: int
-    loss: float = math.inf
-    finished: bool = False
+    best_loss: float = math.inf
+    stalled_passes: int = 0
 
 
 class _ShardLearner:
     """Mini-batch Adam for one network over the rows of one shard."""
 
-    def __init__(self, trainee: _Trainee, rate: float):
+    def __init__(self, trainee: _Trainee, schedule: Schedule, pass_no: int):
         self.trainee = trainee
-        self.rate = rate
+        self.schedule = schedule
+        self.rate = schedule.learning_rate * schedule.rate_decay**pass_no
         self.network = trainee.network
         self.adam = Adam()
         self.weight = self.loss = 0.0
@@ -83,10 +99,12 @@ class _ShardLearner:
     def feed(self, block: np.ndarray) -> None:
         """Learn from rows of `features..., label, weight, fold`, in whole batches only."""
         rows = block[block[:, -1] != self.trainee.held_out_fold, :-1]
-        scaled = (rows[:, :-2] - self.trainee.means) * self.trainee.factors
-        rows[:, :-2] = scaled.clip(-MAX_DEVIATIONS, MAX_DEVIATIONS)
-        self.waiting = np.concatenate([self.waiting, rows])
-        while len(self.waiting) >= self.trainee.batch_rows:
+        rows[:, :-2] = (rows[:, :-2] - self.trainee.means) * self.trainee.factors
+        farthest = np.abs(rows[:, :-2]).max(axis=1)
+        rows[:, -1] /= np.maximum(farthest / self.schedule.max_deviations, 1)
+        # Beyond this a row's weight is as good as zero, and its sums could overflow.
+        self.waiting = np.concatenate([self.waiting, rows[farthest < 1e150]])
+        while len(self.waiting) >= self.schedule.batch_rows:
             self._step()
 
     def finish(self) -> np.ndarray:
@@ -96,49 +114,50 @@ class _ShardLearner:
         return np.concatenate([[self.weight, self.loss], self.weight * self.network.values])
 
     def _step(self) -> None:
-        batch, self.waiting = np.split(self.waiting, [self.trainee.batch_rows])
+        batch, self.waiting = np.split(self.waiting, [self.schedule.batch_rows])
         loss, gradient = self.network.loss_and_gradient(batch)
-        self.network = self.adam.step(self.network, gradient / self.trainee.batch_rows, self.rate)
+        self.network = self.adam.step(self.network, gradient / self.schedule.batch_rows, self.rate)
         self.weight += batch[:, -1].sum()
         self.loss += loss
 
 
-def _learn(trainees: list[_Trainee], rate: float, blocks: Iterator[np.ndarray]) -> np.ndarray:
-    learners = [_ShardLearner(trainee, rate) for trainee in trainees]
+def _learn(
+    trainees: list[_Trainee], schedule: Schedule, pass_no: int, blocks: Iterator[np.ndarray]
+) -> np.ndarray:
+    learners = [_ShardLearner(trainee, schedule, pass_no) for trainee in trainees]
     for block in blocks:
         for learner in learners:
             learner.feed(block)
     return np.concatenate([learner.finish() for learner in learners])
 
 
-def _one_pass(blocks: Blocks, trainees: list[_Trainee], rate: float) -> Iterator[_Trainee]:
+def _one_pass(
+    blocks: Blocks, trainees: list[_Trainee], schedule: Schedule, pass_no: int
+) -> Iterator[_Trainee]:
     """All networks after one shared scan. Each stops once its loss has ceased to fall."""
-    sums = blocks.sum(partial(_learn, [t for t in trainees if not t.finished], rate))
+    active = [trainee for trainee in trainees if trainee.stalled_passes < schedule.patience]
+    sums = blocks.sum(partial(_learn, active, schedule, pass_no))
     for trainee in trainees:
-        if not trainee.finished:
+        if trainee.stalled_passes < schedule.patience:
             own, sums = np.split(sums, [2 + trainee.network.values.size])
             loss, values = own[1] / own[0], own[2:] / own[0]
+            has_gained = loss < (1 - schedule.min_improvement) * trainee.best_loss
             trainee = replace(
                 trainee,
                 network=trainee.network.with_values(values),
-                loss=loss,
-                finished=not loss < (1 - MIN_IMPROVEMENT) * trainee.loss,
+                best_loss=min(loss, trainee.best_loss),
+                stalled_passes=0 if has_gained else trainee.stalled_passes + 1,
             )
         yield trainee
 
 
-def _batch_rows(shard_rows: int) -> int:
-    return min(max(shard_rows // STEPS_PER_PASS, MIN_BATCH_ROWS), MAX_BATCH_ROWS)
-
-
 def _shuffled(rows: DataFrame, shards: int) -> DataFrame:
     """Deal rows to shards by a hash of their content, so that input order has no influence.
 
     Equal rows are counted first. Their weight is then spread over all shards, not piled into one.
     """
     content = [*LABELLED_COLUMNS, FOLD]
-    most_pieces = min(shards * STEPS_PER_PASS * MIN_BATCH_ROWS, MAX_SHARD_ROWS)
-    pieces = F.least("copies", F.lit(most_pieces))
+    pieces = F.least("copies", F.lit(shards * PIECES_PER_SHARD))
     return (
         rows.groupBy(*content)
         .agg(F.count("*").alias("copies"))
@@ -154,12 +173,13 @@ def _shuffled(rows: DataFrame, shards: int) -> DataFrame:
 
 
 def fit_networks(
-    rows: DataFrame, recipes: Sequence[Recipe], max_passes: int = MAX_PASSES
+    rows: DataFrame, recipes: Sequence[Recipe], schedule: Schedule = Schedule()
 ) -> list[Network]:
     """Train several networks on usable rows, sharing every scan among them.
 
     Features are standardised for training. The scaling is folded into the first layer, so the
-    networks take raw features.
+    networks take raw features. A network does not depend on the other recipes or on its own
+    held-out rows.
     """
     if FOLD not in rows.columns:
         rows = rows.withColumn(FOLD, F.lit(0))
@@ -168,32 +188,25 @@ def fit_networks(
     if any(own.empty for own in own_bands):
         raise NothingToLearnError("there are no usable rows to train on")
 
-    scalings = [Scaling.without_outliers(own) for own in own_bands]
-    row_count = max(scaling.row_count for scaling in scalings)
-    shards = max(
-        min(core_count(rows.sparkSession), math.ceil(row_count / MIN_SHARD_ROWS)),
-        math.ceil(row_count / MAX_SHARD_ROWS),
-    )
+    scalings = [Scaling.without_outliers(own, schedule.outlier_share) for own in own_bands]
     trainees = [
         _Trainee(
             Network.initial((len(FEATURES), *recipe.hidden_widths, 1), recipe.seed),
             np.array(scaling.means),
             scaling.factors,
             recipe.held_out_fold,
-            _batch_rows(scaling.row_count // shards),
         )
         for recipe, scaling in zip(recipes, scalings)
     ]
-    # A small table makes few steps per pass, so its rate has to fall more slowly.
-    decay = RATE_DECAY ** min(1.0, row_count / (shards * MIN_SHARD_ROWS))
-    with Blocks(_shuffled(rows, shards), [*LABELLED_COLUMNS, "weight", FOLD], shards) as blocks:
-        for pass_no in range(max_passes):
-            if all(trainee.finished for trainee in trainees):
+    shuffled = _shuffled(rows, schedule.shards)
+    with Blocks(shuffled, [*LABELLED_COLUMNS, "weight", FOLD], schedule.shards) as blocks:
+        for pass_no in range(schedule.max_passes):
+            if all(trainee.stalled_passes >= schedule.patience for trainee in trainees):
                 break
-            trainees = list(_one_pass(blocks, trainees, FIRST_RATE * decay**pass_no))
+            trainees = list(_one_pass(blocks, trainees, schedule, pass_no))
     return [trainee.network.with_scaling(trainee.means, trainee.factors) for trainee in trainees]
 
 
-def fit_network(rows: DataFrame, max_passes: int = MAX_PASSES) -> Network:
+def fit_network(rows: DataFrame, schedule: Schedule = Schedule()) -> Network:
     """Train the standard network on usable rows."""
-    return fit_networks(rows, [Recipe()], max_passes)[0]
+    return fit_networks(rows, [Recipe()], schedule)[0]
