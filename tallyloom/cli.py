@@ -21,8 +21,10 @@ from tallyloom.jobs import (
     ingest,
     leaderboards,
     live_boards,
+    live_windows,
     model_selection,
     prediction,
+    quarantine,
     reports,
     retraining,
     serving,
@@ -43,7 +45,9 @@ _JOB_MODULES = (
     topics,
     leaderboards,
     live_boards,
+    live_windows,
     backfill,
+    quarantine,
     activity,
     tables,
     split,

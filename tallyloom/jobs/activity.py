@@ -11,11 +11,12 @@ from tallyloom.operators import ingest
 from tallyloom.operators.activity import counts_per_window, with_user_activity
 from tallyloom.operators.scores import having
 from tallyloom.operators.split import assign_train_test
+from tallyloom.sinks.files import own_output
 from tallyloom.sinks.parts import PartFolder
 from tallyloom.sources.files import stream_lines
 from tallyloom.sources.topics import open_input, open_topic
 from tallyloom.storage import materialize
-from tallyloom.streaming.runner import StreamingJob, StreamOptions
+from tallyloom.streaming.runner import UNTIL_IDLE, StreamingJob, StreamOptions
 from tallyloom.streaming.triggers import count_milestones
 from tallyloom.streaming.windows import at_end_of_input
 
@@ -34,7 +35,8 @@ def activity_files(
 ) -> Report:
     """Stream a finite set of JSON sensor files into counts per user, activity and window.
 
-    No reading is late, so the counts are written when the input ends.
+    No reading is late, so the counts are final only when the input ends. Until then, the counts
+    so far replace the earlier ones whenever no input is pending.
     """
     parsed = ingest.parse_activity_lines(stream_lines(spark, source, options.files_per_batch))
     job = StreamingJob(spark, checkpoint, options.until)
@@ -52,10 +54,10 @@ def activity_topics(
     topic: str | None = None,
     subscription: str | None = None,
     every: int = 100,
-    options: StreamOptions = StreamOptions(),
+    options: StreamOptions = UNTIL_IDLE,
 ) -> Report:
     """Read sensor messages and publish `user_activity: count` after every so many readings."""
-    source, checkpoint = open_input(spark, topic, subscription)
+    source, checkpoint = open_input(spark, topic, subscription, rejects, output_topic)
     messages = ingest.decode_messages(source.stream(options.files_per_batch))
     job = StreamingJob(spark, checkpoint, options.until)
     intake = Intake(job, ingest.parse_activity_lines(messages), ["user_name", "activity"], rejects)
@@ -83,7 +85,9 @@ def recognise_activities(spark: SparkSession, lines: Lines, output: str, model:
         "readings",
     )
     readings = having(readings, *ingest.MOTION_AXES)
-    fit_activity_model(readings.where("trains")).write().overwrite().save(model)
+    fitted = fit_activity_model(readings.where("trains"))
+    with own_output(spark, model):
+        fitted.write().overwrite().save(model)
 
     labelled = PipelineModel.load(model).transform(readings.where("NOT trains"))
     labelled = labelled.select(*ids, "activity", "predicted_activity")

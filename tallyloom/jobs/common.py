@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.ingest import accepted, is_rejected, rejected
 from tallyloom.sinks.files import write_records
-from tallyloom.sinks.parts import PartFolder
-from tallyloom.sources.files import read_lines, read_parquet, read_records
+from tallyloom.sinks.parts import Part, PartFolder
+from tallyloom.sources.files import read_lines, read_numbered_lines, read_parquet, read_records
+from tallyloom.streaming.gates import Gate
 from tallyloom.streaming.runner import StreamingJob
 
 # DataFrames that the command line reads from the paths it is given.
 Lines = Annotated[DataFrame, read_lines]
+NumberedLines = Annotated[DataFrame, read_numbered_lines]
 Table = Annotated[DataFrame, read_parquet]
 
-RAW_LINE = ("arrived_at", "line")
+RAW_LINE = ("arrived_at", "delivered_by", "line")
 RAW_MESSAGE = ("topic", "message_id", "published_at", "payload")
 
 
@@ -38,20 +40,36 @@ def written(rows: DataFrame, folder: str, file_format: str = "json") -> DataFram
     return read_records(rows.sparkSession, folder, rows.schema, file_format)
 
 
+def late_folder(beside: str) -> str:
+    """Where a job keeps the rows that its gate has marked: a hidden folder of another output."""
+    return f"{beside}/_late/rows"
+
+
 class Intake:
     """The start of a streaming job: input is parsed once, and what is rejected is kept."""
 
-    def __init__(self, job: StreamingJob, parsed: DataFrame, columns: Sequence[str], rejects: str):
-        """Make `events` the stream of accepted rows with these columns."""
+    def __init__(
+        self,
+        job: StreamingJob,
+        parsed: DataFrame,
+        columns: Sequence[str],
+        rejects: str,
+        gate: Gate | None = None,
+    ):
+        """Make `events` the stream of accepted rows with these columns and the gate's flags."""
         raw = RAW_MESSAGE if "payload" in parsed.columns else RAW_LINE
-        raw_if_rejected = F.when(is_rejected(), F.struct(*raw)).alias("raw")
-        shared = job.share(parsed.select("status", *columns, raw_if_rejected))
-        self.events = accepted(shared).drop("status", "raw")
-
-        quarantined = rejected(shared, ["raw.*"])
-        self._quarantine = PartFolder(job.spark, rejects, quarantined.schema.toDDL())
-        job.add("rejects", quarantined, self._quarantine.write)
+        raw = [name for name in raw if name in parsed.columns]
+        rows = parsed.select("status", *columns, F.when(is_rejected(), F.struct(*raw)).alias("raw"))
+        self._gate = gate
+        self._quarantine = PartFolder(
+            job.spark, rejects, rejected(parsed, raw).schema.toNullable().toDDL()
+        )
+        self.events = accepted(job.share(rows, self._keep_rejects, gate=gate)).drop("status", "raw")
 
     def figures(self) -> dict[str, int]:
-        """The number of lines or messages rejected so far, in this and earlier runs."""
-        return {"num_parse_errors": self._quarantine.read().count()}
+        """The numbers of rejected lines and of rows that the gate marked, over all runs."""
+        figures = {"num_parse_errors": self._quarantine.read().count()}
+        return figures | self._gate.figures() if self._gate else figures
+
+    def _keep_rejects(self, batch: DataFrame, part: Part) -> None:
+        self._quarantine.write(rejected(batch, ["raw.*"]), part)

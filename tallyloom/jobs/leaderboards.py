@@ -2,12 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import key_value_line
 from tallyloom.functions.times import MINUTE, time_text
-from tallyloom.jobs.common import Intake, Report
+from tallyloom.jobs.common import Intake, Report, late_folder
 from tallyloom.operators import scores
 from tallyloom.operators.ingest import accepted, decode_messages, parse_game_lines, rejected
 from tallyloom.operators.panes import PaneRule
@@ -18,13 +18,15 @@ from tallyloom.sinks.parts import PartFolder, PartTable, conform
 from tallyloom.sources.files import Paths, read_lines, read_records, stream_lines
 from tallyloom.sources.topics import open_input, open_topic
 from tallyloom.streaming import triggers, windows
-from tallyloom.streaming.runner import PLACE, Emissions, Sink, StreamingJob, StreamOptions
+from tallyloom.streaming.gates import ArrivalClock
+from tallyloom.streaming.outputs import Emissions, Sink
+from tallyloom.streaming.runner import PLACE, UNTIL_IDLE, StreamingJob, StreamOptions
 
 TEAM_SCHEMA = "team string, total_score bigint, window_start string, processing_time string"
 USER_SCHEMA = "`user` string, total_score bigint"
 
 # Files have no order, so panes written to them also carry their index.
-TEAM_PANE_SCHEMA = f"{TEAM_SCHEMA}, pane_index bigint, timing string"
+TEAM_PANE_SCHEMA = f"{TEAM_SCHEMA}, pane_index bigint, timing string, event_count bigint"
 USER_PANE_SCHEMA = f"{USER_SCHEMA}, pane_index bigint"
 USER_WINDOW_SCHEMA = f"{USER_SCHEMA}, window_start string"
 EXACT_TOTAL_SCHEMA = "team string, event_count bigint, total_score bigint, repeats_ignored bigint"
@@ -33,11 +35,19 @@ _ARRIVAL_ORDER = ("arrived_at", "line_id", PLACE)
 
 
 def _start_from(
-    lines: DataFrame, checkpoint: str, rejects: str, options: StreamOptions
+    lines: DataFrame,
+    checkpoint: str,
+    rejects: str,
+    options: StreamOptions,
+    deadline: Column | None = None,
 ) -> tuple[StreamingJob, Intake]:
-    job = StreamingJob(lines.sparkSession, checkpoint, options.until)
+    """With a `deadline` for team events, those that miss it are kept beside the rejects."""
+    spark, late = lines.sparkSession, late_folder(rejects)
+    job, clock = StreamingJob(spark, checkpoint, options.until), None
+    if deadline is not None:
+        clock = ArrivalClock(spark, checkpoint, late, deadline, options.disorder_seconds)
     columns = ["user_name", "team", "score", "event_time", "arrived_at", "line_id"]
-    return job, Intake(job, parse_game_lines(lines), columns, rejects)
+    return job, Intake(job, parse_game_lines(lines), columns, rejects, clock)
 
 
 def _add_team_panes(
@@ -56,7 +66,11 @@ def _user_panes(events: DataFrame, every: int, flush: bool) -> Emissions:
 
 
 def _as_messages(name: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda totals: totals.select(key_value_line(name, "total_score").alias("message"))
+    return lambda totals: totals.withColumn("message", key_value_line(name, "total_score"))
+
+
+def _both_boards(teams: DataFrame, users: DataFrame, intake: Intake) -> Report:
+    return Report({"teams": teams, "users": users}, {"dropped_rows": 0} | intake.figures())
 
 
 def leaderboard_panes(
@@ -71,15 +85,24 @@ def leaderboard_panes(
     stamped: bool = False,
     options: StreamOptions = StreamOptions(),
 ) -> Report:
-    """Stream game logs into early, on-time and late team results, and running user totals."""
+    """Stream game logs into early, on-time and late team results, and running user totals.
+
+    Only `stamped` logs say when an event arrived. In plain ones nothing is late, whatever the age
+    and order of the files: their windows stay open until the input ends.
+    """
     lines = stream_lines(spark, source, options.files_per_batch, stamped)
-    job, intake = _start_from(lines, checkpoint, rejects, options)
+    deadline = scores.closing_time(rule.window_seconds, rule.lateness_seconds) if stamped else None
+    job, intake = _start_from(lines, checkpoint, rejects, options, deadline)
     teams = PartFolder(spark, team_output, TEAM_PANE_SCHEMA, "json")
     users = PartFolder(spark, user_output, USER_PANE_SCHEMA, "json")
-    _add_team_panes(job, intake.events, rule, options, teams.write)
+    if stamped:
+        _add_team_panes(job, intake.events, rule, options, teams.write)
+    else:
+        panes = triggers.panes_until_the_end(intake.events, "team", _ARRIVAL_ORDER, rule)
+        job.add("teams", panes.transform(scores.team_records), teams.write)
     job.add("users", _user_panes(intake.events, user_every, flush=True), users.write)
     job.run()
-    return Report({"teams": teams.read(), "users": users.read()}, intake.figures())
+    return _both_boards(teams.read(), users.read(), intake)
 
 
 def leaderboard_plain(
@@ -96,7 +119,8 @@ def leaderboard_plain(
 ) -> Report:
     """Stream a finite set of game logs into one total per team and window, and user totals.
 
-    No event is late, so the team totals are written when the input ends.
+    No event is late, so the team totals are final only when the input ends. Until then, the totals
+    so far replace the earlier ones whenever no input is pending.
     """
     lines = stream_lines(spark, source, options.files_per_batch, stamped)
     job, intake = _start_from(lines, checkpoint, rejects, options)
@@ -107,7 +131,7 @@ def leaderboard_plain(
     job.add("teams", windows.at_end_of_input(totals).transform(scores.team_records), teams.write)
     job.add("users", _user_panes(intake.events, user_every, flush=True), users.write)
     job.run()
-    return Report({"teams": teams.read(), "users": users.read()}, intake.figures())
+    return _both_boards(teams.read(), users.read(), intake)
 
 
 def leaderboard_sliding(
@@ -151,24 +175,26 @@ def leaderboard_topics(
     subscription: str | None = None,
     window_seconds: int = 5,
     user_every: int = 10,
-    options: StreamOptions = StreamOptions(),
+    options: StreamOptions = UNTIL_IDLE,
 ) -> Report:
     """Read game messages and publish `name: total` for team windows and running user totals.
 
     A team's window is published once, at its end. Events that arrive after that are dropped.
     """
-    source, checkpoint = open_input(spark, topic, subscription)
+    source, checkpoint = open_input(spark, topic, subscription, rejects, team_topic, user_topic)
     lines = decode_messages(source.stream(options.files_per_batch))
-    job, intake = _start_from(lines, checkpoint, rejects, options)
+    deadline = scores.closing_time(window_seconds)
+    job, intake = _start_from(lines, checkpoint, rejects, options, deadline)
     on_time = scores.in_fixed_windows(intake.events, window_seconds).where(scores.arrived_in_time())
     timed = windows.on_arrival_clock(on_time, "closes_at", options.disorder_seconds)
     team_totals = windows.once_closed(scores.sum_scores(timed, "team", "window_start", "closes_at"))
     user_totals = _user_panes(intake.events, user_every, flush=False)
     teams, users = open_topic(spark, team_topic), open_topic(spark, user_topic)
-    job.add("teams", team_totals.transform(_as_messages("team")), teams.publish)
+    publish_once = job.without_repeats("teams", teams.publish)
+    job.add("teams", team_totals.transform(_as_messages("team")), publish_once)
     job.add("users", user_totals.transform(_as_messages("user")), users.publish)
     job.run()
-    return Report({"teams": teams.read(), "users": users.read()}, intake.figures())
+    return _both_boards(teams.read(), users.read(), intake)
 
 
 def leaderboard_tables(
@@ -179,18 +205,19 @@ def leaderboard_tables(
     subscription: str | None = None,
     rule: PaneRule = PaneRule(3 * MINUTE, 6 * MINUTE),
     user_every: int = 10,
-    options: StreamOptions = StreamOptions(),
+    options: StreamOptions = UNTIL_IDLE,
 ) -> Report:
     """Read game messages and append every pane to `<table>_teams` and `<table>_users`."""
-    source, checkpoint = open_input(spark, topic, subscription)
+    source, checkpoint = open_input(spark, topic, subscription, rejects, table)
     lines = decode_messages(source.stream(options.files_per_batch))
-    job, intake = _start_from(lines, checkpoint, rejects, options)
+    deadline = scores.closing_time(rule.window_seconds, rule.lateness_seconds)
+    job, intake = _start_from(lines, checkpoint, rejects, options, deadline)
     teams = PartTable(spark, f"{table}_teams", TEAM_SCHEMA)
     users = PartTable(spark, f"{table}_users", USER_SCHEMA)
     _add_team_panes(job, intake.events, rule, options, teams.write)
     job.add("users", _user_panes(intake.events, user_every, flush=False), users.write)
     job.run()
-    return Report({"teams": teams.read(), "users": users.read()}, intake.figures())
+    return _both_boards(teams.read(), users.read(), intake)
 
 
 def team_totals(
@@ -199,10 +226,10 @@ def team_totals(
     rejects: str,
     topic: str | None = None,
     subscription: str | None = None,
-    options: StreamOptions = StreamOptions(),
+    options: StreamOptions = UNTIL_IDLE,
 ) -> Report:
     """Keep all-time team totals in which each game message counts once, however often it comes."""
-    source, checkpoint = open_input(spark, topic, subscription)
+    source, checkpoint = open_input(spark, topic, subscription, rejects, table)
     lines = decode_messages(source.stream(options.files_per_batch))
     job, identity = StreamingJob(spark, checkpoint, options.until), ["topic", "message_id"]
     intake = Intake(job, parse_game_lines(lines), [*identity, "team", "score"], rejects)

@@ -1,10 +1,10 @@
 """Boards kept up to date from a folder of parsed game events, which arrive as Parquet files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.times import HOUR, MINUTE
-from tallyloom.jobs.common import Report
+from tallyloom.functions.times import HOUR, MINUTE, plus_seconds
+from tallyloom.jobs.common import Report, late_folder
 from tallyloom.jobs.leaderboards import TEAM_SCHEMA
 from tallyloom.operators import scores
 from tallyloom.operators.lateness import too_late
@@ -14,10 +14,10 @@ from tallyloom.sinks.parts import Part, PartFolder
 from tallyloom.sources.files import stream_files
 from tallyloom.streaming import triggers, windows
 from tallyloom.streaming.event_watermark import EventWatermark
+from tallyloom.streaming.gates import ArrivalClock
 from tallyloom.streaming.periodic import CarriedTotals, ended_periods
 from tallyloom.streaming.runner import StreamingJob, StreamOptions
 from tallyloom.streaming.sessions import sessions
-from tallyloom.streaming.short_windows import ShortWindowTotals
 
 EVENT_SCHEMA = (
     "event_id bigint, user_name string, team string, score bigint, "
@@ -35,10 +35,17 @@ def _events(spark: SparkSession, source: str, options: StreamOptions, key: str)
     return scores.having(events, key, "score")
 
 
-def _until_closed(windowed: DataFrame, options: StreamOptions) -> DataFrame:
-    """Drop the events that are too late, and let state be forgotten when its window closes."""
-    in_time = windowed.where(scores.arrived_in_time())
-    return windows.on_arrival_clock(in_time, "closes_at", options.disorder_seconds)
+def _on_the_clock(
+    job: StreamingJob,
+    events: DataFrame,
+    output: str,
+    options: StreamOptions,
+    deadline: Column | None = None,
+) -> tuple[DataFrame, ArrivalClock]:
+    """The events behind a gate, which keeps the late and overtaken ones beside the output."""
+    late = late_folder(output)
+    clock = ArrivalClock(job.spark, job.checkpoint, late, deadline, options.disorder_seconds)
+    return job.share(events, gate=clock), clock
 
 
 def tumbling_team_scores(
@@ -69,8 +76,13 @@ def current_team_board(
 ) -> Report:
     """Keep one row per team and window, which each newer total replaces until the window closes."""
     events = _events(spark, source, options, "team")
+    job = StreamingJob(spark, checkpoint, options.until)
+    deadline = scores.closing_time(window_seconds, lateness_seconds)
+    events, clock = _on_the_clock(job, events, table, options, deadline)
+    windowed = scores.in_fixed_windows(events, window_seconds, lateness_seconds)
+    in_time = windowed.where(scores.arrived_in_time())
     totals = (
-        _until_closed(scores.in_fixed_windows(events, window_seconds, lateness_seconds), options)
+        windows.on_arrival_clock(in_time, "closes_at", options.disorder_seconds)
         .groupBy(*_TEAM_WINDOW, "closes_at")
         .agg(
             F.count("*").alias("event_count"),
@@ -79,9 +91,8 @@ def current_team_board(
         )
     )
     board = KeyedTable(spark, table, _TEAM_WINDOW, f"{_TEAM_TOTALS}, last_arrival timestamp")
-    job = StreamingJob(spark, checkpoint, options.until)
     job.add("totals", windows.on_every_change(totals), board.write).run()
-    return Report({"board": board.read()})
+    return Report({"board": board.read()}, clock.figures())
 
 
 def audited_team_board(
@@ -94,17 +105,22 @@ def audited_team_board(
     lateness_seconds: int = 10 * MINUTE,
     options: StreamOptions = StreamOptions(),
 ) -> Report:
-    """Keep team totals per window, and set aside the events that come after it has closed."""
+    """Keep team totals per window, and set aside the events that come after it has closed.
+
+    That is a test on each event alone, so the order of the input does not matter.
+    """
     events = _events(spark, source, options, "team")
     windowed = scores.in_fixed_windows(events, window_seconds, lateness_seconds)
-    totals = scores.sum_scores(_until_closed(windowed, options), *_TEAM_WINDOW, "closes_at")
     board = KeyedTable(spark, table, _TEAM_WINDOW, _TEAM_TOTALS)
     dropped = PartFolder(
         spark, dropped_output, f"{EVENT_SCHEMA}, window_start timestamp, overdue_ms bigint"
     )
-    job = StreamingJob(spark, checkpoint, options.until)
-    job.add("totals", windows.on_every_change(totals), board.write)
-    job.add("dropped", too_late(windowed), dropped.write).run()
+
+    def add_batch(batch: DataFrame, part: Part) -> None:
+        board.add(scores.sum_scores(batch.where(scores.arrived_in_time()), *_TEAM_WINDOW), part)
+        dropped.write(too_late(batch), part)
+
+    StreamingJob(spark, checkpoint, options.until).add("events", windowed, add_batch).run()
     outputs = {"board": board.read(), "dropped": dropped.read()}
     return Report(outputs, {"dropped_rows": outputs["dropped"].count()})
 
@@ -156,14 +172,16 @@ def team_pane_log(
 ) -> Report:
     """Log every early, on-time and late result of each team's windows."""
     events = _events(spark, source, options, "team")
+    job = StreamingJob(spark, checkpoint, options.until)
+    deadline = scores.closing_time(rule.window_seconds, rule.lateness_seconds)
+    events, clock = _on_the_clock(job, events, output, options, deadline)
     by_count, by_time = triggers.window_panes(
         events, "team", ARRIVAL_ORDER, rule, options.disorder_seconds
     )
     schema = f"team string, window_start timestamp, pane_index bigint, timing string, {_TOTALS}"
     log = PartFolder(spark, output, schema)
-    job = StreamingJob(spark, checkpoint, options.until)
     job.add("by_count", by_count, log.write).add("by_time", by_time, log.write).run()
-    return Report({"panes": log.read()})
+    return Report({"panes": log.read()}, clock.figures())
 
 
 def top_team_boards(
@@ -177,40 +195,46 @@ def top_team_boards(
 ) -> Report:
     """Publish the all-time leading teams at the end of every period of arrival."""
     events = _events(spark, source, options, "team")
+    job = StreamingJob(spark, checkpoint, options.until)
+    events, clock = _on_the_clock(job, events, output, options)
     periods = ended_periods(events, "team", period_seconds, options.disorder_seconds)
     totals = CarriedTotals(spark, f"{checkpoint}/totals", "team")
     schema = "as_of timestamp, place int, team string, total_score bigint"
     boards = PartFolder(spark, output, schema)
 
     def publish(ended: DataFrame, part: Part) -> None:
-        boards.write(totals.leaders(ended, places).withColumnRenamed("period_end", "as_of"), part)
+        leaders = totals.leaders(ended, period_seconds, places)
+        boards.write(leaders.withColumnRenamed("period_end", "as_of"), part)
 
-    job = StreamingJob(spark, checkpoint, options.until)
     job.add("periods", periods, publish, totals.carry).run()
-    return Report({"boards": boards.read()})
+    return Report({"boards": boards.read()}, clock.figures())
 
 
 def sliding_user_scores(
     spark: SparkSession,
     source: str,
-    output: str,
+    table: str,
     checkpoint: str,
     window_seconds: int = 30,
     step_seconds: int = 5,
     lateness_seconds: int = 30,
     options: StreamOptions = StreamOptions(),
 ) -> Report:
-    """Write each user's total in every sliding window, once that window has closed."""
+    """Keep each user's total in every sliding window, of the events that came before it closed.
+
+    Each micro-batch adds its own sums to the table, so the order of the input does not matter.
+    """
     events = _events(spark, source, options, "user_name")
     windowed = scores.in_sliding_windows(events, window_seconds, step_seconds, lateness_seconds)
-    log = PartFolder(spark, output, f"user_name string, window_start timestamp, {_TOTALS}")
-    totals = ShortWindowTotals(
-        spark, f"{checkpoint}/open", "user_name", log.write, options.disorder_seconds
-    )
+    schema = f"user_name string, window_start timestamp, {_TOTALS}"
+    totals = KeyedTable(spark, table, ["user_name", "window_start"], schema)
+
+    def add_batch(batch: DataFrame, part: Part) -> None:
+        totals.add(scores.sum_scores(batch, *totals.keys), part)
+
     job = StreamingJob(spark, checkpoint, options.until)
-    job.add("totals", windowed.where(scores.arrived_in_time()), totals.write, at_end=totals.close)
-    job.run()
-    return Report({"totals": log.read()})
+    job.add("totals", windowed.where(scores.arrived_in_time()), add_batch).run()
+    return Report({"totals": totals.read()})
 
 
 def running_user_scores(
@@ -242,6 +266,8 @@ def periodic_user_scores(
 ) -> Report:
     """At the end of every period of arrival, write the all-time totals of its active users."""
     events = _events(spark, source, options, "user_name")
+    job = StreamingJob(spark, checkpoint, options.until)
+    events, clock = _on_the_clock(job, events, output, options)
     periods = ended_periods(events, "user_name", period_seconds, options.disorder_seconds)
     totals = CarriedTotals(spark, f"{checkpoint}/totals", "user_name")
     schema = "user_name string, emitted_at timestamp, new_events bigint, total_score bigint"
@@ -251,9 +277,8 @@ def periodic_user_scores(
         names = {"period_end": "emitted_at", "event_count": "new_events"}
         log.write(totals.all_time(ended).withColumnsRenamed(names), part)
 
-    job = StreamingJob(spark, checkpoint, options.until)
     job.add("periods", periods, publish, totals.carry).run()
-    return Report({"totals": log.read()})
+    return Report({"totals": log.read()}, clock.figures())
 
 
 def user_sessions(
@@ -267,8 +292,11 @@ def user_sessions(
 ) -> Report:
     """Write each user's play sessions, once no delayed event can extend or join them."""
     events = _events(spark, source, options, "user_name")
+    job = StreamingJob(spark, checkpoint, options.until)
+    deadline = plus_seconds("event_time", lateness_seconds)
+    events, clock = _on_the_clock(job, events, output, options, deadline)
     found = sessions(events, "user_name", gap_seconds, lateness_seconds, options.disorder_seconds)
     schema = f"user_name string, session_start timestamp, session_end timestamp, {_TOTALS}"
     log = PartFolder(spark, output, schema)
-    StreamingJob(spark, checkpoint, options.until).add("sessions", found, log.write).run()
-    return Report({"sessions": log.read()})
+    job.add("sessions", found, log.write).run()
+    return Report({"sessions": log.read()}, clock.figures())

@@ -2,20 +2,21 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.times import DAY, window_start
 from tallyloom.jobs.common import Report
-from tallyloom.jobs.tables import apply_table_requests
 from tallyloom.ml.features import FEATURES, NothingToLearnError, by_position, usable_rows
 from tallyloom.ml.metrics import evaluate, score_with_each
 from tallyloom.ml.store import ModelStore
-from tallyloom.ml.training import fit_network
-from tallyloom.session import cached, local_rows
+from tallyloom.ml.training import Schedule, fit_network
+from tallyloom.session import cached, local_rows, no_rows
 from tallyloom.sinks.parts import Part, PartFolder
 from tallyloom.sources.files import stream_files
 from tallyloom.streaming.runner import StreamingJob, StreamOptions
-from tallyloom.tables.store import TrainingTables, UnknownTableError
+from tallyloom.tables.journal import RequestJournal, open_journal
+from tallyloom.tables.store import UnknownTableError
 
 TABLE_REQUEST_SCHEMA = (
     "request_id bigint, received_at timestamp, http_method string, table_name string, body string"
@@ -31,7 +32,9 @@ _CANDIDATE, _SERVED = 0, 1
 _LOG = logging.getLogger(__name__)
 
 
-def challenge(rows: DataFrame, store: ModelStore, as_of_micros: int) -> DataFrame:
+def challenge(
+    rows: DataFrame, store: ModelStore, as_of_micros: int, schedule: Schedule = Schedule()
+) -> DataFrame:
     """Train a candidate on usable rows, publish it if it beats the served model, and say so.
 
     Rows are held out by a hash of their features. So a row never changes sides as the table
@@ -44,7 +47,8 @@ def challenge(rows: DataFrame, store: ModelStore, as_of_micros: int) -> DataFram
         raise NothingToLearnError("too few rows to both train and judge a model")
 
     served = store.in_force(as_of_micros, as_of_micros)
-    networks = {_CANDIDATE: fit_network(training), **{_SERVED: model.network for model in served}}
+    networks = {_SERVED: model.network for model in served}
+    networks[_CANDIDATE] = fit_network(training, schedule)
     scored = evaluate(score_with_each(test, networks), "model_id")
     fits = {fit.model_id: fit for fit in scored.collect()}
     candidate, served_loss = fits[_CANDIDATE], fits[_SERVED].loss if served else None
@@ -66,30 +70,43 @@ def retrain_continuously(
     output: str,
     checkpoint: str,
     location: str | None = None,
+    period_seconds: int = DAY,
+    schedule: Schedule = Schedule(),
     options: StreamOptions = StreamOptions(),
 ) -> Report:
-    """Apply a stream of table requests, and challenge the served model after appends to `table`.
+    """Apply a stream of table requests, and challenge the served model once per period.
 
-    A promoted model is in force from the time of the last request it has learnt from. Training is
-    deterministic, so a retried micro-batch ties with its own model and does not publish it again.
+    That happens for each period of `received_at` with appends to `table`, when the next period
+    begins or the input ends, and so at the same points however the stream is cut into batches. A
+    promoted model is in force from the time of the last request it has learnt from. Training is
+    deterministic, so a retried challenge ties with its own model and does not publish it again.
     """
     store, decisions = ModelStore(spark, model), PartFolder(spark, output, DECISION_SCHEMA)
-    is_append = (F.col("table_name") == table) & (F.col("http_method") == "PUT")
-    last_received = F.max(F.unix_micros("received_at"))
+    is_append = (F.col("table_name") == table) & (F.col("outcome") == "appended")
+    period = F.unix_micros(window_start("received_at", period_seconds))
 
-    def handle(batch: DataFrame, part: Part) -> None:
-        session = batch.sparkSession
-        with cached(batch):
-            apply_table_requests(session, batch, database, location)
-            as_of_micros = batch.where(is_append).agg(last_received).first()[0]
-        if as_of_micros is None:
+    def decide(journal: RequestJournal, is_due: Column) -> None:
+        appends = journal.outcomes().where(is_append & is_due)
+        as_of_micros = appends.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        if as_of_micros is None or str(as_of_micros) in decisions.names():
             return
         try:
-            rows = usable_rows(by_position(TrainingTables(session, database).read(table)))
-            decisions.write(challenge(rows, store, as_of_micros), part)
+            rows = usable_rows(by_position(journal.tables.read(table)))
+            decision = challenge(rows, store, as_of_micros, schedule)
         except (UnknownTableError, NothingToLearnError) as reason:
-            _LOG.info("no retraining in batch %d: %s", part.batch_id, reason)
+            _LOG.info("no retraining: %s", reason)
+            decision = no_rows(spark, DECISION_SCHEMA)
+        decisions.write_once(decision, str(as_of_micros))
+
+    def handle(batch: DataFrame, _: Part) -> None:
+        journal = open_journal(batch.sparkSession, database, location)
+        with cached(batch):
+            for (start,) in sorted(batch.select(period).dropna().distinct().collect()):
+                decide(journal, period < start)
+                journal.apply(batch.where(period == start))
 
     requests = stream_files(spark, source, "parquet", TABLE_REQUEST_SCHEMA, options.files_per_batch)
     StreamingJob(spark, checkpoint, options.until).add("requests", requests, handle).run()
+    if options.until == "end":
+        decide(open_journal(spark, database, location), F.lit(True))
     return Report({"decisions": decisions.read()})

@@ -17,7 +17,8 @@ from tallyloom.session import cached
 from tallyloom.sinks.keyed_table import KeyedTable
 from tallyloom.sinks.parts import Part, PartFolder
 from tallyloom.sources.files import stream_files
-from tallyloom.streaming.runner import Emissions, StreamingJob, StreamOptions
+from tallyloom.streaming.outputs import Emissions
+from tallyloom.streaming.runner import StreamingJob, StreamOptions
 from tallyloom.streaming.triggers import first_deliveries
 
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp, model_name string, body string"

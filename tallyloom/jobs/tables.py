@@ -10,7 +10,7 @@ from tallyloom.jobs.common import Report, Table
 from tallyloom.sinks.files import write_lines
 from tallyloom.sinks.parts import quoted
 from tallyloom.sources.files import Paths, read_json_arrays
-from tallyloom.tables.journal import RequestJournal
+from tallyloom.tables.journal import open_journal
 from tallyloom.tables.store import ID, TrainingTables
 
 
@@ -49,7 +49,6 @@ def apply_table_requests(
 
     A database that does not exist yet is created under `location`, or in the warehouse folder.
     """
-    tables = TrainingTables(spark, database, location and f"{location}/tables")
-    journal = RequestJournal(tables, location and f"{location}/journal")
+    journal = open_journal(spark, database, location)
     journal.apply(requests)
     return Report({"outcomes": journal.outcomes()})

@@ -12,7 +12,7 @@ from tallyloom.sinks.keyed_table import KeyedTable
 from tallyloom.sinks.parts import Part, PartFolder, PartTable
 from tallyloom.sources.files import stream_lines
 from tallyloom.sources.topics import MESSAGE_SCHEMA, open_input, open_topic, subscribe
-from tallyloom.streaming.runner import StreamingJob, StreamOptions
+from tallyloom.streaming.runner import UNTIL_IDLE, StreamingJob, StreamOptions
 from tallyloom.streaming.triggers import first_deliveries
 
 LANDED_SCHEMA = f"{MESSAGE_SCHEMA}, byte_count int, message string"
@@ -44,7 +44,7 @@ def files_to_topic(
 
 
 def drain_topics(
-    spark: SparkSession, subscription: str, table: str, options: StreamOptions = StreamOptions()
+    spark: SparkSession, subscription: str, table: str, options: StreamOptions = UNTIL_IDLE
 ) -> Report:
     """Land each pending message of a subscription once in a table, with its raw payload."""
     source, checkpoint = open_input(spark, None, subscription)
@@ -66,10 +66,10 @@ def watch_topics(
     game_topic: str = "game",
     activity_topic: str = "activity",
     window_seconds: int = 5 * MINUTE,
-    options: StreamOptions = StreamOptions(),
+    options: StreamOptions = UNTIL_IDLE,
 ) -> Report:
     """Count good, unparsable and undecodable game and sensor messages per topic and window."""
-    source, checkpoint = open_input(spark, topic, subscription)
+    source, checkpoint = open_input(spark, topic, subscription, rejects, table)
     messages = ingest.decode_messages(source.stream(options.files_per_batch))
     games = ingest.parse_game_lines(messages.where(F.col("topic") == game_topic))
     readings = ingest.parse_activity_lines(messages.where(F.col("topic") == activity_topic))

@@ -2,23 +2,22 @@
 
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import ASCII_WORD, UNICODE_WORD, key_value_line
-from tallyloom.functions.times import MINUTE
-from tallyloom.jobs.common import Lines, Report
+from tallyloom.functions.times import MINUTE, window_start
+from tallyloom.jobs.common import Lines, NumberedLines, Report, written
 from tallyloom.operators.ingest import decode_messages
-from tallyloom.operators.scores import in_fixed_windows
-from tallyloom.operators.words import count_words, prefix_totals
+from tallyloom.operators.words import count_words, prefix_totals, word_index
 from tallyloom.sinks.files import write_lines
 from tallyloom.sinks.keyed_table import KeyedTable
 from tallyloom.sinks.parts import PartFolder
 from tallyloom.sources.files import Paths, read_lines
 from tallyloom.sources.topics import open_input, open_topic
 from tallyloom.storage import materialize
-from tallyloom.streaming.runner import StreamingJob, StreamOptions
-from tallyloom.streaming.windows import on_arrival_clock, once_closed
+from tallyloom.streaming.runner import UNTIL_IDLE, StreamingJob, StreamOptions
+from tallyloom.streaming.windows import at_end_of_input
 
 STORED_COUNT_SCHEMA = (
     "word string, word_count bigint, first_day date, last_day date, last_day_count bigint"
@@ -46,6 +45,14 @@ def prefix_report(
     )
 
 
+def index_words(spark: SparkSession, lines: NumberedLines, table: str) -> Report:
+    """Store which files hold each word, where it first occurs, and how typical of them it is.
+
+    The first column of `lines` names the file.
+    """
+    return Report({"index": written(word_index(lines, lines.columns[0]), table, "parquet")})
+
+
 def load_word_counts(spark: SparkSession, lines: Lines, day: date, table: str) -> Report:
     """Merge one day's lines into a stored word-count table. A day is only ever loaded once."""
     stored = KeyedTable(spark, table, ["word"], STORED_COUNT_SCHEMA)
@@ -70,20 +77,26 @@ def word_count_topics(
     topic: str | None = None,
     subscription: str | None = None,
     window_seconds: int = 5 * MINUTE,
-    options: StreamOptions = StreamOptions(),
+    options: StreamOptions = UNTIL_IDLE,
 ) -> Report:
     """Count a topic's words per window of publication, and publish each window's counts once.
 
-    A message does not name its window, so the counts are also kept, with it, under `output`.
+    Every message counts, in whatever order they are read. A window is published when nothing is
+    pending and a later window has begun, or when the input ends. Should a message for it turn up
+    even so, the counts that it changes are published anew. A message does not name its window, so
+    the counts are also kept, with it, under `output`.
     """
-    source, checkpoint = open_input(spark, topic, subscription)
+
+    def complete(counts: DataFrame) -> DataFrame:
+        return counts.where(F.col("window_start") < counts.agg(F.max("window_start")).scalar())
+
+    source, checkpoint = open_input(spark, topic, subscription, output, output_topic)
     texts = decode_messages(source.stream(options.files_per_batch))
-    windowed = in_fixed_windows(texts.withColumn("event_time", texts.published_at), window_seconds)
-    timed = on_arrival_clock(windowed, "closes_at", options.disorder_seconds)
-    counts = once_closed(count_words(timed, "window_start", "closes_at")).transform(
+    windowed = texts.withColumn("window_start", window_start("published_at", window_seconds))
+    counts = at_end_of_input(count_words(windowed, "window_start"), complete).transform(
         lambda rows: rows.withColumn("message", key_value_line("word", "word_count"))
     )
     target, log = open_topic(spark, output_topic), PartFolder(spark, output, WINDOW_COUNT_SCHEMA)
     job = StreamingJob(spark, checkpoint, options.until)
-    job.add("counts", counts, log.write, target.publish).run()
+    job.add("counts", counts, log.write, job.without_repeats("counts", target.publish)).run()
     return Report({"counts": log.read(), "messages": target.read()})

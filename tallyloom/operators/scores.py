@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.times import plus_seconds, time_text, window_start
+from tallyloom.functions.times import plus_seconds, time_text, window_end, window_start
 
 
 def having(events: DataFrame, *columns: str) -> DataFrame:
@@ -27,6 +27,11 @@ def best_first(name: str, score: str = "total_score") -> list[Column]:
     return [F.desc(score), F.asc(name)]
 
 
+def closing_time(window_seconds: int, lateness_seconds: int = 0) -> Column:
+    """When the fixed window of an event's time closes."""
+    return plus_seconds(window_end("event_time", window_seconds), lateness_seconds)
+
+
 def in_fixed_windows(events: DataFrame, seconds: int, lateness_seconds: int = 0) -> DataFrame:
     """Add the `window_start` of each event's time, and `closes_at`, its end plus the lateness."""
     return (
@@ -58,7 +63,7 @@ def team_records(totals: DataFrame, now: Column | None = None) -> DataFrame:
         "total_score",
         time_text("window_start").alias("window_start"),
         time_text(F.current_timestamp() if now is None else now).alias("processing_time"),
-        *(name for name in ("pane_index", "timing") if name in totals.columns),
+        *(("pane_index", "timing", "event_count") if "pane_index" in totals.columns else ()),
     )
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import UNICODE_WORD, PrefixRules, prefix_label, words
 from tallyloom.operators.ranking import top_per_group
+from tallyloom.storage import lookup_table, materialize
 
 # The labels of the report on words that start with a or b.
 LETTER_RULES = (("a", "StartwithA_key"), ("b", "StartwithB_key"))
@@ -53,6 +54,29 @@ def top_words(counts: DataFrame, group: str, places: int) -> DataFrame:
     )
 
 
+def word_index(lines: DataFrame, file: str) -> DataFrame:
+    """For each word and file that holds it: `occurrences`, `first_line`, `file_count`, `weight`.
+
+    The weight is the word's share of the file times the logarithm of all files over those that
+    hold it. Files without words count among all files.
+    """
+    found = lines.select(file, "line_no", F.explode_outer(words("line")).alias("word"))
+    postings = materialize(
+        found.groupBy("word", file).agg(
+            F.count("word").alias("occurrences"), F.min("line_no").alias("first_line")
+        ),
+        "postings",
+    )
+    files = lookup_table(postings.groupBy(file).agg(F.sum("occurrences").alias("size")), "files")
+    holders = lookup_table(postings.groupBy("word").agg(F.count("*").alias("file_count")), "words")
+    weight = F.col("occurrences") / F.col("size") * F.ln(files.count() / F.col("file_count"))
+    return (
+        postings.join(holders, "word")
+        .join(files, file)
+        .select(*postings.columns, "file_count", weight.alias("weight"))
+    )
+
+
 def frequent_words(lines: DataFrame, one_in: int) -> DataFrame:
     """The words that make up at least one in `one_in` of all, from a sketch of bounded size.
 

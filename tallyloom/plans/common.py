@@ -42,7 +42,7 @@ def archived_topic(data_dir: str, names: str = "") -> str:
 def replayed_topic(spark: SparkSession, data_dir: str, name: str) -> Replay:
     """A topic's archived messages as a folder topic in their order of publication."""
     messages = read_table(spark, data_dir, "topic_messages").where(F.col("topic") == name)
-    return restore_in_order(messages, "published_at", "message_id")
+    return restore_in_order(messages, "published_at")
 
 
 def published_texts(messages: DataFrame) -> DataFrame:

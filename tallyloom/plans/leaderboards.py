@@ -5,9 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.times import MINUTE, time_text
 from tallyloom.jobs import leaderboards as jobs
+from tallyloom.jobs import live_windows, quarantine
 from tallyloom.jobs.common import Report
 from tallyloom.operators.panes import latest_panes
+from tallyloom.operators.scores import user_records
 from tallyloom.plans import sql
 from tallyloom.plans.common import (
     archived_topic,
@@ -17,7 +20,8 @@ from tallyloom.plans.common import (
     scratch_path,
     scratch_paths,
 )
-from tallyloom.sources.replay import restore_stamped_logs, restore_text_files
+from tallyloom.session import run_together, spread
+from tallyloom.sources.replay import restore_deliveries, restore_stamped_logs, restore_text_files
 from tallyloom.sources.tables import read_table
 
 _LOGGED = f"(SELECT * FROM {sql.parsed_games('game_lines')} WHERE status = 'ok')"
@@ -29,7 +33,7 @@ _START_TEXT = sql.time_text("window_start")
 def _stream_logs(spark: SparkSession, data_dir: str, job: Callable[..., Report]) -> Report:
     replay = restore_stamped_logs(read_table(spark, data_dir, "game_lines"))
     paths = scratch_paths(spark, "teams", "users", "rejects", "checkpoint")
-    return job(spark, replay.folder, *paths, stamped=True, options=replay.options)
+    return replay.through(job, replay.folder, *paths, stamped=True)
 
 
 def _both_boards(teams: DataFrame, users: DataFrame, user_window: Column, *rest: str) -> DataFrame:
@@ -56,6 +60,98 @@ SELECT 'user', user_name, 'global', count(*), arg_max(total_score, pane_index)
 FROM {sql.user_panes(_LOGGED, _ORDER, 10, flush=True)} GROUP BY ALL"""
 
 
+def job_leaderboard_finished_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team pane written from plain log files, whose windows stay open until the end."""
+    source = restore_text_files(read_table(spark, data_dir, "game_lines"))
+    paths = scratch_paths(spark, "teams", "users", "rejects", "checkpoint")
+    return jobs.leaderboard_panes(spark, source, *paths)["teams"].select(
+        "team",
+        F.concat("window_start", F.lit("Z")).cast("timestamp").alias("window_start"),
+        "pane_index",
+        "timing",
+        "event_count",
+        "total_score",
+        F.when(F.col("timing") == "ON_TIME", F.col("total_score")).alias("final_score"),
+    )
+
+
+# Which events come first depends on the order of the files, so `total_score` is left out.
+FINISHED_LOG_PANES_SQL = f"""
+SELECT team, window_start, pane_index, if(pane_index = events // 10, 'ON_TIME', 'EARLY') AS timing,
+    least(10 * pane_index + 10, events) AS event_count,
+    if(timing = 'ON_TIME', total, NULL) AS final_score
+FROM (
+    SELECT team, {sql.window_start("event_time", 300)} AS window_start, count(*) AS events,
+        sum(score)::BIGINT AS total, unnest(range(count(*) // 10 + 1)) AS pane_index
+    FROM {_LOGGED} GROUP BY 1, 2)"""
+
+
+def job_live_file_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activity counts and team totals written while files arrive every ten minutes."""
+
+    def watch(board: str, table: str, job: Callable[..., Report]) -> DataFrame:
+        source = restore_deliveries(read_table(spark, data_dir, table), 10 * MINUTE)
+        report = job(spark, source, *scratch_paths(spark, "windows", "rejects", "checkpoint"))
+        return report["windows"].select(F.lit(board).alias("board"), "*")
+
+    activities, teams = run_together(
+        spark,
+        lambda: watch("activity", "activity_lines", live_windows.live_activity_windows),
+        lambda: watch("team", "game_lines", live_windows.live_team_windows),
+    )
+    return activities.union(teams)
+
+
+JOB_LIVE_FILE_WINDOWS_SQL = f"""
+WITH counted AS (
+    SELECT *, {sql.window_start("arrived_at", 600)} + INTERVAL 10 MINUTE AS delivery,
+        window_start + to_seconds(length) AS window_end
+    FROM (
+        SELECT 'activity' AS board, user_name || '_' || activity AS name, 1 AS amount, event_time,
+            arrived_at, {sql.window_start("event_time", 120)} AS window_start, 120 AS length
+        FROM {sql.parsed_readings("activity_lines")} WHERE status = 'ok'
+        UNION ALL
+        SELECT 'team', team, score, event_time, arrived_at, {sql.window_start("event_time", 30)}, 30
+        FROM {_LOGGED})),
+progress AS (
+    SELECT board, delivery, max(event_time) FILTER (event_time <= delivery) AS reached
+    FROM counted GROUP BY ALL),
+closings AS (
+    SELECT board, window_end, min(progress.delivery) AS written_after
+    FROM counted JOIN progress USING (board) WHERE reached >= window_end GROUP BY ALL)
+SELECT board, name, window_start, sum(amount)::BIGINT AS total, written_after
+FROM counted JOIN closings USING (board, window_end) WHERE delivery <= written_after GROUP BY ALL"""
+
+
+def rejected_lines_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both stored boards after the quarantined lines have been parsed again and merged in."""
+    lines, store = spread(read_table(spark, data_dir, "game_lines")), scratch_path(spark, "store")
+    quarantine.load_boards(spark, lines, store, "all")
+    report = quarantine.replay_rejected(spark, store)
+    teams = report["teams"].withColumn("window_start", time_text("window_start"))
+    return _both_boards(teams, user_records(report["users"]), F.lit("global"), *quarantine.TOTALS)
+
+
+_WITHOUT_ZERO_FRACTION = r"regexp_replace(f[3], '([0-9])\.0+ *$', '\1')"
+REJECTED_LINES_REPLAY_SQL = f"""
+WITH fixed AS (
+    SELECT user_name, team, status != 'ok' AS recovered,
+        {sql.integer(_WITHOUT_ZERO_FRACTION)} AS points,
+        try_strptime(f[5], '%Y-%m-%d %H:%M:%S.%g') AS readable,
+        CASE WHEN millis BETWEEN 0 AND 253402300799999 THEN make_timestamp(millis * 1000)
+            WHEN year(readable) >= 1970 AND strftime(readable, '%Y-%m-%d %H:%M:%S.%g') = f[5]
+            THEN readable END AS instant
+    FROM {sql.parsed_games("game_lines")}
+    JOIN (SELECT line_id, {sql.csv_fields("line")} AS f FROM game_lines) USING (line_id))
+SELECT board, if(board = 'team', team, user_name) AS name,
+    if(board = 'team', {sql.time_text(sql.window_start("instant", 300))}, 'global') AS window_start,
+    count(*) AS event_count, sum(points)::BIGINT AS total_score,
+    count(*) FILTER (recovered) AS recovered_events,
+    sum(if(recovered, points, 0))::BIGINT AS recovered_score
+FROM fixed, (VALUES ('team'), ('user')) boards(board)
+WHERE points IS NOT NULL AND instant IS NOT NULL GROUP BY ALL"""
+
+
 def job_leaderboard_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 30-second team total, and every user total written at 10,000 events or at the end."""
     report = _stream_logs(spark, data_dir, jobs.leaderboard_plain)
@@ -97,7 +193,7 @@ def job_leaderboard_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages published to the team topic and the user topic."""
     replay = replayed_topic(spark, data_dir, "game")
     paths = scratch_paths(spark, "team", "user", "rejects")
-    report = jobs.leaderboard_topics(spark, *paths, replay.folder, options=replay.options)
+    report = replay.through(jobs.leaderboard_topics, *paths, replay.folder)
     teams, users = (
         published_texts(report[f"{name}s"]).select(F.lit(name).alias("output_topic"), "message")
         for name in ("team", "user")
@@ -118,7 +214,7 @@ def job_leaderboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pane appended to the team table and the user table."""
     replay = replayed_topic(spark, data_dir, "game")
     table, rejects = f"{scratch_database(spark)}.board", scratch_path(spark, "rejects")
-    report = jobs.leaderboard_tables(spark, table, rejects, replay.folder, options=replay.options)
+    report = replay.through(jobs.leaderboard_tables, table, rejects, replay.folder)
     return _both_boards(report["teams"], report["users"], F.lit(None), "total_score")
 
 

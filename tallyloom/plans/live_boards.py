@@ -1,4 +1,4 @@
-"""The live boards, run on `game_events` as a stream in order of arrival."""
+"""The live boards, run on `game_events` as a stream, in order of arrival where that matters."""
 
 from collections.abc import Callable
 
@@ -27,16 +27,22 @@ def _events(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def _replay_through(events: DataFrame, job: Callable[..., Report], *outputs: str) -> DataFrame:
     """Run a job that takes these outputs, and return the last of them."""
-    order = (name for name in jobs.ARRIVAL_ORDER if name in events.columns)
-    replay = restore_in_order(events, *order)
+    replay = restore_in_order(events, "arrived_at")
     paths = scratch_paths(events.sparkSession, *outputs, "checkpoint")
-    return job(events.sparkSession, replay.folder, *paths, options=replay.options)[outputs[-1]]
+    return replay.through(job, replay.folder, *paths)[outputs[-1]]
+
+
+def _stream_through(
+    spark: SparkSession, data_dir: str, job: Callable[..., Report], *outputs: str
+) -> DataFrame:
+    """The same for a job to which order means nothing, so that it streams the table as it is."""
+    paths = scratch_paths(spark, *outputs, "checkpoint")
+    return job(spark, table_path(data_dir, "game_events"), *paths)[outputs[-1]]
 
 
 def team_scores_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly team totals, each stamped with its window and the time of emission."""
-    source, paths = table_path(data_dir, "game_events"), scratch_paths(spark, "board", "checkpoint")
-    return jobs.tumbling_team_scores(spark, source, *paths)["board"]
+    return _stream_through(spark, data_dir, jobs.tumbling_team_scores, "board")
 
 
 # The time of emission differs from run to run, so `processing_time` is left out.
@@ -59,8 +65,7 @@ WHERE arrived_at < window_end + INTERVAL 6 MINUTE GROUP BY ALL"""
 
 def allowed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events set aside because they came ten minutes or more after their window's end."""
-    events = _events(spark, data_dir, "team", "event_time", "event_id", "user_name")
-    dropped = _replay_through(events, jobs.audited_team_board, "board", "dropped")
+    dropped = _stream_through(spark, data_dir, jobs.audited_team_board, "board", "dropped")
     event = ("event_id", "team", "window_start", "score", "overdue_ms")
     return dropped.groupBy(*event).agg(F.count("*").alias("copies"))
 
@@ -114,8 +119,7 @@ GROUP BY as_of, team QUALIFY place <= 10"""
 
 def user_scores_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """User totals over 30 seconds that slide by five, with 30 seconds of allowed lateness."""
-    events = _events(spark, data_dir, "user_name", "event_time")
-    return _replay_through(events, jobs.sliding_user_scores, "totals")
+    return _stream_through(spark, data_dir, jobs.sliding_user_scores, "totals")
 
 
 USER_SCORES_SLIDING_SQL = f"""

@@ -16,7 +16,6 @@ from tallyloom.session import no_rows, spread
 from tallyloom.sinks.parts import conform
 from tallyloom.sources.replay import restore_in_order, restore_text_files
 from tallyloom.sources.tables import read_table, table_path
-from tallyloom.tables.requests import ORDER
 from tallyloom.tables.store import UnknownTableError
 
 TRAINING_TABLE = "screening"
@@ -112,9 +111,9 @@ def continuous_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, "model", "decisions", "checkpoint", "database", "predictions", "scoring"
     )
     read_table(spark, data_dir, "saved_models").write.parquet(model)
-    replay = restore_in_order(_training_table_requests(spark, data_dir), *ORDER)
-    decisions = retrain_continuously(
-        spark,
+    replay = restore_in_order(_training_table_requests(spark, data_dir), "received_at")
+    decisions = replay.through(
+        retrain_continuously,
         replay.folder,
         unique_database_name(),
         TRAINING_TABLE,
@@ -122,7 +121,6 @@ def continuous_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
         output,
         checkpoint,
         location,
-        replay.options,
     )["decisions"]
     scored = serving.score_with_model_updates(
         spark, table_path(data_dir, "scoring_requests"), predictions, model, scoring_checkpoint

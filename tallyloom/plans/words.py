@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import ASCII_WORD, UNICODE_WORD
-from tallyloom.functions.times import utc_day
 from tallyloom.jobs import words as jobs
 from tallyloom.operators import words
 from tallyloom.operators.scores import having
 from tallyloom.plans import sql
-from tallyloom.plans.common import key_and_count, replayed_topic, scratch_path, scratch_paths
+from tallyloom.plans.common import archived_topic, key_and_count, scratch_path, scratch_paths
 from tallyloom.session import no_rows, spread
-from tallyloom.sources.replay import restore_text_files
+from tallyloom.sources.replay import restore_days, restore_text_files
 from tallyloom.sources.tables import read_table
+from tallyloom.streaming.runner import StreamOptions
 
 
 def _counts_sql(pattern: str) -> str:
@@ -101,6 +101,21 @@ SELECT *, label || ': ' || total AS line FROM (
     UNION ALL SELECT 'prefixes', * FROM ({PREFIX_TOTALS_SQL}))"""
 
 
+def job_word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored index of the prose files: a row for each word and file that holds it."""
+    lines = spread(read_table(spark, data_dir, "text_lines").select("file_id", "line_no", "line"))
+    return jobs.index_words(spark, lines, scratch_path(spark, "index"))["index"]
+
+
+JOB_WORD_INDEX_SQL = f"""
+SELECT word, file_id, count(*) AS occurrences, min(line_no) AS first_line,
+    count(*) OVER (PARTITION BY word) AS file_count,
+    count(*) / sum(count(*)) OVER (PARTITION BY file_id)
+        * ln((SELECT count(DISTINCT file_id) FROM text_lines) / file_count) AS weight
+FROM (SELECT *, unnest(regexp_extract_all(line, {sql.UNICODE_WORD})) AS word FROM text_lines)
+GROUP BY word, file_id"""
+
+
 def top_words_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's hundred most frequent words, and the share of its text that they cover."""
     documents = having(read_table(spark, data_dir, "documents").select("lang", "text"), "lang")
@@ -125,11 +140,10 @@ def frequent_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored word-count table after each day's lines have been merged in, oldest day first."""
-    lines = read_table(spark, data_dir, "text_lines").withColumn("day", utc_day("arrived_at"))
     table = scratch_path(spark, "counts")
     counts = no_rows(spark, jobs.STORED_COUNT_SCHEMA)
-    for day in sorted(lines.agg(F.collect_set("day")).first()[0]):
-        counts = jobs.load_word_counts(spark, lines.where(lines.day == day), day, table)["counts"]
+    for day, lines in restore_days(read_table(spark, data_dir, "text_lines")):
+        counts = jobs.load_word_counts(spark, lines, day, table)["counts"]
     return counts
 
 
@@ -148,9 +162,8 @@ GROUP BY word"""
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word counts published for every five minutes of the `words` topic."""
-    replay = replayed_topic(spark, data_dir, "words")
-    paths = scratch_paths(spark, "topic", "counts")
-    return jobs.word_count_topics(spark, *paths, replay.folder, options=replay.options)["counts"]
+    paths, topic = scratch_paths(spark, "topic", "counts"), archived_topic(data_dir, "words")
+    return jobs.word_count_topics(spark, *paths, topic, options=StreamOptions("end"))["counts"]
 
 
 WORD_COUNT_STREAM_SQL = f"""

@@ -1,32 +1,42 @@
 """Archived rows turned back into the files and streams they came from, to process them again."""
 
 import math
-import time
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Sequence
+from datetime import date
+from typing import NamedTuple, TypeVar
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom import storage
+from tallyloom.functions.times import utc_day, window_end
 from tallyloom.session import core_count, split_count, spread
+from tallyloom.sources.files import ALL_FILES
 from tallyloom.streaming.runner import StreamOptions
 
-MIN_BATCHES = 2
+MIN_RANGES_SETTING = "spark.tallyloom.minReplayRanges"
 LINES_PER_PIECE = 1_000_000
 BYTE_ORDER_MARK = "\ufeff"
 
+Result = TypeVar("Result")
+
 
 class Replay(NamedTuple):
-    """Files whose modification times follow their rows, and how many make one micro-batch."""
+    """Rows held back in one folder per range of time, and the `folder` that a job should watch."""
 
+    spark: SparkSession
+    held_back: str
     folder: str
-    files_per_batch: int
 
-    @property
-    def options(self) -> StreamOptions:
-        """The options under which a job reads all these files and then closes its windows."""
-        return StreamOptions("end", self.files_per_batch)
+    def through(self, job: Callable[..., Result], *arguments, **named) -> Result:
+        """Release the ranges in turn, and let a streaming job take each as one micro-batch."""
+        names = sorted(storage.child_names(self.spark, self.held_back), key=lambda n: (len(n), n))
+        storage.make_folder(self.spark, self.folder)
+        for name in names:
+            storage.rename(self.spark, f"{self.held_back}/{name}", f"{self.folder}/{name}")
+            if name != names[-1]:
+                job(self.spark, *arguments, **named, options=StreamOptions("idle", ALL_FILES))
+        return job(self.spark, *arguments, **named, options=StreamOptions("end", ALL_FILES))
 
 
 def _as_written(starts_file: Column) -> Column:
@@ -80,33 +90,51 @@ def with_archive_positions(rows: DataFrame) -> DataFrame:
     )
 
 
-def _write_in_order(
-    rows: DataFrame, order: Sequence[str], columns: Sequence[Column | str], file_format: str
+def restore_days(lines: DataFrame) -> Iterator[tuple[date, DataFrame]]:
+    """Each UTC day of `arrived_at`, oldest first, with a scan of the files of its lines alone."""
+    spark = lines.sparkSession
+    folder = f"{storage.scratch_folder(spark, 'files')}/days"
+    by_day = lines.select(utc_day("arrived_at").alias("day"), "line")
+    by_day.write.partitionBy("day").parquet(folder)
+    for name in storage.child_names(spark, folder):
+        day = date.fromisoformat(name.removeprefix("day="))
+        yield day, spark.read.schema("line string").parquet(f"{folder}/{name}")
+
+
+def restore_deliveries(lines: DataFrame, delivery_seconds: int) -> str:
+    """Write each `line` to the folder of the delivery that covers its `arrived_at`."""
+    folder = f"{storage.scratch_folder(lines.sparkSession, 'files')}/deliveries"
+    end = F.unix_seconds(window_end("arrived_at", delivery_seconds)).alias("delivered_by")
+    # A line with a byte order mark must not start a file, where readers would drop the mark.
+    rows = spread(lines.select(end, "line"))
+    rows = rows.sortWithinPartitions("delivered_by", F.col("line").startswith(BYTE_ORDER_MARK))
+    rows.write.partitionBy("delivered_by").text(folder)
+    return folder
+
+
+def _write_in_ranges(
+    rows: DataFrame, clock: str, columns: Sequence[Column | str], file_format: str
 ) -> Replay:
+    """Cut rows by time into ranges of about one file split per core. They need no sorting."""
     spark = rows.sparkSession
-    folder = f"{storage.scratch_folder(spark, 'replay')}/files"
-    cores = core_count(spark)
-    file_count = max(split_count(rows), cores, MIN_BATCHES)
-    # The row id lets a large group of copies span several files.
-    (
-        rows.withColumn("_row_id", F.monotonically_increasing_id())
-        .repartitionByRange(file_count, *order, "_row_id")
-        .select(*columns)
-        .write.save(folder, file_format)
-    )
-    names = sorted(storage.child_names(spark, folder), key=lambda name: int(name.split("-")[1]))
-    oldest = int(time.time()) - len(names)
-    for age, name in enumerate(names):
-        storage.set_modified(spark, f"{folder}/{name}", oldest + age)
-    return Replay(folder, min(cores, math.ceil(file_count / MIN_BATCHES)))
+    root = storage.scratch_folder(spark, "replay")
+    needed = math.ceil(split_count(rows) / core_count(spark))
+    ranges = max(needed, int(spark.conf.get(MIN_RANGES_SETTING, "1")))
+    micros, cuts = F.unix_micros(clock), []
+    if shares := [step / ranges for step in range(1, ranges)]:
+        cuts = rows.agg(F.percentile_approx(micros, shares)).first()[0] or []
+    passed = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut <= micros))
+    writer = spread(rows).select(*columns, passed.alias("range")).write.partitionBy("range")
+    writer.save(f"{root}/held-back", file_format)
+    return Replay(spark, f"{root}/held-back", f"{root}/files")
 
 
-def restore_in_order(rows: DataFrame, *order: str) -> Replay:
-    """Write rows to Parquet files that a file stream picks up in this order."""
-    return _write_in_order(rows, order, rows.columns, "parquet")
+def restore_in_order(rows: DataFrame, clock: str) -> Replay:
+    """Write rows to Parquet files that reach a file stream in the order of a timestamp column."""
+    return _write_in_ranges(rows, clock, rows.columns, "parquet")
 
 
 def restore_stamped_logs(lines: DataFrame) -> Replay:
     """Write `arrived_at`, `line_id` and `line` as a collector's stamped log files, in order."""
-    stamped = F.concat_ws("\t", F.unix_micros("arrived_at"), "line_id", "line")
-    return _write_in_order(lines, ["arrived_at", "line_id"], [stamped], "text")
+    stamped = F.concat_ws("\t", F.unix_micros("arrived_at"), "line_id", "line").alias("line")
+    return _write_in_ranges(lines, "arrived_at", [stamped], "text")

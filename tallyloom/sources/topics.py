@@ -4,6 +4,9 @@ A topic's address is `kafka://host:port/name`, a folder, or `folder#name` for on
 that share a folder. To read several topics, separate their names by commas.
 """
 
+import hashlib
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,22 +47,28 @@ class FolderTopic:
 
     def publish(self, texts: DataFrame, part: Part) -> None:
         """A stream sink that publishes each row's `message` as UTF-8, exactly once."""
-        log = PartFolder(self.spark, self.folder, MESSAGE_SCHEMA)
         task = F.spark_partition_id().cast("bigint")
         row = F.monotonically_increasing_id() - F.shiftleft(task, 33)
-        fits = (task < 1 << _TASK_BITS) & (F.col("row") < 1 << _ROW_BITS)
-        first_id = len(log.names()) << (_TASK_BITS + _ROW_BITS)
-        message_id = F.when(fits, first_id + F.shiftleft(task, _ROW_BITS) + F.col("row")).otherwise(
-            F.raise_error("too many messages in one micro-batch; lower files_per_batch")
-        )
-        messages = texts.withColumn("row", row).select(
+        first_id = len(self._part_names) << (_TASK_BITS + _ROW_BITS)
+        message_id = F.when(
+            F.col("row") < 1 << _ROW_BITS, first_id + F.shiftleft(task, _ROW_BITS) + F.col("row")
+        ).otherwise(F.raise_error("too many messages in one task; lower files_per_batch"))
+        numbered = texts.coalesce(1 << _TASK_BITS).withColumn("row", row)
+        messages = numbered.select(
             message_id.alias("message_id"),
             F.lit(self.name or self.folder.rstrip("/").rsplit("/", 1)[-1]).alias("topic"),
             F.current_timestamp().alias("published_at"),
             message_payload(F.col("message")).alias("payload"),
         )
         # Published messages cannot be taken back, so each closing part gets a name of its own.
-        log.write_once(messages, f"{part.name}-{part.batch_id}" if part.closing else part.name)
+        name = f"{part.name}-{part.batch_id}" if part.closing else part.name
+        PartFolder(self.spark, self.folder, MESSAGE_SCHEMA).write_once(messages, name)
+        self._part_names.add(name)
+
+    @cached_property
+    def _part_names(self) -> set[str]:
+        """Listed once, as nobody else publishes while this object does."""
+        return set(PartFolder(self.spark, self.folder, MESSAGE_SCHEMA).names())
 
     def _own(self, messages: DataFrame) -> DataFrame:
         return messages.where(F.col("topic").isin(self.name.split(","))) if self.name else messages
@@ -121,15 +130,18 @@ def subscribe(spark: SparkSession, subscription: str, topic: str) -> None:
 
 
 def open_input(
-    spark: SparkSession, topic: str | None, subscription: str | None
+    spark: SparkSession, topic: str | None, subscription: str | None, *outputs: str
 ) -> tuple[Topic, str]:
     """The topic to read and the checkpoint folder for reading it. A subscription wins.
 
-    With a topic alone, the job's place is kept only while the application runs.
+    With a topic alone, the job keeps its place in a hidden folder of the first of its `outputs`,
+    so that a later run with the same topic and outputs carries on from there.
     """
     if subscription:
         address = storage.read_note(spark, subscription, "topic")
         return open_topic(spark, address), f"{subscription}/checkpoint"
     if topic:
-        return open_topic(spark, topic), storage.scratch_folder(spark, "subscription")
+        places = "\n".join(place.rstrip("/") for place in (topic, *outputs[1:]))
+        name = hashlib.sha256(places.encode()).hexdigest()[:16]
+        return open_topic(spark, topic), f"{outputs[0]}/_checkpoints/{name}"
     raise ValueError("a topic or a subscription is required")

@@ -1,13 +1,11 @@
 """A watermark that follows the events' own times but ignores clocks that are ahead."""
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom import storage
 from tallyloom.functions.times import window_start
 from tallyloom.session import local_rows
+from tallyloom.streaming.gates import BatchNotes
 
 
 class EventWatermark:
@@ -18,9 +16,8 @@ class EventWatermark:
     """
 
     def __init__(self, spark: SparkSession, folder: str, period_seconds: int):
-        self.spark = spark
-        self.folder = folder
         self.period_seconds = period_seconds
+        self._states = BatchNotes(spark, folder, [None, None, None])
 
     def advance(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Record a micro-batch's event times, and return it with each event's `watermark`."""
@@ -29,24 +26,15 @@ class EventWatermark:
         believable = F.when(F.col("event_time") <= F.col("arrived_at"), F.unix_micros("event_time"))
         latest_by_period = sorted(events.groupBy("period").agg(F.max(believable)).collect())
 
-        note = f"{batch_id:010d}.json"
-        current, watermark, latest = self._state_before(note)
+        current, watermark, latest = self._states.before(batch_id)
         marks = []
         for start, seen in latest_by_period:
             if current is None or start > current:
                 current, watermark = start, latest
             marks.append((start, watermark))
             latest = max({latest, seen} - {None}, default=None)
-        if not storage.exists(self.spark, f"{self.folder}/{note}"):
-            state = json.dumps([current, watermark, latest])
-            storage.write_note(self.spark, self.folder, note, state)
+        self._states.write(batch_id, [current, watermark, latest])
 
         table = local_rows(batch.sparkSession, marks, "period bigint, watermark bigint")
         marked = events.join(table, "period").drop("period")
         return marked.withColumn("watermark", F.timestamp_micros("watermark"))
-
-    def _state_before(self, note: str) -> list[int | None]:
-        earlier = [name for name in storage.child_names(self.spark, self.folder) if name < note]
-        if not earlier:
-            return [None, None, None]
-        return json.loads(storage.read_note(self.spark, self.folder, earlier[-1]))

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyloom.functions.numbers import whole_times
 from tallyloom.functions.times import window_end
 from tallyloom.operators.ranking import top_per_group
 from tallyloom.operators.scores import best_first, sum_scores
 from tallyloom.sinks.keyed_table import KeyedTable
 from tallyloom.sinks.parts import Part
-from tallyloom.streaming.runner import Emissions
+from tallyloom.streaming.outputs import Emissions
 from tallyloom.streaming.windows import on_arrival_clock, once_closed
 
 
@@ -40,26 +41,42 @@ class CarriedTotals:
             .drop("stored")
         )
 
-    def leaders(self, periods: DataFrame, places: int) -> DataFrame:
+    def leaders(self, periods: DataFrame, period_seconds: int, places: int) -> DataFrame:
         """The all-time leaders at the end of each period, idle keys included.
 
-        A total holds from one of the key's active periods to the next. Among the totals that hold
-        over the same span only the best can ever lead, so only those are repeated per period.
+        A total holds from one of the key's active periods to the next. That span is covered by a
+        few aligned stretches of 1, 2, 4 and so on periods. Each stretch keeps only its best totals,
+        and a period picks its leaders from the one stretch of each length that it lies in.
         """
+        seconds = F.unix_seconds("period_end")
+        first, last = (end or 0 for end in periods.agg(F.min(seconds), F.max(seconds)).first())
+        number = whole_times(seconds - first, period_seconds)
+        count = (last - first) // period_seconds + 1
+        level = F.explode(F.lit(list(range(count.bit_length())))).alias("level")
+
         totals = self.all_time(periods).unionByName(self._table.read(), allowMissingColumns=True)
         spans = totals.select(
             self.key,
             "total_score",
-            F.col("period_end").alias("since"),
-            F.lead("period_end").over(self._by_period()).alias("until"),
+            F.zeroifnull(number).alias("since"),
+            F.lead(number, 1, count).over(self._by_period()).alias("until"),
+        )
+        lowest = F.expr("-shiftright(-since, level)")
+        highest = F.expr("shiftright(until, level) - 1")
+        stretches = (
+            spans.select("*", level)
+            .where(lowest <= highest)
+            .withColumn("stretch", F.explode(F.array_distinct(F.array(lowest, highest))))
         )
-        contenders = top_per_group(spans, ["since", "until"], best_first(self.key), places)
-        ends = periods.agg(F.collect_set("period_end")).scalar()
+        contenders = top_per_group(stretches, ["level", "stretch"], best_first(self.key), places)
         boards = (
-            contenders.withColumn("period_end", F.explode(ends))
-            .where("since IS NULL OR since <= period_end")
-            .where("until IS NULL OR period_end < until")
+            periods.select("period_end", number.alias("number"))
+            .distinct()
+            .select("*", level)
+            .withColumn("stretch", F.expr("shiftright(number, level)"))
+            .join(contenders, ["level", "stretch"])
             .select("period_end", self.key, "total_score")
+            .distinct()
         )
         return top_per_group(boards, ["period_end"], best_first(self.key), places)
 

@@ -2,31 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+import secrets
+from collections.abc import Sequence
+from contextlib import nullcontext
+from dataclasses import dataclass
 from functools import partial
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom import storage
-from tallyloom.session import (
-    cached,
-    core_count,
-    is_local,
-    run_together,
-    settings,
-    shuffle_partitions,
-)
+from tallyloom.session import core_count, is_local, run_together, settings, shuffle_partitions
 from tallyloom.sinks.parts import Part, PartFolder
+from tallyloom.sources.files import EVERY_FILE
+from tallyloom.streaming.gates import Gate
+from tallyloom.streaming.outputs import Emissions, Output, Sink, WithoutRepeats
 
-Step = Callable[[DataFrame], DataFrame]
-Sink = Callable[[DataFrame, Part], None]
 Until = Literal["end", "idle", "stopped"]
 
 POLL_SECONDS = 0.5
+IDENTITY = "identity"
 SHARED = "shared"
 PLACE = "place_in_batch"
 
@@ -58,8 +55,8 @@ class StreamOptions:
 
     `until` is `end` if the input is complete, so that everything still open is written at last;
     `idle` to stop when nothing is pending and leave windows open for the next run; or `stopped`
-    to keep waiting for input. `disorder_seconds` is how far arrival times may run backwards from
-    one micro-batch to the next; windows stay open that much longer.
+    to keep waiting for input. Where windows close by the clock, `disorder_seconds` is how far
+    arrival times may run backwards between micro-batches; windows stay open that much longer.
     """
 
     until: Until = "end"
@@ -67,57 +64,16 @@ class StreamOptions:
     disorder_seconds: int = 0
 
 
-@dataclass(frozen=True)
-class Emissions:
-    """A stateful stream and how to get results from it.
-
-    `from_batch` turns a micro-batch into results, and `from_state` does so for the state that is
-    left when the input ends. Either may be None if nothing is emitted at that point.
-    """
-
-    stream: DataFrame
-    output_mode: Literal["append", "update"]
-    from_batch: Step | None
-    from_state: Step | None = None
-
-    def transform(self, step: Step) -> Emissions:
-        """The same emissions with a batch step applied to all results."""
-
-        def then(first: Step | None) -> Step | None:
-            return first and (lambda rows: step(first(rows)))
-
-        return replace(self, from_batch=then(self.from_batch), from_state=then(self.from_state))
-
-
-@dataclass(frozen=True)
-class _Output:
-    name: str
-    results: Emissions | DataFrame
-    sinks: tuple[Sink, ...]
-    at_end: Callable[[Part], None] | None
-
-    def writer(self) -> DataStreamWriter:
-        if isinstance(self.results, DataFrame):
-            return self.results.writeStream.foreachBatch(self._write_stateless)
-        writer = self.results.stream.writeStream.outputMode(self.results.output_mode)
-        return writer.foreachBatch(self._write_stateful)
-
-    def write(self, rows: DataFrame, part: Part) -> None:
-        for sink in self.sinks:
-            sink(rows, part)
-
-    def _write_stateless(self, batch: DataFrame, batch_id: int) -> None:
-        self.write(batch, Part(self.name, batch_id))
-
-    def _write_stateful(self, batch: DataFrame, batch_id: int) -> None:
-        # Counting commits the state once, however often the sinks read the batch, if at all.
-        with cached(batch):
-            if batch.count() and self.results.from_batch:
-                self.write(self.results.from_batch(batch), Part(self.name, batch_id))
+# A topic has no end unless the caller says so.
+UNTIL_IDLE = StreamOptions("idle")
 
 
 class StreamingJob:
-    """Streaming queries that run together, each with its own folder under one checkpoint."""
+    """Streaming queries that run together, each with its own folder under one checkpoint.
+
+    The checkpoint has a random identity, which is part of the name of everything the job writes.
+    So jobs with different checkpoints can add to the same output one after the other.
+    """
 
     def __init__(self, spark: SparkSession, checkpoint: str, until: Until = "end"):
         if until not in get_args(Until):
@@ -125,50 +81,58 @@ class StreamingJob:
         self.spark = spark
         self.checkpoint = checkpoint
         self.until = until
-        self._outputs: list[_Output] = []
-        self._shared: _Output | None = None
+        if not storage.exists(spark, f"{checkpoint}/{IDENTITY}"):
+            storage.write_note(spark, checkpoint, IDENTITY, secrets.token_hex(8))
+        self._identity = storage.read_note(spark, checkpoint, IDENTITY)
+        self._outputs: list[Output] = []
+        self._shared: Output | None = None
         self._followers: list[StreamingQuery] = []
 
-    def share(self, rows: DataFrame) -> DataFrame:
+    def share(self, rows: DataFrame, *sinks: Sink, gate: Gate | None = None) -> DataFrame:
         """The same stream, read and computed once however many of the job's queries use it.
 
-        One more query stores each micro-batch and waits until the others have taken it, so they
-        all see the same bounded batches. The added column `PLACE` keeps the order in which the rows
-        were read. A job can share one stream.
+        One more query passes each micro-batch through the gate, stores it and gives it to the
+        sinks. It works on the next batch while the others take this one, and runs no further ahead,
+        so all see the same bounded batches. The added column `PLACE` keeps the order in which the
+        rows were read. A job can share one stream.
         """
-        schema = f"{rows.schema.toNullable().toDDL()}, {PLACE} bigint"
+        flags = (f"{flag} boolean" for flag in (gate.flags if gate else ()))
+        schema = ", ".join([rows.schema.toNullable().toDDL(), f"{PLACE} bigint", *flags])
         folder = PartFolder(self.spark, f"{self.checkpoint}/{SHARED}-rows", schema)
         storage.make_folder(self.spark, folder.path)
 
-        def hand_over(batch: DataFrame, part: Part) -> None:
-            folder.discard_own_parts()
-            folder.write(batch.withColumn(PLACE, F.monotonically_increasing_id()), part)
+        def make_room() -> None:
             self._catch_up()
             if not all(query.isActive for query in self._followers):
-                raise RuntimeError("a query was stopped before it had taken the micro-batch")
+                raise RuntimeError("a query was stopped before it had taken a micro-batch")
+            folder.discard_own_parts()
+
+        def hand_over(batch: DataFrame, part: Part) -> None:
+            placed = batch.withColumn(PLACE, F.monotonically_increasing_id())
+            with gate.admit(placed, part) if gate else nullcontext(placed) as admitted:
+                folder.write_once(admitted, part.name, before_publishing=make_room)
+            stored, takers = folder.read([part.name]), [*sinks, gate.record] if gate else sinks
+            run_together(self.spark, *(partial(sink, stored, part) for sink in takers))
 
-        self._shared = _Output(SHARED, rows, (hand_over,), None)
+        self._shared = self._output(SHARED, rows, [hand_over])
         # A part that all queries have taken may be removed while one of them lists the folder.
         return self.spark.readStream.load(
-            folder.path, "parquet", schema, recursiveFileLookup=True, ignoreMissingFiles=True
+            folder.path, "parquet", schema, ignoreMissingFiles=True, **EVERY_FILE
         )
 
-    def add(
-        self,
-        name: str,
-        results: Emissions | DataFrame,
-        *sinks: Sink,
-        at_end: Callable[[Part], None] | None = None,
-    ) -> StreamingJob:
-        """Send emissions, or a stateless stream, to sinks in turn. Keep the name across restarts.
-
-        `at_end` lets a sink that holds rows back write them when the input ends.
-        """
-        self._outputs.append(_Output(name, results, sinks, at_end))
+    def add(self, name: str, results: Emissions | DataFrame, *sinks: Sink) -> StreamingJob:
+        """Send emissions, or a stateless stream, to sinks in turn. Keep the name for restarts."""
+        self._outputs.append(self._output(name, results, sinks))
         return self
 
+    def without_repeats(self, name: str, sink: Sink) -> Sink:
+        """Make a sink that only appends, such as a topic, fit for results that a close emits."""
+        return WithoutRepeats(f"{self.checkpoint}/{name}-passed-on", sink)
+
     def run(self) -> None:
         """Run all queries. If one fails, the others are stopped and the failure is raised."""
+        for output in self._outputs:
+            output.recover()
         readers = [self._shared] if self._shared else self._outputs
         followers = self._outputs if self._shared else []
         self._followers, reading = [], []
@@ -178,12 +142,18 @@ class StreamingJob:
                 reading.extend(self._start(output, self.until != "stopped") for output in readers)
             while reading:
                 reading = [query for query in reading if not query.awaitTermination(POLL_SECONDS)]
+                if self.until == "stopped":
+                    self._settle_if_idle(reading + self._followers)
             self._catch_up()
         finally:
             for query in reading + self._followers:
                 query.stop()
-        if self.until == "end":
-            run_together(self.spark, *(partial(self._close, output) for output in self._outputs))
+        finish = Output.close if self.until == "end" else Output.settle
+        run_together(self.spark, *(partial(finish, output) for output in self._outputs))
+
+    def _output(self, name: str, results: Emissions | DataFrame, sinks: Sequence[Sink]) -> Output:
+        folder, writer_name = f"{self.checkpoint}/{name}", f"{name}-{self._identity}"
+        return Output(self.spark, folder, writer_name, results, sinks)
 
     def _settings(self) -> dict[str, str]:
         overrides = {name: self.spark.conf.get(name, value) for name, value in DEFAULTS.items()}
@@ -201,19 +171,16 @@ class StreamingJob:
         for query in self._followers:
             query.processAllAvailable()
 
-    def _start(self, output: _Output, stop_when_idle: bool) -> StreamingQuery:
-        writer = output.writer().option("checkpointLocation", f"{self.checkpoint}/{output.name}")
+    def _settle_if_idle(self, queries: Sequence[StreamingQuery]) -> None:
+        for query in queries:
+            if failure := query.exception():
+                raise failure
+        if all(query.lastProgress and not query.status["isDataAvailable"] for query in queries):
+            for output in self._outputs:
+                if output.emits_when_idle:
+                    output.settle()
+
+    @staticmethod
+    def _start(output: Output, stop_when_idle: bool) -> StreamingQuery:
+        writer = output.writer()
         return (writer.trigger(availableNow=True) if stop_when_idle else writer).start()
-
-    def _close(self, output: _Output) -> None:
-        """Write what is still in a query's state: no watermark ever passes the last window."""
-        folder = f"{self.checkpoint}/{output.name}"
-        commits = storage.child_names(self.spark, f"{folder}/commits")
-        if not commits:
-            return
-        part = Part(output.name, max(map(int, commits)), closing=True)
-        if isinstance(output.results, Emissions) and output.results.from_state:
-            state = self.spark.read.format("statestore").load(folder)
-            output.write(output.results.from_state(state), part)
-        if output.at_end:
-            output.at_end(part)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import plus_seconds
-from tallyloom.streaming.runner import Emissions
+from tallyloom.streaming.outputs import Emissions
 from tallyloom.streaming.windows import on_arrival_clock, once_closed
 
 

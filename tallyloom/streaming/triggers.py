@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numbers import whole_times
 from tallyloom.operators import panes
 from tallyloom.operators.ordered import in_order
-from tallyloom.streaming.runner import Emissions
+from tallyloom.operators.scores import in_fixed_windows
+from tallyloom.streaming.outputs import Emissions
 from tallyloom.streaming.windows import on_arrival_clock, once_closed, state_as_rows
 
 _IS_TOTAL = "_is_total"
@@ -91,6 +92,22 @@ def window_panes(
     )
 
 
+def panes_until_the_end(
+    events: DataFrame, key: str, order: Sequence[str], rule: panes.PaneRule
+) -> Emissions:
+    """The panes of windows that stay open until the input ends, so that every event is early."""
+    windowed = in_fixed_windows(events, rule.window_seconds)
+    running = running_totals(windowed, [key, "window_start"], order, panes.score_amounts())
+    running = running.transform(
+        lambda totals: totals.withColumns(
+            {"early_count": F.col("event_count"), "timing": F.lit("ON_TIME")}
+        )
+    )
+    early = running.transform(lambda totals: panes.counted_panes(totals, key, rule))
+    on_time = running.transform(lambda totals: panes.timed_panes(totals, key, rule))
+    return replace(early, from_state=on_time.from_state)
+
+
 def _counted(rows: DataFrame, keys: Sequence[str]) -> Emissions:
     """Emit one row per key in a micro-batch, with its rows `in_batch` and `in_all` batches."""
     others = [name for name in rows.columns if name not in keys]

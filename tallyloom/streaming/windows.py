@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.streaming.runner import Emissions
+from tallyloom.streaming.outputs import Emissions, Step
 
 
-def on_arrival_clock(events: DataFrame, due: str, delay_seconds: int = 0) -> DataFrame:
-    """Let a group with the key `due` close when `arrived_at` has passed it by the delay.
+def on_arrival_clock(
+    events: DataFrame, due: str, delay_seconds: int = 0, clock: str = "arrived_at"
+) -> DataFrame:
+    """Let a group with the key `due` close when the `clock` has passed it by the delay.
 
     A watermark on the event time would let one clock that is a year ahead close every window.
     So the watermark follows the collector's clock, and its mark moves to the column it is
-    compared with.
+    compared with. The events must have passed a gate, or the watermark may overtake some.
     """
-    marked = events.withColumn("_clock", events["arrived_at"]).withWatermark(
+    marked = events.withColumn("_clock", events[clock]).withWatermark(
         "_clock", f"{delay_seconds} seconds"
     )
     return marked.withMetadata(due, marked.schema["_clock"].metadata).drop("_clock")
@@ -47,6 +49,13 @@ def once_closed(aggregate: DataFrame) -> Emissions:
     )
 
 
-def at_end_of_input(aggregate: DataFrame) -> Emissions:
-    """Emit each group once, when a finite input ends. No event is ever late."""
-    return Emissions(aggregate, "update", None, lambda state: state_as_rows(state, aggregate))
+def at_end_of_input(aggregate: DataFrame, when_idle: Step = lambda totals: totals) -> Emissions:
+    """Emit each group when the input ends. No event is ever late, whatever the order.
+
+    Until then, what `when_idle` makes of the totals so far is emitted whenever nothing is pending.
+    """
+
+    def totals(state: DataFrame) -> DataFrame:
+        return state_as_rows(state, aggregate)
+
+    return Emissions(aggregate, "update", None, totals, lambda state: when_idle(totals(state)))

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.json import parse_checked_records
@@ -97,3 +97,9 @@ class RequestJournal:
             )
         )
         self.tables.insert(name, rows, run)
+
+
+def open_journal(spark: SparkSession, database: str, location: str | None = None) -> RequestJournal:
+    """A database's journal. A new one is created under `location`, or in the warehouse folder."""
+    tables = TrainingTables(spark, database, location and f"{location}/tables")
+    return RequestJournal(tables, location and f"{location}/journal")

@@ -42,7 +42,8 @@ class TrainingTables:
     def names(self) -> list[str]:
         """The names of all tables."""
         listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.database)}").collect()
-        return sorted(row.tableName for row in listed if not row.isTemporary)
+        # A temporary view has no namespace, even if another thread has just dropped it.
+        return sorted(row.tableName for row in listed if row.namespace)
 
     def exists(self, name: str) -> bool:
         """Whether a table is there."""
