@@ -1,39 +1,49 @@
 """Scoring CSV files and stored tables with a saved model.
 
-The file jobs write JSON lines to `<output>/predictions`, and the lines with a feature that is no
-number to `<output>/rejects`. An absent or blank feature is scored as 0.
+The file jobs write JSON lines to `<output>/outcome=scored`, and the lines with a feature that is
+no number to `<output>/outcome=rejected`. An absent or blank feature is scored as 0.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.json import parse_checked_records
-from tallyloom.jobs.common import Report, Table, written
+from tallyloom import storage
+from tallyloom.functions.json import json_text, parse_checked_records
+from tallyloom.jobs.common import Lines, Report, Table, written
 from tallyloom.ml import scoring
-from tallyloom.ml.features import FEATURES
+from tallyloom.ml.explanations import explain
+from tallyloom.ml.features import FEATURES, LABEL
 from tallyloom.ml.store import ModelStore, SavedModel
 from tallyloom.operators.ingest import parse_numeric_lines
-from tallyloom.session import run_together
-from tallyloom.sinks.files import write_records
+from tallyloom.sinks.files import write_by_value
 from tallyloom.sinks.keyed_table import KeyedTable
-from tallyloom.sources.files import Paths, read_lines, read_numbered_lines
-from tallyloom.streaming.runner import Step
+from tallyloom.sources.files import Paths, read_lines, read_numbered_lines, read_records
+from tallyloom.streaming.outputs import Step
 
 STORED_CLASS_SCHEMA = "record_id bigint, previous_class int, predicted_class int, decided_by bigint"
 
-_POSITION = ("file", "line_no")
-
 
-def _score_lines(lines: DataFrame, score: Step, output: str) -> Report:
+def _score_lines(lines: DataFrame, score: Step, columns: Sequence[str], output: str) -> Report:
+    """Parse and score each line once, and write it under its outcome. `score` keeps all rows."""
+    is_rejected = F.col("bad_fields") > 0
     parsed = parse_numeric_lines(lines.where(F.col("line") != ""), FEATURES)
-    scored = score(parsed.where("bad_fields = 0")).withColumnRenamed("predicted_class", "class")
-    rejects = parsed.where("bad_fields > 0").select(*lines.columns)
-    predictions, errors = run_together(
-        lines.sparkSession,
-        lambda: written(scored, f"{output}/predictions"),
-        lambda: write_records(rejects, f"{output}/rejects"),
+    scored = score(parsed).withColumnRenamed("predicted_class", "class")
+    columns = [*(name for name in lines.columns if name != "line"), *columns]
+    record = F.when(is_rejected, json_text(F.struct(*lines.columns))).otherwise(
+        json_text(F.struct(*columns))
     )
-    return Report({"predictions": predictions}, {"num_parse_errors": errors})
+    errors = Observation()
+    records = scored.observe(errors, F.count_if(is_rejected).alias("num_parse_errors")).select(
+        F.when(is_rejected, "rejected").otherwise("scored").alias("outcome"), record.alias("record")
+    )
+    write_by_value(records, "outcome", output, "text")
+    folder = f"{output}/outcome=scored"
+    storage.make_folder(lines.sparkSession, folder)
+    predictions = read_records(lines.sparkSession, folder, scored.select(*columns).schema)
+    return Report({"predictions": predictions}, errors.get)
 
 
 def _lines_after_header(spark: SparkSession, source: Paths) -> DataFrame:
@@ -42,44 +52,49 @@ def _lines_after_header(spark: SparkSession, source: Paths) -> DataFrame:
 
 def predict_csv(spark: SparkSession, source: Paths, output: str, model: str) -> Report:
     """Score CSV files that have a header, and write each row with its probability and class."""
-    network = ModelStore(spark, model).current().network
-
-    def score(rows: DataFrame) -> DataFrame:
-        return scoring.predict(rows.select(*_POSITION, *FEATURES), network)
-
-    return _score_lines(_lines_after_header(spark, source), score, output)
+    score = partial(scoring.predict, network=ModelStore(spark, model).current().network)
+    columns = [*FEATURES, "probability", "class"]
+    return _score_lines(_lines_after_header(spark, source), score, columns, output)
 
 
 def predict_test_files(
     spark: SparkSession,
-    source: Paths,
+    source: Lines,
     output: str,
     model: str,
     batch_rows: int = scoring.SCORING_BATCH_ROWS,
 ) -> Report:
-    """Score headerless labelled files in batches; the predicted class replaces the true label."""
-    network = ModelStore(spark, model).current().network
-
-    def score(rows: DataFrame) -> DataFrame:
-        scored = scoring.predict_in_batches(rows.select(*FEATURES), network, batch_rows)
-        return scored.drop("probability")
+    """Score headerless labelled files in batches; the predicted class replaces the true label.
 
-    return _score_lines(read_lines(spark, source), score, output)
+    `source` names the files, or holds their lines. Other columns of those, such as ids, are kept.
+    """
+    network = ModelStore(spark, model).current().network
+    score = partial(scoring.predict_in_batches, network=network, batch_rows=batch_rows)
+    lines = source if isinstance(source, DataFrame) else read_lines(spark, source)
+    return _score_lines(lines, score, [*FEATURES, "class"], output)
 
 
 def predict_by_request(spark: SparkSession, source: Paths, output: str, model: str) -> Report:
     """Turn each row of CSV files with a header into a scoring request, and write the answers."""
     network = ModelStore(spark, model).current().network
+    lines = _lines_after_header(spark, source)
 
     def score(rows: DataFrame) -> DataFrame:
-        requests = scoring.as_requests(rows, *_POSITION, "missing_fields")
-        requests = requests.withColumn("request_body", F.col("body"))
-        kept = [*_POSITION, "request_body", "missing_fields"]
+        carried = [*lines.columns, "missing_fields", "bad_fields"]
+        requests = scoring.as_requests(rows, *carried).withColumn("request_body", F.col("body"))
+        kept = [*carried, "request_body"]
         records = F.inline(parse_checked_records(F.col("response"), [*FEATURES, "class"]))
-        answers = scoring.answer_requests(requests, network, kept).select(*kept, records)
-        return answers.withColumn("class", F.col("class").cast("int"))
+        answers = scoring.answer_requests(requests, network, kept, one_record_each=True)
+        return answers.select(*kept, records).withColumn("class", F.col("class").cast("int"))
+
+    columns = ["request_body", "missing_fields", *FEATURES, "class"]
+    return _score_lines(lines, score, columns, output)
+
 
-    return _score_lines(_lines_after_header(spark, source), score, output)
+def explain_predictions(spark: SparkSession, records: Table, output: str, model: str) -> Report:
+    """Score a patient table, and write with each prediction how far every feature has moved it."""
+    explained = explain(records.drop(LABEL), ModelStore(spark, model).current().network)
+    return Report({"explanations": written(explained, output, "parquet")})
 
 
 def merge_classes(table: KeyedTable, records: DataFrame, model: SavedModel) -> None:

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom import storage
 from tallyloom.jobs.common import Lines, Report
 from tallyloom.operators.split import SPLIT_NAMES, TRAIN_TEST_RATIO, assign_splits
 from tallyloom.sinks.files import write_by_value
-from tallyloom.sources.files import Paths, read_lines
+from tallyloom.sources.files import read_lines
+
+ASSIGNED = "assigned lines"
 
 
 def split_folder(output: str, name: str) -> str:
@@ -20,21 +22,27 @@ def split_folder(output: str, name: str) -> str:
 def split_lines(
     spark: SparkSession, lines: Lines, output: str, names: Sequence[str], ratio: Sequence[int]
 ) -> Report:
-    """Deal lines, unchanged, to a folder per name by their checksum and this ratio."""
+    """Deal lines, unchanged, to a folder per name by their checksum and this ratio.
+
+    The output `ASSIGNED` has the input's rows, with any ids, and says where each of them went.
+    """
     if len(ratio) != len(set(names)) or len(ratio) != len(names):
         raise ValueError(f"the ratio {ratio} needs one distinct output per part, not {names}")
     if not all(name.isidentifier() for name in names):
         raise ValueError(f"outputs are named by letters, digits and underscores, not {names}")
-    name = F.lit(list(names))[F.col("split_no")].alias("split")
-    write_by_value(assign_splits(lines, ratio).select(name, "line"), "split", output, "text")
+    name = F.lit(list(names))[F.col("split_no")]
+    assigned = assign_splits(lines, ratio).withColumn("split_name", name)
+    write_by_value(assigned.select(name.alias("split"), "line"), "split", output, "text")
     folders = {name: split_folder(output, name) for name in names}
     for folder in folders.values():
         storage.make_folder(spark, folder)
-    return Report({name: read_lines(spark, folder) for name, folder in folders.items()})
+    outputs = {name: read_lines(spark, folder) for name, folder in folders.items()}
+    return Report(outputs | {ASSIGNED: assigned})
 
 
 def split_train_test(
-    spark: SparkSession, source: Paths, output: str, ratio: Sequence[int] = TRAIN_TEST_RATIO
+    spark: SparkSession, source: Lines, output: str, ratio: Sequence[int] = TRAIN_TEST_RATIO
 ) -> Report:
-    """Split headerless CSV files into training and test files by each line's checksum."""
-    return split_lines(spark, read_lines(spark, source), output, SPLIT_NAMES, ratio)
+    """Split headerless CSV files, or their lines, into training and test files by checksum."""
+    lines = source if isinstance(source, DataFrame) else read_lines(spark, source)
+    return split_lines(spark, lines, output, SPLIT_NAMES, ratio)

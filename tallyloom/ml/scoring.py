@@ -152,25 +152,29 @@ def _scored_records(requests: DataFrame, network: Network, keys: Sequence[str])
     return predict(records.withColumn("is_incomplete", null_count(FEATURES) > 0), network)
 
 
-def answer_requests(requests: DataFrame, network: Network, keys: Sequence[str]) -> DataFrame:
+def answer_requests(
+    requests: DataFrame, network: Network, keys: Sequence[str], one_record_each: bool = False
+) -> DataFrame:
     """One answer per request, which `keys` must identify. A bad request gets only a `status`.
 
     The others get `record_count`, their `classes` and a JSON `response` with each record as scored.
+    Requests that are known to have `one_record_each` are answered without a shuffle.
     """
     answer = F.struct(*FEATURES, F.col("predicted_class").alias("class")).alias("answer")
     numbered = F.when(F.isnotnull("index"), F.struct("index", answer))
+    scored = _scored_records(requests, network, keys)
+    if one_record_each:
+        gathered = scored.withColumn("numbered", F.array(numbered))
+    else:
+        in_order = F.sort_array(F.collect_list(numbered))
+        gathered = scored.groupBy(*keys, "status").agg(in_order.alias("numbered"))
     answers = F.when(F.col("status") == "ok", F.col("numbered.answer"))
-    return (
-        _scored_records(requests, network, keys)
-        .groupBy(*keys, "status")
-        .agg(F.sort_array(F.collect_list(numbered)).alias("numbered"))
-        .select(
-            *keys,
-            "status",
-            F.array_size(answers).alias("record_count"),
-            F.array_join(answers["class"].cast("array<string>"), ",").alias("classes"),
-            json.json_text(answers).alias("response"),
-        )
+    return gathered.select(
+        *keys,
+        "status",
+        F.array_size(answers).alias("record_count"),
+        F.array_join(answers["class"].cast("array<string>"), ",").alias("classes"),
+        json.json_text(answers).alias("response"),
     )
 
 

@@ -6,18 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.jobs import prediction, serving
 from tallyloom.jobs.common import Report
-from tallyloom.jobs.split import split_folder, split_lines
 from tallyloom.ml import scoring
-from tallyloom.ml.features import FEATURES, fill_missing
+from tallyloom.ml.features import FEATURES
 from tallyloom.ml.store import ModelStore
-from tallyloom.operators.ingest import parse_numeric_lines
-from tallyloom.operators.split import SPLIT_NAMES, TRAIN_TEST_RATIO, assign_train_test
+from tallyloom.operators.split import assign_train_test
 from tallyloom.plans import sql
 from tallyloom.plans.common import scratch_path, scratch_paths
 from tallyloom.session import spread
 from tallyloom.sources.replay import restore_csv_files, with_archive_positions
 from tallyloom.sources.tables import read_table, table_path
-from tallyloom.storage import lookup_table
 
 _AS_SCORED = sql.each_feature("coalesce(@, 0) AS @")
 _FILLED = sql.each_feature("if(isfinite(@), @, 0) AS @")
@@ -28,10 +25,10 @@ _SERVED = sql.scored(f"{sql.REQUEST_RECORDS}, {sql.CURRENT_MODEL} WHERE model_na
 
 
 def _predictions(
-    spark: SparkSession, data_dir: str, job: Callable[..., Report], source: str
+    spark: SparkSession, data_dir: str, job: Callable[..., Report], source: str | DataFrame
 ) -> DataFrame:
     model = table_path(data_dir, "saved_models")
-    report = job(spark, [source], scratch_path(spark, "output"), model)
+    report = job(spark, source, scratch_path(spark, "output"), model)
     return report["predictions"].withColumnRenamed("class", "predicted_class")
 
 
@@ -98,17 +95,8 @@ FROM {sql.scored(_INTAKE)}"""
 def job_predict_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the test files of the 8-to-2 split, with its predicted class."""
     lines = spread(read_table(spark, data_dir, "patient_lines"))
-    split = scratch_path(spark, "split")
-    split_lines(spark, lines, split, SPLIT_NAMES, TRAIN_TEST_RATIO)
-    test_files = split_folder(split, "test")
-    written = _predictions(spark, data_dir, prediction.predict_test_files, test_files)
-    # The files hold no ids, so each test line finds its prediction again by its features.
-    tested = assign_train_test(lines).where("split_name = 'test' AND line != ''")
-    return (
-        fill_missing(parse_numeric_lines(tested, FEATURES).where("bad_fields = 0"))
-        .join(lookup_table(written.distinct(), "classes"), list(FEATURES))
-        .select("line_id", *FEATURES, "predicted_class")
-    )
+    tested = assign_train_test(lines).where("split_name = 'test'").select("line_id", "line")
+    return _predictions(spark, data_dir, prediction.predict_test_files, tested)
 
 
 JOB_PREDICT_TEST_SPLIT_SQL = f"""
@@ -118,6 +106,13 @@ WITH tested AS (
 SELECT line_id, {_AS_SCORED}, predicted_class FROM {sql.scored("tested")}"""
 
 
+def job_explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every patient record's probability, and each feature's exact share in it."""
+    records = spread(read_table(spark, data_dir, "patient_records"))
+    output, model = scratch_path(spark, "output"), table_path(data_dir, "saved_models")
+    return prediction.explain_predictions(spark, records, output, model)["explanations"]
+
+
 def job_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one answer to each scoring request."""
     return _serve(spark, data_dir, serving.score_requests)["answers"]

@@ -1,30 +1,19 @@
 """Deterministic splits of `patient_lines` and `text_lines`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyloom.jobs import split as jobs
-from tallyloom.operators.split import assign_splits, assign_train_test
 from tallyloom.plans import sql
 from tallyloom.plans.common import scratch_path
 from tallyloom.session import spread
-from tallyloom.sources.replay import restore_text_files
 from tallyloom.sources.tables import read_table
-from tallyloom.storage import lookup_table
 
 
 def job_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every patient line, its bucket and the files, train or test, that the job put it in."""
-    lines = read_table(spark, data_dir, "patient_lines")
-    report = jobs.split_train_test(spark, restore_text_files(lines), scratch_path(spark, "split"))
-    training, test = (
-        written.distinct().withColumn("split_name", F.lit(name))
-        for name, written in report.outputs.items()
-    )
-    # The files hold nothing but the lines, so a line's id is found again by its text.
-    buckets = assign_train_test(lines).select("line_id", "line", "bucket")
-    placed = lookup_table(training.union(test), "placed")
-    return buckets.join(placed, "line").select("line_id", "bucket", "split_name")
+    lines = spread(read_table(spark, data_dir, "patient_lines"))
+    report = jobs.split_train_test(spark, lines, scratch_path(spark, "split"))
+    return report[jobs.ASSIGNED].select("line_id", "bucket", "split_name")
 
 
 JOB_SPLIT_SQL = f"""
@@ -37,8 +26,8 @@ def ratio_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every text line, its checksum and its output in a split of 70, 15 and 15 percent."""
     lines = spread(read_table(spark, data_dir, "text_lines").drop("arrived_at"))
     names, ratio = ("train", "validation", "test"), (14, 3, 3)
-    jobs.split_lines(spark, lines, scratch_path(spark, "split"), names, ratio)
-    return assign_splits(lines, ratio).select("file_id", "line_no", "checksum", "split_no")
+    report = jobs.split_lines(spark, lines, scratch_path(spark, "split"), names, ratio)
+    return report[jobs.ASSIGNED].select("file_id", "line_no", "checksum", "split_no")
 
 
 RATIO_SPLIT_SQL = f"""
