@@ -7,6 +7,7 @@ from tallyloom.functions.times import HOUR, MINUTE
 from tallyloom.jobs.backfill import backfill_team_board, store_team_board
 from tallyloom.jobs.reports import sketch_players
 from tallyloom.operators import lateness, rollups, standings
+from tallyloom.operators.cohorts import retention
 from tallyloom.operators.components import linked_teams
 from tallyloom.operators.scores import sum_scores
 from tallyloom.plans import sql
@@ -244,3 +245,20 @@ SELECT team, group_name, group_teams, group_users
 FROM named JOIN (
     SELECT group_name, count(DISTINCT team) AS group_teams, count(DISTINCT user_name) AS group_users
     FROM named JOIN members USING (team) GROUP BY group_name) USING (group_name)"""
+
+
+def player_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the players who began in each hour, the share that plays in every later hour."""
+    hourly = retention(read_table(spark, data_dir, "game_events"), HOUR)
+    return hourly.withColumnRenamed("periods_later", "hours_later")
+
+
+PLAYER_RETENTION_SQL = f"""
+WITH visits AS (
+    SELECT DISTINCT user_name, date_trunc('hour', event_time) AS played,
+        min(played) OVER (PARTITION BY user_name) AS cohort_start
+    FROM {sql.game_events("user_name", "event_time")})
+SELECT cohort_start, date_diff('hour', cohort_start, played) AS hours_later,
+    max(count(*)) OVER (PARTITION BY cohort_start) AS cohort_users, count(*) AS active_users,
+    active_users / cohort_users AS retention
+FROM visits GROUP BY cohort_start, played"""
