@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyloom.operators.ordered import MIN_CHUNK_ROWS_SETTING
+from tallyloom.sources.replay import MIN_RANGES_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +25,7 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(folder / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         .config(MIN_CHUNK_ROWS_SETTING, "10")
+        .config(MIN_RANGES_SETTING, "2")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -33,6 +35,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

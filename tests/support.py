@@ -61,13 +61,13 @@ def rows(frame, *columns):
     return Counter(tuples((frame.select(*columns) if columns else frame).toArrow()))
 
 
-def _deliver(folder, suffix, write):
+def _deliver(folder, suffix, write, age_days=0):
     folder = Path(folder)
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
     hidden = folder / "_arriving"
     write(hidden)
-    os.utime(hidden, (START.timestamp() + number,) * 2)
+    os.utime(hidden, (START.timestamp() + number - age_days * 86_400,) * 2)
     return hidden.rename(folder / f"{number:04d}{suffix}")
 
 
@@ -76,10 +76,10 @@ def deliver_rows(folder, records, fields):
     return _deliver(folder, ".parquet", lambda f: pq.write_table(arrow_table(records, fields), f))
 
 
-def deliver_lines(folder, lines):
-    """Add a text file that is newer than all others in the folder."""
+def deliver_lines(folder, lines, age_days=0):
+    """Add a text file that, unless it is given an age, is newer than all others in the folder."""
     text = "".join(f"{line}\n" for line in lines)
-    return _deliver(folder, ".txt", lambda file: file.write_text(text, encoding="utf-8"))
+    return _deliver(folder, ".txt", lambda file: file.write_text(text, encoding="utf-8"), age_days)
 
 
 def written_lines(folder):

@@ -1,15 +1,17 @@
 """File and topic jobs as a user runs them: on plain files, again, and from the command line."""
 
 import json
+import os
 from collections import Counter
 from datetime import date
 
 import pytest
 
 from tallyloom import cli
-from tallyloom.jobs import activity, backfill, leaderboards, split, topics, words
+from tallyloom.jobs import activity, backfill, leaderboards, quarantine, split, topics, words
 from tallyloom.jobs.live_boards import audited_team_board
 from tallyloom.session import local_rows
+from tallyloom.sinks.keyed_table import KeyedTable
 from tallyloom.streaming.runner import StreamOptions
 from tests.odd_rows import reading
 from tests.support import (
@@ -104,9 +106,10 @@ def test_plain_log_files_count_in_file_and_line_order(run_command, path):
     for name in ("team-output", "user-output", "rejects", "checkpoint"):
         command += [f"--{name}", path(name)]
     deliver_lines(path("in"), [f"ann,red,{score},{millis(9)}" for score in (100, 1, 10)] + ["cut"])
+    os.utime(path("in/0000.txt"))
     run_command(*command, "--until", "idle")
     deliver_lines(path("in"), [f"ann,red,{score},{millis(5)}" for score in (5_000, 1_000)])
-    assert run_command(*command) == {"num_parse_errors": 1}
+    assert run_command(*command) == {"num_parse_errors": 1, "dropped_rows": 0}
 
     users = [json.loads(line) for line in written_lines(path("user-output"))]
     assert sorted((u["user"], u["total_score"]) for u in users) == [
@@ -176,3 +179,26 @@ def test_a_backfill_repairs_the_live_board_once(spark, path):
         ("green", 2, 1, 2, "unchanged"),
         ("blue", None, 1, 7, "inserted"),
     }
+
+
+def test_a_replay_recovers_each_line_once_even_if_it_is_interrupted(spark, path, monkeypatch):
+    # All lines but the first are spoilt on purpose, and the last three beyond repair.
+    endings = [f"1,{millis(0)}", *[f" 10.00 ,{millis(1)}"] * 2, "100,-1,2025-03-14 22:04:59.999"]
+    endings += ["7.5,0", "7,x,2025-02-30 22:00:00.000", "7,x,1969-12-31 23:59:59.999"]
+    lines = local_rows(spark, [(f"ann,red,{ending}",) for ending in endings], "line string")
+    assert quarantine.load_boards(spark, lines, path("s"), "day").figures == {"still_rejected": 6}
+    increase = KeyedTable.increase
+
+    def failing(table, *change):
+        if table.keys == ["user_name"]:
+            raise RuntimeError("lost between two tables")
+        increase(table, *change)
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="lost between"):
+        patched.setattr(KeyedTable, "increase", failing)
+        quarantine.replay_rejected(spark, path("s"))
+    for recovered in (3, 0):
+        report = quarantine.replay_rejected(spark, path("s"))
+        assert report.figures == {"recovered_lines": recovered, "still_rejected": 3}
+        assert list(rows(report["teams"])) == [("red", at(0), 4, 121, 3, 120)]
+        assert list(rows(report["users"])) == [("ann", 4, 121, 3, 120)]

@@ -1,11 +1,14 @@
 """Training and scoring, on made-up patients whose labels follow a known rule."""
 
 import json
+from itertools import permutations
 
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyloom.jobs import activity, model_selection, prediction, retraining, serving, training
 from tallyloom.ml import blocks, features, scoring
@@ -14,10 +17,11 @@ from tallyloom.ml.features import FEATURES, LABELLED_COLUMNS, NothingToLearnErro
 from tallyloom.ml.network import Network
 from tallyloom.ml.resume import continue_training
 from tallyloom.ml.store import ModelStore, NoModelError
-from tallyloom.ml.training import Recipe, fit_network, fit_networks
+from tallyloom.ml.training import Recipe, Schedule, fit_network, fit_networks
 from tallyloom.plans import training as plans
 from tallyloom.plans.activity import activity_classifier
-from tallyloom.session import local_rows
+from tallyloom.plans.scoring import job_explain_predictions
+from tallyloom.session import local_rows, settings
 from tallyloom.streaming.runner import StreamOptions
 from tests.odd_rows import PATIENT_LINES, reading
 from tests.support import (
@@ -65,13 +69,13 @@ def plain_loss(values, data):
     w1, b1, w2, b2, w3, b3 = np.split(values, np.cumsum([96, 12, 96, 8, 8]))
     h = np.maximum(0, b1 + data[:, :8] @ w1.reshape(12, 8).T)
     z = b3 + np.maximum(0, b2 + h @ w2.reshape(8, 12).T) @ w3
-    return np.mean(np.logaddexp(0, z) - data[:, 8] * z)
+    return np.mean(np.log(1 + np.exp(z)) - data[:, 8] * z)
 
 
 def numeric_gradient(values, data):
-    steps = np.eye(len(values)) * 1e-7
-    rises = [plain_loss(values + step, data) - plain_loss(values - step, data) for step in steps]
-    return np.array(rises) / 2e-7
+    """By imaginary steps, which unlike differences lose no digits on any processor."""
+    steps = np.eye(len(values)) * 1e-20j
+    return np.array([plain_loss(values + step, data).imag for step in steps]) / 1e-20
 
 
 def mild_network(seed=0):
@@ -151,10 +155,50 @@ def test_neither_held_out_rows_nor_row_order_influence_a_model(spark):
     def fit(kept, held_out):
         both = frame_of(spark, kept).withColumn("fold_no", F.lit(0))
         both = both.union(frame_of(spark, held_out).withColumn("fold_no", F.lit(1)))
-        return fit_networks(both, [Recipe(held_out_fold=1)], max_passes=2)[0].values
+        recipes = [Recipe(held_out_fold=fold) for fold in range(5)]
+        return fit_networks(both, recipes, Schedule(max_passes=3))[1].values
 
     data = patients(1_200)
-    assert fit(data, patients(300, 1)) == pytest.approx(fit(data[::-1], patients(90, 2)), abs=1e-9)
+    assert fit(data, patients(4_000, 1)).tolist() == fit(data[::-1], patients(90, 2)).tolist()
+
+
+def test_a_model_does_not_depend_on_the_number_of_tasks(spark):
+    def fit(tasks):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+            frame = frame_of(spark, patients(1_500)).repartition(tasks)
+            return fit_network(frame, Schedule(max_passes=3)).values.tolist()
+
+    assert fit(2) == fit(8)
+
+
+def test_a_failed_save_leaves_the_old_model_and_a_foreign_table_alone(spark, path, monkeypatch):
+    store = ModelStore(spark, path("model"))
+    store.save(mild_network(1))
+    spark.range(2).write.parquet(path("foreign"))
+    with pytest.raises(FileExistsError):
+        ModelStore(spark, path("foreign")).save(mild_network())
+    monkeypatch.setattr(F, "current_timestamp", lambda: F.raise_error("full").cast("timestamp"))
+    with pytest.raises(Exception, match="full"):
+        store.save(mild_network(2))
+    assert store.current().network.values.tolist() == mild_network(1).values.tolist()
+
+
+def test_effects_are_the_mean_gains_over_all_orders(spark, stored_as):
+    data, network = np.repeat(patients(1), 20, axis=0), mild_network()
+    data[:, :4] = patients(20)[:, :4]
+    data[0, 0], data[1, 1] = np.nan, np.inf
+    records = [(record_id, *row) for record_id, row in enumerate(data.tolist())]
+    data_dir = stored_as("patient_records", local_rows(spark, records, f"record_id long, {SCHEMA}"))
+    ModelStore(spark, f"{data_dir}/saved_models.parquet").save(network)
+    filled = np.nan_to_num(data[:, :8], posinf=0)
+    found = sorted(job_explain_predictions(spark, data_dir).collect())
+    for record, (_, probability, base, *effects) in zip(filled, found, strict=True):
+        expected = np.zeros(8)
+        for order in permutations(range(4)):
+            chosen = [np.isin(range(8), order[:size]) for size in range(5)]
+            worths = network.probabilities(np.where(chosen, record, filled.mean(axis=0)))
+            expected[list(order)] += np.diff(worths) / 24
+        assert [probability, base, *effects] == pytest.approx([*worths[::-4], *expected], abs=1e-12)
 
 
 def test_training_from_files_quarantines_and_feeds_the_scoring_job(spark, path):
@@ -170,7 +214,7 @@ def test_training_from_files_quarantines_and_feeds_the_scoring_job(spark, path):
     deliver_lines(path("intake"), ["1,2,3", "1,,3", "1,two"])
     scored = prediction.predict_csv(spark, [path("intake")], path("scored"), path("model"))
     assert scored.figures == {"num_parse_errors": 1}
-    (record,) = map(json.loads, written_lines(path("scored/predictions")))
+    (record,) = map(json.loads, written_lines(path("scored/outcome=scored")))
     assert [record[name] for name in FEATURES] == [1, 0, 3, 0, 0, 0, 0, 0]
 
 
@@ -246,6 +290,36 @@ def test_activities_are_recognised_from_motion(spark, path, stored_as):
     assert rows(planned) == rows(report["predictions"])
 
 
+@pytest.mark.parametrize("wild_values", [(), (1e8, 1e25)])
+def test_wild_readings_do_not_spoil_the_activity_model(spark, data_root, stored_as, wild_values):
+    sample = spark.read.parquet(str(data_root / "sf0.01/activity_lines.parquet"))
+    wild = numbered(spark, [reading(n, x=value) for value in wild_values for n in range(10)])
+    data_dir = stored_as("activity_lines", sample.select("line_id", "line").union(wild))
+    found = activity_classifier(spark, data_dir).dropna().toPandas()
+    commonest = found.activity.value_counts(normalize=True).max()
+    assert (found.activity == found.predicted_activity).mean() >= commonest + 0.2
+
+
+def test_retraining_happens_at_the_same_points_under_any_batching(spark, path):
+    requests = [(0, at(0), "POST", "t", json.dumps({"columns": LABELLED_COLUMNS}))]
+    for number, seconds in enumerate((10, 20, 110), 1):
+        records = [dict(zip(LABELLED_COLUMNS, row)) for row in patients(40, number).tolist()]
+        requests.append((number, at(seconds), "PUT", "t", json.dumps(records)))
+    fields = to_arrow_schema(StructType.fromDDL(retraining.TABLE_REQUEST_SCHEMA))
+    for file in (requests[:2], requests[2:]):
+        deliver_rows(path("requests"), file, fields)
+
+    def decisions(files_per_batch):
+        names = ("model", "decisions", "checkpoint", "database")
+        places = [path(f"{name}{files_per_batch}") for name in names]
+        rules = 100, Schedule(max_passes=1), StreamOptions("end", files_per_batch)
+        inputs = path("requests"), f"batches_of_{files_per_batch}", "t"
+        return rows(retraining.retrain_continuously(spark, *inputs, *places, *rules)["decisions"])
+
+    together = decisions(2)
+    assert sorted(row[0] for row in together) == [at(20), at(110)] and decisions(1) == together
+
+
 def test_a_newly_published_model_scores_the_requests_after_it(spark, path):
     store = ModelStore(spark, path("model"))
     places = [path(name) for name in ("requests", "out", "model", "checkpoint")]

@@ -9,7 +9,7 @@ import pytest
 
 from tallyloom import plans
 from tallyloom.ml.features import FEATURES
-from tallyloom.plans import live_boards, scoring, tables
+from tallyloom.plans import leaderboards, live_boards, scoring, tables
 from tests.odd_rows import write_with_odd_rows
 from tests.support import assert_same_rows, run_sql
 
@@ -28,6 +28,7 @@ PARTLY_STATED = {
     scoring.job_score_requests: scoring.ANSWERED_CLASSES_SQL,
     tables.table_read_json: tables.TABLE_RECORD_SUMMARIES_SQL,
     live_boards.team_scores_tumbling: live_boards.HOURLY_TEAM_TOTALS_SQL,
+    leaderboards.job_leaderboard_finished_logs: leaderboards.FINISHED_LOG_PANES_SQL,
 }
 
 

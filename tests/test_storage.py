@@ -42,16 +42,57 @@ def test_a_long_csv_file_is_restored_in_pieces_with_its_header(spark):
 
 
 def test_a_replay_delivers_several_batches_in_order(spark, path):
-    shuffled = spark.range(500).select((F.col("id") * 7 % 500).alias("step"))
+    shuffled = spark.range(500).select(F.timestamp_seconds(F.col("id") * 7 % 500).alias("step"))
     batches = []
-    job = StreamingJob(spark, path("checkpoint"))
-    folder, files_per_batch = replay.restore_in_order(shuffled, "step")
-    stream = files.stream_files(spark, folder, "parquet", shuffled.schema, files_per_batch)
-    job.add("steps", stream, lambda batch, _: batches.append(sorted(rows(batch)))).run()
-    assert len(batches) > 1
+
+    def take(batch, _):
+        batches.append(sorted(rows(batch, F.unix_seconds("step"))))
+
+    def job(spark, folder, options):
+        limit = options.files_per_batch
+        stream = files.stream_files(spark, folder, "parquet", shuffled.schema, limit)
+        StreamingJob(spark, path("checkpoint"), options.until).add("steps", stream, take).run()
+
+    with settings(spark, {replay.MIN_RANGES_SETTING: "11"}):
+        ranges = replay.restore_in_order(shuffled, "step")
+    ranges.through(job, ranges.folder)
+    assert len(batches) == 11
     assert sum(batches, []) == [(step,) for step in range(500)]
 
 
+def test_awkward_texts_survive_csv_files(spark, path):
+    texts = ["a\nb", "\r", "c\r\n", r"\N", r"\\N", None, "", " ", '"', 'x,"y"\\', "#"]
+    frame = local_rows(spark, [(text, text) for text in texts], "first string, last string")
+    write_records(frame.coalesce(1), path("out"), "csv")
+    assert rows(files.read_records(spark, path("out"), frame.schema, "csv")) == rows(frame)
+
+
+def test_a_foreign_table_is_never_replaced(spark, path):
+    spark.range(4).selectExpr("id", "id % 2 AS day").write.partitionBy("day").parquet(path("table"))
+    for folder in ("table", "table/day=0"):
+        with pytest.raises(FileExistsError):
+            write_records(spark.range(1), path(folder))
+    assert spark.read.parquet(path("table")).count() == 4
+
+
+def test_csv_columns_follow_each_header_without_a_copy(spark, path, monkeypatch):
+    monkeypatch.setattr(files, "read_numbered_lines", None)
+    deliver_lines(path("in"), ["a,b", *(f"{n},x" for n in range(400)), "a,b", ""])
+    deliver_lines(path("in"), [" b,c", "y,1"])
+    deliver_lines(path("in"), ["", "a,b"])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        found = rows(files.read_csv_columns(spark, path("in"), ["a", "b"]))
+    expected = [*((str(n), "x") for n in range(400)), ("a", "b"), (None, "y"), (None, None)]
+    assert found == Counter(expected)
+
+
+def test_quoted_csv_fields_may_span_lines(spark, path):
+    first = deliver_lines(path("in"), ["a,b", '1,"x', "", "a,b", '""y"" \\"', "2,"])
+    second = deliver_lines(path("in"), ["c,b,a\r", '0,"p\r', 'q\rr", 3\r'])
+    found = files.read_csv_columns(spark, [str(first), str(second)], ["a", "b"], multi_line=True)
+    assert set(rows(found)) == {("1", 'x\n\na,b\n"y" \\'), ("2", ""), (" 3", "p\nq\nr")}
+
+
 def test_an_unfinished_part_is_invisible_and_a_finished_one_stays(spark, path):
     folder = PartFolder(spark, path("out"), PAIRS, "json")
     failing = spark.range(1).selectExpr("raise_error('disk full') AS key", "id AS total")
@@ -84,6 +125,16 @@ def test_a_keyed_table_applies_each_change_once_across_snapshots(spark, path, mo
         assert rows(table.read()) == Counter(expected.items())
 
 
+def test_adding_to_a_keyed_table_reads_nothing_and_mixes_with_replacing(spark, path, monkeypatch):
+    table = KeyedTable(spark, path("table"), ["key"], PAIRS)
+    steps = [table.increase, table.increase, table.upsert, table.increase]
+    with monkeypatch.context() as patched:
+        patched.setattr(PartFolder, "read", None)
+        for number, (step, keys) in enumerate(zip(steps, ["ab", "ab", "a", "abc"])):
+            step(local_rows(spark, [(key, 10**number) for key in keys], PAIRS), str(number))
+    assert set(rows(table.read())) == {("a", 1_100), ("b", 1_011), ("c", 1_000)}
+
+
 def test_a_folder_topic_publishes_each_part_once_with_unique_ids(spark, path):
     topic = topics.open_topic(spark, path("log") + "#scores")
     texts = local_rows(spark, [("é",), ("",), ("é",)], "message string").repartition(2)

@@ -1,9 +1,12 @@
 """Streaming jobs, stopped and restarted along the way, against event-by-event loops."""
 
+import json
+import os
 import random
 import threading
 import time
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from itertools import accumulate
 
@@ -11,13 +14,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyloom.jobs import live_boards
+from tallyloom.jobs.activity import activity_files
+from tallyloom.jobs.common import late_folder
+from tallyloom.jobs.live_windows import live_team_windows
 from tallyloom.operators.panes import PaneRule
 from tallyloom.operators.scores import sum_scores
 from tallyloom.sinks.parts import PartFolder
 from tallyloom.sources.files import stream_files
 from tallyloom.streaming import triggers, windows
 from tallyloom.streaming.runner import StreamingJob, StreamOptions
-from tests.support import EVENT_FIELDS, at, deliver_rows, rows
+from tests.odd_rows import reading
+from tests.support import EVENT_FIELDS, at, deliver_lines, deliver_rows, millis, rows, written_lines
 
 
 def make_events():
@@ -61,6 +68,24 @@ def run_with_restart(spark, path):
     return run
 
 
+@pytest.fixture
+def run_backwards(spark, path):
+    """Runs a job on files that come in reverse order, the earliest rows last."""
+
+    def run(job, *outputs, **parameters):
+        for records in reversed(THIRDS):
+            deliver_rows(path("events"), records, EVENT_FIELDS)
+        places = [path(name) for name in ("events", *outputs, "checkpoint")]
+        return job(spark, *places, **parameters, options=StreamOptions(files_per_batch=1))
+
+    return run
+
+
+@pytest.fixture(params=["run_with_restart", "run_backwards"])
+def run_in_any_order(request):
+    return request.getfixturevalue(request.param)
+
+
 def window_totals(length, is_accepted):
     scores = defaultdict(list)
     for _, _, team, score, event_time, arrival in EVENTS:
@@ -101,19 +126,19 @@ def test_running_user_panes(run_with_restart):
     assert rows(report["panes"]) == expected
 
 
-def test_a_delayed_event_counts_only_in_its_sliding_windows_that_are_still_open(run_with_restart):
+def test_a_delayed_event_counts_only_in_its_sliding_windows_that_are_still_open(run_in_any_order):
     scores = defaultdict(list)
     for _, user, _, score, event_time, arrival in EVENTS:
         for start in (later(floor(event_time, 20), -back) for back in (0, 20, 40)):
             if arrival < later(start, 60 + 30):
                 scores[user, start].append(score)
     lengths = {"window_seconds": 60, "step_seconds": 20, "lateness_seconds": 30}
-    report = run_with_restart(live_boards.sliding_user_scores, "totals", **lengths)
+    report = run_in_any_order(live_boards.sliding_user_scores, "totals", **lengths)
     assert rows(report["totals"]) == Counter((*k, len(v), sum(v)) for k, v in scores.items())
 
 
-def test_dropped_and_accepted_events_make_up_the_input(run_with_restart):
-    report = run_with_restart(
+def test_dropped_and_accepted_events_make_up_the_input(run_in_any_order):
+    report = run_in_any_order(
         live_boards.audited_team_board, "board", "dropped", window_seconds=60, lateness_seconds=30
     )
     expected = window_totals(60, lambda end, arrival: arrival < later(end, 30))
@@ -170,6 +195,49 @@ def test_disorder_keeps_windows_open_for_files_that_overtake_each_other(spark, p
     assert rows(report["board"].drop("last_arrival")) == expected
 
 
+def test_overtaken_events_are_counted_and_kept(spark, path, run_backwards):
+    report = run_backwards(live_boards.current_team_board, "board")
+    on_board = sum(count for (count,) in rows(report["board"], "event_count").elements())
+    kept = spark.read.parquet(late_folder(path("board")))
+    assert report.figures["overtaken_rows"] == len(THIRDS[0] + THIRDS[1])
+    assert kept.where("is_dropped").count() == report.figures["dropped_rows"]
+    assert report.figures["dropped_rows"] == len(EVENTS) - on_board
+
+
+def test_overtaken_events_count_in_the_current_period(run_backwards):
+    report = run_backwards(live_boards.periodic_user_scores, "totals", period_seconds=100)
+    assert sum(n for (n,) in rows(report["totals"], "new_events").elements()) == len(EVENTS)
+
+
+@pytest.mark.parametrize("is_backlog", [False, True])
+def test_file_windows_close_by_the_events_of_earlier_deliveries(spark, path, is_backlog):
+    # The first delivery has a fast clock, the second an event for a window that is closed.
+    deliveries = {600: (0, 29, 30, 1_300), 1_200: (5, 59), 1_800: (45, 1_320)}
+    for end, seconds in deliveries.items():
+        file = deliver_lines(path("in"), [f"u,red,1,{millis(s)}" for s in seconds] + ["cut"])
+        os.utime(file, (at(end - 1).timestamp(),) * 2)
+        if end == 1_800 or not is_backlog:
+            report = live_team_windows(spark, *map(path, ("in", "out", "rejects", "checkpoint")))
+    closed = [(0, 2, 600), (30, 3, 1_800), (1_290, 1, 1_800)]
+    assert rows(report["windows"]) == Counter(("red", at(s), n, at(end)) for s, n, end in closed)
+    assert report.figures == {"num_parse_errors": 3, "dropped_rows": 1}
+    assert spark.read.format("statestore").load(path("checkpoint/windows")).count() == 1
+
+
+def test_totals_so_far_are_written_while_a_file_stream_keeps_running(spark, path, tmp_path):
+    deliver_lines(path("in"), [reading(), reading()])
+    arguments = spark, *map(path, ("in", "out", "rejects", "state")), 120, StreamOptions("stopped")
+    with ThreadPoolExecutor(1) as pool:
+        running, deadline = pool.submit(activity_files, *arguments), time.monotonic() + 120
+        while time.monotonic() < deadline and not list(tmp_path.glob("out/*/_SUCCESS")):
+            time.sleep(0.2)
+        written = written_lines(path("out"))
+        for query in spark.streams.active:
+            query.stop()
+        running.result(60)
+    assert [json.loads(line)["activity_count"] for line in written] == [2]
+
+
 def stream_of(spark, folder):
     return stream_files(spark, folder, "parquet", live_boards.EVENT_SCHEMA, 1)
 
