@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.set_families import family_key, link_sets
-from tallyloom.llm.set_index import prefix_length
-from tallyloom.llm.shingles import shared_shingles
+from tallyloom.llm.shingles import distinct_sets, linkable_sets
 from tallyloom.operators.components import least_reachable
 from tallyloom.storage import lookup_table, materialize, materialize_measured
 
 
 def _components(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """For each set that has `links`: their number, and the `first` set of its component."""
+    """For each set that has `links`: their number, and the `first` row of its component."""
     edges = links.where("node != reaches").select(
         F.greatest("node", "reaches").alias("high"), F.least("node", "reaches").alias("low")
     )
@@ -39,44 +38,25 @@ def _linked_documents(docs: DataFrame, threshold: float, shingle_words: int) ->
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must lie above 0 and up to 1, and a shingle have a word")
     exact = Fraction(threshold).limit_denominator(10_000)
-    documents, tokens = shared_shingles(docs, shingle_words)
-    distinct = (
-        documents.where("n_shingles > 0")
-        .groupBy("set_key")
-        .agg(
-            F.max("n_shingles").alias("size"),
-            F.count("*").alias("copies"),
-            F.min("doc_id").alias("doc_id"),
-        )
-        .withColumn("own", F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "set_key"))
-    )
-    linkable = (
-        distinct.join(tokens, "set_key")
-        .where(prefix_length(exact) > 0)
-        .withColumn("node", F.monotonically_increasing_id())
-        .withColumn("family", family_key(exact))
+    documents, linkable = linkable_sets(docs, shingle_words, exact)
+    sets, token_count = materialize_measured(
+        linkable.withColumn("family", family_key(exact)), "sets", F.sum(F.size("tokens"))
     )
-    sets, token_count = materialize_measured(linkable, "sets", F.sum(F.size("tokens")))
     links = materialize(link_sets(sets, token_count, exact), "links")
+    first = F.coalesce("first", "own")
     answers = (
-        distinct.join(_components(sets, links), "set_key", "left")
-        .withColumn("first", F.coalesce("first", "own"))
+        distinct_sets(documents)
+        .join(_components(sets, links), "set_key", "left")
         .select(
             "set_key",
-            F.col("first.doc_id").alias("component_id"),
-            (F.col("first.set_key") == F.col("set_key")).alias("in_first_set"),
+            first["doc_id"].alias("component_id"),
+            first["text_hash"].alias("first_text_hash"),
             (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
         )
         .where("n_links > 0")
     )
-    return documents.join(lookup_table(answers, "answers"), "set_key", "left").select(
-        "doc_id",
-        "text_hash",
-        "in_first_set",
-        "set_key",
-        "n_shingles",
-        F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.zeroifnull("n_links").alias("n_links"),
+    return documents.join(lookup_table(answers, "answers"), "set_key", "left").withColumns(
+        {"component_id": F.coalesce("component_id", "doc_id"), "n_links": F.zeroifnull("n_links")}
     )
 
 
@@ -103,22 +83,13 @@ def drop_near_copies(docs: DataFrame, threshold: float = 0.8, shingle_words: int
     which include all that have no word, stay.
     """
     linked = _linked_documents(docs, threshold, shingle_words).where("n_links > 0")
-    is_first = F.col("in_first_set") & F.col("doc_id").eqNullSafe(F.col("component_id"))
-    shared_firsts = linked.where(is_first).groupBy("set_key").count().where("count > 1")
-    ties = lookup_table(shared_firsts, "ties")
-    tie = F.when(is_first & F.isnotnull("count"), F.col("set_key"))
     # Ids can repeat, so the hash of the text tells rows apart as well.
-    verdicts = (
-        linked.join(ties, "set_key", "left")
-        .select("doc_id", "text_hash", is_first.alias("is_first"), tie.alias("tie"))
-        .where("NOT is_first OR tie IS NOT NULL")
-        .distinct()
-    )
+    is_first = F.expr("doc_id <=> component_id AND text_hash = first_text_hash")
+    verdicts = linked.groupBy("doc_id", "text_hash").agg(F.count_if(is_first).alias("firsts"))
+    verdicts = lookup_table(verdicts.where("firsts != 1"), "verdicts")
     is_same_row = F.expr("row.doc_id <=> doc_id AND xxhash64(row.text) = text_hash")
-    judged = docs.select(F.struct("*").alias("row")).join(
-        lookup_table(verdicts, "verdicts"), is_same_row, "left"
-    )
-    kept = judged.where("is_first IS NULL")
-    if not ties.isEmpty():
-        kept = kept.union(judged.where("is_first").dropDuplicates(["tie"]))
+    judged = docs.select(F.struct("*").alias("row")).join(verdicts, is_same_row, "left")
+    kept = judged.where("firsts IS NULL")
+    if not verdicts.where("firsts > 1").isEmpty():
+        kept = kept.union(judged.where("firsts > 1").dropDuplicates(["doc_id", "text_hash"]))
     return kept.select("row.*")

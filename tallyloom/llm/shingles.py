@@ -6,6 +6,7 @@ numbers therefore puts every set into the same order, from rare to common.
 """
 
 from collections.abc import Iterator
+from fractions import Fraction
 from functools import partial
 from itertools import pairwise
 
@@ -24,24 +25,32 @@ from tallyloom.llm.arrays import (
     offsets_of,
     parcels,
     row_sums,
-    rows_of,
     run_offsets,
     scramble,
+    stable_order,
     to_blobs,
     to_lists,
 )
 from tallyloom.llm.texts import BLOCK_BYTES, Texts, in_blocks, valid_text
 from tallyloom.session import shuffle_partitions
-from tallyloom.storage import materialize_measured
+from tallyloom.storage import lookup_table, materialize_measured
 
 HASH_BITS = 58
 POSTINGS_PER_BUCKET = 2**20
 MAX_HOT_SHINGLES = 2**18
 MIN_HOT_HOLDERS_IN_BLOCK = 4
 SHINGLE_BLOCK_BYTES = 2 * BLOCK_BYTES
+# The screening covers this much more than the share of private shingles that rules a set out.
+SCREENING_MARGIN = Fraction(2, 15)
 
-_SET_KEY = np.dtype("V16")
-_SURVEY = "doc_id long, text_hash long, set_key binary, n_shingles long, shingle long, holders long"
+_POSTINGS = "bucket long, owners binary, values binary"
+_SURVEY = """doc_id long, text_hash long, set_key binary, n_shingles long, n_screened long,
+    shingle long, holders long"""
+
+
+def _sort_rows(values: np.ndarray, offsets: np.ndarray) -> None:
+    for start, stop in pairwise(offsets.tolist()):
+        values[start:stop].sort()
 
 
 def _shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,19 +65,17 @@ def _shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     is_shingle = (words_left >= width) | (places == words.offsets[words.rows])
     shingles, rows = scramble(shingles[is_shingle]) >> 64 - HASH_BITS, words.rows[is_shingle]
     offsets = offsets_of(row_sums(is_shingle, words.offsets))
-    for start, stop in pairwise(offsets.tolist()):
-        shingles[start:stop].sort()
+    _sort_rows(shingles, offsets)
     firsts = run_offsets(shingles, rows)
     return shingles[firsts[:-1]], np.searchsorted(firsts, offsets)
 
 
 def _set_keys(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A 128-bit fingerprint of each set."""
-    halves = [row_sums(scramble(shingles + salt), offsets) for salt in (0, GOLDEN)]
-    return np.column_stack(halves).view(_SET_KEY).ravel()
+    """A 128-bit fingerprint of each set, as a row of two halves."""
+    return np.column_stack([row_sums(scramble(shingles + salt), offsets) for salt in (0, GOLDEN)])
 
 
-def _first_seen(keys: np.ndarray, seen: set[bytes]) -> np.ndarray:
+def _first_seen(keys: np.ndarray, seen: set[int]) -> np.ndarray:
     """Whether each key is new. All of them are then added to the seen ones."""
     is_new = np.zeros(len(keys), bool)
     for place, key in enumerate(keys.tolist()):
@@ -77,7 +84,13 @@ def _first_seen(keys: np.ndarray, seen: set[bytes]) -> np.ndarray:
     return is_new
 
 
-def _survey(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_share(shingles: np.ndarray, share: Fraction) -> np.ndarray:
+    return shingles < int(share * 2**HASH_BITS)
+
+
+def _survey(
+    width: int, screened_share: Fraction, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """A row for each document, and one for each shingle that several sets of a block hold."""
     for block in in_blocks(batches, SHINGLE_BLOCK_BYTES):
         shingles, offsets = _shingle_sets(block["text"], width)
@@ -85,10 +98,11 @@ def _survey(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         documents = {
             "doc_id": block["doc_id"],
             "text_hash": block["text_hash"],
-            "set_key": to_blobs(keys, np.arange(len(keys) + 1)),
+            "set_key": to_blobs(keys.ravel(), 2 * np.arange(len(offsets))),
             "n_shingles": sizes,
+            "n_screened": row_sums(_in_share(shingles, screened_share), offsets),
         }
-        held = np.sort(shingles[np.repeat(_first_seen(keys, set()), sizes)]).view(np.int64)
+        held = np.sort(shingles[np.repeat(_first_seen(keys[:, 0], set()), sizes)]).view(np.int64)
         runs = run_offsets(held)
         is_hot = np.diff(runs) >= MIN_HOT_HOLDERS_IN_BLOCK
         hot = {"shingle": held[runs[:-1][is_hot]], "holders": np.diff(runs)[is_hot]}
@@ -97,60 +111,67 @@ def _survey(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _post(
-    width: int, hot: Broadcast, buckets: int, batches: Iterator[pa.RecordBatch]
+    width: int, hot: Broadcast, share: Fraction, buckets: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Address each posting to the bucket of its shingle. Those of hot shingles are scattered."""
     seen = set()
     for block in in_blocks(batches, SHINGLE_BLOCK_BYTES):
+        block = block.filter(_first_seen(block["owner"].to_numpy(), seen))
         shingles, offsets = _shingle_sets(block["text"], width)
-        keys, rows = _set_keys(shingles, offsets), rows_of(offsets)
-        is_new = _first_seen(keys, seen)[rows]
-        shingles, rows = shingles[is_new], rows[is_new]
+        posted = _in_share(shingles, share)
+        owners = block["owner"].to_numpy().view(np.uint64).repeat(row_sums(posted, offsets))
+        shingles = shingles[posted]
         is_hot = hot.value.index.get_indexer(shingles.view(np.int64)) >= 0
-        addresses = (shingles << 64 - HASH_BITS) + keys.view(np.uint64)[2 * rows] * is_hot
-        yield parcels(bucket_of(addresses, buckets), shingles=shingles, set_keys=keys[rows])
+        addresses = bucket_of(scramble(shingles + owners * is_hot), buckets)
+        yield parcels(addresses, owners=owners, values=shingles)
+
 
+def _unpacked(bucket: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return from_blobs(bucket["owners"], np.int64)[0], from_blobs(bucket["values"], np.int64)[0]
 
-def _keep_shared(hot: Broadcast, bucket: pa.Table) -> pa.Table:
-    """The tokens of each set among a bucket's postings."""
-    shingles = from_blobs(bucket["shingles"], np.int64)[0]
-    keys = from_blobs(bucket["set_keys"], np.uint64)[0].reshape(-1, 2)
+
+def _keep_shared(hot: Broadcast, buckets: int, bucket: pa.Table) -> pa.Table:
+    """Turn the postings of shared shingles into tokens, addressed to their owners."""
+    owners, shingles = _unpacked(bucket)
     ordered = np.sort(shingles)
     recurring = pd.unique(np.append(ordered[1:][ordered[1:] == ordered[:-1]], hot.value.index))
     kept = pd.Index(recurring).get_indexer(shingles) >= 0
-    postings = pd.DataFrame({"shingle": shingles[kept], "a": keys[kept, 0], "b": keys[kept, 1]})
-    postings["set"] = postings.groupby(["a", "b"], sort=False).ngroup()
-    postings = postings.drop_duplicates(["shingle", "set"]).sort_values("set")
+    postings = pd.DataFrame({"owner": owners[kept], "shingle": shingles[kept]}).drop_duplicates()
     shingle = postings["shingle"]
     holders = shingle.map(hot.value).fillna(shingle.groupby(shingle, sort=False).transform("size"))
     postings, commonness = postings[holders > 1], np.log2(holders[holders > 1]).clip(upper=31)
     tokens = commonness.to_numpy(np.int64) << HASH_BITS | postings["shingle"].to_numpy()
-    offsets = run_offsets(postings["set"].to_numpy())
-    set_keys = postings[["a", "b"]].to_numpy()[offsets[:-1]].ravel()
-    return pa.table(
-        {
-            "set_key": to_blobs(set_keys, 2 * np.arange(len(offsets))),
-            "tokens": to_lists(tokens, offsets),
-        }
-    )
+    owners = postings["owner"].to_numpy().view(np.uint64)
+    return pa.table(parcels(bucket_of(scramble(owners), buckets), owners=owners, values=tokens))
 
 
-def shared_shingles(docs: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
-    """Describe the shingle sets of documents in two tables, from two scans of their texts.
+def _assemble(bucket: pa.Table) -> pa.Table:
+    owners, tokens = _unpacked(bucket)
+    codes, distinct = pd.factorize(owners)
+    tokens, offsets = tokens[stable_order(codes)], offsets_of(np.bincount(codes))
+    _sort_rows(tokens, offsets)
+    return pa.table({"owner": distinct, "tokens": to_lists(tokens, offsets)})
 
-    The first is stored and has `doc_id`, `text_hash`, `set_key` and `n_shingles` for every row.
-    The second has the sorted `tokens` of every `set_key` that shares a shingle with another.
 
-    A shingle's holders are counted by sending them to one bucket. The hottest shingles are exempt:
-    the first scan has already shown that they are common, which is all that the order needs.
-    """
-    spark = docs.sparkSession
-    rows = docs.select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), valid_text()
-    )
-    survey, postings = materialize_measured(
-        rows.mapInArrow(partial(_survey, width), _SURVEY), "survey", F.sum("n_shingles")
+def _shared_tokens(
+    texts: DataFrame, width: int, hot: Broadcast, share: Fraction, postings: int
+) -> DataFrame:
+    """The sorted `tokens` of each `owner` of a `text`, among a share of all possible shingles."""
+    buckets = max(shuffle_partitions(texts.sparkSession), postings // POSTINGS_PER_BUCKET)
+    return (
+        texts.mapInArrow(partial(_post, width, hot, share, buckets), _POSTINGS)
+        .groupBy("bucket")
+        .applyInArrow(lambda bucket: _keep_shared(hot, buckets, bucket), _POSTINGS)
+        .groupBy("bucket")
+        .applyInArrow(_assemble, "owner long, tokens array<long>")
     )
+
+
+def _hot_shingles(survey: DataFrame) -> Broadcast:
+    """The commonest shingles, with the holders that the survey saw. The order needs no more.
+
+    The holders of any other shingle are few enough to be counted in one bucket.
+    """
     hottest = (
         survey.where("shingle IS NOT NULL")
         .groupBy("shingle")
@@ -159,18 +180,56 @@ def shared_shingles(docs: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
         .limit(MAX_HOT_SHINGLES)
         .toArrow()
     )
-    hot = spark.sparkContext.broadcast(
-        pd.Series(hottest["holders"].to_numpy(), hottest["shingle"].to_numpy())
+    holders = pd.Series(hottest["holders"].to_numpy(), hottest["shingle"].to_numpy())
+    return survey.sparkSession.sparkContext.broadcast(holders)
+
+
+def distinct_sets(documents: DataFrame) -> DataFrame:
+    """Each `set_key` with its `size`, its `copies`, and as `own` the row with the least id."""
+    row = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash")
+    return (
+        documents.where("n_shingles > 0")
+        .groupBy("set_key", F.col("n_shingles").alias("size"), "n_screened")
+        .agg(F.count("*").alias("copies"), F.min(row).alias("own"))
     )
-    buckets = max(shuffle_partitions(spark), postings // POSTINGS_PER_BUCKET)
-    tokens = (
-        rows.select("text")
-        .mapInArrow(
-            partial(_post, width, hot, buckets), "bucket long, shingles binary, set_keys binary"
-        )
-        .groupBy("bucket")
-        .applyInArrow(lambda own: _keep_shared(hot, own), "set_key binary, tokens array<long>")
-        .groupBy("set_key")
-        .agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens"))
+
+
+def linkable_sets(docs: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Describe the shingle sets of documents in two tables, from three scans of their texts.
+
+    The first is stored and has `doc_id`, `text_hash`, `set_key` and `n_shingles` for every row.
+    The second has those `distinct_sets` that share enough shingles to reach the threshold, each
+    with a unique `node` and its `tokens`.
+
+    Most sets are ruled out by a screening that counts the holders of just a part of the shingles:
+    it already proves that too many of theirs are private. Only the others post all they have.
+    """
+    share = min(1 - threshold + SCREENING_MARGIN, 1)
+    above, below = threshold.as_integer_ratio()
+    rows = docs.select(
+        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), valid_text()
     )
-    return survey.where("shingle IS NULL").drop("shingle", "holders"), tokens
+    survey, postings = materialize_measured(
+        rows.mapInArrow(partial(_survey, width, share), _SURVEY), "survey", F.sum("n_screened")
+    )
+    documents, hot = survey.where("shingle IS NULL"), _hot_shingles(survey)
+
+    texts = rows.select(F.col("text_hash").alias("owner"), "text")
+    screened = _shared_tokens(texts, width, hot, share, postings)
+    counts = screened.select("owner", F.size("tokens").alias("shared"))
+    private = F.col("n_screened") - F.zeroifnull("shared")
+    suspects, postings = materialize_measured(
+        distinct_sets(documents)
+        .join(counts, F.expr("own.text_hash = owner"), "left")
+        .where(below * (F.col("size") - private) >= above * F.col("size"))
+        .select("set_key", "size", "copies", "own", F.monotonically_increasing_id().alias("owner")),
+        "suspects",
+        F.sum("size"),
+    )
+
+    wanted = lookup_table(suspects.select("own.doc_id", "own.text_hash", "owner"), "wanted")
+    is_wanted = rows.doc_id.eqNullSafe(wanted.doc_id) & (rows.text_hash == wanted.text_hash)
+    texts = rows.join(wanted, is_wanted).select("owner", "text")
+    sets = suspects.join(_shared_tokens(texts, width, hot, Fraction(1), postings), "owner")
+    linkable = sets.where(below * F.size("tokens").cast("long") >= above * F.col("size"))
+    return documents, linkable.withColumnRenamed("owner", "node")
