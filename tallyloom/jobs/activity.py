@@ -57,7 +57,9 @@ def activity_topics(
     options: StreamOptions = UNTIL_IDLE,
 ) -> Report:
     """Read sensor messages and publish `user_activity: count` after every so many readings."""
-    source, checkpoint = open_input(spark, topic, subscription, rejects, output_topic)
+    source, checkpoint = open_input(
+        spark, topic, subscription, output_topic, rejects, purpose=output_topic
+    )
     messages = ingest.decode_messages(source.stream(options.files_per_batch))
     job = StreamingJob(spark, checkpoint, options.until)
     intake = Intake(job, ingest.parse_activity_lines(messages), ["user_name", "activity"], rejects)

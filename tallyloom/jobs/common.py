@@ -4,18 +4,25 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Annotated, Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.ingest import accepted, is_rejected, rejected
 from tallyloom.sinks.files import write_records
 from tallyloom.sinks.parts import Part, PartFolder
-from tallyloom.sources.files import read_lines, read_numbered_lines, read_parquet, read_records
+from tallyloom.sources.files import (
+    Paths,
+    read_lines,
+    read_numbered_lines,
+    read_parquet,
+    read_records,
+)
 from tallyloom.streaming.gates import Gate
 from tallyloom.streaming.runner import StreamingJob
 
 # DataFrames that the command line reads from the paths it is given.
 Lines = Annotated[DataFrame, read_lines]
+LinesOrPaths = Annotated[DataFrame | Paths, read_lines]
 NumberedLines = Annotated[DataFrame, read_numbered_lines]
 Table = Annotated[DataFrame, read_parquet]
 
@@ -34,6 +41,11 @@ class Report:
         return self.outputs[name]
 
 
+def lines_of(spark: SparkSession, source: LinesOrPaths) -> DataFrame:
+    """The lines of these files, or a table of lines as it is, with any ids that it has."""
+    return source if isinstance(source, DataFrame) else read_lines(spark, source)
+
+
 def written(rows: DataFrame, folder: str, file_format: str = "json") -> DataFrame:
     """Write rows to a folder, and return them as read from there."""
     write_records(rows, folder, file_format)

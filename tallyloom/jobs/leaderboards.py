@@ -181,7 +181,9 @@ def leaderboard_topics(
 
     A team's window is published once, at its end. Events that arrive after that are dropped.
     """
-    source, checkpoint = open_input(spark, topic, subscription, rejects, team_topic, user_topic)
+    source, checkpoint = open_input(
+        spark, topic, subscription, team_topic, rejects, purpose=team_topic
+    )
     lines = decode_messages(source.stream(options.files_per_batch))
     deadline = scores.closing_time(window_seconds)
     job, intake = _start_from(lines, checkpoint, rejects, options, deadline)
@@ -208,7 +210,7 @@ def leaderboard_tables(
     options: StreamOptions = UNTIL_IDLE,
 ) -> Report:
     """Read game messages and append every pane to `<table>_teams` and `<table>_users`."""
-    source, checkpoint = open_input(spark, topic, subscription, rejects, table)
+    source, checkpoint = open_input(spark, topic, subscription, rejects, purpose=table)
     lines = decode_messages(source.stream(options.files_per_batch))
     deadline = scores.closing_time(rule.window_seconds, rule.lateness_seconds)
     job, intake = _start_from(lines, checkpoint, rejects, options, deadline)
@@ -229,7 +231,7 @@ def team_totals(
     options: StreamOptions = UNTIL_IDLE,
 ) -> Report:
     """Keep all-time team totals in which each game message counts once, however often it comes."""
-    source, checkpoint = open_input(spark, topic, subscription, rejects, table)
+    source, checkpoint = open_input(spark, topic, subscription, table)
     lines = decode_messages(source.stream(options.files_per_batch))
     job, identity = StreamingJob(spark, checkpoint, options.until), ["topic", "message_id"]
     intake = Intake(job, parse_game_lines(lines), [*identity, "team", "score"], rejects)

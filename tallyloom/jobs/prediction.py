@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyloom import storage
 from tallyloom.functions.json import json_text, parse_checked_records
-from tallyloom.jobs.common import Lines, Report, Table, written
+from tallyloom.jobs.common import LinesOrPaths, Report, Table, lines_of, written
 from tallyloom.ml import scoring
 from tallyloom.ml.explanations import explain
 from tallyloom.ml.features import FEATURES, LABEL
@@ -20,7 +20,7 @@ from tallyloom.ml.store import ModelStore, SavedModel
 from tallyloom.operators.ingest import parse_numeric_lines
 from tallyloom.sinks.files import write_by_value
 from tallyloom.sinks.keyed_table import KeyedTable
-from tallyloom.sources.files import Paths, read_lines, read_numbered_lines, read_records
+from tallyloom.sources.files import Paths, read_numbered_lines, read_records
 from tallyloom.streaming.outputs import Step
 
 STORED_CLASS_SCHEMA = "record_id bigint, previous_class int, predicted_class int, decided_by bigint"
@@ -59,7 +59,7 @@ def predict_csv(spark: SparkSession, source: Paths, output: str, model: str) ->
 
 def predict_test_files(
     spark: SparkSession,
-    source: Lines,
+    source: LinesOrPaths,
     output: str,
     model: str,
     batch_rows: int = scoring.SCORING_BATCH_ROWS,
@@ -70,8 +70,7 @@ def predict_test_files(
     """
     network = ModelStore(spark, model).current().network
     score = partial(scoring.predict_in_batches, network=network, batch_rows=batch_rows)
-    lines = source if isinstance(source, DataFrame) else read_lines(spark, source)
-    return _score_lines(lines, score, [*FEATURES, "class"], output)
+    return _score_lines(lines_of(spark, source), score, [*FEATURES, "class"], output)
 
 
 def predict_by_request(spark: SparkSession, source: Paths, output: str, model: str) -> Report:

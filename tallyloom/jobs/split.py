@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom import storage
-from tallyloom.jobs.common import Lines, Report
+from tallyloom.jobs.common import Lines, LinesOrPaths, Report, lines_of
 from tallyloom.operators.split import SPLIT_NAMES, TRAIN_TEST_RATIO, assign_splits
 from tallyloom.sinks.files import write_by_value
 from tallyloom.sources.files import read_lines
@@ -41,8 +41,7 @@ def split_lines(
 
 
 def split_train_test(
-    spark: SparkSession, source: Lines, output: str, ratio: Sequence[int] = TRAIN_TEST_RATIO
+    spark: SparkSession, source: LinesOrPaths, output: str, ratio: Sequence[int] = TRAIN_TEST_RATIO
 ) -> Report:
     """Split headerless CSV files, or their lines, into training and test files by checksum."""
-    lines = source if isinstance(source, DataFrame) else read_lines(spark, source)
-    return split_lines(spark, lines, output, SPLIT_NAMES, ratio)
+    return split_lines(spark, lines_of(spark, source), output, SPLIT_NAMES, ratio)

@@ -69,7 +69,7 @@ def watch_topics(
     options: StreamOptions = UNTIL_IDLE,
 ) -> Report:
     """Count good, unparsable and undecodable game and sensor messages per topic and window."""
-    source, checkpoint = open_input(spark, topic, subscription, rejects, table)
+    source, checkpoint = open_input(spark, topic, subscription, table)
     messages = ingest.decode_messages(source.stream(options.files_per_batch))
     games = ingest.parse_game_lines(messages.where(F.col("topic") == game_topic))
     readings = ingest.parse_activity_lines(messages.where(F.col("topic") == activity_topic))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import ASCII_WORD, UNICODE_WORD, key_value_line
-from tallyloom.functions.times import MINUTE, window_start
-from tallyloom.jobs.common import Lines, NumberedLines, Report, written
+from tallyloom.functions.times import MINUTE
+from tallyloom.jobs.common import Lines, NumberedLines, Report, late_folder, written
 from tallyloom.operators.ingest import decode_messages
+from tallyloom.operators.scores import in_fixed_windows
 from tallyloom.operators.words import count_words, prefix_totals, word_index
 from tallyloom.sinks.files import write_lines
 from tallyloom.sinks.keyed_table import KeyedTable
@@ -16,8 +17,9 @@ from tallyloom.sinks.parts import PartFolder
 from tallyloom.sources.files import Paths, read_lines
 from tallyloom.sources.topics import open_input, open_topic
 from tallyloom.storage import materialize
+from tallyloom.streaming.gates import ArrivalClock
 from tallyloom.streaming.runner import UNTIL_IDLE, StreamingJob, StreamOptions
-from tallyloom.streaming.windows import at_end_of_input
+from tallyloom.streaming.windows import at_end_of_input, on_arrival_clock, once_closed
 
 STORED_COUNT_SCHEMA = (
     "word string, word_count bigint, first_day date, last_day date, last_day_count bigint"
@@ -77,6 +79,7 @@ def word_count_topics(
     topic: str | None = None,
     subscription: str | None = None,
     window_seconds: int = 5 * MINUTE,
+    close_by_clock: bool = False,
     options: StreamOptions = UNTIL_IDLE,
 ) -> Report:
     """Count a topic's words per window of publication, and publish each window's counts once.
@@ -85,18 +88,30 @@ def word_count_topics(
     pending and a later window has begun, or when the input ends. Should a message for it turn up
     even so, the counts that it changes are published anew. A message does not name its window, so
     the counts are also kept, with it, under `output`.
+
+    For a topic that never pauses, `close_by_clock` publishes and forgets a window as soon as the
+    messages have passed its end by the allowed disorder. Stragglers are then set aside and counted.
     """
 
     def complete(counts: DataFrame) -> DataFrame:
         return counts.where(F.col("window_start") < counts.agg(F.max("window_start")).scalar())
 
-    source, checkpoint = open_input(spark, topic, subscription, output, output_topic)
-    texts = decode_messages(source.stream(options.files_per_batch))
-    windowed = texts.withColumn("window_start", window_start("published_at", window_seconds))
-    counts = at_end_of_input(count_words(windowed, "window_start"), complete).transform(
+    source, checkpoint = open_input(spark, topic, subscription, output)
+    job = StreamingJob(spark, checkpoint, options.until)
+    texts = decode_messages(source.stream(options.files_per_batch)).select(
+        "line", "arrived_at", F.col("published_at").alias("event_time")
+    )
+    windowed, disorder = in_fixed_windows(texts, window_seconds), options.disorder_seconds
+    clock = ArrivalClock(spark, checkpoint, late_folder(output), F.col("closes_at"), disorder)
+    if close_by_clock:
+        timely = job.share(windowed, gate=clock).where("NOT is_dropped")
+        timed = on_arrival_clock(timely, "closes_at", disorder)
+        counts = once_closed(count_words(timed, "window_start", "closes_at"))
+    else:
+        counts = at_end_of_input(count_words(windowed, "window_start"), complete)
+    messages = counts.transform(
         lambda rows: rows.withColumn("message", key_value_line("word", "word_count"))
     )
     target, log = open_topic(spark, output_topic), PartFolder(spark, output, WINDOW_COUNT_SCHEMA)
-    job = StreamingJob(spark, checkpoint, options.until)
-    job.add("counts", counts, log.write, job.without_repeats("counts", target.publish)).run()
-    return Report({"counts": log.read(), "messages": target.read()})
+    job.add("counts", messages, log.write, job.without_repeats("counts", target.publish)).run()
+    return Report({"counts": log.read(), "messages": target.read()}, clock.figures())

@@ -130,18 +130,22 @@ def subscribe(spark: SparkSession, subscription: str, topic: str) -> None:
 
 
 def open_input(
-    spark: SparkSession, topic: str | None, subscription: str | None, *outputs: str
+    spark: SparkSession,
+    topic: str | None,
+    subscription: str | None,
+    *outputs: str,
+    purpose: str = "",
 ) -> tuple[Topic, str]:
     """The topic to read and the checkpoint folder for reading it. A subscription wins.
 
-    With a topic alone, the job keeps its place in a hidden folder of the first of its `outputs`,
-    so that a later run with the same topic and outputs carries on from there.
+    With a topic alone, the job keeps its place inside the first of its `outputs` that is a folder,
+    so that a later run with the same topic and `purpose` carries on from there.
     """
     if subscription:
         address = storage.read_note(spark, subscription, "topic")
         return open_topic(spark, address), f"{subscription}/checkpoint"
     if topic:
-        places = "\n".join(place.rstrip("/") for place in (topic, *outputs[1:]))
-        name = hashlib.sha256(places.encode()).hexdigest()[:16]
-        return open_topic(spark, topic), f"{outputs[0]}/_checkpoints/{name}"
+        home = next(output for output in outputs if not output.startswith(KAFKA_SCHEME))
+        name = hashlib.sha256(f"{topic.rstrip('/')} {purpose.rstrip('/')}".encode()).hexdigest()
+        return open_topic(spark, topic), f"{home.partition('#')[0]}/_checkpoints/{name[:16]}"
     raise ValueError("a topic or a subscription is required")

@@ -153,14 +153,16 @@ def test_a_message_repeated_across_a_restart_counts_once(spark, path):
     assert list(rows(report["totals"])) == [("red", 2, 10, 2)]
 
 
-def test_word_windows_are_published_once_across_a_restart(spark, path):
+@pytest.mark.parametrize("by_clock", [False, True])
+def test_word_windows_are_published_once_across_a_restart(spark, path, by_clock):
     topics.create_subscription(spark, path("subscription"), path("log"))
 
     def run(until, *messages):
         records = [(seconds, "words", at(seconds), text) for seconds, text in messages]
         deliver_rows(path("log"), records, MESSAGE_FIELDS)
         reading_from = {"subscription": path("subscription"), "options": StreamOptions(until)}
-        report = words.word_count_topics(spark, path("out"), path("kept"), **reading_from)
+        outputs = path("out"), path("kept")
+        report = words.word_count_topics(spark, *outputs, close_by_clock=by_clock, **reading_from)
         return sorted(payload for (payload,) in rows(report["messages"], "payload").elements())
 
     assert run("idle", (0, b"a a"), (300, b"b")) == [b"a: 2"]
