@@ -4,10 +4,13 @@ Every stage works on all that the one before it kept. Its output is written as P
 `spark.checkpoint.dir`, so a lost executor never causes an earlier stage to run again.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.llm import stages
-from tallyloom.session import spread
+from tallyloom.session import get_session, spread
+from tallyloom.sinks.files import write_records
 from tallyloom.sources.tables import read_table
 from tallyloom.storage import materialize
 
@@ -26,3 +29,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="holds the tables documents and labels")
+    parser.add_argument("--output", required=True, help="gets the encoded documents as Parquet")
+    given = parser.parse_args()
+    write_records(run(get_session("corpus pipeline"), given.data_dir), given.output, "parquet")
+
+
+if __name__ == "__main__":
+    main()
