@@ -16,22 +16,51 @@ from tallyloom.operators.components import least_reachable
 from tallyloom.storage import lookup_table, materialize, materialize_measured
 
 
-def _components(sets: DataFrame, links: DataFrame) -> DataFrame:
+def _without_twins(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """One set for all that differ only in private shingles, and so have the same other links."""
+    return (
+        sets.groupBy("size", "tokens_key")
+        .agg(
+            F.min("node").alias("node"),
+            F.sum("copies").alias("copies"),
+            F.any_value("tokens").alias("tokens"),
+        )
+        .withColumn("family", family_key(threshold))
+    )
+
+
+def _linked_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """For each set that has `links`: their number, and the `first` row of its component."""
+    above, below = threshold.as_integer_ratio()
+    key = F.struct(F.xxhash64("tokens").alias("high"), F.xxhash64("size", "tokens").alias("low"))
+    sets, shared = materialize(sets.withColumn("tokens_key", key), "sets"), F.size("tokens")
+    kinds, tokens = materialize_measured(_without_twins(sets, threshold), "kinds", F.sum(shared))
+    links = materialize(link_sets(kinds, tokens, threshold), "links")
     edges = links.where("node != reaches").select(
         F.greatest("node", "reaches").alias("high"), F.least("node", "reaches").alias("low")
     )
-    linked = (
-        links.groupBy("node")
-        .agg(F.sum("links").alias("links"))
-        .join(sets.select("node", "set_key", "own"), "node")
+    twins_link = (above + below) * shared.cast("long") >= 2 * above * F.col("size")
+    answers = (
+        kinds.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(least_reachable(edges).toDF("node", "root"), "node", "left")
-        .withColumn("root", F.coalesce("root", "node"))
+        .select(
+            "size",
+            "tokens_key.*",
+            "links",
+            F.when(twins_link, F.col("copies")).alias("twins"),
+            F.coalesce("root", "node").alias("root"),
+        )
+    )
+    link_count = F.zeroifnull("links") + F.zeroifnull(F.col("twins") - F.col("copies"))
+    linked = (
+        sets.select("set_key", "own", "copies", "size", "tokens_key.*")
+        .join(lookup_table(answers, "kind-answers"), ["size", "high", "low"])
+        .select("set_key", "own", "root", link_count.alias("links"))
+        .where("links > 0")
         .transform(materialize, "linked")
     )
     names = linked.groupBy("root").agg(F.min("own").alias("first"))
-    named = linked.join(lookup_table(names, "components"), "root")
-    return named.select("set_key", "first", "links")
+    return linked.join(lookup_table(names, "names"), "root").select("set_key", "first", "links")
 
 
 def _linked_documents(docs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
@@ -39,14 +68,10 @@ def _linked_documents(docs: DataFrame, threshold: float, shingle_words: int) ->
         raise ValueError("the threshold must lie above 0 and up to 1, and a shingle have a word")
     exact = Fraction(threshold).limit_denominator(10_000)
     documents, linkable = linkable_sets(docs, shingle_words, exact)
-    sets, token_count = materialize_measured(
-        linkable.withColumn("family", family_key(exact)), "sets", F.sum(F.size("tokens"))
-    )
-    links = materialize(link_sets(sets, token_count, exact), "links")
     first = F.coalesce("first", "own")
     answers = (
         distinct_sets(documents)
-        .join(_components(sets, links), "set_key", "left")
+        .join(_linked_sets(linkable, exact), "set_key", "left")
         .select(
             "set_key",
             first["doc_id"].alias("component_id"),

@@ -16,10 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import even_slices, ranges, rows_of, run_offsets
+from tallyloom.llm.shingles import HASH_BITS
 from tallyloom.session import shuffle_partitions
 
 ENTRIES_PER_BUCKET = 2**20
 PAIRS_PER_STEP = 2**20
+# A list gets one lane for every 2**LANE_BITS holders of its token.
+LANE_BITS = 16
 
 
 def prefix_length(needed_share: Fraction) -> Column:
@@ -71,10 +74,14 @@ def candidate_families(sets: DataFrame, token_count: int, threshold: Fraction) -
 
     `sets` has `family`, `size` and `tokens`, about `token_count` of them in all. A family has one
     entry in a list however many of its members hold the token, so copies do not lengthen lists.
+    What can lengthen one are entries that reach no set of their own size, and so not each other.
+    For a common token these are dealt to several lanes, in each of which the others are repeated.
     """
     above, below = threshold.as_integer_ratio()
     prefix = F.posexplode(F.slice("tokens", 1, prefix_length(threshold)))
     reach = F.expr(f"(shared - position) * {above + below} div {above} - size")
+    lanes = F.expr(f"shiftleft(1, int(greatest(shiftright(token, {HASH_BITS}) - {LANE_BITS}, 0)))")
+    own_lanes = F.when(F.expr("reach < size"), F.array(F.pmod(F.hash("family"), lanes)))
     entry_count = int(token_count * (1 - threshold))
     buckets = max(4 * shuffle_partitions(sets.sparkSession), entry_count // ENTRIES_PER_BUCKET)
     return (
@@ -82,7 +89,10 @@ def candidate_families(sets: DataFrame, token_count: int, threshold: Fraction) -
         .select("family", "size", "shared", prefix.alias("position", "token"))
         .groupBy("token", "family")
         .agg(F.min("size").alias("size"), F.max(reach).alias("reach"))
+        .withColumn("lane", F.explode(own_lanes.otherwise(F.sequence(F.lit(0), lanes - 1))))
+        .select(F.xxhash64("token", "lane").alias("token"), "family", "size", "reach")
         .groupBy(F.pmod("token", F.lit(buckets)).alias("bucket"))
         .applyInArrow(_probe_bucket, "left long, right long")
+        .where("left != right")
         .distinct()
     )

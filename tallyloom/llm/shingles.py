@@ -44,7 +44,7 @@ SHINGLE_BLOCK_BYTES = 2 * BLOCK_BYTES
 SCREENING_MARGIN = Fraction(2, 15)
 
 _POSTINGS = "bucket long, owners binary, values binary"
-_SURVEY = """doc_id long, text_hash long, set_key binary, n_shingles long, n_screened long,
+_CENSUS = """doc_id long, text_hash long, set_key binary, n_shingles long, n_screened long,
     shingle long, holders long"""
 
 
@@ -88,7 +88,7 @@ def _in_share(shingles: np.ndarray, share: Fraction) -> np.ndarray:
     return shingles < int(share * 2**HASH_BITS)
 
 
-def _survey(
+def _census(
     width: int, screened_share: Fraction, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A row for each document, and one for each shingle that several sets of a block hold."""
@@ -167,13 +167,13 @@ def _shared_tokens(
     )
 
 
-def _hot_shingles(survey: DataFrame) -> Broadcast:
-    """The commonest shingles, with the holders that the survey saw. The order needs no more.
+def _hot_shingles(census: DataFrame) -> Broadcast:
+    """The commonest shingles, with the holders that the census saw. The order needs no more.
 
     The holders of any other shingle are few enough to be counted in one bucket.
     """
     hottest = (
-        survey.where("shingle IS NOT NULL")
+        census.where("shingle IS NOT NULL")
         .groupBy("shingle")
         .agg(F.sum("holders").alias("holders"))
         .orderBy(F.desc("holders"), "shingle")
@@ -181,7 +181,7 @@ def _hot_shingles(survey: DataFrame) -> Broadcast:
         .toArrow()
     )
     holders = pd.Series(hottest["holders"].to_numpy(), hottest["shingle"].to_numpy())
-    return survey.sparkSession.sparkContext.broadcast(holders)
+    return census.sparkSession.sparkContext.broadcast(holders)
 
 
 def distinct_sets(documents: DataFrame) -> DataFrame:
@@ -209,10 +209,10 @@ def linkable_sets(docs: DataFrame, width: int, threshold: Fraction) -> tuple[Dat
     rows = docs.select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), valid_text()
     )
-    survey, postings = materialize_measured(
-        rows.mapInArrow(partial(_survey, width, share), _SURVEY), "survey", F.sum("n_screened")
+    census, postings = materialize_measured(
+        rows.mapInArrow(partial(_census, width, share), _CENSUS), "census", F.sum("n_screened")
     )
-    documents, hot = survey.where("shingle IS NULL"), _hot_shingles(survey)
+    documents, hot = census.where("shingle IS NULL"), _hot_shingles(census)
 
     texts = rows.select(F.col("text_hash").alias("owner"), "text")
     screened = _shared_tokens(texts, width, hot, share, postings)

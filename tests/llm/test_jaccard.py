@@ -9,9 +9,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
-from tallyloom.llm import jaccard, set_families, shingles
-from tallyloom.llm.set_index import probe_lists
+from tallyloom.llm import jaccard, set_families, set_index, shingles
 from tests.llm.support import (
     ODD_ROWS,
     ascii_lower,
@@ -21,6 +21,7 @@ from tests.llm.support import (
     words_of,
 )
 from tests.support import rows
+from tests.test_lost_work import lose_data_before
 
 
 def brute_force(records, threshold=Fraction(4, 5), width=5):
@@ -71,7 +72,7 @@ def awkward_texts():
 @given(st.lists(st.tuples(st.integers(0, 2), st.integers(4, 9), st.integers(1, 12)), min_size=1))
 @settings(deadline=None)
 def test_skipping_blocks_loses_no_candidate(entries):
-    steps = probe_lists(*np.array(entries).T)
+    steps = set_index.probe_lists(*np.array(entries).T)
     found = sorted(tuple(sorted(pair)) for step in steps for pair in zip(*step))
     assert found == [
         (i, j)
@@ -83,12 +84,14 @@ def test_skipping_blocks_loses_no_candidate(entries):
 def test_links_and_components_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(set_families, "SETS_PER_PACK", 16)
     monkeypatch.setattr(shingles, "MAX_HOT_SHINGLES", 120)
+    monkeypatch.setattr(set_index, "LANE_BITS", 3)
     records = numbered(awkward_texts()) + ODD_ROWS
     found = jaccard.similar_documents(with_clashing_columns(documents(spark, records)))
     assert rows(found) == brute_force(records)
 
 
-def test_a_low_threshold_on_a_tiny_vocabulary_equals_brute_force(spark):
+def test_a_low_threshold_on_a_tiny_vocabulary_equals_brute_force_despite_losses(spark, monkeypatch):
+    lose_data_before(spark, monkeypatch, DataFrameWriter, "parquet")
     generator = random.Random(3)
     sizes = [generator.randint(1, 14) for _ in range(350)]
     records = numbered([" ".join(generator.choices("abcde", k=size)) for size in sizes])
