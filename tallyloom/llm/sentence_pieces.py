@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import even_slices, from_blobs, offsets_of, to_blobs
 from tallyloom.llm.max_plus import best_states, between_states, split_into_chunks, transfer_matrices
-from tallyloom.llm.texts import BLOCK_BYTES, in_blocks, per_text, valid_text
+from tallyloom.llm.texts import BLOCK_BYTES, per_text, valid_text
 from tallyloom.llm.unigram import TRIE_BYTES, Vocabulary, best_pieces, with_leading_space
-from tallyloom.storage import materialize
+from tallyloom.storage import lookup_table, materialize
 
 
 def _encode_whole(vocabulary: Vocabulary, column: pa.Array) -> pa.Array:
@@ -27,17 +27,8 @@ def _encode_whole(vocabulary: Vocabulary, column: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=column.is_null())
 
 
-def _split(
-    chunk_chars: int, width: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for block in in_blocks(batches, BLOCK_BYTES):
-        yield pa.RecordBatch.from_pylist(
-            [
-                {"giant": giant, "part": part, "chunk": chunk}
-                for giant, text in zip(*block.to_pydict().values(), strict=True)
-                for part, chunk in enumerate(split_into_chunks(f" {text}", chunk_chars, width))
-            ]
-        )
+def _split(chunk_chars: int, width: int, column: pa.Array) -> pa.Array:
+    return pa.array(split_into_chunks(f" {text}", chunk_chars, width) for text in column.tolist())
 
 
 def _matrices(vocabulary: Vocabulary, chunks: pa.Array) -> pa.Array:
@@ -60,17 +51,20 @@ def _trace_back(vocabulary: Vocabulary, *chunks_and_states: pa.Array) -> pa.Arra
 
 
 def _encode_by_scan(giants: DataFrame, vocabulary: Vocabulary, chunk_chars: int) -> DataFrame:
-    """The `token_ids` for each `giant`, which is a unique number, and its `text`."""
-    width = vocabulary.max_chars
-    chunks = giants.mapInArrow(
-        partial(_split, chunk_chars, width), "giant long, part long, chunk string"
-    ).repartition("giant", "part")
-    chunk = F.col("chunk")
+    """`others` and `token_ids` for each `text`. The chunks are stored, and so can be split up."""
+    width, chunk = vocabulary.max_chars, F.col("chunk")
+    split = per_text(partial(_split, chunk_chars, width), "array<string>", F.col("text"))
+    chunks = materialize(
+        giants.withColumn("giant", F.monotonically_increasing_id())
+        .select("giant", "others", F.posexplode_outer(split).alias("part", "chunk"))
+        .withColumn("others", F.when(F.col("part") == 0, F.col("others"))),
+        "chunks",
+    )
     matrix = per_text(partial(_matrices, vocabulary), "binary", chunk, block_bytes=TRIE_BYTES)
     states = (
         chunks.select("giant", "part", matrix.alias("matrix"))
         .groupBy("giant")
-        .applyInArrow(lambda own: _scan(width, own), "giant long, part long, entry int, exit int")
+        .applyInArrow(lambda own: _scan(width, own), "giant long, part int, entry int, exit int")
     )
     edges = F.col("entry"), F.col("exit")
     ids = per_text(
@@ -78,10 +72,11 @@ def _encode_by_scan(giants: DataFrame, vocabulary: Vocabulary, chunk_chars: int)
     )
     in_order = F.sort_array(F.collect_list(F.struct("part", "ids")))["ids"]
     return (
-        chunks.join(states, ["giant", "part"])
-        .select("giant", "part", ids.alias("ids"))
+        chunks.join(lookup_table(states, "states"), ["giant", "part"])
+        .select("giant", "others", "part", ids.alias("ids"))
         .groupBy("giant")
-        .agg(F.flatten(in_order).alias("token_ids"))
+        .agg(F.any_value("others", True).alias("others"), F.flatten(in_order).alias("token_ids"))
+        .drop("giant")
     )
 
 
@@ -103,13 +98,10 @@ def encode(
     whole = per_text(
         partial(_encode_whole, vocabulary), "array<int>", F.col("text"), block_bytes=TRIE_BYTES
     )
-    numbered = rows.where(is_giant).withColumn("giant", F.monotonically_increasing_id())
-    giants = materialize(numbered, "giants")
-    scanned = _encode_by_scan(giants.select("giant", "text"), vocabulary, chunk_chars)
     return (
         rows.where(~is_giant)
         .select("others", whole.alias("token_ids"))
-        .union(scanned.join(giants.drop("text"), "giant").select("others", "token_ids"))
+        .union(_encode_by_scan(rows.where(is_giant), vocabulary, chunk_chars))
         .select("others.*", "token_ids")
         .drop("text")
     )
