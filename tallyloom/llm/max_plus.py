@@ -1,81 +1,114 @@
 """The best segmentation of a long text as a max-plus product over its chunks.
 
-No piece is longer than W characters, so every segmentation has a cut among the W places up to a
-chunk's edge. How far back that cut lies is the state of the edge. A chunk's transfer matrix holds
-the best score from each state of its left edge to each state of its right one. The matrices
-multiply associatively, and once the best states are known each chunk is segmented on its own.
+At the edge between two chunks, some piece covers the first byte of the second. Which one does is
+the state of that edge. A chunk's transfer matrix holds the score of the best path from each state
+of its left edge to each state of its right one, or minus infinity. The matrices multiply
+associatively, and once the best states are known each chunk is segmented on its own.
 """
 
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from tallyloom.llm.arrays import even_slices
-from tallyloom.llm.unigram import TRIE_BYTES, Vocabulary, best_prefix_scores, forced_cuts
+from tallyloom.llm.segmentation import TRIE_BYTES, best_prefixes, forced_cuts
+from tallyloom.llm.vocabulary import Vocabulary
 
+# No UTF-8 text has this byte, so it is the only state of a text's two outer edges.
+_OUTSIDE = b"\xff"
 
-def split_into_chunks(text: str, chunk_chars: int, width: int) -> list[str]:
-    """Equal parts of `chunk_chars` or more, each led by the `width - 1` characters before it."""
-    parts, lead = max(1, len(text) // max(chunk_chars, width)), width - 1
-    padded = "\n" * lead + text
-    edges = (len(text) * part // parts for part in range(parts + 1))
-    return [padded[start : stop + lead] for start, stop in pairwise(edges)]
 
+def split_into_chunks(text: bytes, chunk_bytes: int, margin: int) -> list[bytes]:
+    """Parts of about equal size that end with a character, each with a margin on either side."""
+    padded, length = _OUTSIDE * (margin + 1) + text + _OUTSIDE * margin, len(text) + 1
+    parts = max(1, length // max(chunk_bytes, margin + 3))
 
-def between_states(chunk: str, entry: int, exit_: int, width: int) -> str:
-    """What a chunk has to spell, given the states of its two edges."""
-    return chunk[width - 1 - entry : len(chunk) - exit_]
+    def edge(part: int) -> int:
+        place = margin + length * part // parts
+        while padded[place] & 0xC0 == 0x80:
+            place += 1
+        return place
 
+    edges = map(edge, range(parts + 1))
+    return [padded[start - margin : stop + margin] for start, stop in pairwise(edges)]
 
-def transfer_matrices(chunks: Sequence[str], vocabulary: Vocabulary) -> np.ndarray:
-    """A W by W matrix for each chunk, indexed by the states of its left and right edge.
 
-    All paths meet at the chunk's first forced cut. So only the head before it is scored for each
-    entry state, and the rest, if there is any, just once.
+def _states(chunk: bytes, vocabulary: Vocabulary, ids: dict[bytes, int]) -> Iterator[np.ndarray]:
+    """For the left and then the right edge, the starts, ends and ids of the pieces over it."""
+    margin = vocabulary.max_bytes
+    for edge in (margin, len(chunk) - margin):
+        cuts = forced_cuts(np.frombuffer(chunk, np.uint8, 2 * margin, edge - margin), vocabulary)
+        starts = range(edge - cuts[margin::-1].argmax(), edge + 1)
+        ends = range(edge + 1, edge + 2 + cuts[margin + 1 :].argmax())
+        spans = ((start, end, ids.get(chunk[start:end])) for start in starts for end in ends)
+        yield np.array([span for span in spans if span[2] is not None]).T
+
+
+def _prefixes_in_blocks(
+    asked: Sequence[tuple[bytes, np.ndarray]], costs: Sequence[int], vocabulary: Vocabulary
+) -> Iterator[np.ndarray]:
+    for block in even_slices(np.array(costs), TRIE_BYTES):
+        strings, lengths = zip(*asked[block], strict=True)
+        yield from best_prefixes(pa.array(strings, pa.binary()), lengths, vocabulary)
+
+
+def transfer_matrices(chunks: Sequence[bytes], vocabulary: Vocabulary) -> list[np.ndarray]:
+    """A matrix for each chunk, indexed by the states of its left and right edge.
+
+    All paths meet at the chunk's first forced cut. So only the head before it is scored from each
+    place where a state starts, and the rest, if there is any, just once.
     """
-    width, strings, lengths = vocabulary.max_chars, [], []
-    for chunk in chunks:
-        encoded = chunk.encode()
-        data = np.frombuffer(encoded, np.uint8)
-        char_starts = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-        entries, exits = char_starts[:width][::-1], char_starts[::-1][:width]
-        cut = entries[0] + forced_cuts(data, vocabulary)[entries[0] :].argmax()
-        strings += [*(encoded[entry:cut] for entry in entries), encoded[cut:]]
-        lengths += [*(np.minimum(exits, cut) - entries[:, None]), exits - cut]
-    lengths = np.maximum(lengths, 0)
-    # Heads share few prefixes, and so take more room in a trie than running text.
-    costs = lengths[:, 0] * np.tile([8] * width + [1], len(chunks))
-    scores = np.concatenate(
-        [
-            best_prefix_scores(pa.array(strings[block], pa.binary()), lengths[block], vocabulary)
-            for block in even_slices(costs, TRIE_BYTES)
-        ]
-    ).reshape(len(chunks), width + 1, width)
-    return scores[:, :width] + scores[:, width:]
+    ids, past_edge = vocabulary.ids_by_piece(), vocabulary.max_bytes + 1
+    states = {chunk: tuple(_states(chunk, vocabulary, ids)) for chunk in dict.fromkeys(chunks)}
+    asked, costs = [], []
+    for chunk, ((starts, _, _), (_, ends, _)) in states.items():
+        cuts = forced_cuts(np.frombuffer(chunk, np.uint8), vocabulary)
+        cut, starts = past_edge + cuts[past_edge:].argmax(), np.unique(starts)
+        asked += [(chunk[start:cut], np.minimum(ends, cut) - start) for start in starts]
+        asked.append((chunk[cut:], np.maximum(ends - cut, 0)))
+        # Heads share few prefixes, and so take more room in a trie than running text.
+        costs += [*(16 * (cut - starts)), len(chunk) - cut]
+
+    answers, matrices = _prefixes_in_blocks(asked, costs, vocabulary), {}
+    for chunk, ((starts, _, entering), (_, _, leaving)) in states.items():
+        distinct, head_of = np.unique(starts, return_inverse=True)
+        *heads, (rest_scores, _, rest_lasts) = islice(answers, len(distinct) + 1)
+        scores, firsts, lasts = np.stack(heads, axis=1)[:, head_of]
+        lasts = np.where(rest_lasts >= 0, rest_lasts, lasts)
+        is_path = (firsts == entering[:, None]) & (lasts == leaving)
+        up_to_exit = scores + rest_scores - vocabulary.scores[leaving]
+        matrices[chunk] = np.where(is_path, up_to_exit, -np.inf)
+    return [matrices[chunk] for chunk in chunks]
 
 
 def max_plus_product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The products of two stacks of matrices, with max in place of + and + in place of x."""
-    product = left[:, :, :1] + right[:, :1]
-    for middle in range(1, right.shape[1]):
-        np.maximum(product, left[:, :, middle, None] + right[:, None, middle], out=product)
-    return product
+    """The product of two matrices, with max in place of + and + in place of x."""
+    return (left[:, :, None] + right).max(axis=1)
 
 
-def best_states(matrices: np.ndarray) -> np.ndarray:
+def best_states(matrices: list[np.ndarray]) -> list[int]:
     """The state of every edge, from the text's start to its end, on a best path.
 
     Neighbouring matrices are multiplied level by level. On the way back down, the states around
     each pair fix the state between the two.
     """
-    states = np.zeros(len(matrices) + 1, np.int32)
-    if pairs := len(matrices) // 2:
-        left, right = matrices[: 2 * pairs : 2], matrices[1::2]
-        outer = best_states(np.concatenate([max_plus_product(left, right), matrices[2 * pairs :]]))
-        pair = np.arange(pairs)
-        states[: 2 * pairs + 1 : 2] = outer[: pairs + 1]
-        through = left[pair, outer[pair]] + right[pair, :, outer[pair + 1]]
-        states[1 : 2 * pairs : 2] = through.argmax(axis=1)
-    return states
+    states = [0]
+    if pairs := list(zip(matrices[::2], matrices[1::2])):
+        products = [max_plus_product(*pair) for pair in pairs]
+        outer = best_states(products + matrices[2 * len(pairs) :])
+        for (left, right), (entry, exit_) in zip(pairs, pairwise(outer)):
+            states += [int((left[entry] + right[:, exit_]).argmax()), exit_]
+    return states + [0] * (len(matrices) % 2)
+
+
+def between_states(
+    chunks: Sequence[bytes], entries: Sequence[int], exits: Sequence[int], vocabulary: Vocabulary
+) -> pa.Array:
+    """What each chunk has to spell, given the states of its two edges."""
+    ids, strings = vocabulary.ids_by_piece(), []
+    for chunk, entry, exit_ in zip(chunks, entries, exits, strict=True):
+        left, right = _states(chunk, vocabulary, ids)
+        strings.append(chunk[left[0, entry] : right[0, exit_]].lstrip(_OUTSIDE))
+    return pa.array(strings, pa.binary())

@@ -15,7 +15,7 @@ from tallyloom.llm import (
     token_counts,
     toxicity,
 )
-from tallyloom.llm.unigram import load_vocabulary
+from tallyloom.llm.vocabulary import load_vocabulary
 from tallyloom.session import spread
 from tallyloom.sources.tables import read_table
 
@@ -78,8 +78,10 @@ FROM sets
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of SentencePiece tokens in each document."""
-    return token_counts.count_tokens(_documents(spark, data_dir), load_vocabulary()).drop("text")
+    """Each document's tokens in its likeliest unigram segmentation, and by the model's merges."""
+    docs = token_counts.count_tokens(_documents(spark, data_dir), load_vocabulary(as_unigram=True))
+    merged = token_counts.token_count(load_vocabulary())
+    return docs.select("doc_id", "n_tokens", merged.alias("n_merged_tokens"))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,117 +1,33 @@
-"""The best segmentation of strings into the pieces of a vocabulary, under a unigram model.
+"""The best segmentation of strings into the pieces of a vocabulary.
 
 Strings are cut into pre-tokens wherever no piece can span the cut. The distinct pre-tokens go into
-a trie, and the Viterbi recursion runs over its nodes, so a prefix is scored once however many
-pre-tokens share it. Scores are integers: sums are exact in whatever order they are taken.
+a trie, and the Viterbi recursion runs over its nodes, so a prefix gets its forward score once
+however many pre-tokens share it. Scores are integers: sums are exact in any order.
 """
 
-from __future__ import annotations
-
-import os
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from functools import cached_property
 from itertools import count, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from sentencepiece import SentencePieceProcessor
 
 from tallyloom.llm.arrays import (
     from_blobs,
     offsets_of,
     places_in_rows,
+    rows_of,
     run_offsets,
     stable_order,
     to_blobs,
     to_lists,
 )
+from tallyloom.llm.vocabulary import Vocabulary
 
-DEFAULT_MODEL = "piece_bpe_32k.model"
-SPACE_MARK = "▁"
-SCORE_UNITS = 2**16
-FALLBACK_PENALTY = 10
 TRIE_BYTES = 2**21
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """Pieces as UTF-8 by id, their scores, and the tables that find them in a text.
-
-    `suffix_edges` is a trie of the reversed pieces: the entry `256 * state + byte` stands at the
-    place of the state that it leads to, less one. `joinable` says which pairs of bytes occur
-    inside a piece.
-    """
-
-    pieces: pa.Array
-    scores: np.ndarray
-    suffix_edges: pd.Index
-    piece_at_state: np.ndarray
-    joinable: np.ndarray
-    max_chars: int
-
-
-def build_vocabulary(
-    pieces: Mapping[int, tuple[str, float]], byte_ids: Sequence[int], size: int
-) -> Vocabulary:
-    """A vocabulary of `size` ids, from texts and log-probabilities by id and the ids of 256 bytes.
-
-    A character that no piece covers is spelt in bytes, at a cost above that of any piece. Other
-    ids, such as control symbols, are never produced and stand for no text.
-    """
-    texts, scores = [b""] * size, np.zeros(size)
-    fallback = min(score for _, score in pieces.values()) - FALLBACK_PENALTY
-    for byte, piece_id in enumerate(byte_ids):
-        texts[piece_id], scores[piece_id] = bytes([byte]), fallback * (byte & 0xC0 != 0x80)
-    for piece_id, (text, score) in pieces.items():
-        texts[piece_id], scores[piece_id] = text.encode(), score
-
-    edges, ending = {}, {}
-    joinable = np.zeros(2**16, bool)
-    for piece_id in [*byte_ids, *pieces]:
-        state = 0
-        for byte in reversed(texts[piece_id]):
-            state = edges.setdefault(256 * state + byte, len(edges) + 1)
-        ending[state] = piece_id
-    joinable[[256 * first + second for text in texts for first, second in pairwise(text)]] = True
-    return Vocabulary(
-        pa.array(texts, pa.binary()),
-        np.round(scores * SCORE_UNITS).astype(np.int64),
-        pd.Index(list(edges)),
-        np.array([ending.get(state, -1) for state in range(len(edges) + 1)], np.int32),
-        joinable,
-        max(len(text) for text, _ in pieces.values()),
-    )
-
-
-def load_vocabulary(model_path: str | None = None) -> Vocabulary:
-    """Read a SentencePiece model file, by default `DEFAULT_MODEL` in the folder `TOKENIZER_DIR`.
-
-    The model must be lossless: it falls back to bytes, and changes a text only by a leading space.
-    A unigram model brings its own log-probabilities. A BPE model has only ranks, so its pieces get
-    probabilities by Zipf's law. The ids then decode to the same text with that model, but are the
-    likeliest segmentation and not always the one that its merges give.
-    """
-    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
-    model = SentencePieceProcessor(model_file=path)
-    byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-    probe = "A  ﬁ\t"
-    spelling = model.normalize(probe).replace(SPACE_MARK, " ")
-    if spelling != f" {probe}" or not all(map(model.is_byte, byte_ids)):
-        raise ValueError(f"{path} does not keep texts as they are")
-
-    special = model.is_byte, model.is_control, model.is_unknown, model.is_unused
-    ids = [i for i in range(len(model)) if not any(is_kind(i) for is_kind in special)]
-    scores = np.array(model.get_score(ids))
-    if (scores == scores.round()).all():
-        weights = 1 / np.arange(1, len(ids) + 1)
-        scores = np.log(weights / weights.sum())
-    texts = (piece.replace(SPACE_MARK, " ") for piece in model.id_to_piece(ids))
-    pieces = dict(zip(ids, zip(texts, scores, strict=True), strict=True))
-    return build_vocabulary(pieces, byte_ids, len(model))
-
-
 def with_leading_space(texts: pa.Array) -> pa.Array:
     """Texts as bytes, with a space in front so that the first word is spelt like all others."""
     texts = texts.cast(pa.binary()).fill_null(b"")
@@ -154,20 +70,26 @@ class ScoredTrie:
         places, depths = self._insert(data)
         self._levels = list(pairwise((run_offsets(depths) + 1).tolist()))
         self._terminals = self._node_at[self._offsets[1:] - 1]
-        ends, origins, pieces = self._pieces_ending_at(data, places, depths, vocabulary)
-
-        gains, first_edge = vocabulary.scores[pieces], np.append(0, run_offsets(ends))
         self._scores = np.zeros(len(places) + 1, np.int64)
-        for start, stop in self._levels:
-            edges = slice(first_edge[start], first_edge[stop])
-            reached = self._scores[origins[edges]] + gains[edges]
-            firsts = first_edge[start:stop] - edges.start
-            self._scores[start:stop] = np.maximum.reduceat(reached, firsts)
+        self._previous, self._last_piece = np.zeros((2, len(places) + 1), np.int32)
+        self._score_levels(self._pieces_ending_at(data, places, depths, vocabulary), vocabulary)
 
-        winners = np.flatnonzero(self._scores[origins] + gains == self._scores[ends])
-        winners = winners[run_offsets(ends[winners])[1:] - 1]
-        self._previous = np.insert(origins[winners], 0, 0)
-        self._last_piece = np.insert(pieces[winners], 0, -1)
+    def _score_levels(self, edges: np.ndarray, vocabulary: Vocabulary) -> None:
+        first_edge, known_pairs = np.append(0, run_offsets(edges[0])), {}
+        for start, stop in self._levels:
+            ends, origins, pieces = edges[:, first_edge[start] : first_edge[stop]]
+            firsts = first_edge[start:stop] - first_edge[start]
+            reached = self._scores[origins] + vocabulary.scores[pieces]
+            if merges := vocabulary.merges:
+                # Merges allow one piece at most, beside the single byte that is the last resort.
+                is_best = merges.allow(self._last_piece[origins], pieces, known_pairs)
+                is_best |= origins == 0
+            else:
+                is_best = reached == np.maximum.reduceat(reached, firsts)[ends - start]
+            winners = np.maximum.reduceat(is_best * np.arange(len(ends)), firsts)
+            self._scores[start:stop] = reached[winners]
+            self._previous[start:stop] = origins[winners]
+            self._last_piece[start:stop] = pieces[winners]
 
     def _insert(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Give each byte the node of the prefix that it ends, and each node a place and depth."""
@@ -201,13 +123,18 @@ class ScoredTrie:
         edges = np.concatenate(found, axis=1)
         return edges.take(np.argsort(edges[0], kind="stable"), axis=1)
 
-    def word_scores(self) -> np.ndarray:
-        """The score of each word's best segmentation."""
-        return self._scores[self._terminals]
+    def prefixes(self, words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The best score, first piece and last piece of prefixes of words. None is empty."""
+        nodes = self._node_at[self._offsets[words] + lengths - 1]
+        return self._scores[nodes], self._first_piece[nodes], self._last_piece[nodes]
 
-    def prefix_scores(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """The best scores of the first bytes, at least one, of these words."""
-        return self._scores[self._node_at[self._offsets[words] + lengths - 1]]
+    @cached_property
+    def _first_piece(self) -> np.ndarray:
+        pieces = self._last_piece.copy()
+        for start, stop in self._levels:
+            previous = self._previous[start:stop]
+            np.copyto(pieces[start:stop], pieces[previous], where=previous > 0)
+        return pieces
 
     def token_counts(self) -> np.ndarray:
         """The number of pieces in each word's best segmentation, without spelling it out."""
@@ -233,15 +160,22 @@ def best_pieces(strings: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     return to_lists(by_part.values, by_part.offsets.to_numpy()[parts.offsets])
 
 
-def best_prefix_scores(
-    strings: pa.Array, lengths: np.ndarray, vocabulary: Vocabulary
-) -> np.ndarray:
-    """The best scores of prefixes: `lengths` has a row of byte counts for each string."""
+def best_prefixes(
+    strings: pa.Array, lengths: Sequence[np.ndarray], vocabulary: Vocabulary
+) -> list[np.ndarray]:
+    """For each string, the best scores, first pieces and last pieces of prefixes of these lengths.
+
+    An empty prefix has the score 0 and the piece -1.
+    """
     parts = PreTokens(strings, vocabulary)
-    trie = ScoredTrie(parts.distinct, vocabulary)
-    before = offsets_of(trie.word_scores()[parts.codes])
-    ends = parts.string_starts[:-1, None] + lengths
-    part = np.searchsorted(parts.starts, ends, side="right") - 1
-    scores, rest = before[part] - before[parts.offsets[:-1], None], ends - parts.starts[part]
-    scores[rest > 0] += trie.prefix_scores(parts.codes[part[rest > 0]], rest[rest > 0])
-    return scores
+    trie, sizes = ScoredTrie(parts.distinct, vocabulary), np.diff(parts.starts)
+    before = offsets_of(trie.prefixes(parts.codes, sizes)[0])
+    offsets, lengths = offsets_of(list(map(len, lengths))), np.concatenate(lengths)
+    found, filled = np.tile([[0], [-1], [-1]], len(lengths)), lengths > 0
+    first, lengths = parts.offsets[rows_of(offsets)[filled]], lengths[filled]
+    ends = parts.starts[first] + lengths
+    last = np.searchsorted(parts.starts, ends) - 1
+    scores, _, last_pieces = trie.prefixes(parts.codes[last], ends - parts.starts[last])
+    first_pieces = trie.prefixes(parts.codes[first], np.minimum(lengths, sizes[first]))[1]
+    found[:, filled] = before[last] - before[first] + scores, first_pieces, last_pieces
+    return np.split(found, offsets[1:-1], axis=1)

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import even_slices, from_blobs, offsets_of, to_blobs
 from tallyloom.llm.max_plus import best_states, between_states, split_into_chunks, transfer_matrices
+from tallyloom.llm.segmentation import TRIE_BYTES, best_pieces, with_leading_space
 from tallyloom.llm.texts import BLOCK_BYTES, per_text, valid_text
-from tallyloom.llm.unigram import TRIE_BYTES, Vocabulary, best_pieces, with_leading_space
+from tallyloom.llm.vocabulary import Vocabulary
 from tallyloom.storage import lookup_table, materialize
 
 
@@ -27,44 +28,45 @@ def _encode_whole(vocabulary: Vocabulary, column: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=column.is_null())
 
 
-def _split(chunk_chars: int, width: int, column: pa.Array) -> pa.Array:
-    return pa.array(split_into_chunks(f" {text}", chunk_chars, width) for text in column.tolist())
+def _split(chunk_bytes: int, margin: int, column: pa.Array) -> pa.Array:
+    texts = with_leading_space(column).tolist()
+    return pa.array(split_into_chunks(text, chunk_bytes, margin) for text in texts)
 
 
 def _matrices(vocabulary: Vocabulary, chunks: pa.Array) -> pa.Array:
-    matrices = transfer_matrices(chunks.to_pylist(), vocabulary)
-    return to_blobs(matrices.ravel(), np.arange(len(chunks) + 1) * matrices[0].size)
+    return pa.array(matrix.tolist() for matrix in transfer_matrices(chunks.tolist(), vocabulary))
 
 
-def _scan(width: int, chunks: pa.Table) -> pa.Table:
+def _scan(chunks: pa.Table) -> pa.Table:
     chunks = chunks.sort_by("part")
-    states = best_states(from_blobs(chunks["matrix"], np.int64)[0].reshape(-1, width, width))
+    states = best_states([np.array(matrix) for matrix in chunks["matrix"].to_pylist()])
     return pa.table(
         {"giant": chunks["giant"], "part": chunks["part"], "entry": states[:-1], "exit": states[1:]}
     )
 
 
 def _trace_back(vocabulary: Vocabulary, *chunks_and_states: pa.Array) -> pa.Array:
-    spell = partial(between_states, width=vocabulary.max_chars)
-    strings = map(spell, *(column.to_pylist() for column in chunks_and_states))
-    return best_pieces(pa.array(strings, pa.string()), vocabulary)
+    strings = between_states(*(column.tolist() for column in chunks_and_states), vocabulary)
+    return best_pieces(strings, vocabulary)
 
 
-def _encode_by_scan(giants: DataFrame, vocabulary: Vocabulary, chunk_chars: int) -> DataFrame:
+def _encode_by_scan(giants: DataFrame, vocabulary: Vocabulary, chunk_bytes: int) -> DataFrame:
     """`others` and `token_ids` for each `text`. The chunks are stored, and so can be split up."""
-    width, chunk = vocabulary.max_chars, F.col("chunk")
-    split = per_text(partial(_split, chunk_chars, width), "array<string>", F.col("text"))
+    split, chunk = partial(_split, chunk_bytes, vocabulary.max_bytes), F.col("chunk")
+    numbered = F.posexplode_outer(per_text(split, "array<binary>", F.col("text")))
     chunks = materialize(
         giants.withColumn("giant", F.monotonically_increasing_id())
-        .select("giant", "others", F.posexplode_outer(split).alias("part", "chunk"))
+        .select("giant", "others", numbered.alias("part", "chunk"))
         .withColumn("others", F.when(F.col("part") == 0, F.col("others"))),
         "chunks",
     )
-    matrix = per_text(partial(_matrices, vocabulary), "binary", chunk, block_bytes=TRIE_BYTES)
+    matrix = per_text(
+        partial(_matrices, vocabulary), "array<array<double>>", chunk, block_bytes=TRIE_BYTES
+    )
     states = (
         chunks.select("giant", "part", matrix.alias("matrix"))
         .groupBy("giant")
-        .applyInArrow(lambda own: _scan(width, own), "giant long, part int, entry int, exit int")
+        .applyInArrow(_scan, "giant long, part int, entry long, exit long")
     )
     edges = F.col("entry"), F.col("exit")
     ids = per_text(
@@ -81,12 +83,15 @@ def _encode_by_scan(giants: DataFrame, vocabulary: Vocabulary, chunk_chars: int)
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, giant_bytes: int = 2**14, chunk_chars: int = 2**12
+    docs: DataFrame, vocabulary: Vocabulary, giant_bytes: int = 2**14, chunk_bytes: int = 2**12
 ) -> DataFrame:
-    """Replace `text` by `token_ids`, the best segmentation of the whole text.
+    """Replace `text` by `token_ids`, the best segmentation of it that the model allows.
+
+    These are the ids of the SentencePiece library, but for its space mark, U+2581. The library
+    reads that as a space; here it is spelt in bytes, so that every text decodes to itself.
 
-    Texts of more than `giant_bytes` go through the parallel scan, in chunks of `chunk_chars`. That
-    never changes the score, though it may pick another of two equally good segmentations.
+    Texts of more than `giant_bytes` go through the parallel scan, in chunks of `chunk_bytes`. That
+    changes nothing, except that it may pick another of two equally good unigram segmentations.
 
     A null text gives null and an empty text no ids. Every row gives one row, also if it or its id
     is repeated, and an empty table none. Other columns are kept, but for an earlier `token_ids`.
@@ -101,7 +106,7 @@ def encode(
     return (
         rows.where(~is_giant)
         .select("others", whole.alias("token_ids"))
-        .union(_encode_by_scan(rows.where(is_giant), vocabulary, chunk_chars))
+        .union(_encode_by_scan(rows.where(is_giant), vocabulary, chunk_bytes))
         .select("others.*", "token_ids")
         .drop("text")
     )

@@ -1,13 +1,15 @@
 """The operators with their production settings, as stages of the form `(spark, docs, data_dir)`.
 
-All but `tokenize` return rows of `docs` with its own columns.
+All but `tokenize` return rows of `docs` unchanged, with exactly its columns, whatever further ones
+it has and whatever they are called. Texts of any length are read whole, and an empty table stays
+empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm import jaccard, mixing, quality, sentence_pieces, toxicity
-from tallyloom.llm.unigram import load_vocabulary
+from tallyloom.llm.vocabulary import load_vocabulary
 from tallyloom.sources.tables import read_table
 
 _SOURCES = {"web": range(8), "news": range(8, 12), "books": range(12, 16), "forums": range(16, 20)}
@@ -36,30 +38,49 @@ def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that are likelier toxic than not."""
+    """Drop the documents that are likelier toxic than not; at even odds they stay.
+
+    Only the text is judged, so repeated rows share their fate. A null or empty text stays, unless
+    all usable labels say toxic. Without any such label nothing is dropped.
+    """
     scored = toxicity.score_severity(_wrapped(docs, "text"), severity_model(spark, docs, data_dir))
     return scored.where("NOT is_toxic").select("document.*")
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive or unlike their language."""
+    """Drop the documents that are too short, too repetitive or unlike their language.
+
+    Null and empty texts are too short. A null language may be any of the others. Repeated rows
+    share their fate, and a text exactly at a limit stays.
+    """
     references = quality.language_references(docs)
     judged = quality.judge_quality(_wrapped(docs, "text", "lang"), references)
     return judged.where("kept").select("document.*")
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep one document of each group of exact and near copies: that with the least id.
+
+    Repeated rows are copies. A null id comes last, and of equal ids only one stays. Null and empty
+    texts are copies of nothing.
+    """
     return jaccard.drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that `RECIPE` chooses, once for each epoch in which it does."""
+    """Keep the documents that `RECIPE` chooses, once for each epoch in which it does.
+
+    Null and empty texts are never chosen. A null language or source is one more of weight 1.
+    Repeated rows are chosen together.
+    """
     mixed = mixing.mix(_wrapped(docs, "doc_id", "text", "lang", "source"), RECIPE)
     return mixed.select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids` and their number, `n_tokens`."""
+    """Replace each text by its `token_ids` and their number, `n_tokens`.
+
+    These replace columns of the same names, and are null for a null text. Every row gives one row.
+    """
     encoded = sentence_pieces.encode(docs, load_vocabulary())
     return encoded.withColumn("n_tokens", F.array_size("token_ids").cast("long"))

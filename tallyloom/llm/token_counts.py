@@ -11,41 +11,41 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from tallyloom.llm.arrays import row_sums
+from tallyloom.llm.arrays import even_slices, row_sums
 from tallyloom.llm.max_plus import best_states, between_states, split_into_chunks, transfer_matrices
-from tallyloom.llm.texts import per_text, text_blocks, valid_text
-from tallyloom.llm.unigram import (
+from tallyloom.llm.segmentation import (
     TRIE_BYTES,
     PreTokens,
     ScoredTrie,
-    Vocabulary,
     best_pieces,
     with_leading_space,
 )
+from tallyloom.llm.texts import per_text, text_blocks, valid_text
+from tallyloom.llm.vocabulary import Vocabulary
 
-MAX_TRIE_DEPTH = 2**14
-RUN_CHUNK_CHARS = 2**10
+MAX_TRIE_DEPTH = 2**12
+RUN_CHUNK_BYTES = 2**9
 
 
 def _count_long_run(run: bytes, vocabulary: Vocabulary) -> int:
     """Count a pre-token that is too deep for a trie, chunk by chunk along its best path."""
-    # It can begin or end inside a character, whose bytes are then a token each.
-    whole_chars, width = run.decode(errors="ignore"), vocabulary.max_chars
-    stray_bytes = len(run) - len(whole_chars.encode())
-    chunks = split_into_chunks(whole_chars, RUN_CHUNK_CHARS, width)
+    chunks = split_into_chunks(run, RUN_CHUNK_BYTES, vocabulary.max_bytes)
     states = best_states(transfer_matrices(chunks, vocabulary))
-    parts = pa.array(map(partial(between_states, width=width), chunks, states, states[1:]))
+    parts = between_states(chunks, states[:-1], states[1:], vocabulary)
     blocks = text_blocks(parts, TRIE_BYTES // 8)
-    return stray_bytes + sum(len(best_pieces(parts[block], vocabulary).values) for block in blocks)
+    return sum(len(best_pieces(parts[block], vocabulary).values) for block in blocks)
 
 
 def _count(vocabulary: Vocabulary, column: pa.Array) -> pa.Array:
     parts = PreTokens(with_leading_space(column), vocabulary)
-    fits = pc.binary_length(parts.distinct).to_numpy() <= MAX_TRIE_DEPTH
-    counts = np.zeros(len(fits), np.int64)
-    counts[fits] = ScoredTrie(parts.distinct.filter(fits), vocabulary).token_counts()
-    long_runs = parts.distinct.filter(~fits).to_pylist()
-    counts[~fits] = [_count_long_run(run, vocabulary) for run in long_runs]
+    sizes = pc.binary_length(parts.distinct).to_numpy()
+    counts, shallow = np.zeros(len(sizes), np.int64), np.flatnonzero(sizes <= MAX_TRIE_DEPTH)
+    # Only a very long text has more distinct pre-tokens than one trie should hold.
+    for block in even_slices(sizes[shallow], TRIE_BYTES // 2):
+        words = parts.distinct.take(shallow[block])
+        counts[shallow[block]] = ScoredTrie(words, vocabulary).token_counts()
+    for deep in np.flatnonzero(sizes > MAX_TRIE_DEPTH):
+        counts[deep] = _count_long_run(parts.distinct[deep].as_py(), vocabulary)
     return pa.array(row_sums(counts[parts.codes], parts.offsets))
 
 

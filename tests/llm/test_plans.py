@@ -70,7 +70,8 @@ def test_the_model_beats_word_counts_on_held_out_documents(beside_the_truth):
 def test_counted_and_encoded_tokens_agree(beside_the_truth):
     encoded = beside_the_truth(plans.encoded_documents).set_index("doc_id")
     counted = beside_the_truth(plans.document_token_counts).set_index("doc_id")
-    assert encoded.round_trip.all() and dict(encoded.n_tokens) == dict(counted.n_tokens)
+    assert encoded.round_trip.all() and dict(encoded.n_tokens) == dict(counted.n_merged_tokens)
+    assert counted.n_tokens.sum() == pytest.approx(counted.n_merged_tokens.sum(), rel=0.03)
 
 
 def test_every_stage_removes_what_it_should_and_keeps_the_columns(spark, stored_as):

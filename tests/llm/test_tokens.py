@@ -3,7 +3,7 @@
 import os
 import random
 from collections import Counter
-from functools import partial
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +14,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallyloom.llm import max_plus, sentence_pieces, token_counts, unigram
+from tallyloom.llm import max_plus, sentence_pieces, token_counts
+from tallyloom.llm.segmentation import best_pieces, with_leading_space
+from tallyloom.llm.vocabulary import DEFAULT_MODEL, SCORE_UNITS, build_vocabulary, load_vocabulary
 from tallyloom.session import local_rows
 from tests.llm.support import (
     ODD_ROWS,
@@ -26,15 +28,32 @@ from tests.llm.support import (
 from tests.support import rows
 
 PIECES = st.dictionaries(st.text("ab é", min_size=1, max_size=4), st.integers(-6, -1), min_size=1)
-TEXTS = st.text("aab é漢", max_size=60)
+RANKS = st.dictionaries(st.text("abé", min_size=2, max_size=4), st.integers(0, 5), min_size=8)
+TEXTS = st.text("ab é漢", max_size=60) | st.text("ab", max_size=60)
 UNBROKEN = "".join(random.Random(0).choices(["th", "er", "in", "на"], k=12_000))
 RECORDS = [(n, prose(n, 40 * n, lang), lang, "a") for n in range(6) for lang in ("en", "de", "ru")]
 RECORDS += [*ODD_ROWS, *[(7, UNBROKEN, None, None)] * 2, (8, "thin" * 6_000, None, None)]
 
 
-def small_vocabulary(scores):
+def small_vocabulary(scores, ranks=None):
     pieces = dict(enumerate(scores.items(), 256))
-    return unigram.build_vocabulary(pieces, range(256), 256 + len(pieces))
+    return build_vocabulary(pieces, range(256), 256 + len(pieces), ranks)
+
+
+def merged(text, ranks):
+    symbols = list(text)
+    while min(found := [ranks.get(a + b, 99) for a, b in pairwise(symbols)], default=99) < 99:
+        at = found.index(min(found))
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+    return symbols
+
+
+def scanned(text, chunk_bytes, vocabulary):
+    chunks = max_plus.split_into_chunks(text.encode(), chunk_bytes, vocabulary.max_bytes)
+    states = max_plus.best_states(max_plus.transfer_matrices(chunks, vocabulary))
+    parts = max_plus.between_states(chunks, states[:-1], states[1:], vocabulary)
+    assert b"".join(parts.tolist()) == text.encode()
+    return best_pieces(parts, vocabulary).flatten().tolist()
 
 
 def viterbi(text, vocabulary):
@@ -48,48 +67,67 @@ def viterbi(text, vocabulary):
 
 
 def whole(text, vocabulary):
-    column = unigram.with_leading_space(pa.array([text], pa.string()))
-    return unigram.best_pieces(column, vocabulary)[0].as_py()
+    column = with_leading_space(pa.array([text], pa.string()))
+    return best_pieces(column, vocabulary)[0].as_py()
 
 
 @pytest.fixture(scope="module")
 def model_path():
-    return Path(os.environ["TOKENIZER_DIR"]) / unigram.DEFAULT_MODEL
+    return Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_MODEL
 
 
 @pytest.fixture(scope="module")
 def vocabulary(model_path):
-    return unigram.load_vocabulary(str(model_path))
+    return load_vocabulary(str(model_path))
 
 
 @given(PIECES, st.lists(TEXTS, max_size=5))
 @settings(deadline=None)
 def test_the_shared_trie_equals_viterbi_even_in_ties(scores, texts):
     small = small_vocabulary(scores)
-    found = unigram.best_pieces(pa.array(texts, pa.string()), small).to_pylist()
+    found = best_pieces(pa.array(texts, pa.string()), small).to_pylist()
     assert found == [viterbi(text, small)[1] for text in texts]
 
 
 @given(PIECES, TEXTS, st.integers(1, 9))
 @settings(deadline=None)
-def test_the_scan_finds_a_best_path_for_any_chunks(scores, text, chunk_chars):
+def test_the_scan_finds_a_best_path_for_any_chunks(scores, text, chunk_bytes):
     small = small_vocabulary(scores)
-    chunks = max_plus.split_into_chunks(text, chunk_chars, small.max_chars)
-    states = max_plus.best_states(max_plus.transfer_matrices(chunks, small))
-    spell = partial(max_plus.between_states, width=small.max_chars)
-    parts = list(map(spell, chunks, states, states[1:]))
-    assert "".join(parts) == text
-    assert sum(viterbi(part, small)[0] for part in parts) == viterbi(text, small)[0]
-
-
-def test_ids_equal_those_of_the_librarys_unigram_encoder(model_path, vocabulary, tmp_path):
+    assert small.scores[scanned(text, chunk_bytes, small)].sum() == viterbi(text, small)[0]
+
+
+@given(RANKS, TEXTS, st.integers(1, 9))
+@settings(deadline=None, max_examples=300)
+def test_allowed_neighbours_give_the_result_of_merging(ranks, text, chunk_bytes):
+    ranks |= dict.fromkeys("abé", 9)
+    small = small_vocabulary(dict.fromkeys(ranks, -1), ranks)
+    symbols = merged(text, ranks)
+    spelt = ([s.encode()] if s in ranks else map(int.to_bytes, s.encode()) for s in symbols)
+    ids = best_pieces(pa.array([text]), small).flatten()
+    assert small.pieces.take(ids).tolist() == list(chain(*spelt))
+    assert scanned(text, chunk_bytes, small) == ids.tolist()
+
+
+def test_ids_equal_those_of_the_librarys_bpe_encoder(model_path, vocabulary):
+    generator, library = random.Random(1), SentencePieceProcessor(str(model_path))
+    pieces = [piece.decode() for piece in vocabulary.pieces.tolist()[259:]]
+    pools = [pieces, pieces[:600], [*" =-.\r\nꙮ", "    ", "===="]]
+    texts = ["".join(generator.choices(pool, k=60)) for pool in pools for _ in range(500)]
+    found = best_pieces(with_leading_space(pa.array(texts)), vocabulary)
+    assert found.tolist() == library.encode(texts)
+    joined = "".join(texts[::10])
+    assert scanned(f" {joined}", 60, vocabulary) == library.encode(joined)
+
+
+def test_ids_equal_those_of_the_librarys_unigram_encoder(model_path, tmp_path):
+    vocabulary = load_vocabulary(str(model_path), as_unigram=True)
     messages = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
     model = messages.ModelProto.FromString(model_path.read_bytes())
     model.trainer_spec.model_type = messages.TrainerSpec.UNIGRAM
     for piece, score in zip(model.pieces, vocabulary.scores):
-        piece.score = score / unigram.SCORE_UNITS if piece.type == piece.NORMAL else 0
+        piece.score = score / SCORE_UNITS if piece.type == piece.NORMAL else 0
     (file := tmp_path / "unigram.model").write_bytes(model.SerializeToString())
-    library, loaded = SentencePieceProcessor(str(file)), unigram.load_vocabulary(str(file))
+    library, loaded = SentencePieceProcessor(str(file)), load_vocabulary(str(file))
     texts = [prose(n, 4, lang) for n in range(100) for lang in ("en", "de", "ru")]
     for text in [*texts, "", "  two  spaces\n\tand 😀 ꙮ"]:
         assert whole(text, vocabulary) == whole(text, loaded) == library.encode(text)
@@ -97,10 +135,12 @@ def test_ids_equal_those_of_the_librarys_unigram_encoder(model_path, vocabulary,
     model.normalizer_spec.remove_extra_whitespaces = True
     file.write_bytes(model.SerializeToString())
     with pytest.raises(ValueError, match="does not keep texts"):
-        unigram.load_vocabulary(str(file))
+        load_vocabulary(str(file))
 
 
-def test_counts_equal_the_lengths_of_the_encodings(spark, vocabulary):
+@pytest.mark.parametrize("as_unigram", [True, False])
+def test_counts_equal_the_lengths_of_the_encodings(spark, model_path, as_unigram):
+    vocabulary = load_vocabulary(str(model_path), as_unigram)
     docs = with_clashing_columns(documents(spark, RECORDS))
     counted = token_counts.count_tokens(docs, vocabulary)
     expected = Counter((record[0], len(whole(record[1], vocabulary))) for record in RECORDS)
@@ -108,8 +148,8 @@ def test_counts_equal_the_lengths_of_the_encodings(spark, vocabulary):
     assert_other_columns_are_kept(counted, ["n_tokens"])
 
 
-@pytest.mark.parametrize("sizes", [{}, {"giant_bytes": 0, "chunk_chars": 150}])
-def test_encodings_are_best_and_decode_exactly(spark, vocabulary, model_path, sizes):
+@pytest.mark.parametrize("sizes", [{}, {"giant_bytes": 0, "chunk_bytes": 150}])
+def test_encodings_are_the_librarys_and_decode_exactly(spark, vocabulary, model_path, sizes):
     docs = with_clashing_columns(documents(spark, RECORDS)).withColumn("original", F.col("text"))
     encoded = sentence_pieces.encode(docs, vocabulary, **sizes)
     restored = sentence_pieces.decoded(F.col("token_ids"), vocabulary)
@@ -119,7 +159,7 @@ def test_encodings_are_best_and_decode_exactly(spark, vocabulary, model_path, si
     for _, text, ids, back in found:
         assert back == text and (ids is None) == (text is None)
         if text:
-            assert vocabulary.scores[ids].sum() == vocabulary.scores[whole(text, vocabulary)].sum()
+            assert ids == (whole(text, vocabulary) if "▁" in text else library.encode(text))
             assert library.decode(ids) == text
     assert_other_columns_are_kept(encoded, ["token_ids"])
 
