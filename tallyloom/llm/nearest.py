@@ -2,7 +2,7 @@
 
 Every vector is keyed by its nearest pivot and its distance from it, and each pivot's vectors are
 cut by distance into annuli (Jagadish et al., "iDistance", 2005). A query visits the annuli from
-the nearest outwards, in rounds of growing size. The triangle inequality bounds the best score that
+the nearest outwards, in waves of growing size. The triangle inequality bounds the best score that
 an annulus can hold, and a query skips those that cannot match its k-th best so far.
 """
 
@@ -23,8 +23,8 @@ from tallyloom.session import no_rows, shuffle_partitions
 from tallyloom.storage import materialize, materialize_measured
 
 BLOCK_ROWS = 1024
-FIRST_ROUND_ANNULI = 4
-ROUND_GROWTH = 8
+FIRST_WAVE_ANNULI = 4
+WAVE_GROWTH = 8
 # Far above the rounding error of the bounds, so that rounding never skips a true answer.
 BOUND_TOLERANCE = 1e-6
 
@@ -239,7 +239,7 @@ def top_matches(index: PivotIndex, queries: DataFrame, k: int = 5) -> DataFrame:
     planned, query_count = materialize_measured(numbered.select("*", stops), "plans", F.count("*"))
     rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id"))
     best = no_rows(queries.sparkSession, f"{_HITS}, rank int")
-    visited, horizon = 0, FIRST_ROUND_ANNULI
+    visited, horizon = 0, FIRST_WAVE_ANNULI
     while query_count and visited < len(annuli.keys):
         floors = best.where(F.col("rank") == k).select("query_row", "score")
         visits = (
@@ -250,6 +250,6 @@ def top_matches(index: PivotIndex, queries: DataFrame, k: int = 5) -> DataFrame:
         )
         found = best.drop("rank").union(_visit(index, visits, query_count, k))
         best = materialize(found.withColumn("rank", rank).where(F.col("rank") <= k), "best")
-        visited, horizon = horizon, horizon * ROUND_GROWTH
+        visited, horizon = horizon, horizon * WAVE_GROWTH
     names = planned.select("query_row", F.col("vec_id").alias("query_id"))
     return best.join(names, "query_row").select("query_id", "rank", "vec_id", "score")
