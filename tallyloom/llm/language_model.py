@@ -200,14 +200,22 @@ def fit_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
     return NgramModel(shards, shard_count, size_bytes, order, tokens, word_bytes // 8)
 
 
-def _as_arrays(shards: pa.Table, shard_count: int) -> tuple[np.ndarray, ...]:
-    """Shards joined end to end: sorted words, their counts, cells, and the cells' offsets."""
-    shards = shards.sort_by("shard")
-    cells, offsets = from_blobs(shards["cells"], np.uint64)
+def _as_arrays(fetch: Callable[[list[str]], pa.Table], shard_count: int) -> tuple[np.ndarray, ...]:
+    """Shards joined end to end: sorted words, their counts, cells, and the cells' offsets.
+
+    The columns are fetched one by one, so that only one of them is ever held twice.
+    """
     sizes = np.zeros(shard_count, np.int64)
-    sizes[shards["shard"].to_numpy() % shard_count] = np.diff(offsets)
-    words = from_blobs(shards["words"], np.uint64)[0]
-    return words, from_blobs(shards["word_counts"], np.int64)[0], cells, offsets_of(sizes)
+
+    def joined(name: str) -> np.ndarray:
+        shards, blobs = fetch(["shard", name]).columns
+        pieces = [np.frombuffer(blob.as_buffer(), np.uint64) for blob in blobs]
+        sizes[shards.to_numpy() % shard_count] = list(map(len, pieces))
+        return np.concatenate([np.zeros(0, np.uint64), *(pieces[i] for i in np.argsort(shards))])
+
+    counts = joined("word_counts")
+    counts = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    return joined("words"), counts, joined("cells"), offsets_of(sizes)
 
 
 def _look_up(arrays: tuple[np.ndarray, ...], order: int, keys: np.ndarray, lengths: np.ndarray):
@@ -279,7 +287,7 @@ def _ask(order: int, shard_count: int, block: pa.Table) -> pa.Table:
 def _answer(order: int, questions: pa.Table, shard: pa.Table) -> pa.Table:
     keys, offsets = from_blobs(questions["keys"], np.uint64)
     lengths = from_blobs(questions["lengths"], np.uint8)[0]
-    facts = _look_up(_as_arrays(shard, 1), order, keys, lengths)
+    facts = _look_up(_as_arrays(shard.select, 1), order, keys, lengths)
     known = facts != np.zeros(1, _FACTS)
     offsets = offsets_of(row_sums(known, offsets))
     found = {"keys": to_blobs(keys[known], offsets), "facts": to_blobs(facts[known], offsets)}
@@ -347,7 +355,7 @@ def score_texts(
     if model.size_bytes > max_broadcast_bytes:
         return _score_by_exchange(docs, model, score)
     shared = docs.sparkSession.sparkContext.broadcast(
-        _as_arrays(model.shards.toArrow(), model.shard_count)
+        _as_arrays(lambda names: model.shards.select(names).toArrow(), model.shard_count)
     )
     look_up = partial(_look_up_shared, shared, model.order)
     return with_text_columns(docs, partial(score, look_up), SCORES)

@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +34,8 @@ from tallyloom.llm.arrays import (
 
 BLOCK_BYTES = 2**20
 BYTES_PER_ROW = 256
+BATCH_BYTES = 7 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "punctuation", "symbol")
 LETTER, CAPITAL, DIGIT, SPACE, PUNCTUATION, SYMBOL = range(len(CHARACTER_CLASSES))
@@ -170,7 +172,14 @@ def in_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[p
 
 
 def valid_text() -> Column:
-    """The `text` column, with U+FFFD in place of bytes that are not UTF-8."""
+    """The `text` column as it goes to Python, with U+FFFD in place of bytes that are not UTF-8.
+
+    A task holds several copies of an Arrow batch outside the heap, and Spark lets a batch of texts
+    grow to 64 MB. Unless the session has chosen a limit, this sets a lower one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
     return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
 
 
