@@ -14,7 +14,7 @@ The model is a stored table of shards, each for a range of hashes, and grows wit
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -45,6 +45,7 @@ from tallyloom.storage import materialize, materialize_measured
 
 TEXT_BYTES_PER_SHARD = 8 * 2**20
 COUNTING_BLOCK_BYTES = 4 * BLOCK_BYTES
+MAX_UNMERGED_RECORDS = 2**20
 MAX_BROADCAST_BYTES = 192 * 2**20
 
 SCORES = "n_tokens long, n_known long, base_score double, score double"
@@ -52,6 +53,7 @@ SCORES = "n_tokens long, n_known long, base_score double, score double"
 _END = np.uint64(1)
 # What the model knows of an n-gram: its exact count if it is a word, and r, R and T.
 _FACTS = np.dtype([("count", "i8"), ("repeats", "f8"), ("continued", "f8"), ("followers", "f8")])
+_TALLIED = ("word_counts", "gram_counts", "continued")
 _TALLIES = "bucket long, keys binary, word_counts binary, gram_counts binary, continued binary"
 
 
@@ -95,8 +97,7 @@ class _Grams:
 
 
 def _tallies(shard_count: int, keys: np.ndarray, **counts: np.ndarray) -> pa.RecordBatch:
-    names = "word_counts", "gram_counts", "continued"
-    columns = {name: counts.get(name, np.zeros(len(keys))).astype(np.int64) for name in names}
+    columns = {name: counts.get(name, np.zeros(len(keys))).astype(np.int64) for name in _TALLIED}
     return parcels(bucket_of(keys, shard_count), keys=keys, **columns)
 
 
@@ -124,28 +125,45 @@ def _count_grams(
         )
 
 
-def _repeated_grams(shard_count: int, bucket: pa.Table) -> pa.Table:
+def _add_up(
+    batches: Iterator[pa.RecordBatch], keys: Mapping[str, type], counts: Mapping[str, type]
+) -> list[np.ndarray]:
+    """The distinct keys in parcels, followed by the sums of their counts.
+
+    A frequent key comes from every block of the corpus, so records are merged as they arrive.
+    """
+    held = []
+
+    def merge() -> None:
+        columns = [np.concatenate(pieces) for pieces in zip(*held, strict=True)]
+        held.clear()
+        codes, distinct = pd.factorize(reduce(_extend, columns[: len(keys)]))
+        places = one_place_each(codes, len(distinct))
+        sums = (np.bincount(codes, column).astype(np.int64) for column in columns[len(keys) :])
+        held.append([*(column[places] for column in columns[: len(keys)]), *sums])
+
+    for batch in batches:
+        if sum(len(columns[0]) for columns in held[1:]) > MAX_UNMERGED_RECORDS:
+            merge()
+        held.append([from_blobs(batch[name], dtype)[0] for name, dtype in (keys | counts).items()])
+    merge()
+    return held[0]
+
+
+def _repeated_grams(shard_count: int, bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The counts of the n-grams that occur more than once, and their parts of their contexts' R."""
-    contexts = from_blobs(bucket["contexts"], np.uint64)[0]
-    words, counts = (from_blobs(bucket[name], np.uint32)[0] for name in ("words", "counts"))
-    codes, keys = pd.factorize(_extend(contexts, words))
-    totals = np.bincount(codes, counts)
-    repeated = totals > 1
-    context_codes, contexts = pd.factorize(contexts[one_place_each(codes, len(keys))[repeated]])
-    continued = np.bincount(context_codes, totals[repeated] - 1)
-    return pa.Table.from_batches(
-        [
-            _tallies(shard_count, keys[repeated], gram_counts=totals[repeated]),
-            _tallies(shard_count, contexts, continued=continued),
-        ]
-    )
+    grams = _add_up(bucket, {"contexts": np.uint64, "words": np.uint32}, {"counts": np.uint32})
+    contexts, words, counts = (column[grams[2] > 1] for column in grams)
+    yield _tallies(shard_count, _extend(contexts, words), gram_counts=counts)
+    codes, contexts = pd.factorize(contexts)
+    yield _tallies(shard_count, contexts, continued=np.bincount(codes, counts - 1))
 
 
-def _build_shard(tallies: pa.Table) -> pa.Table:
-    codes, keys = pd.factorize(from_blobs(tallies["keys"], np.uint64)[0])
-    word_counts, gram_counts, continued = (
-        np.bincount(codes, from_blobs(tallies[name], np.int64)[0]).astype(np.int64)
-        for name in ("word_counts", "gram_counts", "continued")
+def _build_shard(
+    shard: tuple[pa.Scalar, ...], tallies: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    keys, word_counts, gram_counts, continued = _add_up(
+        tallies, {"keys": np.uint64}, dict.fromkeys(_TALLIED, np.int64)
     )
     # Every occurrence of a context is followed by a token, so its count is R + T.
     followers = np.where(continued > 0, word_counts + gram_counts - continued, 0)
@@ -156,13 +174,8 @@ def _build_shard(tallies: pa.Table) -> pa.Table:
     words = np.flatnonzero(word_counts)
     words = words[np.argsort(keys[words])]
     arrays = {"words": keys[words], "word_counts": word_counts[words], "cells": cells}
-    return pa.table(
-        {
-            "shard": tallies["bucket"][:1],
-            "tokens": [word_counts.sum()],
-            **{name: [values.tobytes()] for name, values in arrays.items()},
-        }
-    )
+    blobs = {name: [values.tobytes()] for name, values in arrays.items()}
+    yield pa.record_batch({"shard": list(shard), "tokens": [word_counts.sum()], **blobs})
 
 
 def fit_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
@@ -175,6 +188,9 @@ def fit_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shard_count = text_bytes // TEXT_BYTES_PER_SHARD + 1
 
+    def repeated(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _repeated_grams(shard_count, bucket)
+
     def tallies(length: int) -> DataFrame:
         if length == 1:
             return texts.mapInArrow(partial(_count_words, shard_count), _TALLIES)
@@ -182,9 +198,7 @@ def fit_ngram_model(docs: DataFrame, order: int = 2) -> NgramModel:
             partial(_count_grams, length, shard_count),
             "bucket long, contexts binary, words binary, counts binary",
         )
-        return counted.groupBy("bucket").applyInArrow(
-            lambda bucket: _repeated_grams(shard_count, bucket), _TALLIES
-        )
+        return counted.groupBy("bucket").applyInArrow(repeated, _TALLIES)
 
     shards = materialize(
         reduce(DataFrame.union, map(tallies, range(1, order + 1)))

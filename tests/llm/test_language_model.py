@@ -9,6 +9,7 @@ import pytest
 
 from tallyloom.llm import frequency_filter, language_model
 from tallyloom.llm.frequency_filter import quantize
+from tallyloom.session import settings
 from tests.llm.support import (
     ODD_ROWS,
     ascii_lower,
@@ -97,7 +98,9 @@ def test_the_smoothed_chances_of_all_words_add_up_to_one():
 def test_scores_equal_the_plain_model_by_broadcast_and_by_exchange(spark, monkeypatch, order):
     monkeypatch.setattr(language_model, "TEXT_BYTES_PER_SHARD", 10_000)
     monkeypatch.setattr(language_model, "COUNTING_BLOCK_BYTES", 200_000)
-    model = language_model.fit_ngram_model(documents(spark, TRAINING), order)
+    monkeypatch.setattr(language_model, "MAX_UNMERGED_RECORDS", 1)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        model = language_model.fit_ngram_model(documents(spark, TRAINING), order)
     plain = PlainModel(TRAINING, order)
     assert model.shard_count > 1 and model.tokens + model.distinct_tokens + 1 == plain.total
 
