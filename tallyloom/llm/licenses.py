@@ -5,6 +5,9 @@ sparse TF-IDF vectors. A file without a notice of its own takes the license of t
 above it that has a license file.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +33,8 @@ LEGAL_CUES = (
 )
 
 
-def _sounds_legal(text: Column) -> Column:
-    return F.lower(text).rlike("|".join(LEGAL_CUES))
+def _sounds_legal(lower_case: Column) -> Column:
+    return reduce(or_, map(lower_case.contains, LEGAL_CUES))
 
 
 def _term_weights(passages: DataFrame, *keys: str) -> DataFrame:
@@ -90,8 +93,10 @@ def _inspect(files: DataFrame) -> DataFrame:
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     is_license_file = F.coalesce(F.try_element_at(steps, F.lit(-1)), F.lit("")).rlike(LICENSE_FILE)
     folder = F.array_join(F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))), "/")
-    legal = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), _sounds_legal)
-    lines = F.col("lines")
+    lowered, lines = F.col("lowered"), F.col("lines")
+    candidates = F.when(_sounds_legal(lowered), lowered).otherwise("")
+    legal = F.filter(F.split(candidates, "\n"), _sounds_legal)
+    files = files.select("doc_id", "path", "text", F.lower("text").alias("lowered"))
     together = F.array(F.array_join(lines, "\n"), F.when(is_license_file, F.col("text")))
     passages = F.filter(F.concat(lines, together), lambda passage: passage != "")
     return files.select("doc_id", "path", "text", computed_once(legal).alias("lines")).select(
