@@ -23,7 +23,7 @@ from tallyloom.storage import lookup_table, materialize, materialize_measured
 LEVELS = ("domain", "lang", "source")
 UNKNOWN = "unknown"
 WEIGHT_UNITS = 10**6
-DRAW_BUCKET_BITS = 12
+NARROWING_BITS = (6, 12)
 _WIDE = "decimal(38,0)"
 
 
@@ -136,8 +136,8 @@ def _draw(recipe: Recipe) -> Column:
 def _last_draws(sizes: DataFrame, leaves: DataFrame, recipe: Recipe) -> DataFrame:
     """For each leaf, the draw of the document with which its `remainder` of tokens is spent.
 
-    No leaf is sorted. Draws are uniform, so token sums over their leading bits find the bucket
-    in which the budget ends, and only that bucket's documents are put in order.
+    No leaf is sorted. Draws are uniform, so token sums over more and more of their leading bits
+    narrow down the bucket in which the budget ends. Only its documents are put in order.
     """
 
     def crossing(rows: DataFrame, position: str) -> DataFrame:
@@ -149,15 +149,12 @@ def _last_draws(sizes: DataFrame, leaves: DataFrame, recipe: Recipe) -> DataFram
             .drop("own")
         )
 
-    drawn = (
-        sizes.join(leaves, list(LEVELS))
-        .where("remainder > 0")
-        .withColumn("draw", _draw(recipe))
-        .withColumn("bucket", F.shiftright("draw", 64 - DRAW_BUCKET_BITS))
-    )
-    last_buckets = lookup_table(crossing(drawn, "bucket"), "last-buckets")
-    finalists = drawn.drop("remainder").join(last_buckets, [*LEVELS, "bucket"])
-    return crossing(finalists, "draw").select(*LEVELS, F.col("draw").alias("last_draw"))
+    rows = sizes.join(leaves, list(LEVELS)).where("remainder > 0").withColumn("draw", _draw(recipe))
+    for bits in NARROWING_BITS:
+        rows = rows.withColumn("bucket", F.shiftright("draw", 64 - bits))
+        last_buckets = lookup_table(crossing(rows, "bucket"), "last-buckets")
+        rows = rows.drop("remainder").join(last_buckets, [*LEVELS, "bucket"])
+    return crossing(rows, "draw").select(*LEVELS, F.col("draw").alias("last_draw"))
 
 
 def _sized(docs: DataFrame, recipe: Recipe, tokens: Column | None, *carried: Column) -> DataFrame:
