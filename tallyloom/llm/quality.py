@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import (
@@ -23,13 +23,12 @@ from tallyloom.llm.arrays import (
     one_place_each,
     places_in_rows,
     row_sums,
-    rows_of,
     run_offsets,
     to_lists,
 )
 from tallyloom.llm.texts import (
     CHARACTER_CLASSES,
-    CONTINUED,
+    SPACE,
     Spans,
     Texts,
     per_text,
@@ -37,11 +36,13 @@ from tallyloom.llm.texts import (
     valid_text,
     with_text_columns,
 )
+from tallyloom.operators.ranking import top_per_group
 from tallyloom.storage import materialize, short_lived_scratch
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
 VOTES_PER_TEXT = 10
+ELECTION_HEATS = 12
 MAX_COMMON_WORD_BYTES = 32
 SHARE_STEPS = 2000
 
@@ -127,13 +128,12 @@ def _base_signals(texts: Texts) -> dict[str, np.ndarray]:
     }
 
 
-def _count_table(rows: np.ndarray, bins: np.ndarray, height: int, width: int) -> np.ndarray:
-    return np.bincount(rows * width + bins, minlength=height * width).reshape(height, width)
-
-
 def _char_histograms(texts: Texts) -> np.ndarray:
-    counts = _count_table(rows_of(texts.offsets), texts.classes(), len(texts), 2 * CONTINUED)
-    return counts[:, : len(CHARACTER_CLASSES)] - [name == "space" for name in CHARACTER_CLASSES]
+    classes = texts.classes()
+    counts = [row_sums(classes == kind, texts.offsets) for kind in range(len(CHARACTER_CLASSES))]
+    # The line feed after each text is no part of it.
+    counts[SPACE] -= 1
+    return np.column_stack(counts)
 
 
 class _CommonWords:
@@ -152,8 +152,9 @@ class _CommonWords:
     def count(self, column: pa.Array) -> np.ndarray:
         """For each text, its number of words and then the count of each common one."""
         found = terms(column)
-        bins = self._index.get_indexer(found.hashes()) + 1
-        counts = _count_table(found.rows, bins, len(column), len(self._index) + 1)
+        bins, width = self._index.get_indexer(found.hashes()) + 1, len(self._index) + 1
+        counts = np.bincount(found.rows * width + bins, minlength=len(column) * width)
+        counts = counts.reshape(-1, width)
         counts[:, 0] = np.diff(found.offsets)
         return counts
 
@@ -205,14 +206,15 @@ def _elect_common_words(
         .orderBy(F.desc("texts"), "lang")
         .limit(max_languages)
     )
-    by_votes = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    by_votes = [F.desc("count"), "word"]
     elected = (
         ballots.join(F.broadcast(languages), "lang")
         .select("lang", F.explode("profile").alias("word"))
         .groupBy("lang", "word")
         .count()
-        .withColumn("place", F.row_number().over(by_votes))
-        .where(F.col("place") <= word_count)
+        .withColumn("heat", F.pmod(F.hash("word"), F.lit(ELECTION_HEATS)))
+        .transform(top_per_group, ["lang", "heat"], by_votes, word_count)
+        .transform(top_per_group, ["lang"], by_votes, word_count)
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list("word")))
     )
