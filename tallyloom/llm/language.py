@@ -16,11 +16,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import from_blobs, to_blobs
 from tallyloom.llm.texts import BLOCK_BYTES, per_text, valid_text, with_text_columns
+from tallyloom.operators.ranking import top_per_group
 from tallyloom.storage import lookup_table, materialize, short_lived_scratch
 
 UNDETERMINED = "und"
@@ -108,11 +109,10 @@ def _training_sample(labelled: DataFrame, per_language: int, max_languages: int)
     )
     draws = materialize(usable.select("lang", "draw").distinct(), "draws")
     largest = draws.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    drawn = (
-        draws.join(F.broadcast(largest), "lang", "semi")
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("place") <= per_language)
-    )
+    # Draws are uniform, so only about twice as many as are wanted need to be put in order.
+    expected_place = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    likely = draws.join(F.broadcast(largest), "lang").where(expected_place <= 2 * per_language + 20)
+    drawn = top_per_group(likely, ["lang"], ["draw"], per_language)
     sample = usable.join(lookup_table(drawn, "drawn"), ["lang", "draw"]).select(
         "lang", "place", per_text(_pack, "binary", valid_text()).alias("bits")
     )
