@@ -2,8 +2,9 @@
 
 One weight vector over sparse word features gives a document a latent score, and ordered thresholds
 cut that scale into grades: P(grade > k) = sigmoid(score - threshold[k]). See McCullagh,
-"Regression Models for Ordinal Data" (1980). No weight is negative, so abuse cannot be hidden by
-surrounding it with harmless text.
+"Regression Models for Ordinal Data" (1980). No weight is negative, so harmless words never offset
+abuse. A feature that clean texts use too counts for less where a text is long enough to hold it by
+chance; otherwise every book would add up to be toxic.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import from_lists, row_sums, rows_of, run_offsets, to_lists
@@ -35,9 +37,12 @@ SCORES = """severity double, grade int, toxic_probability double, is_toxic boole
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Hashes of words and stems, their weights, and the rising thresholds between the grades."""
+    """Words and stems, their weights, and the rising thresholds between the grades.
 
-    features: np.ndarray
+    `features` maps their hashes to the odds, per byte of text, that an occurrence is mere chance.
+    """
+
+    features: pd.Series
     weights: np.ndarray
     thresholds: np.ndarray
 
@@ -58,17 +63,19 @@ def _cells(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return pairs[offsets[:-1]] >> 32, pairs[offsets[:-1]] & 0xFFFFFFFF, np.diff(offsets)
 
 
-def _sparse_rows(features: pd.Index, column: pa.Array) -> dict:
-    """Each text's known features with their counts, and how many words have one."""
+def _sparse_rows(features: pd.Series, column: pa.Array) -> dict:
+    """Each text's known features with their counts beyond chance, and how many words have one."""
     words = terms(column)
     hashes = _feature_hashes(words)
-    numbers = features.get_indexer(hashes.ravel()).reshape(hashes.shape)
+    numbers = features.index.get_indexer(hashes.ravel()).reshape(hashes.shape)
     known = numbers >= 0
     rows, columns, counts = _cells(words.rows[np.nonzero(known)[1]], numbers[known])
     offsets = np.searchsorted(rows, np.arange(len(column) + 1))
+    text_bytes = pc.binary_length(column).fill_null(0).to_numpy()
+    chance_odds = features.to_numpy()[columns] * text_bytes[rows]
     return {
         "columns": to_lists(columns, offsets),
-        "values": to_lists(counts.astype(float), offsets),
+        "values": to_lists(counts / (1 + chance_odds), offsets),
         "hits": row_sums(known.any(axis=0), words.offsets),
     }
 
@@ -89,9 +96,20 @@ def _feature_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         )
 
 
-def _telling_features(examples: DataFrame, toxic_share: float, max_features: int) -> np.ndarray:
+def _totals(examples: DataFrame) -> Row:
+    is_toxic = F.col("grade") > 0
+    return examples.agg(
+        F.max("grade").alias("top_grade"),
+        F.count("*").alias("examples"),
+        F.count_if(is_toxic).alias("toxic"),
+        F.sum(F.when(~is_toxic, F.octet_length("text"))).alias("clean_bytes"),
+    ).first()
+
+
+def _telling_features(examples: DataFrame, totals: Row, max_features: int) -> pd.Series:
     """The features that are far likelier in toxic examples, ranked by their likelihood ratio."""
-    toxic, clean = F.col("toxic"), F.col("clean")
+    toxic, clean, toxic_share = F.col("toxic"), F.col("clean"), totals.toxic / totals.examples
+    chance_odds = (clean / (totals.clean_bytes or 1)) / (toxic / totals.toxic)
 
     def evidence(seen: Column, share: float) -> Column:
         return F.when(seen > 0, seen * F.ln(seen / (toxic + clean) / share)).otherwise(0)
@@ -104,8 +122,10 @@ def _telling_features(examples: DataFrame, toxic_share: float, max_features: int
         .where(toxic * (1 - toxic_share) > MIN_LIFT * toxic_share * clean)
         .orderBy(-evidence(toxic, toxic_share) - evidence(clean, 1 - toxic_share), "feature")
         .limit(max_features)
+        .select("feature", chance_odds.alias("chance_odds"))
+        .toArrow()
     )
-    return np.array([row.feature for row in chosen.collect()], np.int64).view(np.uint64)
+    return pd.Series(chosen["chance_odds"].to_numpy(), chosen["feature"].to_numpy().view(np.uint64))
 
 
 def maximize_likelihood(
@@ -172,11 +192,12 @@ def fit_severity(
     sees only the distinct sparse rows over these. Without a toxic example, nothing is toxic.
     """
     examples = examples.select(valid_text(), "grade")
-    top_grade, share = examples.agg(F.max("grade"), F.avg((F.col("grade") > 0).cast("int"))).first()
-    if not top_grade:
-        return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([np.inf]))
-    features = _telling_features(examples, share, max_features)
-    sparse = partial(_sparse_rows, pd.Index(features))
+    totals = _totals(examples)
+    if not totals.toxic:
+        no_features = pd.Series(np.zeros(0), np.zeros(0, np.uint64))
+        return SeverityModel(no_features, np.zeros(0), np.array([np.inf]))
+    features = _telling_features(examples, totals, max_features)
+    sparse = partial(_sparse_rows, features)
     patterns = (
         with_text_columns(examples, sparse, "columns array<long>, values array<double>")
         .groupBy("grade", "columns", "values")
@@ -185,7 +206,7 @@ def fit_severity(
         .toArrow()
         .sort_by("order")
     )
-    weights, thresholds = maximize_likelihood(patterns, len(features), top_grade, penalty)
+    weights, thresholds = maximize_likelihood(patterns, len(features), totals.top_grade, penalty)
     return SeverityModel(features[weights > 0], weights[weights > 0], thresholds)
 
 
@@ -202,8 +223,8 @@ def split_flags_into_grades(examples: DataFrame, word_counts: Sequence[int] = (5
     return materialize(scored.select("text", grade.alias("grade")), "graded")
 
 
-def _score(model: SeverityModel, features: pd.Index, cutoff: float, column: pa.Array) -> dict:
-    sparse = _sparse_rows(features, column)
+def _score(model: SeverityModel, cutoff: float, column: pa.Array) -> dict:
+    sparse = _sparse_rows(model.features, column)
     (columns, offsets), (values, _) = from_lists(sparse["columns"]), from_lists(sparse["values"])
     scores = row_sums(model.weights[columns] * values, offsets)
     exceeds = _sigmoid(scores[:, None] - model.thresholds)
@@ -224,4 +245,4 @@ def score_severity(docs: DataFrame, model: SeverityModel, cutoff: float = 0.5) -
     gets the lowest severity that the model gives. Repeated rows stay repeated and an empty table
     stays empty. Other columns are kept, unless a new one has their name.
     """
-    return with_text_columns(docs, partial(_score, model, pd.Index(model.features), cutoff), SCORES)
+    return with_text_columns(docs, partial(_score, model, cutoff), SCORES)

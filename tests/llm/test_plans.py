@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tallyloom.llm import plans
+from tallyloom.llm import plans, stages, toxicity
 from tallyloom.session import local_rows
+from tallyloom.sources.tables import read_table
 from tallyloom.storage import materialize
 from tests.llm.support import ODD_ROWS, documents, prose, with_clashing_columns, words_of
 from tests.support import assert_same_rows, rows, run_sql
@@ -54,6 +55,16 @@ def test_toxicity_grades_agree_with_the_labels(beside_the_truth):
     assert found.is_toxic[found.toxic == 0].mean() < 0.02
 
 
+def test_toxicity_is_recognised_in_texts_that_the_model_never_saw(spark, data_root):
+    data_dir, held_out = str(data_root / "sf0.1"), "crc32(text) % 4 = 0"
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = stages.severity_model(spark, docs.where(f"NOT {held_out}"), data_dir)
+    scored = toxicity.score_severity(docs.where(held_out), model).join(labels, "doc_id")
+    found = scored.select("toxic", "is_toxic").toArrow().to_pandas()
+    assert found.is_toxic[found.toxic == 1].mean() > 0.85
+    assert found.is_toxic[found.toxic == 0].mean() < 0.01
+
+
 def test_held_out_languages_are_predicted(beside_the_truth):
     found = beside_the_truth(plans.predicted_languages)
     assert list(found.held_out) == [zlib.crc32(b"%d" % n) % 4 == 2 for n in found.doc_id]

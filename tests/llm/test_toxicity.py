@@ -62,6 +62,19 @@ def test_odd_rows_are_clean_and_padding_hides_nothing(docs, model):
     assert_other_columns_are_kept(scored, ["severity", "grade"])
 
 
+def test_a_long_text_is_not_condemned_for_words_that_clean_texts_use_too(spark):
+    # Toxic texts have "swine" three times. One clean text in fifty has it once, as an animal.
+    uses = {n: 3 if n % 5 == 0 else int(n % 50 == 1) for n in range(500)}
+    known = [planted(n, ["swine"] * count) for n, count in uses.items()]
+    flags = labels(spark, [(n, int(count == 3)) for n, count in uses.items()])
+    model = toxicity.fit_severity(toxicity.labelled_examples(documents(spark, known), flags))
+
+    book = (1000, " ".join(text for n, text, *_ in known if uses[n] < 3), "en", "a")
+    unseen = documents(spark, [book, planted(1001, ["swine"] * 3)])
+    verdicts = rows(toxicity.score_severity(unseen, model), "doc_id", "is_toxic")
+    assert verdicts == {(1000, False): 1, (1001, True): 1}
+
+
 def test_the_fit_recovers_the_model_that_made_the_counts():
     weight, cuts, patterns = 1.3, np.array([0.5, 2.0]), []
     for value in range(4):
