@@ -11,7 +11,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.evaluation import computed_once
+from tallyloom.functions.evaluation import all_computed_once, computed_once
 from tallyloom.storage import lookup_table, materialize, materialize_measured
 
 UNRECOGNISED = "NOASSERTION"
@@ -30,13 +30,22 @@ LEGAL_CUES = (
     "redistribut",
     "public domain",
     "free software",
+    "unencumbered",
 )
+# A line without a letter or digit, such as a bare comment mark, ends a paragraph.
+PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+MAX_WRAPPED_LINE_CHARS = 120
 
 
 def _sounds_legal(lower_case: Column) -> Column:
     return reduce(or_, map(lower_case.contains, LEGAL_CUES))
 
 
+def _is_wrapped_notice(paragraph: Column) -> Column:
+    has_long_line = paragraph.rlike(f"(?m)^.{{{MAX_WRAPPED_LINE_CHARS + 1}}}")
+    return paragraph.contains("\n") & ~has_long_line & _sounds_legal(paragraph)
+
+
 def _term_weights(passages: DataFrame, *keys: str) -> DataFrame:
     """The dampened frequency `tf` of each `term` of a `passage`: its words and pairs of words."""
     spelling = F.replace(F.lower("passage"), F.lit("licenc"), F.lit("licens"))
@@ -96,10 +105,12 @@ def _inspect(files: DataFrame) -> DataFrame:
     lowered, lines = F.col("lowered"), F.col("lines")
     candidates = F.when(_sounds_legal(lowered), lowered).otherwise("")
     legal = F.filter(F.split(candidates, "\n"), _sounds_legal)
+    wrapped = F.filter(F.split(candidates, PARAGRAPH_BREAK), _is_wrapped_notice)
+    notices = all_computed_once(lines=legal, wrapped=F.array_join(wrapped, "\n"))
     files = files.select("doc_id", "path", "text", F.lower("text").alias("lowered"))
-    together = F.array(F.array_join(lines, "\n"), F.when(is_license_file, F.col("text")))
+    together = F.array(F.array_join(lines, "\n"), "wrapped", F.when(is_license_file, F.col("text")))
     passages = F.filter(F.concat(lines, together), lambda passage: passage != "")
-    return files.select("doc_id", "path", "text", computed_once(legal).alias("lines")).select(
+    return files.select("doc_id", "path", "text", notices).select(
         F.monotonically_increasing_id().alias("file_id"),
         "doc_id",
         "path",
@@ -139,8 +150,9 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = 0.
     """For each file (`doc_id`, `path`, `text`): its `license`, `cosine`, `basis` and `origin`.
 
     `templates` has a `license` and a `text`, and may hold several wordings of a license. A file's
-    passages are its lines with a legal cue, wherever they stand, one by one and all together, and
-    for a license file also its whole text. Each distinct passage is matched once.
+    passages are its lines with a legal cue, wherever they stand, one by one and all together; the
+    hard-wrapped paragraphs that hold such lines, as the word that tells two licenses apart may fall
+    on any line; and for a license file its whole text. Each distinct passage is matched once.
 
     `basis` is `own` if a passage reaches `min_cosine`. Otherwise it is `inherited`, from the folder
     in `origin`, or `none`. A license file that matches nothing still hides those above it: its

@@ -17,8 +17,8 @@ SCHEMA = "doc_id long, path string, text string"
 MIT_FILE = "Copyright (c) 2020 A. Nonymous\n\n" + textwrap.fill(WORDINGS["MIT"], 60)
 
 
-def header(license_id):
-    return textwrap.indent(textwrap.fill(WORDINGS[license_id], 72), "# ") + "\nimport os\n"
+def header(license_id, width=72):
+    return textwrap.indent(textwrap.fill(WORDINGS[license_id], width), "# ") + "\nimport os\n"
 
 
 # Path and text, then the license, basis and origin that the file should get.
@@ -64,6 +64,18 @@ def test_files_get_their_own_license_or_the_nearest_without_python(spark, monkey
     assert plans and not any(word in "".join(plans) for word in ("Python", "Pandas", "Arrow"))
 
 
+def test_a_header_is_recognised_however_it_is_wrapped(spark):
+    code = "".join(f"\ndef add_{n}(x):\n    return x + {n}\n" for n in range(30))
+    files = [
+        (width, license_id, (header(license_id, width) + code).replace("\n", line_end))
+        for license_id in WORDINGS
+        for width in (30, 50, 60, 79)
+        for line_end in ("\n", "\r\n")
+    ]
+    found = licenses.scan_licenses(local_rows(spark, files, SCHEMA), standard_templates(spark))
+    assert rows(found, "path", "license") == {(name, name): 8 for name in WORDINGS}
+
+
 def test_a_license_at_the_root_covers_everything(spark):
     files = local_rows(spark, [(1, "LICENSE", MIT_FILE), (2, "a/b/c", "x"), (3, "d", "x")], SCHEMA)
     found = licenses.scan_licenses(files, standard_templates(spark))
