@@ -4,7 +4,8 @@
 key is cut, along its order, into chunks of about equal size. Each chunk gets a window of its own,
 and what it inherits from the key's earlier chunks comes from a small table of chunk summaries.
 The cut points are constants in the plan: the bounded sample that finds them only affects the
-balance, never the result, and a task that is run again sees the same rows.
+balance, never the result, and a task that is run again sees the same rows. A cut point holds a
+key's hash and the start of a text, so its size is bounded however long these are.
 """
 
 from __future__ import annotations
@@ -28,10 +29,12 @@ LARGE_CHUNK_ROWS = 5_000_000
 CHUNKS_PER_PARTITION = 4
 MAX_CHUNKS = 16_384
 SAMPLES_PER_CHUNK = 20
+MAX_CUT_CHARS = 256
 
 _CHUNK = "_chunk"
 _SPLIT = "_key_is_split"
 _ONE_KEY = "_one_key"
+_KEY_HASH = "_key_hash"
 
 
 @dataclass(frozen=True)
@@ -136,22 +139,24 @@ def in_order(
     min_rows = int(spark.conf.get(MIN_CHUNK_ROWS_SETTING, str(DEFAULT_MIN_CHUNK_ROWS)))
     enough = max(CHUNKS_PER_PARTITION * shuffle_partitions(spark), row_count // LARGE_CHUNK_ROWS)
     chunks = min(math.ceil(row_count / min_rows), enough, MAX_CHUNKS)
-    cuts = _cut_points(rows, keys, order, chunks, row_count) if chunks > 1 else []
-    if cuts:
-        rows = _with_chunks(rows, keys, order, cuts)
+    if chunks > 1:
+        hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*keys))
+        if cuts := _cut_points(hashed, order, chunks, row_count):
+            rows = _with_chunks(hashed, order, cuts).drop(_KEY_HASH)
     return OrderedRows(rows, tuple(keys), tuple(order), descending)
 
 
-def _cut_points(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunks: int, row_count: int
-) -> list[str]:
+def _cut_points(rows: DataFrame, order: Sequence[str], chunks: int, row_count: int) -> list[str]:
     """Evenly spaced positions, as JSON, of which only those deep inside one key are kept."""
     wanted = chunks * SAMPLES_PER_CHUNK
+    positions = rows.select(_KEY_HASH, *order)
+    texts = (name for name, kind in positions.dtypes if kind in ("string", "binary"))
     sample = (
-        rows.sample(min(1.0, wanted / row_count), seed=0)
-        .orderBy(*keys, *order)
+        positions.sample(min(1.0, wanted / row_count), seed=0)
+        .withColumns({name: F.substring(name, 1, MAX_CUT_CHARS) for name in texts})
+        .orderBy(_KEY_HASH, *order)
         .limit(2 * wanted)
-        .select(F.xxhash64(*keys), F.to_json(F.struct(*keys, *order), EXACT_TIMES))
+        .select(_KEY_HASH, F.to_json(F.struct(_KEY_HASH, *order), EXACT_TIMES))
         .collect()
     )
     step = max(2, math.ceil(len(sample) / chunks))
@@ -159,13 +164,11 @@ def _cut_points(
     return [stretch[step // 2][1] for stretch in stretches if stretch[0][0] == stretch[-1][0]]
 
 
-def _with_chunks(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cut_points: Sequence[str]
-) -> DataFrame:
+def _with_chunks(rows: DataFrame, order: Sequence[str], cut_points: Sequence[str]) -> DataFrame:
     """Number each row's chunk by binary search, and mark the keys that have a cut point."""
-    position, chunk = F.struct(*keys, *order), F.col(_CHUNK)
+    position, chunk = F.struct(_KEY_HASH, *order), F.col(_CHUNK)
     listed = F.lit(f"[{','.join(cut_points)}]")
-    schema = ArrayType(rows.select(*keys, *order).schema)
+    schema = ArrayType(rows.select(_KEY_HASH, *order).schema)
     cuts = F.sort_array(F.from_json(listed, schema, EXACT_TIMES))
     rows = rows.withColumn(_CHUNK, F.lit(0))
     for bit in reversed(range(len(cut_points).bit_length())):
@@ -173,11 +176,6 @@ def _with_chunks(
         passed = F.get(cuts, further - 1) <= position
         rows = rows.withColumn(_CHUNK, F.when(passed, further).otherwise(chunk))
 
-    def has_key_of(cut: Column) -> Column:
-        same = F.lit(True)
-        for key in keys:
-            same &= cut[key].eqNullSafe(F.col(key))
-        return same
-
-    touches_cut = has_key_of(F.get(cuts, chunk - 1)) | has_key_of(F.get(cuts, chunk))
+    before, after = (F.get(cuts, place)[_KEY_HASH] for place in (chunk - 1, chunk))
+    touches_cut = before.eqNullSafe(F.col(_KEY_HASH)) | after.eqNullSafe(F.col(_KEY_HASH))
     return rows.withColumn(_CHUNK, computed_once(chunk)).withColumn(_SPLIT, touches_cut)

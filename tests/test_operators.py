@@ -53,6 +53,17 @@ def test_no_window_holds_much_of_a_hot_key(spark, skewed):
     assert max(pieces.values()) < len(skewed) / 10
 
 
+def test_long_keys_and_texts_are_split_without_entering_the_plan(spark):
+    records = [("k" * 20_000, f"{step:04}".ljust(20_000, "x"), step) for step in range(300)]
+    frame = local_rows(spark, records, "key string, text string, step int")
+    ordered = in_order(frame, ["key"], ["text"])
+    assert max(rows(ordered.rows, "_chunk").values()) < len(records) / 10
+    plan = ordered.rows._jdf.queryExecution().analyzed().toString()
+    assert "x" * 200 in plan and "x" * 300 not in plan and "k" * 20 not in plan
+    numbered = ordered.running_sum({"before": F.lit(1)}, inclusive=False).frame()
+    assert rows(numbered, "step", "before") == {(step, step): 1 for step in range(300)}
+
+
 def test_ordering_accepts_no_rows(spark):
     empty = local_rows(spark, [], "step int")
     assert in_order(empty, [], ["step"]).running_sum({"n": F.lit(1)}).frame().count() == 0
