@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom import storage
 from tallyloom.functions.times import utc_day, window_end
-from tallyloom.session import core_count, split_count, spread
+from tallyloom.session import core_count, shuffle_partitions, split_count, spread
 from tallyloom.sources.files import ALL_FILES
 from tallyloom.streaming.runner import StreamOptions
 
@@ -67,8 +67,10 @@ def restore_csv_files(lines: DataFrame, lines_per_piece: int = LINES_PER_PIECE)
     placed = data.withColumn("line_no", F.col("line_no") - F.col("skipped")).unionByName(headers)
     previous = F.lag("line_no", 1, 0).over(Window.partitionBy(*piece).orderBy("line_no"))
     gap = F.repeat(F.lit("\n"), (F.col("line_no") - previous - 1).cast("int"))
+    # Few bytes can make many files, so adaptive execution must not merge these partitions.
     (
-        placed.withColumn("line", F.concat(gap, _as_written(F.col("line_no") == 1)))
+        placed.repartition(shuffle_partitions(lines.sparkSession), *piece)
+        .withColumn("line", F.concat(gap, _as_written(F.col("line_no") == 1)))
         .sortWithinPartitions(*piece, "line_no")
         .select(*piece, "line")
         .write.partitionBy(*piece)
