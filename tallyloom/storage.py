@@ -92,14 +92,6 @@ def read_note(spark: SparkSession, folder: str, name: str) -> str:
         stream.close()
 
 
-def set_modified(spark: SparkSession, path: str, epoch_seconds: int) -> None:
-    """Set a file's modification time, and fail where the file system ignores the request."""
-    file_system, located = _locate(spark, path)
-    file_system.setTimes(located, epoch_seconds * 1000, -1)
-    if file_system.getFileStatus(located).getModificationTime() != epoch_seconds * 1000:
-        raise OSError(f"the file system of {path} cannot set modification times")
-
-
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
