@@ -34,7 +34,7 @@ LEGAL_CUES = (
 )
 # A line without a letter or digit, such as a bare comment mark, ends a paragraph.
 PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
-MAX_WRAPPED_LINE_CHARS = 120
+MAX_NOTICE_BYTES_PER_CUE = 300
 
 
 def _sounds_legal(lower_case: Column) -> Column:
@@ -42,8 +42,10 @@ def _sounds_legal(lower_case: Column) -> Column:
 
 
 def _is_wrapped_notice(paragraph: Column) -> Column:
-    has_long_line = paragraph.rlike(f"(?m)^.{{{MAX_WRAPPED_LINE_CHARS + 1}}}")
-    return paragraph.contains("\n") & ~has_long_line & _sounds_legal(paragraph)
+    """Whether a paragraph has several lines and is legal throughout, not just in one place."""
+    cues = F.regexp_count(paragraph, F.lit("|".join(LEGAL_CUES)))
+    is_dense = F.octet_length(paragraph) / MAX_NOTICE_BYTES_PER_CUE <= cues
+    return paragraph.contains("\n") & _sounds_legal(paragraph) & is_dense
 
 
 def _term_weights(passages: DataFrame, *keys: str) -> DataFrame:
