@@ -5,10 +5,12 @@ sparse TF-IDF vectors. A file without a notice of its own takes the license of t
 above it that has a license file.
 """
 
-from functools import reduce
-from operator import or_
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterable
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyloom.functions.evaluation import all_computed_once, computed_once
@@ -19,77 +21,162 @@ LICENSE_FILE = (
     r"(?i)^(?:(?:un)?licen[cs]e|copying|copyright)(?:[-_][\w-]+(?:\.\d+)*)?"
     r"(?:\.(?:txt|md|rst|html?|lesser|lib))?$"
 )
-# Stems, in lower case, of which a line of a legal notice nearly always has one.
-LEGAL_CUES = (
-    "licens",
-    "licenc",
-    "copyright",
-    "rights",
-    "permission",
-    "warrant",
-    "redistribut",
-    "public domain",
-    "free software",
-    "unencumbered",
-)
-# A line without a letter or digit, such as a bare comment mark, ends a paragraph.
-PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
-MAX_NOTICE_BYTES_PER_CUE = 300
+COSINE_DIGITS = 6
+# A line is worded like the templates if they hold more than this share of its terms.
+FAMILIAR_SHARE = 2 / 3
 
 
-def _sounds_legal(lower_case: Column) -> Column:
-    return reduce(or_, map(lower_case.contains, LEGAL_CUES))
+def _spelling(text: Column) -> Column:
+    return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
 
 
-def _is_wrapped_notice(paragraph: Column) -> Column:
-    """Whether a paragraph has several lines and is legal throughout, not just in one place."""
-    cues = F.regexp_count(paragraph, F.lit("|".join(LEGAL_CUES)))
-    is_dense = F.octet_length(paragraph) / MAX_NOTICE_BYTES_PER_CUE <= cues
-    return paragraph.contains("\n") & _sounds_legal(paragraph) & is_dense
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(_spelling(text), F.lit(r"\p{L}+|\p{N}+(?:\.\p{N}+)?"), 0)
 
 
-def _term_weights(passages: DataFrame, *keys: str) -> DataFrame:
-    """The dampened frequency `tf` of each `term` of a `passage`: its words and pairs of words."""
-    spelling = F.replace(F.lower("passage"), F.lit("licenc"), F.lit("licens"))
-    found = F.regexp_extract_all(spelling, F.lit(r"\p{L}+|\p{N}+(?:\.\p{N}+)?"), 0)
-    words = F.col("words")
+def _terms(words: Column) -> Column:
     following = F.slice(words, 2, F.size(words))
     pairs = F.zip_with(words, following, lambda word, next_: F.concat(word, F.lit(" "), next_))
+    return F.concat(words, F.array_compact(pairs))
+
+
+def _using(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is mentioned."""
+    return F.transform(F.array(value), lambda computed: use(computed))[0]
+
+
+def _any_of(words: Iterable[str]) -> str:
+    """A pattern for any of these words, which tries only those with the right first letter."""
+    branches = [
+        f"{re.escape(first)}(?:{'|'.join(re.escape(word[1:]) for word in alike)})"
+        for first, alike in groupby(sorted(words), lambda word: word[0])
+    ]
+    return f"(?:{'|'.join(branches)})" if branches else "(?!)"
+
+
+def _term_weights(passages: DataFrame, *keys: str) -> DataFrame:
+    """The dampened frequency `tf` of each `term` of a `passage`: its words and pairs of words."""
     return (
-        passages.select(*keys, computed_once(found).alias("words"))
-        .select(*keys, F.explode(F.concat(words, F.array_compact(pairs))).alias("term"))
+        passages.select(*keys, computed_once(_words(F.col("passage"))).alias("words"))
+        .select(*keys, F.explode(_terms(F.col("words"))).alias("term"))
         .groupBy(*keys, F.xxhash64("term").alias("term"))
         .agg((1 + F.ln(F.count("*"))).alias("tf"))
     )
 
 
+class _Templates:
+    """The stored `wordings` of the templates and their unit `vectors`."""
+
+    def __init__(self, templates: DataFrame):
+        distinct = templates.select("license", F.col("text").alias("passage")).dropna().distinct()
+        numbered = distinct.withColumn("template_id", F.monotonically_increasing_id())
+        self.wordings, self.count = materialize_measured(numbered, "templates", F.count("*"))
+        terms = _term_weights(self.wordings, "template_id", "license")
+        terms = materialize(terms, "template-terms")
+        self.holders = lookup_table(terms.groupBy("term").count(), "term-holders")
+        vectors = self._unit_vectors(terms, "template_id", "usual")
+        self.vectors = lookup_table(vectors, "template-vectors")
+
+    def _unit_vectors(self, terms: DataFrame, key: str, name: str) -> DataFrame:
+        rarity = 1 + F.ln((1 + self.count) / (1 + F.zeroifnull("count")))
+        weighted = terms.join(self.holders, "term", "left").withColumn(name, F.col("tf") * rarity)
+        norms = weighted.groupBy(key).agg(F.sqrt(F.sum(F.col(name) ** 2)).alias("norm"))
+        scaled = weighted.join(norms, key).withColumn(name, F.col(name) / F.col("norm"))
+        return scaled.drop("tf", "count", "norm")
+
+    def nearest(self, passages: DataFrame) -> DataFrame:
+        return (
+            self._unit_vectors(_term_weights(passages, "passage_id"), "passage_id", "own")
+            .join(self.vectors, "term")
+            .groupBy("passage_id", "template_id", "license")
+            .agg(F.round(F.sum(F.col("own") * F.col("usual")), COSINE_DIGITS).alias("cosine"))
+            .transform(_best, "passage_id")
+        )
+
+
+class _Screen:
+    """Tests, made of the templates' terms, that fail only texts which cannot reach `min_cosine`."""
+
+    def __init__(self, templates: _Templates, min_cosine: float):
+        self._least_square = max(min_cosine - 10**-COSINE_DIGITS, 0) ** 2
+        entries = (
+            templates.wordings.select(F.explode(_terms(_words(F.col("passage")))).alias("spelt"))
+            .distinct()
+            .select(F.xxhash64("spelt").alias("term"), F.split("spelt", " ").alias("words"))
+            .join(templates.vectors, "term")
+            .join(templates.holders, "term")
+            .collect()
+        )
+        cues = self._cues(entries, templates.count)
+        letters = set(filter(str.isalpha, cues))
+        self._cue_pattern = rf"(?<!\p{{L}}){_any_of(letters)}(?!\p{{L}})|{_any_of(cues - letters)}"
+        # As SQL, the list reaches the JVM in one call and not in one call per term.
+        listed = ", ".join(sorted({f"{entry.term}L" for entry in entries})) or "NULL"
+        self._is_known = F.expr(f"hashed -> hashed IN ({listed})")
+
+    def _cues(self, entries: list[Row], template_count: int) -> set[str]:
+        """Words without whose terms every template's vector is shorter than `min_cosine`.
+
+        Any order of choosing them is safe. Long words that few templates have come first, as
+        ordinary text is least likely to hold those.
+        """
+        squares, rank = defaultdict(dict), {}
+        for entry in entries:
+            squares[entry.template_id][tuple(entry.words)] = entry.usual**2
+            if len(entry.words) == 1:
+                word, holders = entry.words[0], entry["count"]
+                rank[word] = 4 * holders > template_count, -len(word), holders, word
+        cues = set()
+        for vector in squares.values():
+            by_word = defaultdict(float)
+            for words, square in vector.items():
+                by_word[min(words, key=rank.get)] += square
+            rest = 0
+            for word in sorted(by_word, key=rank.get, reverse=True):
+                rest += by_word[word]
+                if rest >= self._least_square:
+                    cues.add(word)
+        return cues
+
+    def _judge(self, text: Column, verdict: Callable[[Column, Column], Column]) -> Column:
+        """A verdict on all the terms of a text and on those of them that the templates know."""
+
+        def with_known(terms: Column) -> Column:
+            known = F.call_function("filter", terms, self._is_known)
+            return _using(known, lambda computed: verdict(terms, computed))
+
+        terms = _using(_words(text), _terms)
+        return _using(F.transform(terms, lambda term: F.xxhash64(term)), with_known)
+
+    def has_cue(self, text: Column) -> Column:
+        """If this is false, neither the text nor any choice of its lines can match."""
+        return _spelling(text).rlike(self._cue_pattern)
+
+    def is_familiar(self, line: Column) -> Column:
+        return self._judge(line, lambda all_, known: F.size(known) > FAMILIAR_SHARE * F.size(all_))
+
+    def may_match(self, passage: Column) -> Column:
+        """Whether the known terms can make up enough of the length of a passage's vector.
+
+        They weigh most if all are equally frequent and as rare as unknown ones, and the unknown
+        ones weigh least if each occurs once.
+        """
+
+        def verdict(terms: Column, known: Column) -> Column:
+            kinds = F.size(F.array_distinct(known))
+            most = kinds * (1 + F.ln(F.try_divide(F.size(known), kinds))) ** 2
+            return most >= self._least_square * (most + F.size(F.array_distinct(terms)) - kinds)
+
+        return self.has_cue(passage) & self._judge(passage, verdict)
+
+
 def best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     """For each `passage_id`, the `license` of the template nearest its `passage`, and the `cosine`.
 
     A term's rarity is measured among the templates, so a result does not depend on what else is
     scanned; terms that no template has count as the rarest. Vectors meet only on shared terms.
     """
-    distinct = templates.select("license", F.col("text").alias("passage")).dropna().distinct()
-    numbered = distinct.withColumn("template_id", F.monotonically_increasing_id())
-    stored, template_count = materialize_measured(numbered, "templates", F.count("*"))
-    template_terms = materialize(_term_weights(stored, "template_id", "license"), "template-terms")
-    holders = lookup_table(template_terms.groupBy("term").count(), "term-holders")
-    rarity = 1 + F.ln((1 + template_count) / (1 + F.zeroifnull("count")))
-
-    def unit_vectors(terms: DataFrame, key: str, name: str) -> DataFrame:
-        weighted = terms.join(holders, "term", "left").withColumn(name, F.col("tf") * rarity)
-        norms = weighted.groupBy(key).agg(F.sqrt(F.sum(F.col(name) ** 2)).alias("norm"))
-        scaled = weighted.join(norms, key).withColumn(name, F.col(name) / F.col("norm"))
-        return scaled.drop("tf", "count", "norm")
-
-    known = lookup_table(unit_vectors(template_terms, "template_id", "usual"), "template-vectors")
-    return (
-        unit_vectors(_term_weights(passages, "passage_id"), "passage_id", "own")
-        .join(known, "term")
-        .groupBy("passage_id", "template_id", "license")
-        .agg(F.round(F.sum(F.col("own") * F.col("usual")), 6).alias("cosine"))
-        .transform(_best, "passage_id")
-    )
+    return _Templates(templates).nearest(passages)
 
 
 def _best(matches: DataFrame, key: str) -> DataFrame:
@@ -99,20 +186,54 @@ def _best(matches: DataFrame, key: str) -> DataFrame:
     return matches.groupBy(key).agg(best).select(key, "best.*")
 
 
-def _inspect(files: DataFrame) -> DataFrame:
+def _passages(lines: Column) -> Column:
+    """The ways to read notices out of lines, which have a `text`, `has_cue` and `is_familiar`."""
+
+    def is_near_cue(line: Column, place: Column) -> Column:
+        return line.has_cue | F.get(lines, place - 1).has_cue | F.get(lines, place + 1).has_cue
+
+    def stretches(belongs: Callable[[Column, Column], Column]) -> Column:
+        # A bar stands for a line that is left out, and an empty line ends a paragraph.
+        def marked(line: Column, place: Column) -> Column:
+            return F.when(belongs(line, place) | (line.text == ""), line.text).otherwise("|")
+
+        return _using(
+            F.array_join(F.transform(lines, marked), "\n"),
+            lambda text: F.concat(
+                F.array(text), F.split(text, r"\|[|\n]*"), F.split(text, r"(?:\||\n\n)[|\n]*")
+            ),
+        )
+
+    cued = F.filter(lines, lambda line: line.has_cue).text
+    found = F.concat(
+        cued,
+        F.array(F.array_join(cued, " ")),
+        stretches(lambda line, place: line.is_familiar | is_near_cue(line, place)),
+        stretches(lambda line, place: line.is_familiar),
+    )
+    tidy = F.transform(found, lambda passage: F.trim(F.regexp_replace(passage, r"[|\n]+", " ")))
+    return F.array_distinct(tidy)
+
+
+def _inspect(files: DataFrame, screen: _Screen) -> DataFrame:
     """Reduce each file to its place in the tree and the passages that may state a license."""
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
     is_license_file = F.coalesce(F.try_element_at(steps, F.lit(-1)), F.lit("")).rlike(LICENSE_FILE)
     folder = F.array_join(F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0))), "/")
-    lowered, lines = F.col("lowered"), F.col("lines")
-    candidates = F.when(_sounds_legal(lowered), lowered).otherwise("")
-    legal = F.filter(F.split(candidates, "\n"), _sounds_legal)
-    wrapped = F.filter(F.split(candidates, PARAGRAPH_BREAK), _is_wrapped_notice)
-    notices = all_computed_once(lines=legal, wrapped=F.array_join(wrapped, "\n"))
-    files = files.select("doc_id", "path", "text", F.lower("text").alias("lowered"))
-    together = F.array(F.array_join(lines, "\n"), "wrapped", F.when(is_license_file, F.col("text")))
-    passages = F.filter(F.concat(lines, together), lambda passage: passage != "")
-    return files.select("doc_id", "path", "text", notices).select(
+
+    def described(line: Column) -> Column:
+        text = F.when(line.rlike(r"[\p{L}\p{N}]"), F.replace(line, F.lit("|"), F.lit(" ")))
+        return F.struct(
+            text.otherwise("").alias("text"),
+            screen.has_cue(line).alias("has_cue"),
+            screen.is_familiar(line).alias("is_familiar"),
+        )
+
+    candidates = F.when(screen.has_cue(F.col("text")), F.col("text")).otherwise("")
+    lines = computed_once(F.transform(F.split(candidates, "\n"), described))
+    whole = F.array_compact(F.array(F.when(is_license_file, F.col("text"))))
+    passages = F.concat(F.filter(_passages(F.col("lines")), screen.may_match), whole)
+    return files.select("doc_id", "path", "text", lines.alias("lines")).select(
         F.monotonically_increasing_id().alias("file_id"),
         "doc_id",
         "path",
@@ -152,9 +273,12 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = 0.
     """For each file (`doc_id`, `path`, `text`): its `license`, `cosine`, `basis` and `origin`.
 
     `templates` has a `license` and a `text`, and may hold several wordings of a license. A file's
-    passages are its lines with a legal cue, wherever they stand, one by one and all together; the
-    hard-wrapped paragraphs that hold such lines, as the word that tells two licenses apart may fall
-    on any line; and for a license file its whole text. Each distinct passage is matched once.
+    passages are its lines with a cue, wherever they stand, one by one and all together; its
+    stretches of lines worded like the templates, which end where code begins; the same stretches
+    widened by the cue lines and the lines between and beside them, as the word that tells two
+    licenses apart may fall on any line; and for a license file its whole text. Stretches are read
+    whole, by paragraph and all together. The cues are derived from the templates, and a passage is
+    skipped only if it cannot reach `min_cosine`. Each distinct passage is matched once.
 
     `basis` is `own` if a passage reaches `min_cosine`. Otherwise it is `inherited`, from the folder
     in `origin`, or `none`. A license file that matches nothing still hides those above it: its
@@ -163,10 +287,11 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = 0.
     A null or empty text states nothing, and a null path inherits nothing. Every row gives one
     row, also if it is repeated, and an empty table none. Other columns are not read.
     """
-    files = materialize(_inspect(files), "files")
+    known = _Templates(templates)
+    files = materialize(_inspect(files, _Screen(known, min_cosine)), "files")
     passages = files.select("file_id", F.explode("passages").alias("passage"))
     passages = passages.withColumn("passage_id", F.md5("passage"))
-    matches = best_templates(passages.select("passage_id", "passage").distinct(), templates)
+    matches = known.nearest(passages.select("passage_id", "passage").distinct())
     matches = lookup_table(matches.where(F.col("cosine") >= min_cosine), "matches")
     stated = materialize(_best(passages.join(matches, "passage_id"), "file_id"), "stated")
 

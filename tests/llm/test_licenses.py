@@ -1,6 +1,7 @@
 """License scans of a made-up tree of files."""
 
 import math
+import random
 import textwrap
 from collections import Counter
 
@@ -76,6 +77,37 @@ def test_a_header_is_recognised_however_it_is_wrapped(spark):
     assert rows(found, "path", "license") == {(name, name): 8 for name in WORDINGS}
 
 
+def test_every_template_is_found_alone_and_with_code_directly_after_it(spark):
+    templates = standard_templates(spark)
+    code = "".join(f"\ndef add_{n}(source):\n    return source + {n}" for n in range(200))
+    files = [(0, "p/LICENSE", MIT_FILE, "MIT")]
+    for license_id, text in templates.collect():
+        wrapped = (textwrap.fill(text, width, break_long_words=False) for width in (16, 40, 72))
+        for notice in (text, *(textwrap.indent(lines, "# ") for lines in wrapped)):
+            for content in (notice, notice + code, "import os\n" + notice + code):
+                files.append((len(files), "p/a.py", content, license_id))
+    found = licenses.scan_licenses(local_rows(spark, files, f"{SCHEMA}, truth string"), templates)
+    expected = Counter((file[0], file[3], "own") for file in files)
+    assert rows(found, "doc_id", "license", "basis") == expected
+
+
+@pytest.mark.parametrize("min_cosine", [0.3, 0.55])
+def test_no_line_that_reaches_the_least_cosine_is_skipped(spark, min_cosine):
+    # A made-up license, and scraps of the templates that are deliberately mixed with noise.
+    own = local_rows(spark, [("Aunt", "Frag erst meine Tante, 42")], "license string, text string")
+    templates, draw, lines = standard_templates(spark).union(own), random.Random(1), []
+    for _, text in templates.collect() * 10:
+        words = text.split()
+        scrap = words[draw.randrange(len(words)) :][: draw.randint(1, 60)] * draw.randint(1, 3)
+        lines.append((len(lines), "a", " ".join([*scrap, prose(len(lines), draw.randrange(8))])))
+    files = local_rows(spark, lines, SCHEMA)
+    passages = files.selectExpr("doc_id AS passage_id", "text AS passage")
+    matches = licenses.best_templates(passages, templates).where(f"cosine >= {min_cosine}")
+    expected = rows(matches, "passage_id", "license")
+    found = licenses.scan_licenses(files, templates, min_cosine).where("basis = 'own'")
+    assert len(expected) > 100 and rows(found, "doc_id", "license") == expected
+
+
 def test_a_license_at_the_root_covers_everything(spark):
     files = local_rows(spark, [(1, "LICENSE", MIT_FILE), (2, "a/b/c", "x"), (3, "d", "x")], SCHEMA)
     found = licenses.scan_licenses(files, standard_templates(spark))
