@@ -1,5 +1,7 @@
 """A starter set of license wordings. Any table of `license` and `text` can take its place."""
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.session import local_rows
@@ -88,9 +90,18 @@ WORDINGS = {
     "LicenseRef-Proprietary": "All rights reserved.",
 }
 
+# The AGPL repeats nearly all of the GPL, so without its whole text only the title tells them apart.
+TITLES = {"AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"}
+
+
+def whole_texts() -> dict[str, str]:
+    """The long licenses in full, with the older versions that would otherwise be taken for them."""
+    files = (resources.files(__package__) / "license_texts").iterdir()
+    return {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in files}
+
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """`license` and `text`: the SPDX tag, short notices and standard wording of common licenses."""
+    """`license` and `text`: SPDX tags, notices, headers and whole texts of common licenses."""
     tags = [(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in NAMES]
     notices = [
         (license_id, f"{opening} under {name}.")
@@ -98,4 +109,5 @@ def standard_templates(spark: SparkSession) -> DataFrame:
         for name in names
         for opening in ("Licensed", "Released", "This work is licensed")
     ]
-    return local_rows(spark, [*tags, *notices, *WORDINGS.items()], "license string, text string")
+    wordings = [*WORDINGS.items(), *TITLES.items(), *sorted(whole_texts().items())]
+    return local_rows(spark, [*tags, *notices, *wordings], "license string, text string")

@@ -7,10 +7,11 @@ above it that has a license file.
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
+from heapq import nlargest
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.evaluation import all_computed_once, computed_once
@@ -24,6 +25,16 @@ LICENSE_FILE = (
 COSINE_DIGITS = 6
 # A line is worded like the templates if they hold more than this share of its terms.
 FAMILIAR_SHARE = 2 / 3
+# Shorter words are too common to be good cues, so the pairs that hold them are preferred.
+TELLING_WORD_LETTERS = 6
+# A template of so many terms shares words with any prose, so several of its cues are asked for.
+LONG_TEMPLATE_TERMS = 500
+LONG_TEMPLATE_CUES = 8
+# These become cues last. The list changes how much text is looked at, not what can match.
+_FUNCTION_WORDS = frozenset(
+    "a an and any are as at be been but by for from has have if in is it its no not of on only or "
+    "so than that the their then these they this to was were when which will with you your".split()
+)
 
 
 def _spelling(text: Column) -> Column:
@@ -45,13 +56,52 @@ def _using(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda computed: use(computed))[0]
 
 
-def _any_of(words: Iterable[str]) -> str:
-    """A pattern for any of these words, which tries only those with the right first letter."""
-    branches = [
-        f"{re.escape(first)}(?:{'|'.join(re.escape(word[1:]) for word in alike)})"
-        for first, alike in groupby(sorted(words), lambda word: word[0])
-    ]
-    return f"(?:{'|'.join(branches)})" if branches else "(?!)"
+def _any_of(cues: Iterable[str]) -> str:
+    """A pattern that captures any of these terms without consuming it, as they may overlap."""
+
+    def branches(endings: list[str], depth: int) -> str:
+        # Cues are grouped by their first letters, so that few are tried at each place.
+        if depth == 0 or not endings:
+            return "|".join(ending.replace(" ", r"[^\p{L}\p{N}]*+") for ending in endings)
+        groups = groupby(endings, lambda ending: ending[:1])
+        return "|".join(
+            f"{branches([first], 0)}(?:{branches([ending[1:] for ending in alike], depth - 1)})"
+            for first, alike in groups
+        )
+
+    edge = r"(?!(?<=\p{L})\p{L})"
+    return f"{edge}(?=({branches(sorted(cues), 3) or '(?!)'}){edge})"
+
+
+def _telling_letters(word: str) -> int:
+    return 0 if word in _FUNCTION_WORDS else len(word)
+
+
+def _cues(squares: Mapping[str, float], least_square: float, needed: int) -> set[str]:
+    """Terms of which a text must hold `needed` to share `least_square` of a template's weight.
+
+    Any order of choosing them is safe. Long words come first, as other texts seldom hold them.
+    The set is empty if fewer than `needed` words can share that much.
+    """
+    covered = defaultdict(float)
+    for term, square in sorted(squares.items()):
+        word = max(term.split(), key=_telling_letters)
+        # Cues that are to be counted are all single words, so no two begin at the same place.
+        covered[word if len(word) >= TELLING_WORD_LETTERS or needed > 1 else term] += square
+
+    def rank(cue: str) -> tuple:
+        letters = max(map(_telling_letters, cue.split()))
+        is_short_word = " " not in cue and letters < TELLING_WORD_LETTERS
+        return letters == 0, is_short_word, -letters, -covered[cue], cue
+
+    cues, heaviest, rest = set(), [], sum(covered.values())
+    for cue in sorted(covered, key=rank):
+        if rest + sum(heaviest) < least_square:
+            break
+        cues.add(cue)
+        rest -= covered[cue]
+        heaviest = nlargest(needed - 1, [*heaviest, covered[cue]])
+    return cues if needed == 1 or rest + sum(heaviest) < least_square else set()
 
 
 def _term_weights(passages: DataFrame, *keys: str) -> DataFrame:
@@ -102,42 +152,24 @@ class _Screen:
         entries = (
             templates.wordings.select(F.explode(_terms(_words(F.col("passage")))).alias("spelt"))
             .distinct()
-            .select(F.xxhash64("spelt").alias("term"), F.split("spelt", " ").alias("words"))
+            .select(F.xxhash64("spelt").alias("term"), "spelt")
             .join(templates.vectors, "term")
-            .join(templates.holders, "term")
             .collect()
         )
-        cues = self._cues(entries, templates.count)
-        letters = set(filter(str.isalpha, cues))
-        self._cue_pattern = rf"(?<!\p{{L}}){_any_of(letters)}(?!\p{{L}})|{_any_of(cues - letters)}"
+        squares, cues, long_cues = defaultdict(dict), set(), set()
+        for entry in entries:
+            squares[entry.template_id][entry.spelt] = round(entry.usual**2, 12)
+        for vector in squares.values():
+            is_long = len(vector) >= LONG_TEMPLATE_TERMS
+            if is_long and (several := _cues(vector, self._least_square, LONG_TEMPLATE_CUES)):
+                long_cues |= several
+            else:
+                cues |= _cues(vector, self._least_square, 1)
+        self._cue_pattern, self._long_cue_pattern = _any_of(cues), _any_of(long_cues)
         # As SQL, the list reaches the JVM in one call and not in one call per term.
         listed = ", ".join(sorted({f"{entry.term}L" for entry in entries})) or "NULL"
         self._is_known = F.expr(f"hashed -> hashed IN ({listed})")
 
-    def _cues(self, entries: list[Row], template_count: int) -> set[str]:
-        """Words without whose terms every template's vector is shorter than `min_cosine`.
-
-        Any order of choosing them is safe. Long words that few templates have come first, as
-        ordinary text is least likely to hold those.
-        """
-        squares, rank = defaultdict(dict), {}
-        for entry in entries:
-            squares[entry.template_id][tuple(entry.words)] = entry.usual**2
-            if len(entry.words) == 1:
-                word, holders = entry.words[0], entry["count"]
-                rank[word] = 4 * holders > template_count, -len(word), holders, word
-        cues = set()
-        for vector in squares.values():
-            by_word = defaultdict(float)
-            for words, square in vector.items():
-                by_word[min(words, key=rank.get)] += square
-            rest = 0
-            for word in sorted(by_word, key=rank.get, reverse=True):
-                rest += by_word[word]
-                if rest >= self._least_square:
-                    cues.add(word)
-        return cues
-
     def _judge(self, text: Column, verdict: Callable[[Column, Column], Column]) -> Column:
         """A verdict on all the terms of a text and on those of them that the templates know."""
 
@@ -149,9 +181,13 @@ class _Screen:
         return _using(F.transform(terms, lambda term: F.xxhash64(term)), with_known)
 
     def has_cue(self, text: Column) -> Column:
-        """If this is false, neither the text nor any choice of its lines can match."""
         return _spelling(text).rlike(self._cue_pattern)
 
+    def has_enough_cues(self, text: Column) -> Column:
+        """If this is false, neither the text nor any stretch of it can match."""
+        found = F.regexp_extract_all(_spelling(text), F.lit(self._long_cue_pattern))
+        return self.has_cue(text) | (F.size(F.array_distinct(found)) >= LONG_TEMPLATE_CUES)
+
     def is_familiar(self, line: Column) -> Column:
         return self._judge(line, lambda all_, known: F.size(known) > FAMILIAR_SHARE * F.size(all_))
 
@@ -167,7 +203,7 @@ class _Screen:
             most = kinds * (1 + F.ln(F.try_divide(F.size(known), kinds))) ** 2
             return most >= self._least_square * (most + F.size(F.array_distinct(terms)) - kinds)
 
-        return self.has_cue(passage) & self._judge(passage, verdict)
+        return self._judge(passage, verdict) & self.has_enough_cues(passage)
 
 
 def best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -179,9 +215,9 @@ def best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     return _Templates(templates).nearest(passages)
 
 
-def _best(matches: DataFrame, key: str) -> DataFrame:
-    """Per key, the license with the highest cosine or, among equals, the first name."""
-    order = F.struct(-F.zeroifnull("cosine"), "license")
+def _best(matches: DataFrame, key: str, *tie_breaks: Column) -> DataFrame:
+    """Per key, the license with the highest cosine, then the least `tie_breaks`, then name."""
+    order = F.struct(-F.zeroifnull("cosine"), *tie_breaks, "license")
     best = F.min_by(F.struct("license", "cosine"), order).alias("best")
     return matches.groupBy(key).agg(best).select(key, "best.*")
 
@@ -229,7 +265,7 @@ def _inspect(files: DataFrame, screen: _Screen) -> DataFrame:
             screen.is_familiar(line).alias("is_familiar"),
         )
 
-    candidates = F.when(screen.has_cue(F.col("text")), F.col("text")).otherwise("")
+    candidates = F.when(screen.has_enough_cues(F.col("text")), F.col("text")).otherwise("")
     lines = computed_once(F.transform(F.split(candidates, "\n"), described))
     whole = F.array_compact(F.array(F.when(is_license_file, F.col("text"))))
     passages = F.concat(F.filter(_passages(F.col("lines")), screen.may_match), whole)
@@ -282,7 +318,8 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = 0.
 
     `basis` is `own` if a passage reaches `min_cosine`. Otherwise it is `inherited`, from the folder
     in `origin`, or `none`. A license file that matches nothing still hides those above it: its
-    folder is `NOASSERTION`. Ties go to the license whose name sorts first.
+    folder is `NOASSERTION`. Within a file, ties go to the longer passage, as a license may quote
+    another's notice. Other ties go to the license whose name sorts first.
 
     A null or empty text states nothing, and a null path inherits nothing. Every row gives one
     row, also if it is repeated, and an empty table none. Other columns are not read.
@@ -293,7 +330,8 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = 0.
     passages = passages.withColumn("passage_id", F.md5("passage"))
     matches = known.nearest(passages.select("passage_id", "passage").distinct())
     matches = lookup_table(matches.where(F.col("cosine") >= min_cosine), "matches")
-    stated = materialize(_best(passages.join(matches, "passage_id"), "file_id"), "stated")
+    stated = _best(passages.join(matches, "passage_id"), "file_id", -F.octet_length("passage"))
+    stated = materialize(stated, "stated")
 
     is_own = F.col("license").isNotNull()
     basis = F.when(is_own, "own").when(F.col("origin").isNotNull(), "inherited").otherwise("none")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyloom.llm import licenses
-from tallyloom.llm.license_templates import WORDINGS, standard_templates
+from tallyloom.llm.license_templates import WORDINGS, standard_templates, whole_texts
 from tallyloom.session import local_rows
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import rows
@@ -108,6 +108,22 @@ def test_no_line_that_reaches_the_least_cosine_is_skipped(spark, min_cosine):
     assert len(expected) > 100 and rows(found, "doc_id", "license") == expected
 
 
+def test_long_license_files_are_matched_as_wholes(spark):
+    texts = whole_texts()
+    assert {"Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"} <= set(texts)
+    # A stand-in made up for the test: the body of the GPL under the title of the AGPL.
+    title = "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007"
+    texts["AGPL-3.0"] = title + texts["GPL-3.0"].partition("29 June 2007")[2]
+    files, expected = [], Counter()
+    for name, text in texts.items():
+        without_appendix = text.partition("END OF TERMS AND CONDITIONS")[0]
+        for folder, content in ((name, text), (f"short-{name}", without_appendix)):
+            files += [(0, f"{folder}/LICENSE", content), (0, f"{folder}/a.c", "x")]
+            expected.update([(f"{folder}/LICENSE", name), (f"{folder}/a.c", name)])
+    found = licenses.scan_licenses(local_rows(spark, files, SCHEMA), standard_templates(spark))
+    assert rows(found.where("cosine > 0.9"), "path", "license") == expected
+
+
 def test_a_license_at_the_root_covers_everything(spark):
     files = local_rows(spark, [(1, "LICENSE", MIT_FILE), (2, "a/b/c", "x"), (3, "d", "x")], SCHEMA)
     found = licenses.scan_licenses(files, standard_templates(spark))
