@@ -1,7 +1,8 @@
 """Quality rules: reject documents that do not look like the usual text of their language.
 
 A document has two histograms, one over character classes and one over the common words of its
-language. Each is compared with that language's reference by the Jensen-Shannon distance.
+language. Each is compared with that language's reference by the Jensen-Shannon distance. A language
+with too few texts for a reference is judged by its characters, against those of all texts.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from tallyloom.llm.arrays import (
     GOLDEN,
     one_place_each,
     places_in_rows,
+    ranges,
     row_sums,
     run_offsets,
     to_lists,
@@ -45,6 +47,8 @@ VOTES_PER_TEXT = 10
 ELECTION_HEATS = 12
 MAX_COMMON_WORD_BYTES = 32
 SHARE_STEPS = 2000
+# The key of the reference that is pooled over all texts, which no language can have.
+POOLED = None
 
 SIGNALS = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, kept boolean, reference_lang string, char_distance double,
@@ -136,6 +140,15 @@ def _char_histograms(texts: Texts) -> np.ndarray:
     return np.column_stack(counts)
 
 
+@dataclass(frozen=True)
+class _WordCounts:
+    """Each text's number of words, and the filled cells of a matrix of common words by texts."""
+
+    totals: np.ndarray
+    cells: np.ndarray
+    values: np.ndarray
+
+
 class _CommonWords:
     """Counts the common words of all languages in one look at a text."""
 
@@ -144,23 +157,24 @@ class _CommonWords:
         listed = Texts(pa.array(map(" ".join, by_language.values()), pa.string())).words()
         codes, distinct = pd.factorize(listed.hashes())
         self._index = pd.Index(distinct)
-        self._bins = np.split(codes + 1, listed.offsets[1:-1])
+        self._bins = np.split(codes, listed.offsets[1:-1])
 
     def language_numbers(self, langs: pa.Array) -> np.ndarray:
         return pc.index_in(langs, self.languages).fill_null(-1).to_numpy()
 
-    def count(self, column: pa.Array) -> np.ndarray:
-        """For each text, its number of words and then the count of each common one."""
+    def count(self, column: pa.Array) -> _WordCounts:
         found = terms(column)
-        bins, width = self._index.get_indexer(found.hashes()) + 1, len(self._index) + 1
-        counts = np.bincount(found.rows * width + bins, minlength=len(column) * width)
-        counts = counts.reshape(-1, width)
-        counts[:, 0] = np.diff(found.offsets)
-        return counts
+        bins = self._index.get_indexer(found.hashes())
+        cells = (bins * len(column) + found.rows)[bins >= 0]
+        return _WordCounts(np.diff(found.offsets), *np.unique(cells, return_counts=True))
 
-    def histograms(self, counts: np.ndarray, language: int) -> np.ndarray:
-        common = counts[:, self._bins[language]]
-        return np.column_stack([common, counts[:, 0] - common.sum(axis=1)])
+    def histograms(self, counts: _WordCounts, language: int) -> np.ndarray:
+        bins, text_count = self._bins[language], len(counts.totals)
+        starts, ends = np.searchsorted(counts.cells, [bins * text_count, (bins + 1) * text_count])
+        places, columns = ranges(starts, ends - starts), np.arange(len(bins)).repeat(ends - starts)
+        common = np.zeros((text_count, len(bins)), np.int64)
+        common[counts.cells[places] % text_count, columns] = counts.values[places]
+        return np.column_stack([common, counts.totals - common.sum(axis=1)])
 
 
 def _most_repeated_terms(column: pa.Array) -> pa.Array:
@@ -176,12 +190,14 @@ def _most_repeated_terms(column: pa.Array) -> pa.Array:
 
 
 def _shares(common: _CommonWords, column: pa.Array, langs: pa.Array) -> pa.Array:
-    """Both histograms of each text, one after the other, in steps of 1 / `SHARE_STEPS`."""
+    """Each text's histograms of characters and any common words, in steps of 1 / `SHARE_STEPS`."""
     chars, counts = _char_histograms(Texts(column)), common.count(column)
     numbers, shares = common.language_numbers(langs), [None] * len(column)
     for language in np.unique(numbers):
-        rows = np.flatnonzero((numbers == language) & counts.any(axis=1))
-        histograms = chars[rows], common.histograms(counts[rows], language)
+        rows = np.flatnonzero((numbers == language) & (counts.totals > 0))
+        histograms = [chars[rows]]
+        if language >= 0:
+            histograms.append(common.histograms(counts, language)[rows])
         steps = np.hstack([SHARE_STEPS * h / h.sum(axis=1, keepdims=True) for h in histograms])
         for row, own in zip(rows, steps.round().astype(np.int16), strict=True):
             shares[row] = own
@@ -194,17 +210,13 @@ def _per_distinct_text(docs: DataFrame, profile) -> DataFrame:
     return rows.distinct().drop("text_hash")
 
 
-def _elect_common_words(
-    docs: DataFrame, word_count: int, min_texts: int, max_languages: int
-) -> dict[str, list[str]]:
+def _elect_common_words(docs: DataFrame, word_count: int, min_texts: int) -> dict[str, list[str]]:
     favourites = per_text(_most_repeated_terms, "array<string>", valid_text())
     ballots = materialize(_per_distinct_text(docs, favourites), "ballots")
     languages = (
         ballots.groupBy("lang")
         .agg(F.count_if(F.size("profile") > 0).alias("texts"))
         .where(F.col("texts") >= min_texts)
-        .orderBy(F.desc("texts"), "lang")
-        .limit(max_languages)
     )
     by_votes = [F.desc("count"), "word"]
     elected = (
@@ -222,25 +234,29 @@ def _elect_common_words(
 
 
 def language_references(
-    docs: DataFrame, common_words: int = 20, min_texts: int = 10, max_languages: int = 256
-) -> dict[str, LanguageReference]:
+    docs: DataFrame, common_words: int = 20, min_texts: int = 10
+) -> dict[str | None, LanguageReference]:
     """Learn a reference for each `lang` from all its texts, in two scans that shuffle no text.
 
     The corpus may be dirty. Every distinct text has the same weight whatever its length, votes for
-    the words that it repeats most, and character shares are medians. Only languages with
-    `min_texts` voting texts get a reference, and only the `max_languages` largest, which bounds
-    the result. Rows without a language or a word are ignored; an empty table gives no reference.
+    the words that it repeats most, and character shares are medians. Every language with
+    `min_texts` voting texts gets a reference. That under `POOLED` is of all texts, with or without
+    a language, and has no common words. Rows without a word are ignored; an empty table gives no
+    reference.
     """
-    docs = docs.select(F.col("lang").cast("string"), "text").where(F.col("lang").isNotNull())
+    lang = F.col("lang")
+    docs = docs.select(lang.cast("string"), "text")
     with short_lived_scratch(docs.sparkSession):
-        words = _elect_common_words(docs, common_words, min_texts, max_languages)
+        words = _elect_common_words(docs.where(lang.isNotNull()), common_words, min_texts)
+    docs = docs.withColumn("lang", F.when(lang.isin(list(words)), lang))
     shares = partial(_shares, _CommonWords(words))
-    profile = per_text(shares, "array<smallint>", valid_text(), F.col("lang"))
+    profile = per_text(shares, "array<smallint>", valid_text(), lang)
     bins = (
-        _per_distinct_text(docs.where(F.col("lang").isin(list(words))), profile)
+        _per_distinct_text(docs, profile)
         .select("lang", F.posexplode_outer("profile").alias("bin", "share"))
         .groupBy("lang", "bin", "share")
         .count()
+        .withColumn("lang", F.explode(F.array_distinct(F.array(lang, F.lit(POOLED)))))
         .groupBy("lang", "bin")
         .agg(
             (F.percentile("share", 0.5, F.col("count")) / SHARE_STEPS).alias("median"),
@@ -249,14 +265,21 @@ def language_references(
     )
     usual = {(row.lang, row.bin): row for row in bins.collect()}
     classes = len(CHARACTER_CLASSES)
-    return {
-        lang: LanguageReference(
-            [max(usual[lang, place].median, 1 / SHARE_STEPS) for place in range(classes)],
+
+    def char_shares(name: str | None) -> list[float]:
+        return [max(usual[name, place].median, 1 / SHARE_STEPS) for place in range(classes)]
+
+    references = {
+        name: LanguageReference(
+            char_shares(name),
             listed,
-            [usual[lang, classes + place].mean for place in range(len(listed) + 1)],
+            [usual[name, classes + place].mean for place in range(len(listed) + 1)],
         )
-        for lang, listed in words.items()
+        for name, listed in words.items()
     }
+    if (POOLED, 0) in usual:
+        references[POOLED] = LanguageReference(char_shares(POOLED), [], [1.0])
+    return references
 
 
 def _compare(
@@ -271,7 +294,7 @@ def _compare(
 
 
 def _judge(
-    references: Sequence[LanguageReference],
+    references: Mapping[int, LanguageReference],
     common: _CommonWords,
     rules: QualityRules,
     column: pa.Array,
@@ -284,22 +307,23 @@ def _judge(
 
     chars, counts = _char_histograms(texts), common.count(column)
     numbers = common.language_numbers(langs)
-    rows = np.flatnonzero((numbers >= 0) | np.asarray(langs.is_null()))
+    is_rare = (numbers < 0) & (np.asarray(langs.is_valid()) | (len(common.languages) == 0))
     chosen, diverges = np.full(len(texts), -1), np.zeros(len(texts), bool)
-    distances, least_misfit = np.full((2, len(texts)), np.nan), np.full(len(rows), np.inf)
+    distances, least_misfit = np.full((2, len(texts)), np.nan), np.full(len(texts), np.inf)
     char_limits = rules.max_char_distance, rules.min_chars, rules.noise_margin
     word_limits = rules.max_word_distance, rules.min_terms, rules.noise_margin
-    for language, usual in enumerate(references):
-        words = common.histograms(counts, language)
-        by_chars, odd_chars = _compare(chars[rows], usual.char_shares, *char_limits)
-        by_words, odd_words = _compare(words[rows], usual.word_shares, *word_limits)
-        found, is_odd = np.array([by_chars, by_words]), odd_chars | odd_words
+    for language, usual in references.items():
+        found = np.full_like(distances, np.nan)
+        found[0], is_odd = _compare(chars, usual.char_shares, *char_limits)
+        if language >= 0:
+            words = common.histograms(counts, language)[~is_rare]
+            found[1, ~is_rare], odd_words = _compare(words, usual.word_shares, *word_limits)
+            is_odd[~is_rare] |= odd_words
         # Prefer a reference that accepts the text, then the text's own, then the nearest.
-        misfit = 4 * is_odd + 2 * (numbers[rows] != language) + np.nansum(found, axis=0)
-        is_better, least_misfit = misfit < least_misfit, np.minimum(misfit, least_misfit)
-        better = rows[is_better]
-        chosen[better], diverges[better] = language, is_odd[is_better]
-        distances[:, better] = found[:, is_better]
+        misfit = 4 * is_odd + 2 * (numbers != language) + np.nansum(found, axis=0)
+        better = (misfit < least_misfit) & (is_rare | (language >= 0))
+        chosen[better], diverges[better] = language, is_odd[better]
+        distances[:, better], least_misfit[better] = found[:, better], misfit[better]
     return signals | {
         "base_failed": base_failed,
         "kept": ~base_failed & ~diverges,
@@ -311,7 +335,7 @@ def _judge(
 
 def judge_quality(
     docs: DataFrame,
-    references: Mapping[str, LanguageReference],
+    references: Mapping[str | None, LanguageReference],
     rules: QualityRules = QualityRules(),
 ) -> DataFrame:
     """Add the columns of `SIGNALS` to every row, from its whole `text` and its `lang`.
@@ -324,10 +348,16 @@ def judge_quality(
     own language, unless only another one accepts it, as happens when the label is wrong.
 
     A null text is an empty one, and fails for its length. A null `lang` is held against all
-    references, and a language without a reference only against the base rules. Distances that
-    were not judged are null. Rows are judged one by one, so repeated rows stay repeated and an
-    empty table stays empty. Other columns are kept, unless a new one has their name.
+    languages. A language without a reference has no known common words, so its characters alone
+    are judged: by the `POOLED` reference, with a null `reference_lang`, unless only some language
+    accepts them. So is a null `lang` if no language has a reference. Distances that were not judged
+    are null. Rows are judged one by one, so repeated rows stay repeated and an empty table stays
+    empty. Other columns are kept, unless a new one has their name.
     """
-    common = _CommonWords({lang: usual.common_words for lang, usual in references.items()})
-    judge = partial(_judge, list(references.values()), common, rules)
+    languages = {lang: usual for lang, usual in references.items() if lang is not POOLED}
+    common = _CommonWords({lang: usual.common_words for lang, usual in languages.items()})
+    numbered = dict(enumerate(languages.values()))
+    if POOLED in references:
+        numbered[-1] = references[POOLED]
+    judge = partial(_judge, numbered, common, rules)
     return with_text_columns(docs, judge, SIGNALS, F.col("lang").cast("string"))

@@ -74,7 +74,7 @@ def test_the_distance_runs_from_zero_to_one():
 
 
 def test_references_withstand_a_third_of_copied_junk(references):
-    assert set(references) == set(LANGUAGES)
+    assert set(references) == {*LANGUAGES, quality.POOLED}
     for lang, (common, _) in LANGUAGES.items():
         assert set(common) <= set(references[lang].common_words)
         assert sum(references[lang].word_shares) == pytest.approx(1, abs=0.01)
@@ -93,11 +93,33 @@ def test_clean_texts_stay_and_junk_goes(docs, references):
     assert all(found[record[0]].kept for record in CLEAN)
     assert not any(found[doc_id].kept or found[doc_id].base_failed for doc_id in JUNK)
     verdicts = [(found[doc_id].kept, found[doc_id].reference_lang) for doc_id in (2000, 2001, 2002)]
-    assert verdicts == [(True, "de"), (True, "ru"), (True, None)]
+    assert verdicts == [(True, "de"), (True, "ru"), (False, None)]
     assert found[0].word_distance is None and found[0].char_distance is not None
     assert (found[9000].kept, found[9000].char_distance) == (False, None)
 
 
+def test_languages_without_a_reference_are_judged_by_their_characters(spark, references):
+    clean = [(doc_id, text, f"rare{doc_id}", "a") for doc_id, text, *_ in CLEAN]
+    junk = [(doc_id, JUNK[doc_id], lang, "a") for doc_id in (1000, 1001) for lang in ("rare", None)]
+    docs = documents(spark, clean + junk)
+    expected = Counter((record[0], record in clean, None) for record in clean + junk)
+    for known in (references, quality.language_references(docs)):
+        judged = quality.judge_quality(docs, known)
+        verdicts = judged.selectExpr("doc_id", "kept", "nvl2(lang, word_distance, NULL) AS words")
+        assert rows(verdicts, "doc_id", "kept", "words") == expected
+
+
+def test_the_pooled_reference_does_not_excuse_the_words_of_unlabelled_junk(spark, references):
+    docs = documents(spark, [(1002, JUNK[1002], None, "a")])
+    assert rows(quality.judge_quality(docs, references), "kept") == {(False,): 1}
+
+
+def test_every_language_with_enough_texts_gets_a_reference(spark):
+    labels = [f"lang{number}" for number in range(300)]
+    docs = documents(spark, [(0, prose(seed), lang, "a") for seed in range(10) for lang in labels])
+    assert set(labels) <= set(quality.language_references(docs))
+
+
 def test_an_empty_table_gives_no_reference_and_no_rows(spark, docs):
     empty = documents(spark, [])
     assert quality.language_references(empty) == {}
