@@ -3,14 +3,16 @@
 The kernel of two texts is the number of byte n-grams, of all lengths up to four, that are present
 in both, divided by the geometric mean of their own numbers (Ionescu et al., "Can Characters Reveal
 Your Native Language?", 2014). One regression per language, against the rest, is solved in the span
-of a few landmark texts (the Nyström method; Williams and Seeger, 2001).
+of a few landmark texts (the Nyström method; Williams and Seeger, 2001). N-grams are compared
+exactly, not by hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,70 +21,91 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import from_blobs, to_blobs
+from tallyloom.llm.arrays import from_blobs, ranges, run_offsets
 from tallyloom.llm.texts import BLOCK_BYTES, per_text, valid_text, with_text_columns
 from tallyloom.operators.ranking import top_per_group
 from tallyloom.storage import lookup_table, materialize, short_lived_scratch
 
 UNDETERMINED = "und"
-CELL_BITS = 16
-CELLS = 2**CELL_BITS
-TEXTS_PER_PRODUCT = 64
-# One odd multiplier for each length of n-gram: primes of the xxHash function.
-_MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F)
+MAX_GRAM_BYTES = 4
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages, and a column of weights over the n-gram cells for each.
+    """The learned languages, and for each a row of weights over the landmarks' sorted n-grams.
 
     The scores of texts are (texts x landmarks') x coefficients. The weights are the product of
-    the last two factors, so that scoring costs the same for any number of landmarks.
+    the last two factors, so that a text is not compared with each landmark.
     """
 
     languages: Sequence[str]
+    vocabulary: np.ndarray
     weights: np.ndarray
 
 
+def _distinct(ordered: np.ndarray) -> np.ndarray:
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])]
+
+
+def _longest_grams(column: pa.Array) -> Iterator[np.ndarray]:
+    """Each text's distinct n-grams of four bytes, sorted. Its shorter ones are their prefixes."""
+    for text in pc.utf8_lower(column).cast(pa.binary()).fill_null(b"").to_pylist():
+        padded = b" " + text + b" " * (MAX_GRAM_BYTES - 1)
+        windows = np.ndarray(len(text) + 1, ">u4", padded, strides=(1,)).astype(np.uint32)
+        windows.sort()
+        yield _distinct(windows)
+
+
+def _with_prefixes(longest: np.ndarray) -> np.ndarray:
+    # A 1 in front of the bytes keeps n-grams of different lengths apart.
+    by_length = [longest.astype(np.int64) + 256**MAX_GRAM_BYTES]
+    while len(by_length) < MAX_GRAM_BYTES:
+        by_length.insert(0, _distinct(by_length[0] >> 8))
+    return np.concatenate(by_length)
+
+
 def presence(column: pa.Array) -> Iterator[np.ndarray]:
-    """Matrices that say, for a few texts at a time, into which cells their n-grams hash."""
-    lowered = pc.utf8_lower(column).cast(pa.binary()).fill_null(b"")
-    overlap = len(_MULTIPLIERS) - 1
-    for first in range(0, len(lowered), TEXTS_PER_PRODUCT):
-        texts = lowered[first : first + TEXTS_PER_PRODUCT].to_pylist()
-        matrix = np.zeros((len(texts), CELLS), bool)
-        for present, text in zip(matrix, texts, strict=True):
-            padded = b" " + text + b" " * overlap
-            windows = np.ndarray(len(padded) - overlap, "<u4", padded, strides=(1,))
-            for start in range(0, len(windows), BLOCK_BYTES):
-                stretch = windows[start : start + BLOCK_BYTES].copy()
-                for length, multiplier in enumerate(_MULTIPLIERS, 1):
-                    grams = stretch & (256**length - 1)
-                    present[(grams * multiplier >> 32 - CELL_BITS).astype(np.intp)] = True
-        yield matrix
-
-
-def _unit_products(present: np.ndarray, factor: np.ndarray) -> np.ndarray:
-    """The product of presence rows, scaled to length 1, and a matrix."""
-    sizes = [np.count_nonzero(row) for row in present]
-    return present.astype(np.float32) @ factor / np.sqrt(sizes)[:, None]
+    """For each text, the n-grams that are present in it, as sorted numbers."""
+    return map(_with_prefixes, _longest_grams(column))
 
 
 def _pack(column: pa.Array) -> pa.Array:
-    bits = np.concatenate([np.packbits(matrix) for matrix in presence(column)])
-    return to_blobs(bits, np.arange(len(column) + 1) * CELLS // 8)
+    return pa.array([grams.tobytes() for grams in _longest_grams(column)], pa.binary())
+
 
+def _unpack(column: pa.Array | pa.ChunkedArray) -> Iterator[np.ndarray]:
+    grams, offsets = from_blobs(column, np.uint32)
+    return (_with_prefixes(grams[start:stop]) for start, stop in pairwise(offsets))
 
-def _packed_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return from_blobs(column, np.uint8)[0].reshape(-1, CELLS // 8)
 
+def _look_up(vocabulary: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """The places in a sorted vocabulary of those n-grams that it holds."""
+    places = np.searchsorted(vocabulary, grams)
+    places = places[places < len(vocabulary)]
+    return places[vocabulary[places] == grams[: len(places)]]
 
-def presence_kernel(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The kernel between all rows of two matrices of packed presence bits."""
-    left, right = left.view(np.uint64), right.view(np.uint64)
-    shared = [np.bitwise_count(row & right).sum(axis=1, dtype=np.uint32) for row in left]
-    sizes = (np.bitwise_count(side).sum(axis=1) for side in (left, right))
-    return np.reshape(shared, (len(left), len(right))) / np.sqrt(np.outer(*sizes))
+
+class Landmarks:
+    """The `vocabulary` of a few texts, and for each of its n-grams the texts that hold it."""
+
+    def __init__(self, texts: Sequence[np.ndarray]):
+        self._sizes = np.array([len(grams) for grams in texts])
+        grams = np.concatenate(texts)
+        order = np.argsort(grams)
+        self._holders = np.arange(len(texts), dtype=np.int32).repeat(self._sizes)[order]
+        self._offsets = run_offsets(grams[order])
+        self.vocabulary = grams[order[self._offsets[:-1]]]
+
+    def kernel(self, texts: Iterable[np.ndarray]) -> np.ndarray:
+        """The kernel between each of these texts and each landmark."""
+        rows = []
+        for grams in texts:
+            places = _look_up(self.vocabulary, grams)
+            starts = self._offsets[places]
+            holders = self._holders[ranges(starts, self._offsets[places + 1] - starts)]
+            shared = np.bincount(holders, minlength=len(self._sizes))
+            rows.append(shared / np.sqrt(len(grams) * self._sizes))
+        return np.reshape(rows, (len(rows), len(self._sizes)))
 
 
 def _normal_equations(
@@ -91,7 +114,7 @@ def _normal_equations(
     """A task's part of K'[K Y], for its kernel rows K and their one-against-rest targets Y."""
     total = 0
     for batch in batches:
-        kernel = presence_kernel(_packed_rows(batch["bits"]), landmarks.value)
+        kernel = landmarks.value.kernel(_unpack(batch["grams"]))
         targets = np.eye(len(languages))[pc.index_in(batch["lang"], pa.array(languages))]
         total = total + kernel.T @ np.hstack([kernel, targets])
     if np.ndim(total):
@@ -103,7 +126,7 @@ def _has_letter() -> Column:
 
 
 def _training_sample(labelled: DataFrame, per_language: int, max_languages: int) -> DataFrame:
-    """A stored table of `lang`, `place` in that language's draw, and packed presence `bits`."""
+    """A stored table of `lang`, `place` in that language's draw, and packed `grams`."""
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter()).select(
         F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw")
     )
@@ -114,7 +137,7 @@ def _training_sample(labelled: DataFrame, per_language: int, max_languages: int)
     likely = draws.join(F.broadcast(largest), "lang").where(expected_place <= 2 * per_language + 20)
     drawn = top_per_group(likely, ["lang"], ["draw"], per_language)
     sample = usable.join(lookup_table(drawn, "drawn"), ["lang", "draw"]).select(
-        "lang", "place", per_text(_pack, "binary", valid_text()).alias("bits")
+        "lang", "place", per_text(_pack, "binary", valid_text()).alias("grams")
     )
     return materialize(sample.distinct(), "sample")
 
@@ -137,9 +160,10 @@ def fit_languages(
         chosen = sample.orderBy("place", "lang").limit(landmarks).toArrow()
         languages = sorted(set(chosen["lang"].to_pylist()))
         if not languages:
-            return LanguageModel([UNDETERMINED], np.zeros((CELLS, 1), np.float32))
-        bits = _packed_rows(chosen["bits"])
-        shared = labelled.sparkSession.sparkContext.broadcast(bits)
+            return LanguageModel([UNDETERMINED], np.zeros(0, np.int64), np.zeros((1, 0)))
+        texts = list(_unpack(chosen["grams"]))
+        index = Landmarks(texts)
+        shared = labelled.sparkSession.sparkContext.broadcast(index)
         sums = (
             sample.mapInArrow(
                 partial(_normal_equations, shared, languages), "cell long, value double"
@@ -149,22 +173,24 @@ def fit_languages(
             .toArrow()
             .sort_by("cell")
         )
-    gram, moments = np.hsplit(sums["value"].to_numpy().reshape(len(bits), -1), [len(bits)])
+    gram, moments = np.hsplit(sums["value"].to_numpy().reshape(len(texts), -1), [len(texts)])
     # The small diagonal keeps the system solvable when two landmarks have the same n-grams.
-    regularizer = ridge * presence_kernel(bits, bits) + 1e-6 * np.eye(len(bits))
+    regularizer = ridge * index.kernel(texts) + 1e-6 * np.eye(len(texts))
     coefficients = np.linalg.solve(gram + regularizer, moments)
-    weights = np.zeros((CELLS, len(languages)))
-    for packed, own in zip(bits, coefficients, strict=True):
-        cells = np.flatnonzero(np.unpackbits(packed))
-        weights[cells] += own / np.sqrt(len(cells))
-    return LanguageModel(languages, weights.astype(np.float32))
-
-
-def _predict(
-    languages: Sequence[str], weights: Broadcast, column: pa.Array, has_letter: pa.Array
-) -> dict:
-    scores = np.vstack([_unit_products(matrix, weights.value) for matrix in presence(column)])
-    best = pa.array(languages).take(scores.argmax(axis=1))
+    weights = np.zeros((len(languages), len(index.vocabulary)), np.float32)
+    for grams, own in zip(texts, coefficients, strict=True):
+        weights[:, _look_up(index.vocabulary, grams)] += own[:, None] / np.sqrt(len(grams))
+    return LanguageModel(languages, index.vocabulary, weights)
+
+
+def _scores(model: LanguageModel, grams: np.ndarray) -> np.ndarray:
+    known = model.weights.take(_look_up(model.vocabulary, grams), axis=1)
+    return known.sum(axis=1, dtype=np.float64) / np.sqrt(len(grams))
+
+
+def _predict(model: Broadcast, column: pa.Array, has_letter: pa.Array) -> dict:
+    scores = np.array([_scores(model.value, grams) for grams in presence(column)])
+    best = pa.array(model.value.languages).take(scores.argmax(axis=1))
     return {
         "lang_pred": pc.if_else(has_letter, best, UNDETERMINED),
         "score": pc.if_else(has_letter, scores.max(axis=1).clip(0, 1).round(4), 0.0),
@@ -179,6 +205,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     the model had nothing to learn from. Repeated rows stay repeated and an empty table stays
     empty. Other columns are kept, unless a new one has their name.
     """
-    weights = docs.sparkSession.sparkContext.broadcast(model.weights)
-    predict = partial(_predict, model.languages, weights)
+    predict = partial(_predict, docs.sparkSession.sparkContext.broadcast(model))
     return with_text_columns(docs, predict, "lang_pred string, score double", _has_letter())

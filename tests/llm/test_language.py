@@ -30,12 +30,23 @@ def model(spark):
 
 
 def test_the_kernel_is_the_cosine_of_the_sets_of_ngrams():
-    texts = [prose(1, 30), prose(2, 30), prose(1, 30, "de")]
+    texts = [prose(1, 30), prose(2, 30), prose(1, 30, "de"), prose(3, 50_000), "", "a\0\0\0\0"]
     padded = [b" " + text.lower().encode() + b"   " for text in texts]
     sets = [{p[i : i + n] for n in (1, 2, 3, 4) for i in range(len(p) - 3)} for p in padded]
     exact = [[len(a & b) / (len(a) * len(b)) ** 0.5 for b in sets] for a in sets]
-    bits = np.packbits(next(language.presence(pa.array(texts))), axis=1)
-    assert language.presence_kernel(bits, bits) == pytest.approx(np.array(exact), abs=0.02)
+    grams = list(language.presence(pa.array(texts)))
+    assert language.Landmarks(grams).kernel(grams) == pytest.approx(np.array(exact))
+    assert language.Landmarks(grams[:2]).kernel(grams) == pytest.approx(np.array(exact)[:, :2])
+
+
+def test_a_long_text_scores_only_for_the_ngrams_that_it_holds(spark):
+    # Made-up noise with far more distinct n-grams than any prose.
+    noise = "".join(map(chr, np.random.default_rng(1).integers(0x4E00, 0x9FFF, 100_000)))
+    padded = [b" " + text.lower().encode() + b"   " for text in (prose(1), noise)]
+    a, b = ({p[i : i + n] for n in (1, 2, 3, 4) for i in range(len(p) - 3)} for p in padded)
+    model = language.fit_languages(documents(spark, [(1, prose(1), "en", "a")]))
+    found = language.identify_languages(documents(spark, [(2, noise, None, "a")]), model)
+    assert found.first().score == pytest.approx(len(a & b) / (len(a) * len(b)) ** 0.5, abs=1e-4)
 
 
 def test_unseen_texts_are_identified_without_their_labels(spark, model):
