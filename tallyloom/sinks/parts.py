team_scores_panes: stop the gate from rereading each micro-batch

Symptom: After storing a micro-batch, the lateness gate read all of it twice more, once for the latest arrival and once to pick out the few dropped events.
Evidence: On 2.4 million events the query read 17,235,002 rows in 22 stages; the gate's two scans read 2,383,200 rows each, to produce one timestamp and 36,886 rows.
Fix: The write now leaves the gate what it needs: it observes the latest arrival and puts dropped events in files of their own, so Parquet statistics skip the rest. The copy stores times as integers, which pays for that extra work.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1198 -> 1054 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 9.91 -> 7.29 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3429 -> 2475 s, shuffle 4.68 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 60.49 -> 44.62 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1059 -> 995 s, shuffle 0.76 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 9.91 -> 7.29 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -8,7 +8,7 @@ import threading
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -73,6 +73,26 @@ class PartFolder:
             storage.rename(self.spark, pending, self._location(name))
             self._own_parts.append(name)
 
+    def write_measured(
+        self,
+        rows: DataFrame,
+        name: str,
+        measures: Sequence[Column],
+        before_publishing: Callable[[], None] = lambda: None,
+    ) -> dict:
+        """`write_once`, and the values of some aggregates, by name, that are computed on the way.
+
+        Only a part that an earlier attempt has stored is read back for them.
+        """
+        if not measures:
+            self.write_once(rows, name, before_publishing)
+            return {}
+        if storage.exists(self.spark, self._location(name)):
+            return self.read([name]).agg(*measures).first().asDict()
+        seen = Observation()
+        self.write_once(rows.observe(seen, *measures), name, before_publishing)
+        return seen.get
+
     def discard_own_parts(self) -> None:
         """Remove the parts that this very object has created, and no others."""
         while self._own_parts:
@@ -101,6 +121,22 @@ class PartFolder:
         writer.save(folder, self.file_format, **self._options)
 
 
+class SplitPartFolder(PartFolder):
+    """A Parquet folder in which the rows that meet the condition `apart` get files of their own.
+
+    A filter that wants only such rows, or only the others, skips the rest by the files' statistics.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, apart: Column):
+        super().__init__(spark, path, schema)
+        self.apart = apart
+        self._options = {"recursiveFileLookup": "true"}
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        split = conform(rows, self.schema).withColumn("set_apart", self.apart.eqNullSafe(True))
+        split.write.save(folder, self.file_format, "overwrite", partitionBy="set_apart")
+
+
 def quoted(name: str) -> str:
     """A possibly dotted catalog name, safe to put into a SQL statement."""
     return ".".join("`" + piece.replace("`", "``") + "`" for piece in name.split("."))

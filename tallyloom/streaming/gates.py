@@ -58,7 +58,11 @@ class Gate(ABC):
     def admit(self, batch: DataFrame, part: Part) -> AbstractContextManager[DataFrame]:
         """A micro-batch with the flags added, for use inside a block."""
 
-    def record(self, admitted: DataFrame, part: Part) -> None:
+    def measures(self) -> list[Column]:
+        """The aggregates that `record` needs of a micro-batch. They are taken as it is stored."""
+        return []
+
+    def record(self, admitted: DataFrame, part: Part, measured: dict) -> None:
         """Keep the marked rows of a micro-batch."""
         marked = admitted.where(" OR ".join(self.flags))
         PartFolder(self.spark, self.folder, marked.schema.toDDL()).write(marked, part)
@@ -103,15 +107,17 @@ class ArrivalClock(Gate):
         }
         return nullcontext(batch.withColumns(columns))
 
-    def record(self, admitted: DataFrame, part: Part) -> None:
-        before = F.lit(self._latest.before(part.batch_id))
-        latest, any_marked = admitted.agg(
-            F.greatest(F.unix_micros(F.max("arrived_at")), before),
-            F.bool_or(F.greatest(*self.flags)),
-        ).first()
-        if any_marked:
-            super().record(admitted, part)
-        self._latest.write(part.batch_id, latest)
+    def measures(self) -> list[Column]:
+        return [
+            F.unix_micros(F.max("arrived_at")).alias("latest"),
+            F.bool_or(F.greatest(*self.flags)).alias("any_marked"),
+        ]
+
+    def record(self, admitted: DataFrame, part: Part, measured: dict) -> None:
+        if measured["any_marked"]:
+            super().record(admitted, part, measured)
+        known = {measured["latest"], self._latest.before(part.batch_id)} - {None}
+        self._latest.write(part.batch_id, max(known, default=None))
 
 
 class DeliveryProgress(Gate):
