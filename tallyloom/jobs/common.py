@@ -7,7 +7,7 @@ from typing import Annotated, Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.operators.ingest import accepted, is_rejected, rejected
+from tallyloom.operators.ingest import OK, accepted, is_rejected, rejected
 from tallyloom.sinks.files import write_records
 from tallyloom.sinks.parts import Part, PartFolder
 from tallyloom.sources.files import (
@@ -76,7 +76,8 @@ class Intake:
         self._quarantine = PartFolder(
             job.spark, rejects, rejected(parsed, raw).schema.toNullable().toDDL()
         )
-        self.events = accepted(job.share(rows, self._keep_rejects, gate=gate)).drop("status", "raw")
+        shared = job.share(rows, self._keep_rejects, gate=gate, apart=F.col("status") != OK)
+        self.events = accepted(shared).drop("status", "raw")
 
     def figures(self) -> dict[str, int]:
         """The numbers of rejected lines and of rows that the gate marked, over all runs."""

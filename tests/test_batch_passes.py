@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyloom.jobs.common import late_folder
+from tallyloom.jobs.leaderboards import leaderboard_panes
 from tallyloom.jobs.live_boards import team_pane_log
 from tallyloom.operators.panes import PaneRule
 from tallyloom.sinks.parts import PartFolder
 from tallyloom.streaming.gates import ArrivalClock
 from tallyloom.streaming.runner import StreamOptions
-from tests.support import EVENT_FIELDS, at, deliver_rows, rows
+from tests.support import EVENT_FIELDS, at, deliver_lines, deliver_rows, millis, rows
 
 EVERY_EVENT = PaneRule(60, 60, early_every=1, late_every=1)
 
@@ -59,6 +60,20 @@ def log_panes(spark, path):
     return run
 
 
+@pytest.fixture
+def build_boards(spark, path):
+    """Delivers log files, and builds both boards with one file per micro-batch."""
+
+    def run(*files, stamped=False):
+        for lines in files:
+            deliver_lines(path("logs"), lines)
+        places = map(path, ("logs", "teams", "users", "rejects", "checkpoint"))
+        options = StreamOptions(files_per_batch=1)
+        return leaderboard_panes(spark, *places, EVERY_EVENT, 1, stamped, options)
+
+    return run
+
+
 def test_keeping_dropped_events_reads_no_others(log_panes, path, rows_scanned_for):
     scanned = rows_scanned_for(late_folder(path("panes")))
     report = log_panes([(second, "u", "red", 1, at(0), at(second)) for second in range(123)])
@@ -101,3 +116,22 @@ def test_empty_batches_nulls_and_repeated_ids_pass_the_gate(spark, log_panes, pa
     kept = spark.read.parquet(late_folder(path("panes")))
     assert kept.columns == [*EVENT_FIELDS.names, "place_in_batch", *ArrivalClock.flags, "part"]
     assert rows(kept, "event_id", *ArrivalClock.flags) == {(4, True, False): 1, (5, False, True): 2}
+
+
+def test_keeping_rejected_lines_reads_no_others(build_boards, path, rows_scanned_for):
+    scanned, valid = rows_scanned_for(path("rejects")), [f"u,red,1,{millis(0)}"] * 50
+    report = build_boards(["cut", *valid, "u,red,x,0", *valid], valid)
+    assert report.figures["num_parse_errors"] == 2
+    assert scanned == [2, 0]
+
+
+def test_empty_files_empty_names_and_repeated_lines_count_as_they_came(spark, build_boards, path):
+    mixed = [",,1,0", "cut", ",,4,0", ",,1,0", "cut"]
+    report = build_boards([], ["", "u,red,1,-1"], mixed, [])
+    panes = [(0, 1), (1, 5), (2, 6)]
+    assert rows(report["users"], "user", "pane_index", "total_score") == Counter(
+        ("", *pane) for pane in panes
+    )
+    assert rows(report["teams"], "pane_index", "total_score") == Counter([*panes, (3, 6)])
+    kept = rows(spark.read.parquet(path("rejects")), "line", "reason")
+    assert kept == {("", "short"): 1, ("u,red,1,-1", "bad_time"): 1, ("cut", "short"): 2}
