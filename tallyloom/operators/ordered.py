@@ -122,24 +122,29 @@ def in_order(
     order: Sequence[str],
     descending: bool = False,
     stored: bool = False,
+    row_count: int | None = None,
+    largest_key: int | None = None,
 ) -> OrderedRows:
     """Prepare rows for running sums and carried values per key. Without keys, all share one.
 
     `order` should tell a key's rows apart: tied rows share a chunk and come in no fixed order.
     The rows are read several times, so they are first written to scratch space, unless `stored`
     says that they already come from a table or a cache.
+
+    A caller that knows the `row_count` of stored rows saves a pass. So does one whose bound on the
+    rows of the `largest_key` shows that no key fills a chunk. Neither affects the result.
     """
     spark = rows.sparkSession
     if not keys:
         rows, keys = rows.withColumn(_ONE_KEY, F.lit(0)), [_ONE_KEY]
-    if stored:
-        row_count = rows.count()
-    else:
+    if not stored:
         rows, row_count = materialize_measured(rows, "ordered", F.count("*"))
+    elif row_count is None:
+        row_count = rows.count()
     min_rows = int(spark.conf.get(MIN_CHUNK_ROWS_SETTING, str(DEFAULT_MIN_CHUNK_ROWS)))
     enough = max(CHUNKS_PER_PARTITION * shuffle_partitions(spark), row_count // LARGE_CHUNK_ROWS)
     chunks = min(math.ceil(row_count / min_rows), enough, MAX_CHUNKS)
-    if chunks > 1:
+    if chunks > 1 and (largest_key is None or largest_key > row_count / chunks):
         hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*keys))
         if cuts := _cut_points(hashed, order, chunks, row_count):
             rows = _with_chunks(hashed, order, cuts).drop(_KEY_HASH)

@@ -6,7 +6,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyloom import storage
@@ -24,19 +25,23 @@ class Emissions:
     `from_batch` turns a micro-batch into results. `from_state` does so for the state that is left
     when the input ends, and `when_idle` for the state whenever no input is pending. Each may be
     None if nothing is emitted at that point.
+
+    `measures` are aggregates over a micro-batch, taken in the pass that caches it. `from_batch`
+    gets their values as further arguments.
     """
 
     stream: DataFrame
     output_mode: Literal["append", "update"]
-    from_batch: Step | None
+    from_batch: Callable[..., DataFrame] | None
     from_state: Step | None = None
     when_idle: Step | None = None
+    measures: Sequence[Column] = ()
 
     def transform(self, step: Step) -> Emissions:
         """The same emissions with a batch step applied to all results."""
 
         def then(first: Step | None) -> Step | None:
-            return first and (lambda rows: step(first(rows)))
+            return first and (lambda rows, *measured: step(first(rows, *measured)))
 
         steps = ("from_batch", "from_state", "when_idle")
         return replace(self, **{name: then(getattr(self, name)) for name in steps})
@@ -120,8 +125,9 @@ class Output:
             return self._write(batch, part)
         # Counting commits the state once, however often the sinks read the batch, if at all.
         with cached(batch):
-            if batch.count() and self._results.from_batch:
-                rows = self._results.from_batch(batch)
+            row_count, *measured = batch.agg(F.count("*"), *self._results.measures).first()
+            if row_count and self._results.from_batch:
+                rows = self._results.from_batch(batch, *measured)
                 if self._closing and not self._is_withdrawn:
                     self._write(rows.limit(0), part._replace(closing=True, provisional=True))
                     self._is_withdrawn = True

@@ -34,16 +34,27 @@ def running_totals(
     """Emit every event's keys and order columns with the key's sums up to and including it.
 
     Events count by micro-batch, then by `order`, then by their place in the input. When the
-    input ends, each key's final sums are emitted.
+    input ends, each key's final sums are emitted. A sum named `event_count` is taken to count the
+    events, which spares the search for hot keys where none can be hot.
     """
     amounts = events.select(*keys, *order, *(c.cast("bigint").alias(n) for n, c in sums.items()))
     totals = amounts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums))
+    # In a micro-batch, a key has no more events than it has had in all.
+    most_events = F.max("event_count") if "event_count" in sums else F.count("*")
 
-    def totals_at_each_event(batch: DataFrame) -> DataFrame:
+    def totals_at_each_event(batch: DataFrame, row_count: int, largest_key: int) -> DataFrame:
         # Start from the key's new total and take off the events, last one first.
         signed = {n: F.when(F.col(_IS_TOTAL), F.col(n)).otherwise(-F.col(n)) for n in sums}
         placed = batch.withColumn("_place", F.monotonically_increasing_id())
-        backwards = in_order(placed, keys, [_IS_TOTAL, *order, "_place"], True, stored=True)
+        backwards = in_order(
+            placed,
+            keys,
+            [_IS_TOTAL, *order, "_place"],
+            descending=True,
+            stored=True,
+            row_count=row_count,
+            largest_key=largest_key,
+        )
         running = backwards.running_sum(signed, inclusive=False).frame()
         return running.where(~F.col(_IS_TOTAL)).drop(_IS_TOTAL, "_place")
 
@@ -52,6 +63,7 @@ def running_totals(
         "update",
         totals_at_each_event,
         lambda state: state_as_rows(state, totals),
+        measures=(F.count("*"), most_events),
     )
 
 

@@ -1,17 +1,19 @@
 """The pane jobs go over a micro-batch no more often than they must. All input is made up."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyloom.jobs.common import late_folder
 from tallyloom.jobs.leaderboards import leaderboard_panes
-from tallyloom.jobs.live_boards import team_pane_log
+from tallyloom.jobs.live_boards import ARRIVAL_ORDER, EVENT_SCHEMA, team_pane_log
 from tallyloom.operators.panes import PaneRule
 from tallyloom.sinks.parts import PartFolder
+from tallyloom.sources.files import stream_files
 from tallyloom.streaming.gates import ArrivalClock
-from tallyloom.streaming.runner import StreamOptions
+from tallyloom.streaming.runner import StreamingJob, StreamOptions
+from tallyloom.streaming.triggers import running_panes
 from tests.support import EVENT_FIELDS, at, deliver_lines, deliver_rows, millis, rows
 
 EVERY_EVENT = PaneRule(60, 60, early_every=1, late_every=1)
@@ -135,3 +137,41 @@ def test_empty_files_empty_names_and_repeated_lines_count_as_they_came(spark, bu
     assert rows(report["teams"], "pane_index", "total_score") == Counter([*panes, (3, 6)])
     kept = rows(spark.read.parquet(path("rejects")), "line", "reason")
     assert kept == {("", "short"): 1, ("u,red,1,-1", "bad_time"): 1, ("cut", "short"): 2}
+
+
+def plans_over_running_totals(frames):
+    plans = (frame._jdf.queryExecution().optimizedPlan().toString() for frame in frames)
+    return [plan for plan in plans if "_is_total" in plan]
+
+
+def test_a_batch_without_hot_keys_is_counted_once_and_not_sampled(build_boards, fetched):
+    build_boards([f"0\t{n}\tu{n},t{n},1,0" for n in range(200)], stamped=True)
+    passes = plans_over_running_totals(fetched)
+    assert len(passes) == 2 and not any("Sample" in plan for plan in passes)
+
+
+def test_only_the_board_with_a_hot_key_is_sampled(build_boards, fetched):
+    users = ["hot" if n % 5 == 0 else f"u{n}" for n in range(200)]
+    lines = [f"0\t{n}\t{user},t{n},1,0" for n, user in enumerate(users)]
+    report = build_boards(lines, stamped=True)
+    (sampling,) = (plan for plan in plans_over_running_totals(fetched) if "Sample" in plan)
+    assert "xxhash64(user_name" in sampling
+    hot = rows(report["users"].where("`user` = 'hot'"), "pane_index", "total_score")
+    assert hot == Counter((index, index + 1) for index in range(40))
+
+
+@pytest.mark.parametrize("teams", [2, 40])
+def test_running_totals_take_null_keys_null_scores_and_repeated_ids(spark, path, teams):
+    names = [None, "", *map(str, range(teams - 2))]
+    played = [(n // 100, "u", names[n % teams], n % 7 or None, None, at(0)) for n in range(240)]
+    for records in (played[:120], [], played[120:]):
+        deliver_rows(path("events"), records, EVENT_FIELDS)
+    events = stream_files(spark, path("events"), "parquet", EVENT_SCHEMA, 1)
+    log = PartFolder(spark, path("panes"), "team string, event_count bigint, total_score bigint")
+    panes = running_panes(events, "team", ARRIVAL_ORDER, every=1)
+    StreamingJob(spark, path("checkpoint")).add("panes", panes, log.write).run()
+    expected, scores = Counter(), defaultdict(list)
+    for _, _, team, score, _, _ in played:
+        scores[team].append(score or 0)
+        expected[team, len(scores[team]), sum(scores[team])] += 1
+    assert rows(log.read()) == expected
